@@ -1,8 +1,6 @@
 """Small helpers for building expressions."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +15,12 @@ def as_column(value: ColumnOrName) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """True when none of the columns is null. Unlike `dropna`, this counts NaN as a value."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" and ".join(f"`{name}` is not null" for name in names))
+
+
+def is_one_of(name: str, codes: Iterable[str]) -> Column:
+    """Whether a column holds exactly one of some plain codes; null for null."""
+    return F.expr(f"`{name}` in ({', '.join(map(repr, codes))})")
 
 
 def filled(defaults: Mapping[str, object]) -> dict[str, Column]:

@@ -1,7 +1,5 @@
 """Number checks, rounding and money totals."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,20 +8,19 @@ from riskframes.functions.columns import ColumnOrName, as_column
 _FIRST_DOUBLE_WITHOUT_FRACTION = 2.0**52
 
 
-def is_finite(value: ColumnOrName) -> Column:
+def is_finite(name: str) -> Column:
     """True for ordinary numbers. Spark orders NaN above infinity, so one comparison excludes both."""
-    return F.abs(value) < math.inf
+    return F.expr(f"abs(`{name}`) < double('infinity')")
 
 
-def is_positive(value: ColumnOrName) -> Column:
+def is_positive(name: str) -> Column:
     """True for finite numbers above zero."""
-    value = as_column(value)
-    return (value > 0) & (value < math.inf)
+    return F.expr(f"`{name}` > 0 and `{name}` < double('infinity')")
 
 
-def finite_or_null(value: ColumnOrName) -> Column:
-    """The value, with NaN and infinities turned into null."""
-    return F.when(is_finite(value), as_column(value))
+def finite_or_null(name: str) -> Column:
+    """The column, with NaN and infinities turned into null."""
+    return F.when(is_finite(name), F.col(name))
 
 
 def nonzero_or(value: ColumnOrName, fallback: ColumnOrName) -> Column:

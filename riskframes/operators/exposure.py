@@ -6,7 +6,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframes.functions.columns import label_of_largest
+from riskframes.functions.columns import is_one_of, label_of_largest
 from riskframes.functions.loss import ObservedLoss, tail_size
 from riskframes.functions.numeric import sum_money
 from riskframes.operators.margin import TOTALS, call_counts, margin_summary, totals
@@ -74,7 +74,7 @@ def maturity_ladder(margins: DataFrame) -> DataFrame:
 
 def currency_exposure_risk(margins: DataFrame, rates: DataFrame, as_of: date, confidence: float = 0.99) -> DataFrame:
     """The book per currency, and the one-day loss implied by a trading year of that currency's moves."""
-    traded = rates.where(F.col("currency").isin(*CURRENCIES)).withColumnRenamed("rate_to_usd", "price")
+    traded = rates.where(is_one_of("currency", CURRENCIES)).withColumnRenamed("rate_to_usd", "price")
     moves = daily_returns(latest_per_key(traded, "currency", as_of, TRADING_DAYS + 1), key="currency")
     deviations = moves.groupBy("currency").agg(F.stddev_samp("daily_return").alias("deviation"))
     volatility = F.when(F.col("currency") == HOME_CURRENCY, 0.0).otherwise(F.col("deviation"))
@@ -131,8 +131,6 @@ def _scenarios(returns: DataFrame, schedule: DataFrame, as_of: date, window: int
     scheduled = schedule.select("commodity", F.upper("commodity_name").alias(SERIES))
     return (
         returns.select(SERIES, "price_date", "daily_return")
-        # Unlike the inner join, the semi join is pushed below the windows that derive the returns.
-        .join(scheduled, SERIES, "left_semi")
         .join(scheduled, SERIES)
         .where(F.col("price_date") <= as_of)
         .groupBy("price_date")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframes import settings
-from riskframes.functions.columns import filled
+from riskframes.functions.columns import filled, is_one_of
 from riskframes.functions.numeric import nonzero_or, round_to, sum_money
 from riskframes.functions.valuation import value_at
 from riskframes.settings import CALL_THRESHOLD, COMMODITY_CODES, CURRENCIES
@@ -28,7 +28,7 @@ TOTALS = {
 
 def with_margin_rates(book: DataFrame, schedule: DataFrame) -> DataFrame:
     """Add `base_rate` and `buffer_rate`. A contract's own non-zero rate replaces the scheduled base rate."""
-    rates = schedule.where(F.col("commodity").isin(*COMMODITY_CODES)).select("commodity", "base_rate", "buffer_rate")
+    rates = schedule.where(is_one_of("commodity", COMMODITY_CODES)).select("commodity", "base_rate", "buffer_rate")
     return book.join(F.broadcast(rates), "commodity", "left").withColumns(
         {
             "base_rate": nonzero_or("margin_rate", F.coalesce("base_rate", F.lit(settings.FALLBACK_BASE_RATE))),
@@ -41,7 +41,7 @@ def attach_market_data(book: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Add `price` and `fx` from a `market_snapshot`. Missing ones become 0 and 1, and are flagged."""
 
     def quotes(kind: str, codes: Sequence[str]) -> DataFrame:
-        return snapshot.where((F.col("kind") == kind) & F.col("code").isin(*codes)).select("code", "quote")
+        return snapshot.where((F.col("kind") == kind) & is_one_of("code", codes)).select("code", "quote")
 
     return (
         book.join(F.broadcast(quotes("price", COMMODITY_CODES).toDF("commodity", "price")), "commodity", "left")

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframes.functions.columns import is_one_of
 from riskframes.functions.numeric import round_to
 from riskframes.functions.valuation import TERMS, value_at
 from riskframes.operators.market import usable_prices
-from riskframes.operators.rows import first_per_key
+from riskframes.operators.rows import first_per_key, spread
 from riskframes.settings import CALL_THRESHOLD, COMMODITY_CODES
 from riskframes.sources.storage import materialize
 
@@ -22,7 +23,7 @@ def call_lifetimes(rated_book: DataFrame, market: DataFrame, threshold: float =
     today, yesterday = value_at("price", "fx", threshold), value_at("prev_price", "prev_fx", threshold)
     was_called = ((F.col("prev_price_date") >= F.col("contract_date")) & yesterday.called).eqNullSafe(True)
     turns = (
-        _days_of_life(rated_book, market)
+        _days_of_life(spread(rated_book, "contract_id"), market)
         .groupBy("contract_id", F.when(today.called != was_called, F.col("day_number")).alias("turn"))
         .agg(
             F.count("day_number").alias("days"),
@@ -87,7 +88,7 @@ def first_calls(rated_book: DataFrame, price_records: DataFrame, threshold: floa
 
     load = ["commodity", "price_date", "ingested_at"]
     span = ["commodity", "span_days", "span"]
-    records = usable_prices(price_records).where(F.col("commodity").isin(*COMMODITY_CODES))
+    records = usable_prices(price_records).where(is_one_of("commodity", COMMODITY_CODES))
     ranges = records.groupBy(*load).agg(F.min("price_usd").alias("low"), F.max("price_usd").alias("high"))
     in_spans = (
         _new_extremes(ranges, ["commodity", "price_date"])

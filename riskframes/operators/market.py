@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframes.functions.columns import all_present
+from riskframes.functions.columns import all_present, is_one_of
 from riskframes.functions.numeric import is_positive
 from riskframes.operators.joins import asof_join
 from riskframes.operators.rows import first_per_key
@@ -50,7 +50,7 @@ def daily_market(price_records: DataFrame, fx_records: DataFrame, until: date) -
 
     Both vocabularies are fixed, so there are at most 60 rows per calendar day. A missing rate is 1.
     """
-    traded = F.col("commodity").isin(*COMMODITY_CODES) & (F.col("price_date") <= until)
+    traded = is_one_of("commodity", COMMODITY_CODES) & (F.col("price_date") <= until)
     closes = first_per_key(usable_prices(price_records).where(traded), ["price_date", "commodity"], RECORD_PRECEDENCE)
     per_currency = closes.withColumn("currency", F.explode(F.lit(list(CURRENCIES))))
     return asof_join(per_currency, daily_rates(fx_records), "currency", "price_date", ["rate_to_usd"]).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframes.functions.numeric import finite_or_null
 from riskframes.operators.joins import lookup_join, salted_join
-from riskframes.operators.rows import latest_per_key
+from riskframes.operators.rows import latest_per_key, spread
 from riskframes.operators.series import SERIES, return_profile, so_far
 from riskframes.settings import TRADING_DAYS
 
@@ -42,7 +42,7 @@ def portfolio_returns(returns: DataFrame, holdings: DataFrame) -> DataFrame:
 
     The rows come clustered by portfolio, so windows and aggregates on them need no further shuffle.
     """
-    tiles = _portfolio_tiles(_holding_tiles(returns, holdings)).repartition(PORTFOLIO)
+    tiles = spread(_portfolio_tiles(_holding_tiles(returns, holdings)), PORTFOLIO)
     return _complete_dates(tiles).select(PORTFOLIO, "price_date", "portfolio_return")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframes.functions.loss import NormalLoss, ObservedLoss, tail_size
 from riskframes.operators.portfolios import PORTFOLIO
-from riskframes.operators.series import by_day
+from riskframes.operators.series import by_day, whole_series
 from riskframes.operators.value_at_risk import RISK_SETTINGS, histories, horizon_sums, risk_settings
 from riskframes.settings import HISTORICAL, HISTORICAL_WINDOW, PARAMETRIC, PARAMETRIC_WINDOW, TRADING_DAYS
 
@@ -46,7 +46,7 @@ def var_backtest(
     """How often a day's return fell below the one-day value-at-risk estimated from the days before it."""
     settings = risk_settings(portfolios, PARAMETRIC)
     in_order = by_day(PORTFOLIO)
-    all_days = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    all_days = F.count("*").over(whole_series(PORTFOLIO))
     with_next_day = portfolio_returns.withColumns(
         {
             "tested_date": F.lead("price_date").over(in_order),

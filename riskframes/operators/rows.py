@@ -41,6 +41,14 @@ def split_at(feed: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return feed.where(earlier), feed.where(~earlier)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Cluster rows by a key over all shuffle partitions, ahead of work that is heavy for their size.
+
+    Adaptive execution would otherwise merge the partitions, since it judges them by bytes alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def with_row_rank(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add `row_rank`, 1, 2, 3, ... in a total order, without moving the table into one task.
 

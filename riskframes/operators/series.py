@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframes.functions.numeric import round_to
-from riskframes.operators.rows import first_per_key, latest_per_key
+from riskframes.operators.rows import latest_per_key
 from riskframes.settings import MULTIPLIER_95, MULTIPLIER_99, TRADING_DAYS, VOLATILITY_PRECEDING_ROWS
 
 SERIES = "commodity_upper"
@@ -29,6 +29,11 @@ def so_far(key: str = SERIES) -> WindowSpec:
     return by_day(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole_series(key: str = SERIES) -> WindowSpec:
+    """All of a series' rows. It is ordered only so that it shares its sort with the other windows."""
+    return by_day(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def daily_returns(prices: DataFrame, key: str = SERIES) -> DataFrame:
     """Add `prev_price` and `daily_return`, against the previous row however many days back it is."""
     previous = F.col("prev_price")
@@ -104,25 +109,21 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
 
 
 def max_drawdown(prices: DataFrame) -> DataFrame:
-    """Each series' deepest fall from a running peak, with the days it began, bottomed and recovered.
-
-    Every day at or above the running peak opens a spell, and the next spell marks the recovery.
-    """
-    peak = F.max(F.struct("price", "price_date")).over(so_far())
-    fall = (F.col("peak.price") - F.col("price")) / F.col("peak.price")
-    spells = (
-        prices.withColumn("peak", peak)
-        .groupBy(SERIES, F.col("peak.price_date").alias("peak_date"))
-        .agg(F.min(F.struct((-fall).alias("change"), F.col("price_date").alias("trough_date"))).alias("low"))
-        .withColumn("recovery_date", F.lead("peak_date").over(Window.partitionBy(SERIES).orderBy("peak_date")))
-        .select(SERIES, "low.*", "peak_date", "recovery_date")
-    )
-    deepest = first_per_key(spells, [SERIES], ["change", "trough_date"])
-    days = ("peak_date", "trough_date", "recovery_date")
-    return deepest.select(
-        SERIES,
-        F.abs("change").alias("max_drawdown"),
-        *(F.when(F.col("change") < 0, F.col(day)).alias(day) for day in days),
+    """Each series' deepest fall from a running peak, with the days it began, bottomed and recovered."""
+    day, fall, trough = F.col("price_date"), F.col("fall"), F.col("trough_date")
+    peak = F.max("price").over(so_far())
+    deepest = F.max(fall).over(whole_series())
+    return (
+        prices.withColumn("fall", (peak - F.col("price")) / peak)
+        .withColumn("max_drawdown", deepest)
+        .where((fall == 0) | (fall == F.col("max_drawdown")))
+        .withColumn("trough_date", F.min(F.when(fall > 0, day)).over(whole_series()))
+        .groupBy(SERIES, "max_drawdown")
+        .agg(
+            F.max(F.when(day < trough, day)).alias("peak_date"),
+            F.max(trough).alias("trough_date"),
+            F.min(F.when((day > trough) & (fall == 0), day)).alias("recovery_date"),
+        )
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskframes.operators.exposure import ALL
 
-_RANK_ACCURACY = 10_000
+# A percentile is off by at most one rank in this many.
+_RANK_ACCURACY = 2_000
 _HLL_BITS = 14
 
 

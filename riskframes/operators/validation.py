@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframes import settings
-from riskframes.functions.columns import filled
+from riskframes.functions.columns import filled, is_one_of
 from riskframes.functions.numeric import is_finite, is_positive
 
 RESULT_CHECKS = ("volatility", "exposure", "confidence")
@@ -25,7 +25,7 @@ def check_price_records(records: DataFrame) -> DataFrame:
     """Fill the defaults of dealer price records, and check their required fields."""
     rules = {
         "price_id": F.col("price_id").isNotNull(),
-        "commodity": F.col("commodity").isin(*settings.COMMODITY_CODES),
+        "commodity": is_one_of("commodity", settings.COMMODITY_CODES),
         "price_date": F.col("price_date").isNotNull(),
         "price_usd": is_positive("price_usd"),
     }
@@ -36,13 +36,13 @@ def check_trade_contracts(contracts: DataFrame) -> DataFrame:
     """Fill the defaults of trading contracts, and check their required fields."""
     rules = {
         "contract_id": F.col("contract_id").isNotNull(),
-        "contract_type": F.col("contract_type").isin(*settings.CONTRACT_TYPES),
-        "commodity": F.col("commodity").isin(*settings.COMMODITY_CODES),
+        "contract_type": is_one_of("contract_type", settings.CONTRACT_TYPES),
+        "commodity": is_one_of("commodity", settings.COMMODITY_CODES),
         "notional_volume_tonnes": is_positive("notional_volume_tonnes"),
         "contract_date": F.col("contract_date").isNotNull(),
         "maturity_date": F.col("maturity_date").isNotNull(),
         "counterparty": F.col("counterparty").isNotNull(),
-        "currency": F.col("currency").isin(*settings.CURRENCIES),
+        "currency": is_one_of("currency", settings.CURRENCIES),
     }
     return check(contracts.withColumns(filled(settings.TRADE_CONTRACT_DEFAULTS)), rules)
 

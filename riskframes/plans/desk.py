@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframes.operators import cleaning, margin, market, physical_book, portfolios, series
 from riskframes.settings import CALL_THRESHOLD
@@ -29,6 +30,13 @@ class Desk:
         """The prices with their daily returns."""
         return series.daily_returns(self.prices())
 
+    def metal_returns(self) -> DataFrame:
+        """The returns of the scheduled metals alone. Other quotes are dropped before any shuffle."""
+        is_metal = F.upper("commodity") == F.upper("commodity_name")
+        names = self.table("margin_schedule").select("commodity_name")
+        quotes = self.table("commodity_prices").join(names, is_metal, "left_semi")
+        return series.daily_returns(cleaning.clean_prices(quotes))
+
     def volatility(self) -> DataFrame:
         """The prices with their daily returns and rolling volatility."""
         return series.price_volatility(self.prices())

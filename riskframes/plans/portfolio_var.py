@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframes.concurrency import run_together
+from riskframes.functions.columns import is_one_of
 from riskframes.operators import reports, rolling_var, value_at_risk
 from riskframes.operators.validation import check_portfolios
 from riskframes.operators.value_at_risk import RISK_SETTINGS
@@ -87,7 +88,7 @@ def _store_current(desk: Desk, warehouse: Warehouse, method: str, run_date: date
 def _store_history(desk: Desk, warehouse: Warehouse, methods: Sequence[str]) -> DataFrame:
     returns, portfolios = desk.portfolio_returns(), desk.table("portfolios")
     stored = _upsert(warehouse, [_ROLLING[method](returns, portfolios) for method in methods])
-    return stored.where(F.col("method").isin(*methods))
+    return stored.where(is_one_of("method", methods))
 
 
 def _stored_results(desk: Desk, warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskframes.functions.columns import is_one_of
 from riskframes.operators.margin import book_margins
 from riskframes.operators.margin_calls import first_calls
 from riskframes.operators.market import RECORD_PRECEDENCE, market_snapshot, usable_prices
@@ -22,7 +23,7 @@ def refresh_margins(
     its price and a late record displaces nothing. All other codes share one more row, since they can
     only move the date.
     """
-    traded = F.when(F.col("commodity").isin(*COMMODITY_CODES), F.col("commodity"))
+    traded = F.when(is_one_of("commodity", COMMODITY_CODES), F.col("commodity"))
     precedence = F.struct((-F.unix_date("price_date")).alias("age"), *RECORD_PRECEDENCE, "price_date")
     standing = usable_prices(records).groupBy(traded.alias("commodity")).agg(F.min(precedence).alias("record"))
 

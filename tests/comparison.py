@@ -1,15 +1,30 @@
-"""Comparing a job's result with the same result stated in DuckDB SQL."""
+"""Reading results, and comparing them with the same results stated in DuckDB SQL."""
 
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from riskframes.sources.inputs import INPUTS
 
 
+def keyed(result: DataFrame, *key: str) -> dict[object, Row]:
+    """The rows by a key, which must be unique; by default the first column."""
+    rows = result.collect()
+    indexed = {itemgetter(*key or [0])(row): row for row in rows}
+    assert len(indexed) == len(rows)
+    return indexed
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of every row, in sorted order with nulls first."""
+    chosen = result.select(*columns or "*")
+    return [tuple(row) for row in chosen.orderBy(chosen.columns).collect()]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL with every input table in a folder registered under its name."""
     with duckdb.connect() as connection:
