@@ -1,9 +1,11 @@
 """What a new delivery changes in a stored table. Applying the same delivery again finds nothing."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframes.operators.cleaning import QUOTE_KEY, QUOTE_PRECEDENCE, clean_prices, valid_quotes
+from riskframes.operators.cleaning import QUOTE_KEY, QUOTE_PRECEDENCE, clean_contracts, clean_prices, valid_quotes
 from riskframes.operators.rows import first_per_key
 from riskframes.operators.series import SERIES, price_volatility
 from riskframes.settings import VOLATILITY_PRECEDING_ROWS
@@ -17,17 +19,31 @@ def unseen_loads(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return delivery.join(materialize(seen), "ingestion_ts", "left_anti")
 
 
+def unseen_contracts(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The first versions of the delivered contracts that are not stored yet.
+
+    An anti join cannot broadcast its left side. Narrowing the stored ids to the delivered ones first
+    lets a small delivery be checked with a scan of the table instead of a shuffle.
+    """
+    known = stored.join(delivery.select("contract_id").distinct(), "contract_id", "left_semi")
+    return clean_contracts(delivery).join(known, "contract_id", "left_anti")
+
+
+def first_quoted_day(delivery: DataFrame) -> date:
+    """The earliest day for which a delivery has a valid quote; the last possible day if it has none."""
+    return valid_quotes(delivery).agg(F.min("price_date")).first()[0] or date.max
+
+
 def price_changes(stored: DataFrame, delivery: DataFrame, number: int) -> DataFrame:
     """The cleaned quotes that are new or that precede a stored one, marked with the delivery's number."""
-    prices = clean_prices(delivery)
     precedence = F.struct(*QUOTE_PRECEDENCE)
-    first_day = valid_quotes(delivery).agg(F.min("price_date")).scalar()
-    standing = stored.where(F.col("price_date") >= first_day).select(*QUOTE_KEY, precedence.alias("held"), "inserted_by")
     is_new = F.col("held").isNull()
     return (
-        prices.join(standing, list(QUOTE_KEY), "left")
+        clean_prices(delivery)
+        .join(stored.select(*QUOTE_KEY, precedence.alias("held"), "inserted_by"), list(QUOTE_KEY), "left")
         .where(is_new | (precedence < F.col("held")))
-        .withColumns({"inserted_by": F.when(is_new, number).otherwise(F.col("inserted_by")), "written_by": F.lit(number)})
+        .withColumn("inserted_by", F.when(is_new, number).otherwise(F.col("inserted_by")))
+        .withColumn("written_by", F.lit(number))
         .drop("held")
     )
 
@@ -39,10 +55,11 @@ def volatility_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     rolling frame reaches back to are taken from it.
     """
     prices = clean_prices(delivery)
-    from_first_day = F.col("price_date") >= valid_quotes(delivery).agg(F.min("price_date")).scalar()
+    from_first_day = F.col("price_date") >= first_quoted_day(delivery).isoformat()
     content = F.struct(*QUOTE_PRECEDENCE, "prev_price", "volatility_3d")
     known = stored.select(*prices.columns, content.alias("as_stored"))
-    lead_in = first_per_key(known.where(~from_first_day), [SERIES], [F.desc("price_date")], VOLATILITY_PRECEDING_ROWS + 1)
+    reach = VOLATILITY_PRECEDING_ROWS + 1
+    lead_in = first_per_key(known.where(~from_first_day), [SERIES], [F.desc("price_date")], reach)
     candidates = lead_in.union(known.where(from_first_day)).unionByName(prices, allowMissingColumns=True)
 
     # A day has at most a stored and a delivered quote, so the series' own sort can choose between them.

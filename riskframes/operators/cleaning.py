@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframes import settings
 from riskframes.functions.columns import all_present
-from riskframes.functions.dates import parse_day
+from riskframes.functions.dates import parse_day, utc_day
 from riskframes.functions.numeric import finite_or_null, is_finite, is_positive, round_to
 from riskframes.operators.rows import first_per_key
 from riskframes.operators.validation import check_trade_contracts
@@ -36,6 +36,11 @@ def is_valid_quote() -> Column:
     return all_present(PRICE_FEED) & is_positive("price_usd") & parse_day("date").isNotNull()
 
 
+def quote_delay_days() -> Column:
+    """On a valid row of the price feed: the days from its market day to the UTC day of its load."""
+    return F.datediff(utc_day("ingestion_ts"), F.col("date").try_cast("date"))
+
+
 def valid_quotes(feed: DataFrame) -> DataFrame:
     """The usable quotes of the price feed, typed and keyed. Case does not split a series; padding does."""
     return feed.where(is_valid_quote()).select(

@@ -17,29 +17,33 @@ from riskframes.sources.storage import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NEGLIGIBLE_SHARE = 1e-12
+_SPARE_DIRECTIONS = 60
+_TOLERANCE = 1e-4
+_MAX_PASSES = 500
 
 
-def market_risk_factors(returns: DataFrame, factors: int = 3, min_observations: int = TRADING_DAYS) -> DataFrame:
+def market_risk_factors(
+    returns: DataFrame, factors: int = 3, min_observations: int = TRADING_DAYS, max_days_in_one_pass: int = 2_000
+) -> DataFrame:
     """Each long series' loading on the strongest common factors, and the share of variance they explain.
 
     With X the standardised returns, days by series, X'X grows with the square of the number of
-    series. XX' has the same eigenvalues, is only as large as the calendar, and is a sum over series,
-    so Spark adds it up in one pass. A second pass projects every series onto its eigenvectors.
+    series. XX' has the same eigenvalues, is only as large as the calendar, and is a sum over series
+    that Spark can add up. Every series is then projected onto its eigenvectors.
 
     With fewer series than factors there are no rows. A factor that explains nothing has null loadings.
     """
-    histories = materialize(long_histories(returns, min_observations).select(SERIES, "dates", "returns"))
-    calendar = np.sort(histories.select(F.explode("dates")).distinct().toArrow().column(0).to_numpy())
-    products, day_totals, series_count = _day_products(histories, calendar)
+    histories = materialize(long_histories(returns, min_observations).drop("deviation"))
+    series_count, total_variance = histories.agg(F.count("*"), F.sum(F.col("observations") - 1)).first()
     if series_count < factors:
         schema = f"{SERIES} string, factor int, loading double, explained_share double"
         return returns.sparkSession.createDataFrame([], schema)
 
-    strengths, directions = np.linalg.eigh(products)
-    strengths, directions = strengths[::-1][:factors], directions[:, ::-1][:, :factors]
-    shares = np.maximum(strengths, 0) / np.trace(products)
-    signs = np.where(day_totals @ directions < 0, -1, 1)
-    projection = directions * signs / np.sqrt(np.where(shares > _NEGLIGIBLE_SHARE, strengths, np.nan))
+    calendar = np.sort(histories.select(F.explode("dates")).distinct().toArrow().column(0).to_numpy())
+    width = len(calendar) if len(calendar) <= max_days_in_one_pass else factors + _SPARE_DIRECTIONS
+    strengths, directions = _leading_directions(histories, calendar, factors, width)
+    shares = np.maximum(strengths, 0) / total_variance
+    projection = directions / np.sqrt(np.where(shares > _NEGLIGIBLE_SHARE, strengths, np.nan))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,26 +59,40 @@ def market_risk_factors(returns: DataFrame, factors: int = 3, min_observations:
     )
 
 
-def _day_products(histories: DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """XX', the sum of each day's returns, and the number of series.
+def _leading_directions(
+    histories: DataFrame, calendar: np.ndarray, factors: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of XX' and their vectors, by subspace iteration on `width` directions.
 
-    An extra day on which every series is 1 makes the last two fall out of the same product.
+    A basis as wide as the calendar is exact after one pass. Vectors point so that loadings sum to 0 or more.
     """
-    size = len(calendar) + 1
+    image = np.random.default_rng(0).standard_normal((len(calendar), width))
+    for _ in range(_MAX_PASSES):
+        basis, _ = np.linalg.qr(image)
+        image, totals = _multiply(histories, calendar, basis)
+        strengths, rotation = np.linalg.eigh(basis.T @ image)
+        strengths, rotation = strengths[::-1][:factors], rotation[:, ::-1][:, :factors]
+        residuals = np.linalg.norm(image @ rotation - basis @ rotation * strengths, axis=0)
+        if (residuals <= _TOLERANCE * strengths + _NEGLIGIBLE_SHARE * strengths[0]).all():
+            return strengths, basis @ rotation * np.where(totals @ rotation < 0, -1, 1)
+    raise ArithmeticError("The risk factors did not converge.")
+
+
+def _multiply(histories: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In one pass: XX' times the basis, and the sum over all series of their coordinates in it."""
+    shape = len(calendar) + 1, basis.shape[1]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        total = np.zeros(shape)
         for batch in batches:
-            series = np.column_stack([_standardised(batch, calendar), np.ones(len(batch))])
-            total += series.T @ series
-        cells = np.flatnonzero(np.tril(total))
-        yield pa.record_batch([cells, total.flat[cells]], ["cell", "product"])
-
-    cells = histories.mapInArrow(add_up, "cell bigint, product double").groupBy("cell").sum("product").toArrow()
-    lower = np.zeros((size, size))
-    lower.flat[cells.column(0).to_numpy()] = cells.column(1).to_numpy()
-    products = lower + np.tril(lower, -1).T
-    return products[:-1, :-1], products[-1, :-1], round(products[-1, -1])
+            series = _standardised(batch, calendar)
+            coordinates = series @ basis
+            total += np.vstack([series.T @ coordinates, coordinates.sum(axis=0)])
+        yield pa.record_batch([np.arange(total.size), total.ravel()], ["cell", "value"])
+
+    cells = histories.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    total = cells.sort_by("cell").column(1).to_numpy().reshape(shape)
+    return total[:-1], total[-1]
 
 
 def _standardised(batch: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:

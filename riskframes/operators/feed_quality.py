@@ -62,3 +62,18 @@ def series_gaps(prices: DataFrame) -> DataFrame:
             F.max("flat_run").cast("bigint").alias("longest_flat_run"),
         )
     )
+
+
+def price_spikes(prices: DataFrame, factor: float = 3.0) -> DataFrame:
+    """The prices at least `factor` times above, or below, both of their neighbours: most likely typing errors.
+
+    `ratio` is the price over the nearer neighbour.
+    """
+    neighbours = {"prev_price": F.lag("price").over(by_day()), "next_price": F.lead("price").over(by_day())}
+    above, below = F.col("price") / F.greatest(*neighbours), F.col("price") / F.least(*neighbours)
+    return (
+        prices.select(SERIES, "price_date", "price")
+        .withColumns(neighbours)
+        .withColumn("ratio", F.when(above >= factor, above).when(below <= 1 / factor, below))
+        .dropna()
+    )

@@ -10,7 +10,7 @@ MAX_SALTS = 10_000
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join facts to a lookup that has one row per key and may be of any size.
+    """Join facts to a lookup that has one row, or a few, per key and may be of any size.
 
     Spark broadcasts the lookup if it measures as small, and otherwise splits the facts' hot
     partitions. It can only split them when both sides are shuffled for the join itself, so the lookup

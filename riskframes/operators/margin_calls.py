@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from riskframes.functions.columns import is_one_of
 from riskframes.functions.numeric import round_to
 from riskframes.functions.valuation import TERMS, value_at
+from riskframes.operators.joins import lookup_join
 from riskframes.operators.market import usable_prices
 from riskframes.operators.rows import first_per_key, spread
 from riskframes.settings import CALL_THRESHOLD, COMMODITY_CODES
-from riskframes.sources.storage import materialize
 
 _SPAN_DAYS = [2**level for level in range(10)]
 
@@ -95,11 +95,8 @@ def first_calls(rated_book: DataFrame, price_records: DataFrame, threshold: floa
         .withColumn("span_days", F.explode(F.lit(_SPAN_DAYS)))
         .withColumn("span", F.floor(F.unix_date("price_date") / F.col("span_days")))
     )
-    extremes = materialize(_new_extremes(in_spans, span))
-
     first_of_span = (
-        _spans_of_life(rated_book)
-        .join(extremes, span)
+        lookup_join(_spans_of_life(rated_book), _new_extremes(in_spans, span), span)
         .where((calls("low") | calls("high")) & ~calls("earlier_low") & ~calls("earlier_high"))
         .select("contract_id", "counterparty", "fx_rate", *TERMS, *load, "low")
     )
@@ -114,7 +111,8 @@ def first_calls(rated_book: DataFrame, price_records: DataFrame, threshold: floa
 
 def _new_extremes(ranges: DataFrame, within: list[str]) -> DataFrame:
     """The rows that widen the range of prices that arrived before them, with that earlier range."""
-    earlier = Window.partitionBy(*within).orderBy("ingested_at", "price_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_arrival = Window.partitionBy(*within).orderBy("ingested_at", "price_date")
+    earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
     seen = ranges.withColumns({"earlier_low": F.min("low").over(earlier), "earlier_high": F.max("high").over(earlier)})
     return seen.where("earlier_low is null or low < earlier_low or high > earlier_high")
 

@@ -3,9 +3,9 @@
 A portfolio only has a return on its complete dates: those on which every holding has one.
 
 Pairing each holding with each daily return would shuffle one row per holding and day. Returns
-travel as month tiles instead: arrays with one slot per day of the month, null where there is no
-return. Tiles are summed slot by slot in an ordinary aggregate, so even a portfolio that holds every
-series is combined in parts.
+travel as month tiles instead: arrays with one slot per day of the month. Tiles are summed slot by
+slot in an ordinary aggregate, so even a portfolio that holds every series is combined in parts. A day
+without a return holds NaN, which carries through the sum and so marks the date as incomplete.
 """
 
 from collections.abc import Callable
@@ -55,9 +55,10 @@ def holding_returns(returns: DataFrame, holdings: DataFrame) -> DataFrame:
 
 def holding_histories(returns: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each holding with the array of its `returns` on the complete dates, so that a portfolio's line up."""
-    on_complete_dates = F.filter("tile", lambda _, slot: F.col("portfolio_tile")[slot].isNotNull())
+    on_complete_dates = F.filter("tile", lambda _, slot: ~F.isnan(F.col("portfolio_tile")[slot]))
     months = F.sort_array(F.collect_list(F.struct("month", on_complete_dates.alias("returns"))))
-    return _aligned_tiles(returns, holdings).groupBy(*holdings.columns).agg(F.flatten(months["returns"]).alias("returns"))
+    per_holding = _aligned_tiles(returns, holdings).groupBy(*holdings.columns)
+    return per_holding.agg(F.flatten(months["returns"]).alias("returns"))
 
 
 def portfolio_risk_metrics(portfolio_returns: DataFrame, as_of: date, window_days: int = TRADING_DAYS) -> DataFrame:
@@ -80,14 +81,15 @@ def _holding_tiles(returns: DataFrame, holdings: DataFrame) -> DataFrame:
         returns.where(F.col("daily_return").isNotNull())
         .withColumn("slot", F.dayofmonth("price_date") - 1)
         .groupBy(SERIES, F.date_sub("price_date", F.col("slot")).alias("month"))
-        .agg(_tile(lambda slot: f"max(if(slot = {slot}, daily_return, null))").alias("tile"))
+        .agg(_tile(lambda slot: f"min(if(slot = {slot}, daily_return, double('nan')))").alias("tile"))
     )
     return salted_join(holdings, tiles, SERIES, spread_by=PORTFOLIO)
 
 
 def _portfolio_tiles(holding_tiles: DataFrame) -> DataFrame:
-    total = _tile(lambda slot: f"if(count(tile[{slot}]) = max(holdings), sum(weight * tile[{slot}]), null)")
-    return holding_tiles.groupBy(PORTFOLIO, "month").agg(total.alias("portfolio_tile"))
+    total = _tile(lambda slot: f"sum(weight * tile[{slot}])").alias("portfolio_tile")
+    all_quoted = (F.count("*") == F.max("holdings")).alias("all_quoted")
+    return holding_tiles.groupBy(PORTFOLIO, "month").agg(total, all_quoted).where("all_quoted").drop("all_quoted")
 
 
 def _aligned_tiles(returns: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -97,4 +99,4 @@ def _aligned_tiles(returns: DataFrame, holdings: DataFrame) -> DataFrame:
 
 def _complete_dates(tiles: DataFrame) -> DataFrame:
     slots = tiles.select("*", F.posexplode_outer("portfolio_tile").alias("slot", "portfolio_return"))
-    return slots.where(F.col("portfolio_return").isNotNull()).withColumn("price_date", F.date_add("month", "slot"))
+    return slots.where(~F.isnan("portfolio_return")).withColumn("price_date", F.date_add("month", "slot"))

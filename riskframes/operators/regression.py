@@ -77,7 +77,8 @@ def huber_fit(contracts: DataFrame, delta: float = 2.0, outlier_error: float = 6
     MLlib's Huber regression scales its threshold to the data; here it is a fixed number of points.
     """
     rows = materialize(contracts.select(*FEATURES, LABEL))
-    coefficients = {name: F.lit(value).cast("double") for name, value in zip(COEFFICIENTS, _huber_solution(rows, delta))}
+    solution = zip(COEFFICIENTS, _huber_solution(rows, delta))
+    coefficients = {name: F.lit(value).cast("double") for name, value in solution}
     error = F.col(LABEL) - _prediction()
     return rows.withColumns(coefficients).agg(
         F.count("*").alias("contracts"),

@@ -10,6 +10,7 @@ from riskframes.functions.loss import NormalLoss, ObservedLoss, tail_size
 from riskframes.functions.normal import normal_quantile
 from riskframes.functions.numeric import array_sum
 from riskframes.operators.portfolios import PORTFOLIO
+from riskframes.operators.rows import spread
 from riskframes.operators.series import pack_history
 from riskframes.operators.validation import check_portfolios
 from riskframes.settings import HISTORICAL, PARAMETRIC, PORTFOLIO_DEFAULTS
@@ -71,7 +72,7 @@ def parametric_var(portfolio_returns: DataFrame, portfolios: DataFrame) -> DataF
 def historical_var(portfolio_returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Value-at-risk as an exact rank among the observed horizon returns, with the mean of the tail."""
     settings = risk_settings(portfolios, HISTORICAL)
-    observed = settings.join(histories(portfolio_returns), PORTFOLIO, "left")
+    observed = spread(settings, PORTFOLIO).join(histories(portfolio_returns), PORTFOLIO, "left")
     return (
         _with_tail(observed.withColumn("ascending", F.sort_array(horizon_sums())))
         .select(*settings.columns, "observations", "tail")
@@ -100,7 +101,9 @@ def var_grid(
         "historical": ObservedLoss(F.col("tail"), F.col("observations")).reported(),
     }
     amounts = (
-        result[amount].alias(f"{name}_{amount}") for name, result in methods.items() for amount in ("var_usd", "cvar_usd")
+        result[amount].alias(f"{name}_{amount}")
+        for name, result in methods.items()
+        for amount in ("var_usd", "cvar_usd")
     )
     return _with_tail(grid).select(PORTFOLIO, "confidence_level", "time_horizon_days", *amounts)
 

@@ -1,6 +1,6 @@
 """The views of the trading book's risk, by brute force in DuckDB SQL over the input tables."""
 
-from riskframes.plans.layers_sql import DAILY_RETURNS, SILVER_FX_RATES
+from riskframes.plans.layers_sql import DAILY_RETURNS, SILVER_FX_RATES, SILVER_PRICES
 from riskframes.plans.margins_sql import MONTH_END_VALUATIONS, RATED_BOOK, SUMMARY, VALUATION, VALUED_BOOK
 
 COUNTERPARTY_EXPOSURE = f"""
@@ -140,3 +140,25 @@ SELECT contract_id, coalesce(sum(days), 0)::BIGINT AS valued_days, coalesce(sum(
 FROM book LEFT JOIN runs USING (contract_id)
 GROUP BY contract_id
 """
+
+MARK_VERIFICATION = f"""
+SELECT commodity, price AS market_price, count(*) AS contract_count, count(*) - count(gap) AS unmarked,
+    count(*) FILTER (abs(gap) > 0.02 * price) AS off_market,
+    fsum(gap * notional_volume_tonnes) AS net_misstatement_usd,
+    fsum(abs(gap) * notional_volume_tonnes) AS gross_misstatement_usd
+FROM (SELECT *, if(current_price_usd > 0, current_price_usd - price, NULL) AS gap FROM ({VALUED_BOOK}))
+WHERE NOT price_missing
+GROUP BY ALL
+"""
+
+MARGIN_RATE_COVERAGE = f"""
+SELECT commodity, base_rate, base_rate + buffer_rate AS total_rate, count(fall) AS periods,
+    count(*) FILTER (fall > base_rate) AS beyond_base_rate,
+    count(*) FILTER (fall > base_rate + buffer_rate) AS beyond_total_rate, max(fall) AS worst_fall
+FROM margin_schedule JOIN (
+    SELECT commodity_upper, if(count(*) OVER ahead = 5, 1 - min(price) OVER ahead / price, NULL) AS fall
+    FROM ({SILVER_PRICES})
+    WINDOW ahead AS (PARTITION BY commodity_upper ORDER BY price_date ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)
+) ON upper(commodity_name) = commodity_upper
+GROUP BY ALL
+"""

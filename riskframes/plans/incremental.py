@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskframes.concurrency import run_together
 from riskframes.functions.dates import utc_day
 from riskframes.operators import changes
-from riskframes.operators.cleaning import clean_contracts, clean_prices, split_complete, valid_quotes
+from riskframes.operators.cleaning import clean_prices, split_complete, valid_quotes
 from riskframes.operators.physical_book import contract_risk
 from riskframes.operators.rows import split_at
 from riskframes.operators.series import SERIES, price_volatility, unit_var
@@ -44,7 +44,7 @@ def loads_per_day(warehouse: Warehouse) -> DataFrame:
 
 def merge_prices(warehouse: Warehouse, delivery: DataFrame, number: int) -> None:
     """Merge quotes into the silver prices. Deliveries may come in any order: the earliest quote still wins."""
-    stored = warehouse.read(tables.MERGED_PRICES)
+    stored = warehouse.read(tables.MERGED_PRICES, since=changes.first_quoted_day(delivery))
     warehouse.upsert(tables.MERGED_PRICES, changes.price_changes(stored, delivery, number))
 
 
@@ -66,7 +66,7 @@ def update_market_risk(warehouse: Warehouse, delivery: DataFrame) -> None:
 
 def admit_contracts(warehouse: Warehouse, delivery: DataFrame, write_id: str | None = None) -> DataFrame:
     """Add the contracts not seen before to the silver table, and return them. Amendments are ignored."""
-    unseen = clean_contracts(delivery).join(warehouse.read(tables.SILVER_CONTRACTS), "contract_id", "left_anti")
+    unseen = changes.unseen_contracts(warehouse.read(tables.SILVER_CONTRACTS), delivery)
     return warehouse.append(tables.SILVER_CONTRACTS, unseen, write_id)
 
 
@@ -84,10 +84,11 @@ def gold_volatility_upsert(
 ) -> DataFrame:
     """Store the volatility table as of a cut-off, apply the later loads, and show what they changed."""
     warehouse, table = Warehouse(spark, output_dir), tables.PRICE_VOLATILITY
+    shown = [*table.key, "price", "prev_price", "daily_return", "volatility_pct"]
     versions = []
     for delivery in split_at(Desk(spark, data_dir).table("commodity_prices"), cutoff):
         update_volatility(warehouse, delivery)
-        versions.append(warehouse.read(table).select(*table.key, "price", "prev_price", "daily_return", "volatility_pct"))
+        versions.append(warehouse.read(table).select(shown))
     return changes.compare_versions(*versions, list(table.key), ["prev_price", "volatility_pct"]).drop("previous")
 
 

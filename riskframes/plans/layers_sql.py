@@ -51,7 +51,8 @@ QUALIFY row_number() OVER (PARTITION BY currency, price_date ORDER BY ingestion_
 """
 
 FIRST_CONTRACT_VERSIONS = """
-SELECT *, round(quantity_mt * contract_price, 2) AS notional_usd, round(notional_usd * margin_pct / 100, 2) AS margin_usd
+SELECT *, round(quantity_mt * contract_price, 2) AS notional_usd,
+    round(notional_usd * margin_pct / 100, 2) AS margin_usd
 FROM physical_contracts
 WHERE COLUMNS(*) IS NOT NULL AND isfinite(quantity_mt) AND isfinite(contract_price) AND isfinite(margin_pct)
 QUALIFY row_number() OVER (

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframes.concurrency import run_together
 from riskframes.operators import margin, market, reports
 from riskframes.plans.desk import Desk
 from riskframes.settings import CALL_THRESHOLD, MONTH_ENDS, VALUATION_DATE
@@ -54,13 +56,15 @@ def fx_normalize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.settlement_amounts(desk.book(), desk.fx_rates())
 
 
-def backfill_snapshots(desk: Desk, warehouse: Warehouse, dates: Sequence[date]) -> None:
-    """Clean the book once, and store a snapshot for each date in turn. A date that recurs is replaced."""
-    book = warehouse.replace(tables.TRADE_BOOK, desk.book())
+def store_snapshots(desk: Desk, warehouse: Warehouse, book: DataFrame, dates: Sequence[date]) -> None:
+    """Value a cleaned book on several dates side by side. Each date replaces its own snapshot and no other."""
     rated = margin.with_margin_rates(book, desk.table("margin_schedule"))
-    for as_of in dates:
+
+    def store(as_of: date) -> None:
         warehouse.replace_period(tables.MARGIN_IMPACTS, as_of, margin.book_margins(rated, desk.snapshot(as_of), as_of))
 
+    run_together(desk.spark, [partial(store, as_of) for as_of in dates])
+
 
 def margin_snapshot_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Sequence[date] = MONTH_ENDS
@@ -69,8 +73,10 @@ def margin_snapshot_history(
 
     The last close is followed by a restatement of the one before it, which picks up late records.
     """
-    warehouse = Warehouse(spark, output_dir)
-    backfill_snapshots(Desk(spark, data_dir), warehouse, [*dates, *dates[-2:-1]])
+    desk, warehouse = Desk(spark, data_dir), Warehouse(spark, output_dir)
+    book = warehouse.replace(tables.TRADE_BOOK, desk.book())
+    store_snapshots(desk, warehouse, book, dates)
+    store_snapshots(desk, warehouse, book, dates[-2:-1])
     stored = warehouse.read(tables.MARGIN_IMPACTS).select(tables.MARGIN_IMPACTS.key_first)
     return stored.drop("price_missing", "fx_missing", "computed_at")
 
@@ -79,22 +85,23 @@ def top_contracts_by_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 10
 ) -> DataFrame:
     """The largest contracts by notional in the latest stored snapshot."""
-    return reports.top_contracts(_stored_snapshots(Desk(spark, data_dir), Warehouse(spark, output_dir)), limit)
+    return reports.top_contracts(_latest_snapshot(Desk(spark, data_dir), Warehouse(spark, output_dir)), limit)
 
 
 def margin_call_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The calls in the latest stored snapshot, worst loss first, with counterparty and maturity."""
     desk, warehouse = Desk(spark, data_dir), Warehouse(spark, output_dir)
-    snapshots = _stored_snapshots(desk, warehouse)
-    return reports.margin_call_alerts(snapshots, warehouse.read_or_build(tables.TRADE_BOOK, desk.book))
+    snapshot = _latest_snapshot(desk, warehouse)
+    return reports.margin_call_alerts(snapshot, warehouse.read_or_build(tables.TRADE_BOOK, desk.book))
 
 
 def pnl_by_commodity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Notional, mark-to-market and profit per commodity in the latest stored snapshot."""
-    return reports.pnl_by_commodity(_stored_snapshots(Desk(spark, data_dir), Warehouse(spark, output_dir)))
+    return reports.pnl_by_commodity(_latest_snapshot(Desk(spark, data_dir), Warehouse(spark, output_dir)))
 
 
-def _stored_snapshots(desk: Desk, warehouse: Warehouse) -> DataFrame:
+def _latest_snapshot(desk: Desk, warehouse: Warehouse) -> DataFrame:
+    """The newest stored snapshot. An empty warehouse is first given the month-end snapshots."""
     if not warehouse.exists(tables.MARGIN_IMPACTS):
-        backfill_snapshots(desk, warehouse, MONTH_ENDS)
-    return warehouse.read(tables.MARGIN_IMPACTS)
+        store_snapshots(desk, warehouse, warehouse.read_or_build(tables.TRADE_BOOK, desk.book), MONTH_ENDS)
+    return warehouse.read_latest(tables.MARGIN_IMPACTS)

@@ -66,3 +66,8 @@ def quote_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' missing days and stale prices, which distort returns and shorten portfolio histories."""
     return feed_quality.series_gaps(Desk(spark, data_dir).prices())
+
+
+def price_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """The kept prices that jump for a single day. They pass cleaning, and inflate every volatility."""
+    return feed_quality.price_spikes(Desk(spark, data_dir).prices(), factor)

@@ -111,3 +111,11 @@ SELECT commodity_upper, min(price_date) AS first_date, max(price_date) AS last_d
 FROM (SELECT *, count(*) OVER (PARTITION BY commodity_upper, price, run) AS run_length FROM runs)
 GROUP BY commodity_upper
 """
+
+PRICE_SPIKES = f"""
+SELECT commodity_upper, price_date, price, lag(price) OVER series AS prev_price, lead(price) OVER series AS next_price,
+    price / list_median([prev_price, price, next_price]) AS ratio
+FROM ({SILVER_PRICES})
+WINDOW series AS (PARTITION BY commodity_upper ORDER BY price_date)
+QUALIFY prev_price + next_price IS NOT NULL AND (ratio >= 3 OR ratio <= 1 / 3)
+"""

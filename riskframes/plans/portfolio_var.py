@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframes.concurrency import run_together
 from riskframes.functions.columns import is_one_of
-from riskframes.operators import reports, rolling_var, value_at_risk
+from riskframes.operators import controls, reports, rolling_var, value_at_risk
 from riskframes.operators.validation import check_portfolios
 from riskframes.operators.value_at_risk import RISK_SETTINGS
 from riskframes.plans.desk import Desk
@@ -54,12 +54,14 @@ def rolling_historical_var(spark: SparkSession, data_dir: str, output_dir: str |
 
 def var_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest stored value-at-risk of each portfolio, by method."""
-    return reports.var_summary(_stored_results(Desk(spark, data_dir), Warehouse(spark, output_dir)))
+    warehouse = _with_results(Desk(spark, data_dir), Warehouse(spark, output_dir))
+    return reports.var_summary(warehouse.read_latest(tables.VAR_RESULTS))
 
 
 def var_breach_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored value-at-risk over time, with its observed and expected breaches."""
-    return reports.var_breach_history(_stored_results(Desk(spark, data_dir), Warehouse(spark, output_dir)))
+    warehouse = _with_results(Desk(spark, data_dir), Warehouse(spark, output_dir))
+    return reports.var_breach_history(warehouse.read(tables.VAR_RESULTS))
 
 
 def var_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,11 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_var.var_backtest(desk.portfolio_returns(), desk.table("portfolios"))
 
 
+def var_calibration(spark: SparkSession, data_dir: str, significance: float = 0.05) -> DataFrame:
+    """Which portfolios' value-at-risk understates or overstates their risk by more than chance."""
+    return controls.var_calibration(var_backtest(spark, data_dir), significance)
+
+
 def _store_current(desk: Desk, warehouse: Warehouse, method: str, run_date: date) -> DataFrame:
     portfolios = desk.table("portfolios")
     rejected = check_portfolios(portfolios, method).where("not accepted")
@@ -91,10 +98,11 @@ def _store_history(desk: Desk, warehouse: Warehouse, methods: Sequence[str]) ->
     return stored.where(is_one_of("method", methods))
 
 
-def _stored_results(desk: Desk, warehouse: Warehouse) -> DataFrame:
-    if warehouse.exists(tables.VAR_RESULTS):
-        return warehouse.read(tables.VAR_RESULTS)
-    return _store_history(desk, warehouse, [PARAMETRIC, HISTORICAL])
+def _with_results(desk: Desk, warehouse: Warehouse) -> Warehouse:
+    """The warehouse, given the daily history of both methods if it has no results yet."""
+    if not warehouse.exists(tables.VAR_RESULTS):
+        _store_history(desk, warehouse, [PARAMETRIC, HISTORICAL])
+    return warehouse
 
 
 def _upsert(warehouse: Warehouse, results: Sequence[DataFrame]) -> DataFrame:

@@ -128,3 +128,10 @@ SELECT portfolio_id, method, count(*) AS tested_days, count(*) FILTER (breached)
 FROM tests
 GROUP BY portfolio_id, method, c
 """
+
+VAR_CALIBRATION = f"""
+SELECT portfolio_id, method, tested_days, breaches, expected_breaches,
+    2 * ln((seen / promised) ^ breaches * ((1 - seen) / (1 - promised)) ^ (tested_days - breaches)) AS likelihood_ratio,
+    if(likelihood_ratio <= 3.841458820694124, 'calibrated', if(seen > promised, 'understates', 'overstates')) AS verdict
+FROM (SELECT *, breaches / tested_days AS seen, expected_breaches / tested_days AS promised FROM ({VAR_BACKTEST}))
+"""

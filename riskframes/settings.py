@@ -18,6 +18,10 @@ PRICE_QUALITY = 0.95
 FX_QUALITY = 0.98
 CONTRACT_QUALITY = 0.95
 
+# How often the feeds are loaded, and how many days after its market day a quote still counts as timely.
+REFRESH_INTERVAL = "15 minutes"
+LATENESS_DAYS = 7
+
 # Per-tonne value-at-risk: earlier rows in a volatility frame, and the 95% and 99% multipliers.
 VOLATILITY_PRECEDING_ROWS = 3
 MULTIPLIER_95 = 1.65

@@ -69,6 +69,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, unless it exists."""
     file_system, path = _locate(spark, location)

@@ -66,7 +66,7 @@ SILVER_PRICES = Table(
         "silver_ts": "timestamp",
     },
     key=("commodity_upper", "price_date"),
-    period="trunc(price_date, 'quarter')",
+    day="price_date",
 )
 # The silver prices again, with the numbers of the deliveries that first and last wrote each row.
 # Rows that another job stored have neither.
@@ -74,7 +74,7 @@ MERGED_PRICES = Table(
     SILVER_PRICES.name,
     {**SILVER_PRICES.columns, "inserted_by": "int", "written_by": "int"},
     SILVER_PRICES.key,
-    SILVER_PRICES.period,
+    SILVER_PRICES.day,
 )
 SILVER_FX_RATES = Table(
     "silver.fx_rates",
@@ -98,7 +98,7 @@ PRICE_VOLATILITY = Table(
     "gold.price_volatility",
     {**SILVER_PRICES.columns, **_doubles("prev_price", "daily_return", "volatility_3d", "volatility_pct")},
     SILVER_PRICES.key,
-    SILVER_PRICES.period,
+    SILVER_PRICES.day,
 )
 UNIT_VAR = Table(
     "gold.value_at_risk",
@@ -125,7 +125,8 @@ MARGIN_IMPACTS = Table(
         "computed_at": "timestamp",
     },
     key=("contract_id", "calculation_date"),
-    period="calculation_date",
+    day="calculation_date",
+    grain="day",
 )
 EXPOSURE_SUMMARY = Table(
     "gold.exposure_summary",
@@ -137,7 +138,8 @@ EXPOSURE_SUMMARY = Table(
         **_doubles("total_margin_required_usd", "total_margin_buffer_usd", "avg_margin_pct"),
     },
     key=("calculation_date",),
-    period="calculation_date",
+    day="calculation_date",
+    grain="day",
 )
 MARGIN_ALERTS = Table(
     "gold.margin_alerts",
@@ -167,7 +169,7 @@ VAR_RESULTS = Table(
         "computed_at": "timestamp",
     },
     key=("portfolio_id", "method", "calculation_date"),
-    period="trunc(calculation_date, 'quarter')",
+    day="calculation_date",
 )
 VAR_COMPONENTS = Table(
     "gold.var_components",

@@ -6,16 +6,18 @@ reading it. So every write goes to a new numbered folder, which counts once its
     <root>/silver/commodity_prices/00000001-replace/period=2025-04-01/part-....parquet
     <root>/silver/commodity_prices/00000002-update/period=2025-04-01/part-....parquet
 
-Nothing is deleted here. `superseded` lists the folders that a retention policy may expire. A table
-must have one writer at a time.
+Nothing is deleted here. `superseded` lists the folders that a retention policy may expire. Only one
+job at a time may write to a table.
 """
 
 import re
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframes.sources import storage
@@ -23,30 +25,31 @@ from riskframes.sources.inputs import Columns, ddl
 
 _MARKER = "_COMPLETE"
 _WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>replace|update|append)(-(?P<write_id>.+))?")
+_WHOLE_TABLE = date.min
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, named `layer.table`. `period` is a SQL date expression to partition it by."""
+    """A stored table, named `layer.table`. With a `day` column, it is partitioned into periods of one `grain`."""
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
-    period: str | None = None
-
-    @property
-    def layer(self) -> str:
-        return self.name.partition(".")[0]
-
-    @property
-    def short_name(self) -> str:
-        return self.name.partition(".")[2]
+    day: str | None = None
+    grain: str = "quarter"
 
     @property
     def key_first(self) -> list[str]:
         """The column names, beginning with the key."""
         return list(dict.fromkeys([*self.key, *self.columns]))
 
+    @property
+    def period(self) -> Column:
+        """The first day of a row's period."""
+        if not self.day:
+            return F.lit(_WHOLE_TABLE.isoformat()).cast("date")
+        return F.col(self.day) if self.grain == "day" else F.trunc(self.day, self.grain)
+
 
 class Warehouse:
     """Reads and writes tables under `root`; without one, under a new folder in the shared folder."""
@@ -54,18 +57,29 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else storage.new_folder(spark, "warehouse")
+        self._numbering = threading.Lock()
 
     def path(self, table: Table) -> str:
         """The folder that holds a table's writes."""
-        return f"{self.root}/{table.layer}/{table.short_name}"
+        return f"{self.root}/{table.name.replace('.', '/')}"
 
     def exists(self, table: Table) -> bool:
         """Whether any write to the table has completed."""
-        return any(self._completed_writes(table))
+        return any(self._completed(table))
+
+    def read(self, table: Table, since: date | None = None) -> DataFrame:
+        """The table as it is now, unaffected by later writes. A table never written is empty.
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now, unaffected by later writes. A table never written is empty."""
-        return self._load(table, self._live_folders(table))
+        With `since`, only rows from that day on are read, and the periods before it are not opened.
+        """
+        periods = self._current(table)
+        start = max((period for period in periods if since and period <= since), default=date.min)
+        rows = self._load(table, *(folders for period, folders in periods.items() if period >= start))
+        return rows.where(F.col(table.day) >= since.isoformat()) if since else rows
+
+    def read_latest(self, table: Table) -> DataFrame:
+        """Only the table's newest period."""
+        return self.read(table, since=max(self._current(table), default=None))
 
     def read_or_build(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, which is built first if no job has stored it yet."""
@@ -73,85 +87,89 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create or fully replace a table, and return it as stored."""
-        self._write(table, rows, "replace")
-        return self.read(table)
+        return self._load_write(table, self._write(table, rows, "replace"))
 
     def replace_period(self, table: Table, period: date, rows: DataFrame) -> DataFrame:
         """Make `rows`, even none, the content of one period, and return that period as stored."""
-        folder = self._write(table, rows, "update", period)
-        return self._load(table, self._data_folders(table, folder))
+        return self._load_write(table, self._write(table, rows, "update", period))
 
     def append(self, table: Table, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Add rows, and return them as stored. A `write_id` that the table has seen adds nothing."""
-        earlier = (folder for folder, name in self._completed_writes(table) if name["write_id"] == write_id)
-        folder = next(earlier, None) if write_id else None
-        folder = folder or self._write(table, rows, f"append-{write_id}" if write_id else "append")
-        return self._load(table, self._data_folders(table, folder))
+        if not write_id:
+            return self._load_write(table, self._write(table, rows, "append"))
+        earlier, _ = next(self._completed(table, write_id), (None, None))
+        return self._load_write(table, earlier or self._write(table, rows, f"append-{write_id}"))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, displacing stored rows with the same key. Only the periods they touch are rewritten."""
-        if not self.exists(table):
+        stored = self._current(table)
+        if not stored:
             self._write(table, rows, "replace")
             return
         with storage.cached(rows.select(*table.columns)) as changes:
-            periods = changes.select(F.expr(table.period or "null").cast("string")).distinct().collect()
-            if not periods:
-                return
-            endings = tuple(f"/period={period}" if table.period else "" for (period,) in periods)
-            touched = self._load(table, [folder for folder in self._live_folders(table) if folder.endswith(endings)])
-            self._write(table, changes.unionByName(touched.join(changes, list(table.key), "left_anti")), "update")
+            touched = [stored.get(period, []) for (period,) in changes.select(table.period).distinct().collect()]
+            if touched:
+                kept = self._load(table, *touched).join(changes, list(table.key), "left_anti")
+                self._write(table, changes.unionByName(kept), "update")
 
     def register(self, table: Table) -> str:
         """Expose a table to SQL as the temporary view `<layer>_<table>`, and return that name."""
-        view = f"{table.layer}_{table.short_name}"
+        view = table.name.replace(".", "_")
         self.read(table).createOrReplaceTempView(view)
         return view
 
     def superseded(self, table: Table) -> list[str]:
         """The data folders that later writes have displaced."""
-        written = (data for folder, _ in self._completed_writes(table) for data in self._data_folders(table, folder))
-        return sorted(set(written) - set(self._live_folders(table)))
+        written = {data for write, _ in self._completed(table) for data in self._periods(table, write).values()}
+        return sorted(written.difference(*self._current(table).values()))
 
     def _write(self, table: Table, rows: DataFrame, label: str, period: date | None = None) -> str:
-        number = max((int(name["number"]) for name in self._write_names(table)), default=0) + 1
-        folder = f"{self.path(table)}/{number:08d}-{label}"
+        with self._numbering:
+            number = max((int(name["number"]) for name in self._names(table)), default=0) + 1
+            folder = f"{self.path(table)}/{number:08d}-{label}"
+            storage.make_folder(self.spark, folder)
         rows = rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in table.columns.items()))
-        if period:
-            rows.write.parquet(f"{folder}/period={period}")
-        elif table.period:
-            # Rebalancing gathers small periods into few files, and splits large ones over many tasks.
-            rows = rows.withColumn("period", F.expr(table.period)).hint("rebalance", "period")
-            rows.write.partitionBy("period").parquet(folder)
+        if table.day and not period:
+            # Rebalancing gathers light days into few files, and splits heavy ones over many tasks.
+            writer = rows.hint("rebalance", table.day).withColumn("period", table.period).write.partitionBy("period")
         else:
-            rows.write.parquet(folder)
+            writer = rows.write
+        writer.mode("append").parquet(f"{folder}/period={period}" if period else folder)
         storage.touch(self.spark, f"{folder}/{_MARKER}")
         return folder
 
-    def _load(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(ddl(table.columns)).parquet(*folders)
+    def _load(self, table: Table, *folder_lists: list[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(table.columns)).parquet(*chain(*folder_lists))
+
+    def _load_write(self, table: Table, write: str) -> DataFrame:
+        return self._load(table, list(self._periods(table, write).values()))
 
-    def _write_names(self, table: Table) -> list[re.Match]:
+    def _names(self, table: Table) -> list[re.Match]:
         return list(filter(None, map(_WRITE_NAME.fullmatch, storage.list_names(self.spark, self.path(table)))))
 
-    def _completed_writes(self, table: Table) -> Iterator[tuple[str, re.Match]]:
-        """Each completed write's folder and parsed name, newest first."""
-        for name in reversed(self._write_names(table)):
+    def _completed(self, table: Table, write_id: str | None = None) -> Iterator[tuple[str, str]]:
+        """The folder and mode of each completed write, or of those with one id, newest first."""
+        for name in reversed(self._names(table)):
             folder = f"{self.path(table)}/{name.string}"
-            if storage.exists(self.spark, f"{folder}/{_MARKER}"):
-                yield folder, name
-
-    def _data_folders(self, table: Table, folder: str) -> list[str]:
-        if not table.period:
-            return [folder]
-        return [f"{folder}/{name}" for name in storage.list_names(self.spark, folder) if name.startswith("period=")]
-
-    def _live_folders(self, table: Table) -> list[str]:
-        live, displaced = [], set()
-        for folder, name in self._completed_writes(table):
-            periods = {data.removeprefix(folder) for data in self._data_folders(table, folder)}
-            live += [folder + period for period in periods - displaced]
-            if name["mode"] == "replace":
+            if write_id in (None, name["write_id"]) and storage.exists(self.spark, f"{folder}/{_MARKER}"):
+                yield folder, name["mode"]
+
+    def _periods(self, table: Table, write: str) -> dict[date, str]:
+        """The data folder of each period in a write."""
+        if not table.day:
+            return {_WHOLE_TABLE: write}
+        names = (name for name in storage.list_names(self.spark, write) if name.startswith("period="))
+        return {date.fromisoformat(name.removeprefix("period=")): f"{write}/{name}" for name in names}
+
+    def _current(self, table: Table) -> dict[date, list[str]]:
+        """The data folders that make up each period now."""
+        current, displaced = {}, set()
+        for write, mode in self._completed(table):
+            periods = self._periods(table, write)
+            for period in sorted(periods.keys() - displaced):
+                current.setdefault(period, []).append(periods[period])
+            if mode == "replace":
                 break
-            if name["mode"] == "update":
-                displaced |= periods
-        return sorted(live)
+            if mode == "update":
+                displaced.update(periods)
+        return current

@@ -1,20 +1,18 @@
 """Streams over the three feeds. Each returns a writer for the caller to trigger and start."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframes.functions.dates import utc_day
-from riskframes.operators.cleaning import QUOTE_KEY, clean_prices, is_valid_quote, split_complete
+from riskframes.operators.cleaning import QUOTE_KEY, clean_prices, is_valid_quote, quote_delay_days, split_complete
 from riskframes.operators.physical_book import contract_risk
 from riskframes.plans.incremental import admit_contracts, update_market_risk
+from riskframes.settings import LATENESS_DAYS
 from riskframes.sources import tables
 from riskframes.sources.warehouse import Warehouse
 from riskframes.streaming.runner import for_each_batch
 
-LATENESS_DAYS = 7
-REFRESH_INTERVAL = "15 minutes"
-
 
 def ingest_bronze(rows: DataFrame, warehouse: Warehouse, feed: tables.Feed) -> DataStreamWriter:
     """Append every row of a feed exactly once: to bronze if it is complete, else to quarantine."""
@@ -36,10 +34,10 @@ def clean_quotes(quotes: DataFrame, warehouse: Warehouse, lateness_days: int = L
     """
 
     def handle(batch: DataFrame, write_id: str) -> None:
-        late = _delay_days() > lateness_days
+        late = quote_delay_days() > lateness_days
         warehouse.append(tables.LATE_QUOTES, batch.where(late & is_valid_quote()), write_id)
-        oldest_open_day = batch.agg(F.date_sub(utc_day(F.min("ingestion_ts")), lateness_days)).scalar()
-        open_days = warehouse.read(tables.SILVER_PRICES).where(F.col("price_date") >= oldest_open_day)
+        (oldest_open_day,) = batch.agg(F.date_sub(utc_day(F.min("ingestion_ts")), lateness_days)).first()
+        open_days = warehouse.read(tables.SILVER_PRICES, since=oldest_open_day)
         winners = clean_prices(batch.where(~late)).join(open_days, list(QUOTE_KEY), "left_anti")
         warehouse.append(tables.SILVER_PRICES, winners, write_id)
 
@@ -63,35 +61,3 @@ def rate_contracts(contracts: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         warehouse.append(tables.CONTRACT_RISK, contract_risk(admitted, warehouse.read(tables.UNIT_VAR)), write_id)
 
     return for_each_batch(contracts, warehouse, "rate_contracts", handle)
-
-
-def monitor_quotes(quotes: DataFrame, warehouse: Warehouse, disorder: str = "1 hour") -> DataStreamWriter:
-    """Keep one row per refresh interval up to date: its volume, invalid and late quotes, and series covered.
-
-    Files may arrive out of ingestion order by up to `disorder`. Streams have no exact distinct count,
-    so each series is deduplicated per interval and then counted beside the quotes.
-    """
-    timed = quotes.withWatermark("ingestion_ts", disorder).withColumn("interval", F.window("ingestion_ts", REFRESH_INTERVAL))
-    every_quote = timed.select("interval", F.lit(1).alias("quote"), F.when(is_valid_quote(), _delay_days()).alias("delay"))
-    every_series = timed.where(is_valid_quote()).select("interval", F.upper("commodity").alias("series")).distinct()
-    intervals = (
-        every_quote.unionByName(every_series, allowMissingColumns=True)
-        .groupBy("interval")
-        .agg(
-            F.count("quote").alias("quotes"),
-            (F.count("quote") - F.count("delay")).alias("invalid_quotes"),
-            F.count_if(F.col("delay") > LATENESS_DAYS).alias("late_quotes"),
-            F.max("delay").alias("max_delay_days"),
-            F.count("series").alias("series_quoted"),
-        )
-        .withColumn("interval_start", F.col("interval.start"))
-    )
-
-    def handle(batch: DataFrame, _: str) -> None:
-        warehouse.upsert(tables.FEED_MONITOR, batch)
-
-    return for_each_batch(intervals, warehouse, "monitor_quotes", handle).outputMode("update")
-
-
-def _delay_days() -> Column:
-    return F.datediff(utc_day("ingestion_ts"), F.col("date").try_cast("date"))

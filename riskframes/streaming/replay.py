@@ -10,14 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskframes.concurrency import run_together
 from riskframes.functions.dates import utc_day
 from riskframes.operators.market import daily_rates
-from riskframes.operators.rows import latest_snapshot
 from riskframes.plans.desk import Desk
 from riskframes.plans.layers import AUDIT_COLUMNS, CONTRACT_RISK_COLUMNS, VOLATILITY_COLUMNS
+from riskframes.settings import LATENESS_DAYS
 from riskframes.sources import tables
 from riskframes.sources.inputs import INPUTS
 from riskframes.sources.storage import materialize
 from riskframes.sources.warehouse import Table, Warehouse
-from riskframes.streaming import feeds, margins
+from riskframes.streaming import feeds, margins, monitor
 from riskframes.streaming.runner import read_arrivals
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -66,7 +66,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_clean_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness_days: int = feeds.LATENESS_DAYS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness_days: int = LATENESS_DAYS
 ) -> DataFrame:
     """Stream the price feed into silver, setting aside the quotes that come too late."""
     warehouse = Warehouse(spark, output_dir)
@@ -85,7 +85,7 @@ def stream_price_volatility(spark: SparkSession, data_dir: str, output_dir: str
 def stream_feed_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the price feed into its monitor: volume, invalid and late quotes, and series per quarter hour."""
     warehouse = Warehouse(spark, output_dir)
-    replay(Desk(spark, data_dir), warehouse, "commodity_prices", feeds.monitor_quotes)
+    replay(Desk(spark, data_dir), warehouse, "commodity_prices", monitor.monitor_quotes)
     return warehouse.read(tables.FEED_MONITOR)
 
 
@@ -102,7 +102,7 @@ def stream_margin_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     desk, warehouse, table = Desk(spark, data_dir), Warehouse(spark, output_dir), tables.MARGIN_IMPACTS
     book, rates = materialize(desk.rated_book()), materialize(daily_rates(desk.table("fx_records")))
     replay(desk, warehouse, "price_records", partial(margins.refresh_margins, rated_book=book, fx_records=rates))
-    return latest_snapshot(warehouse.read(table)).select(*table.key_first).drop("computed_at")
+    return warehouse.read_latest(table).select(table.key_first).drop("computed_at")
 
 
 def stream_first_margin_call(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ def stop_before_completing(monkeypatch):
         touch, writes = storage.touch, itertools.count()
 
         def failing(spark, location):
-            if f"/{table.layer}/{table.short_name}/" in location and next(writes) == skip:
+            if f"/{table.name.replace('.', '/')}/" in location and next(writes) == skip:
                 raise InterruptedError("stopped by the test")
             touch(spark, location)
 

@@ -259,6 +259,7 @@ def _csv_lines(rng: random.Random, prices: list[tuple], rates: list[tuple], trad
     ):
         for number, row in enumerate(rows, start=1):
             text = ",".join(map(field, row))
-            broken = (text + ",", text.rpartition(",")[0].replace('"', ""), text.replace("-", "/"), ",".join(fields), "")
+            too_short = text.rpartition(",")[0].replace('"', "")
+            broken = (text + ",", too_short, text.replace("-", "/"), ",".join(fields), "")
             lines.append((len(lines), layout, f"{layout}.csv", number, _mostly(rng, text, *broken)))
     return lines

@@ -36,7 +36,9 @@ def grouped(data_dir, sql):
 
 
 def test_return_tails(spark, sample_dir):
-    sql = f"SELECT date_trunc('month', price_date)::DATE, list(daily_return) FROM ({layers_sql.DAILY_RETURNS}) GROUP BY 1"
+    sql = f"""
+        SELECT date_trunc('month', price_date)::DATE, list(daily_return) FROM ({layers_sql.DAILY_RETURNS}) GROUP BY 1
+    """
     assert_percentiles(market_risk.approx_return_tails(spark, sample_dir), grouped(sample_dir, sql))
 
 
@@ -107,12 +109,14 @@ def test_garch_beats_every_grid_point_and_finds_planted_parameters(spark):
         assert fit.loss <= garch_loss(returns, *grid)[0].min() + 1e-12
 
 
-def test_factors_are_the_leading_eigenvectors_of_the_full_matrix(spark):
+@pytest.mark.parametrize("days_in_one_pass", [300, 100])
+def test_factors_are_the_leading_eigenvectors_of_the_full_matrix(spark, days_in_one_pass):
     rng = np.random.default_rng(7)
     matrix = rng.normal(size=(12, 3)) @ rng.normal(size=(3, 300)) + rng.normal(size=(12, 300))
     matrix[rng.random(matrix.shape) < 0.05] = np.nan
     series = {f"S{number:02}": np.where(np.isnan(row), None, row) for number, row in enumerate(matrix)}
-    rows = tuples(market_risk_factors(returns_of(spark, {**series, "FLAT": [0.0] * 300, "SHORT": [0.1, 0.2]})))
+    returns = returns_of(spark, {**series, "FLAT": [0.0] * 300, "SHORT": [0.1, 0.2]})
+    rows = tuples(market_risk_factors(returns, max_days_in_one_pass=days_in_one_pass))
     loadings, shares = np.array([row[2:] for row in rows]).T.reshape(2, 12, 3)
 
     centred = matrix - np.nanmean(matrix, axis=1, keepdims=True)
@@ -123,6 +127,16 @@ def test_factors_are_the_leading_eigenvectors_of_the_full_matrix(spark):
     np.testing.assert_allclose(shares[0], strengths[:-4:-1] / strengths.sum())
 
 
+def test_factors_of_a_long_calendar_converge_even_on_pure_noise(spark):
+    matrix = np.random.default_rng(11).normal(size=(90, 260))
+    returns = returns_of(spark, {f"S{number:02}": row for number, row in enumerate(matrix)})
+    rows = tuples(market_risk_factors(returns, max_days_in_one_pass=100))
+    loadings, shares = np.array([row[2:] for row in rows]).T.reshape(2, 90, 3)
+    correlation = np.corrcoef(matrix)
+    np.testing.assert_allclose(90 * shares[0], np.linalg.eigvalsh(correlation)[:-4:-1], rtol=1e-6)
+    np.testing.assert_allclose(correlation @ loadings, 90 * shares * loadings, atol=1e-3)
+
+
 def test_factors_of_too_few_or_identical_series(spark):
     moves = np.random.default_rng(8).normal(size=260)
     assert market_risk_factors(returns_of(spark, dict.fromkeys("AB", moves))).isEmpty()

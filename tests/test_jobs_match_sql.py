@@ -71,6 +71,8 @@ SQL = {
     book_risk.margin_call_headroom: book_risk_sql.CALL_HEADROOM,
     book_risk.margin_call_lifetimes: book_risk_sql.CALL_LIFETIMES,
     book_risk.margin_snapshot_changes: book_risk_sql.SNAPSHOT_CHANGES,
+    book_risk.mark_verification: book_risk_sql.MARK_VERIFICATION,
+    book_risk.margin_rate_coverage: book_risk_sql.MARGIN_RATE_COVERAGE,
     physical_risk.customer_risk_tiers: physical_risk_sql.CUSTOMER_RISK_TIERS,
     physical_risk.contract_entry_risk: physical_risk_sql.ENTRY_RISK,
     physical_risk.physical_book_daily_pnl: physical_risk_sql.DAILY_PNL,
@@ -82,6 +84,7 @@ SQL = {
     market_risk.metal_proxy_betas: market_risk_sql.METAL_PROXY_BETAS,
     market_risk.price_series_gaps: market_risk_sql.SERIES_GAPS,
     market_risk.ewma_volatility: market_risk_sql.EWMA_VOLATILITY,
+    market_risk.price_spikes: market_risk_sql.PRICE_SPIKES,
     portfolio_risk.portfolio_returns: portfolio_risk_sql.PORTFOLIO_RETURNS,
     portfolio_risk.component_var: portfolio_risk_sql.COMPONENT_VAR,
     portfolio_risk.horizon_returns: portfolio_risk_sql.HORIZON_RETURNS,
@@ -98,6 +101,7 @@ SQL = {
     portfolio_var.var_breach_history: portfolio_var_sql.VAR_BREACH_HISTORY,
     portfolio_var.var_backtest: portfolio_var_sql.VAR_BACKTEST,
     portfolio_var.var_grid: portfolio_var_sql.VAR_GRID,
+    portfolio_var.var_calibration: portfolio_var_sql.VAR_CALIBRATION,
     modelling.margin_model_scoring: modelling_sql.NEW_CONTRACT_PREDICTIONS,
     modelling.margin_model_by_commodity: modelling_sql.MODELS_BY_COMMODITY,
     replay.stream_bronze_ingest: replay_sql.DAILY_INGESTION,

@@ -135,7 +135,8 @@ def test_first_call_follows_arrival_and_not_the_quoted_day(spark):
         price_record("Ni", day(10), 15_000, at("2024-02-02")),
     ]
     book = [trade("falls"), trade("short life", maturity_date=day(10)), trade("rises", fx_rate=-1.0)]
-    alerts = first_calls(rated(spark, [*book, trade("safe", strike_price_usd=9.0)]), frame(spark, "price_records", records))
+    book.append(trade("safe", strike_price_usd=9.0))
+    alerts = first_calls(rated(spark, book), frame(spark, "price_records", records))
     assert tuples(alerts, "contract_id", "price_date", "price_usd") == [
         ("falls", day(20), 16_000),
         ("rises", day(20), 19_000),

@@ -10,7 +10,7 @@ from tests.inputs import day, frame
 
 def test_row_rank_is_gapless_across_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(5_000).withColumn("score", F.expr("case when id % 3 = 0 then 7 when id % 3 = 1 then id % 50 end"))
+    rows = spark.range(5_000).withColumn("score", F.expr("case id % 3 when 0 then 7 when 1 then id % 50 end"))
     ranked = tuples(with_row_rank(rows, [F.desc("score"), "id"]), "row_rank", "id")
     in_order = sorted(rows.collect(), key=lambda row: (row.score is None, -(row.score or 0), row.id))
     assert ranked == [(rank, row.id) for rank, row in enumerate(in_order, start=1)]

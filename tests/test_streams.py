@@ -12,7 +12,7 @@ from riskframes.operators.margin import with_margin_rates
 from riskframes.plans.desk import Desk
 from riskframes.sources import tables
 from riskframes.sources.inputs import INPUTS
-from riskframes.streaming import feeds, margins
+from riskframes.streaming import feeds, margins, monitor
 from riskframes.streaming.replay import replay
 from riskframes.streaming.runner import read_arrivals
 from tests.comparison import tuples
@@ -80,7 +80,8 @@ def test_a_contract_is_rated_once_by_its_first_version(spark, warehouse, deliver
     def version(name, commodity, tonnes, arrival):
         return (name, commodity, tonnes, 1.0, 5.0, "Acme", "2024-01-01", at(arrival))
 
-    warehouse.replace(tables.UNIT_VAR, spark.createDataFrame(to_arrow(tables.UNIT_VAR.columns, [("NICKEL", 1, 1, 10, 14)])))
+    per_tonne = to_arrow(tables.UNIT_VAR.columns, [("NICKEL", 1, 1, 10, 14)])
+    warehouse.replace(tables.UNIT_VAR, spark.createDataFrame(per_tonne))
     send = partial(deliver, feeds.rate_contracts, "physical_contracts")
     stop_before_completing(tables.CONTRACT_RISK)
     with pytest.raises(StreamingQueryException):
@@ -91,7 +92,7 @@ def test_a_contract_is_rated_once_by_its_first_version(spark, warehouse, deliver
 
 
 def test_an_interval_split_over_batches_keeps_one_exact_row(warehouse, deliver, stop_before_completing):
-    send = partial(deliver, feeds.monitor_quotes, "commodity_prices")
+    send = partial(deliver, monitor.monitor_quotes, "commodity_prices")
     send(quote(9, 1.0, "2024-01-10 10:00"), quote(9, -1.0, "2024-01-10 10:01", "Lead"))
     stop_before_completing(tables.FEED_MONITOR)
     with pytest.raises(StreamingQueryException):

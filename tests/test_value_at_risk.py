@@ -109,7 +109,8 @@ def test_rolling_historical_var_equals_sorting_every_window(spark, window):
         "ties": (rng.integers(-2, 3, 400) / 64, 0.6, 1),
         "falling": (-np.arange(400) / 1024, 0.99, 2),
     }
-    result = keyed(rolling_var.rolling_historical_var(*inputs(spark, cases), window), "portfolio_id", "calculation_date")
+    history = rolling_var.rolling_historical_var(*inputs(spark, cases), window)
+    result = keyed(history, "portfolio_id", "calculation_date")
     assert len(result) == len(cases) * (401 - window)
     for name, (returns, confidence, horizon) in cases.items():
         for start, sample in enumerate(sliding_window_view(returns, window)):

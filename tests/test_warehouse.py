@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,10 +13,10 @@ from tests.inputs import frame
 
 COLUMNS = {"id": "string", "day": "date", "x": "int"}
 PLAIN = Table("test.plain", COLUMNS, key=("id", "day"))
-MONTHLY = Table("test.monthly", COLUMNS, key=("id", "day"), period="trunc(day, 'month')")
+MONTHLY = Table("test.monthly", COLUMNS, key=("id", "day"), day="day", grain="month")
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 
-both_layouts = pytest.mark.parametrize("table", [PLAIN, MONTHLY], ids=lambda table: table.short_name)
+both_layouts = pytest.mark.parametrize("table", [PLAIN, MONTHLY], ids=lambda table: table.name)
 
 
 @pytest.fixture
@@ -53,6 +54,21 @@ def test_upsert_rewrites_only_the_periods_it_touches(warehouse, rows):
     assert [Path(folder).name for folder in warehouse.superseded(MONTHLY)] == ["period=2025-06-01"]
 
 
+def test_reading_recent_rows_leaves_older_periods_unopened(warehouse, rows):
+    recent = [("c", date(2025, 5, 20), 3), ("d", JUNE, 4)]
+    warehouse.replace(MONTHLY, rows(("a", date(2025, 4, 30), 1), ("b", MAY, 2), *recent))
+    since_mid_may = warehouse.read(MONTHLY, since=date(2025, 5, 20))
+    assert tuples(since_mid_may) == recent
+    assert not any("2025-04" in file for file in since_mid_may.inputFiles())
+    assert tuples(warehouse.read_latest(MONTHLY)) == recent[1:]
+
+
+def test_different_periods_can_be_written_side_by_side(warehouse, rows):
+    months = [("a", date(2025, month, 1), month) for month in range(1, 7)]
+    run_together(warehouse.spark, [partial(warehouse.replace_period, MONTHLY, row[1], rows(row)) for row in months])
+    assert tuples(warehouse.read(MONTHLY)) == months
+
+
 def test_a_period_can_be_replaced_by_no_rows(warehouse, rows):
     warehouse.replace(MONTHLY, rows(("a", MAY, 1), ("a", JUNE, 1)))
     warehouse.replace_period(MONTHLY, JUNE, rows())
