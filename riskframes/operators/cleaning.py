@@ -60,6 +60,12 @@ def clean_prices(feed: DataFrame) -> DataFrame:
     return _stamped(winners, settings.PRICE_QUALITY)
 
 
+def daily_prices(feed: DataFrame) -> DataFrame:
+    """Only the key and `price` of `clean_prices`. Ties in spelling and unit then need not be shuffled and broken."""
+    quotes = valid_quotes(feed).select(*QUOTE_KEY, "ingestion_ts", "price")
+    return first_per_key(quotes, QUOTE_KEY, ["ingestion_ts", "price"]).drop("ingestion_ts")
+
+
 def valid_fx_quotes(feed: DataFrame) -> DataFrame:
     """The usable quotes of the exchange-rate feed. Currency codes stay exactly as written."""
     usable = all_present(FX_FEED) & is_positive("rate_to_usd") & parse_day("date").isNotNull()

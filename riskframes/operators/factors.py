@@ -82,19 +82,28 @@ def _multiply(histories: DataFrame, calendar: np.ndarray, basis: np.ndarray) ->
     """In one pass: XX' times the basis, and the sum over all series of their coordinates in it."""
     shape = len(calendar) + 1, basis.shape[1]
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
             series = _standardised(batch, calendar)
             coordinates = series @ basis
             total += np.vstack([series.T @ coordinates, coordinates.sum(axis=0)])
-        yield pa.record_batch([np.arange(total.size), total.ravel()], ["cell", "value"])
+        yield pa.record_batch({"row": np.arange(len(total)), "values": list(total)})
 
-    cells = histories.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-    total = cells.sort_by("cell").column(1).to_numpy().reshape(shape)
+    def per_row(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(_matrix(batch["values"]).sum(axis=0) for batch in batches)
+        yield pa.record_batch({"row": [key[0].as_py()], "values": [total]})
+
+    schema = "row bigint, values array<double>"
+    rows = histories.mapInArrow(per_task, schema).groupBy("row").applyInArrow(per_row, schema).toArrow()
+    total = _matrix(rows.sort_by("row")["values"].combine_chunks())
     return total[:-1], total[-1]
 
 
+def _matrix(rows: pa.ListArray) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), -1)
+
+
 def _standardised(batch: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
     """A batch of histories as a matrix of series by days, with 0 on the days a series lacks."""
     matrix = np.zeros((len(batch), len(calendar)))

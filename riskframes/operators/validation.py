@@ -63,7 +63,10 @@ def check_portfolios(portfolios: DataFrame, method: str) -> DataFrame:
 
 
 def check_results(series_metrics: DataFrame, margins: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """One row per published figure: `check_name`, `row_key`, `value`, and whether it is `in_bounds`."""
+    """Per `check_name`: each figure that `failed` with its `row_key` and `value`, and one tally of the others.
+
+    `figures` says how many figures a row stands for.
+    """
     value = F.col("value")
     portfolios = portfolios.withColumns(filled(settings.PORTFOLIO_DEFAULTS))
     figures = (
@@ -72,19 +75,25 @@ def check_results(series_metrics: DataFrame, margins: DataFrame, portfolios: Dat
         (portfolios.select("portfolio_id", "confidence_level"), (value > 0.5) & (value <= 1)),
     )
     checked = (
-        rows.toDF("row_key", "value").withColumns({"check_name": F.lit(name), "in_bounds": bounds.eqNullSafe(True)})
+        rows.toDF("row_key", "value").withColumns({"check_name": F.lit(name), "failed": ~bounds.eqNullSafe(True)})
         for name, (rows, bounds) in zip(RESULT_CHECKS, figures)
     )
-    return reduce(DataFrame.unionByName, checked)
+    evidence = (F.when(F.col("failed"), F.col(name)).alias(name) for name in ("row_key", "value"))
+    outcomes = reduce(DataFrame.union, checked).groupBy("check_name", "failed", *evidence)
+    return outcomes.agg(F.count("*").alias("figures"))
 
 
 def result_check_summary(checked: DataFrame) -> DataFrame:
     """How many rows each check of `check_results` examined and failed, even if it examined none."""
+
+    def figures(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("figures"))), F.lit(0))
+
     tallies = (
         F.struct(
             F.lit(name).alias("check_name"),
-            F.count_if(F.col("check_name") == name).alias("rows_checked"),
-            F.count_if((F.col("check_name") == name) & ~F.col("in_bounds")).alias("rows_failed"),
+            figures(F.col("check_name") == name).alias("rows_checked"),
+            figures((F.col("check_name") == name) & F.col("failed")).alias("rows_failed"),
         )
         for name in RESULT_CHECKS
     )

@@ -23,8 +23,8 @@ class Desk:
         return read_input(self.spark, self.data_dir, name)
 
     def prices(self) -> DataFrame:
-        """One quote per series and day."""
-        return cleaning.clean_prices(self.table("commodity_prices"))
+        """One price per series and day."""
+        return cleaning.daily_prices(self.table("commodity_prices"))
 
     def returns(self) -> DataFrame:
         """The prices with their daily returns."""
@@ -35,7 +35,7 @@ class Desk:
         is_metal = F.upper("commodity") == F.upper("commodity_name")
         names = self.table("margin_schedule").select("commodity_name")
         quotes = self.table("commodity_prices").join(names, is_metal, "left_semi")
-        return series.daily_returns(cleaning.clean_prices(quotes))
+        return series.daily_returns(cleaning.daily_prices(quotes))
 
     def volatility(self) -> DataFrame:
         """The prices with their daily returns and rolling volatility."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskframes.concurrency import run_together
 from riskframes.operators import reports
-from riskframes.operators.cleaning import split_complete
+from riskframes.operators.cleaning import clean_prices, split_complete
+from riskframes.operators.series import price_volatility
 from riskframes.plans.desk import Desk
 from riskframes.sources import tables
 from riskframes.sources.warehouse import Warehouse
@@ -61,8 +62,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def silver_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one valid quote per series and day: the earliest to arrive."""
-    stored = Warehouse(spark, output_dir).replace(tables.SILVER_PRICES, Desk(spark, data_dir).prices())
-    return stored.drop(*AUDIT_COLUMNS)
+    prices = clean_prices(Desk(spark, data_dir).table("commodity_prices"))
+    return Warehouse(spark, output_dir).replace(tables.SILVER_PRICES, prices).drop(*AUDIT_COLUMNS)
 
 
 def silver_fx_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,8 +80,8 @@ def silver_contracts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def gold_price_volatility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every series' daily returns and short rolling volatility."""
-    stored = Warehouse(spark, output_dir).replace(tables.PRICE_VOLATILITY, Desk(spark, data_dir).volatility())
-    return stored.select(*VOLATILITY_COLUMNS)
+    volatility = price_volatility(clean_prices(Desk(spark, data_dir).table("commodity_prices")))
+    return Warehouse(spark, output_dir).replace(tables.PRICE_VOLATILITY, volatility).select(*VOLATILITY_COLUMNS)
 
 
 def gold_value_at_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def validate_risk_results(
     desk = Desk(spark, data_dir)
     figures = series_risk_metrics(desk.prices(), as_of), desk.margins(as_of), desk.table("portfolios")
     checked = materialize(validation.check_results(*figures))
-    Warehouse(spark, output_dir).replace(tables.FAILED_RESULTS, checked.where(~F.col("in_bounds")))
+    Warehouse(spark, output_dir).replace(tables.FAILED_RESULTS, checked.where("failed"))
     return validation.result_check_summary(checked)
 
 

@@ -38,6 +38,16 @@ TRADING_DAYS = 252
 PARAMETRIC_WINDOW = 252
 HISTORICAL_WINDOW = 500
 
+# The standard margin schedule: code, series name, base rate and volatility buffer.
+STANDARD_SCHEDULE = (
+    ("Ni", "Nickel", 0.12, 0.05),
+    ("Co", "Cobalt", 0.15, 0.08),
+    ("Li", "Lithium Carbonate", 0.18, 0.12),
+    ("MHP", "MHP", 0.14, 0.07),
+    ("Cu", "Copper", 0.08, 0.04),
+    ("Fe", "Iron Ore", 0.10, 0.03),
+)
+
 # Margin rates of a commodity that the schedule lacks, and the loss, as a share of the required
 # margin, beyond which a call is made.
 FALLBACK_BASE_RATE = 0.10

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframes.settings import STANDARD_SCHEDULE
+
 Columns = Mapping[str, str]
 
 PRICE_FEED = {
@@ -101,3 +103,8 @@ def ddl(columns: Columns) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
     return spark.read.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def standard_schedule(spark: SparkSession) -> DataFrame:
+    """The standard rates as a `margin_schedule` table, for desks that keep none of their own."""
+    return spark.createDataFrame(list(STANDARD_SCHEDULE), ddl(INPUTS["margin_schedule"]))

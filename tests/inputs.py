@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframes.settings import COMMODITY_CODES, CONTRACT_TYPES
+from riskframes.settings import COMMODITY_CODES, CONTRACT_TYPES, STANDARD_SCHEDULE
 from riskframes.sources.inputs import FX_RECORD, INPUTS, PRICE_RECORD, TRADE_CONTRACT, Columns
 
 _ARROW_TYPES = {
@@ -22,15 +22,6 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-# The house margin rates: code, series name, base rate and volatility buffer.
-SCHEDULE = [
-    ("Ni", "Nickel", 0.12, 0.05),
-    ("Co", "Cobalt", 0.15, 0.08),
-    ("Li", "Lithium Carbonate", 0.18, 0.12),
-    ("MHP", "MHP", 0.14, 0.07),
-    ("Cu", "Copper", 0.08, 0.04),
-    ("Fe", "Iron Ore", 0.10, 0.03),
-]
 NAN, INF = float("nan"), float("inf")
 
 
@@ -95,7 +86,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "csv_lines": _csv_lines(rng, [row[:-1] for row in prices], rates, trades),
         "portfolios": _PORTFOLIOS,
         "portfolio_weights": _WEIGHTS,
-        "margin_schedule": [*SCHEDULE[:2], ("Cu", "copper", 0.08, 0.04), ("Zn", "Nickel", 0.2, 0.1)],
+        "margin_schedule": [*STANDARD_SCHEDULE[:2], ("Cu", "copper", 0.08, 0.04), ("Zn", "Nickel", 0.2, 0.1)],
     }
 
 

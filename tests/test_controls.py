@@ -3,8 +3,9 @@ import pytest
 from riskframes.operators import controls
 from riskframes.operators.cleaning import clean_trade_book
 from riskframes.operators.feed_quality import price_spikes
+from riskframes.sources.inputs import standard_schedule
 from tests.comparison import keyed, tuples
-from tests.inputs import SCHEDULE, daily, day, frame, trade
+from tests.inputs import daily, day, frame, trade
 
 
 def test_a_spike_must_stand_out_from_both_neighbours(spark):
@@ -21,7 +22,7 @@ def test_marks_above_and_below_the_market_net_but_count_in_the_gross(spark):
 
 def test_coverage_uses_the_lowest_price_within_each_full_close_out_period(spark):
     prices = daily(spark, "commodity_upper", "price", {"NICKEL": [100, 85, 100, 100, 50]})
-    coverage = controls.margin_rate_coverage(prices, frame(spark, "margin_schedule", SCHEDULE), close_out_days=2)
+    coverage = controls.margin_rate_coverage(prices, standard_schedule(spark), close_out_days=2)
     assert tuples(coverage) == [("Ni", 0.12, pytest.approx(0.17), 3, 2, 1, 0.5)]
 
 

@@ -5,9 +5,10 @@ from riskframes.operators.cleaning import clean_trade_book
 from riskframes.operators.margin_calls import call_lifetimes, first_calls
 from riskframes.operators.market import daily_market, market_snapshot
 from riskframes.plans import margins as margin_jobs
+from riskframes.settings import STANDARD_SCHEDULE
 from riskframes.sources import tables
 from tests.comparison import keyed, tuples
-from tests.inputs import NAN, SCHEDULE, at, day, frame, price_record, trade
+from tests.inputs import NAN, at, day, frame, price_record, trade
 
 CASES = [
     trade("plain"),
@@ -33,7 +34,7 @@ AMOUNTS = (
 
 
 def rated(spark, contracts):
-    schedule = frame(spark, "margin_schedule", [row for row in SCHEDULE if row[0] != "Fe"])
+    schedule = frame(spark, "margin_schedule", [row for row in STANDARD_SCHEDULE if row[0] != "Fe"])
     return margin.with_margin_rates(clean_trade_book(frame(spark, "trade_contracts", contracts)), schedule)
 
 

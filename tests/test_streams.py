@@ -11,12 +11,12 @@ from riskframes.operators.cleaning import clean_trade_book
 from riskframes.operators.margin import with_margin_rates
 from riskframes.plans.desk import Desk
 from riskframes.sources import tables
-from riskframes.sources.inputs import INPUTS
+from riskframes.sources.inputs import INPUTS, standard_schedule
 from riskframes.streaming import feeds, margins, monitor
 from riskframes.streaming.replay import replay
 from riskframes.streaming.runner import read_arrivals
 from tests.comparison import tuples
-from tests.inputs import SCHEDULE, at, day, frame, price_record, to_arrow, trade, write_inputs
+from tests.inputs import at, day, frame, price_record, to_arrow, trade, write_inputs
 
 
 @pytest.fixture
@@ -36,7 +36,7 @@ def deliver(spark, warehouse, tmp_path):
 @pytest.fixture
 def book(spark):
     contracts = frame(spark, "trade_contracts", [trade("NI"), trade("CO", commodity="Co")])
-    return with_margin_rates(clean_trade_book(contracts), frame(spark, "margin_schedule", SCHEDULE))
+    return with_margin_rates(clean_trade_book(contracts), standard_schedule(spark))
 
 
 def quote(number, price, arrival, commodity="Nickel"):
