@@ -29,9 +29,14 @@ def unseen_contracts(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return clean_contracts(delivery).join(known, "contract_id", "left_anti")
 
 
-def first_quoted_day(delivery: DataFrame) -> date:
-    """The earliest day for which a delivery has a valid quote; the last possible day if it has none."""
-    return valid_quotes(delivery).agg(F.min("price_date")).first()[0] or date.max
+def quoted_series(delivery: DataFrame) -> DataFrame:
+    """Each series that a delivery has valid quotes for, with the `first_day` it quotes."""
+    return valid_quotes(delivery).groupBy(SERIES).agg(F.min("price_date").alias("first_day"))
+
+
+def first_quoted_day(quoted: DataFrame) -> date:
+    """The earliest day among `quoted_series`; the last possible day if there are none."""
+    return quoted.agg(F.min("first_day")).first()[0] or date.max
 
 
 def price_changes(stored: DataFrame, delivery: DataFrame, number: int) -> DataFrame:
@@ -48,16 +53,16 @@ def price_changes(stored: DataFrame, delivery: DataFrame, number: int) -> DataFr
     )
 
 
-def volatility_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+def volatility_changes(stored: DataFrame, delivery: DataFrame, quoted: DataFrame) -> DataFrame:
     """The volatility rows that a delivery of quotes adds, and the stored rows that its late quotes alter.
 
-    History before the delivery's first day cannot change. Only the few rows per series that the
-    rolling frame reaches back to are taken from it.
+    Only its `quoted_series` can change, and only from its first day on. From the history before that
+    day, just the few rows per series that the rolling frame reaches back to are taken.
     """
     prices = clean_prices(delivery)
-    from_first_day = F.col("price_date") >= first_quoted_day(delivery).isoformat()
+    from_first_day = F.col("price_date") >= first_quoted_day(quoted).isoformat()
     content = F.struct(*QUOTE_PRECEDENCE, "prev_price", "volatility_3d")
-    known = stored.select(*prices.columns, content.alias("as_stored"))
+    known = stored.join(quoted, SERIES, "left_semi").select(*prices.columns, content.alias("as_stored"))
     reach = VOLATILITY_PRECEDING_ROWS + 1
     lead_in = first_per_key(known.where(~from_first_day), [SERIES], [F.desc("price_date")], reach)
     candidates = lead_in.union(known.where(from_first_day)).unionByName(prices, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from riskframes.functions.columns import is_one_of, label_of_largest
 from riskframes.functions.loss import ObservedLoss, tail_size
 from riskframes.functions.numeric import sum_money
 from riskframes.operators.margin import TOTALS, call_counts, margin_summary, totals
-from riskframes.operators.rows import latest_per_key
+from riskframes.operators.rows import latest_per_key, spread
 from riskframes.operators.series import SERIES, daily_returns
 from riskframes.settings import COMMODITY_CODES, CURRENCIES, HISTORICAL_WINDOW, HOME_CURRENCY, TRADING_DAYS
 
@@ -112,7 +112,8 @@ def counterparty_var(
     outcomes = F.transform("moves", lambda moves: sum(F.col(code) * moves[code] for code in COMMODITY_CODES))
     loss = ObservedLoss(F.col("tail"), F.size("moves"))
     return (
-        exposures.withColumn("moves", _scenarios(returns, schedule, as_of, window))
+        spread(exposures)
+        .withColumn("moves", _scenarios(returns, schedule, as_of, window))
         .withColumn("tail", F.slice(F.sort_array(outcomes), 1, tail_size(F.lit(confidence), loss.observations)))
         .select(
             "counterparty",

@@ -8,7 +8,7 @@ from riskframes.functions.numeric import round_to
 from riskframes.functions.valuation import TERMS, value_at
 from riskframes.operators.joins import lookup_join
 from riskframes.operators.market import usable_prices
-from riskframes.operators.rows import first_per_key, spread
+from riskframes.operators.rows import first_per_key
 from riskframes.settings import CALL_THRESHOLD, COMMODITY_CODES
 
 _SPAN_DAYS = [2**level for level in range(10)]
@@ -23,7 +23,7 @@ def call_lifetimes(rated_book: DataFrame, market: DataFrame, threshold: float =
     today, yesterday = value_at("price", "fx", threshold), value_at("prev_price", "prev_fx", threshold)
     was_called = ((F.col("prev_price_date") >= F.col("contract_date")) & yesterday.called).eqNullSafe(True)
     turns = (
-        _days_of_life(spread(rated_book, "contract_id"), market)
+        _days_of_life(rated_book, market)
         .groupBy("contract_id", F.when(today.called != was_called, F.col("day_number")).alias("turn"))
         .agg(
             F.count("day_number").alias("days"),
@@ -78,9 +78,10 @@ def first_calls(rated_book: DataFrame, price_records: DataFrame, threshold: floa
     """For each contract, the first record to arrive whose price, dated within its life, triggers a call.
 
     Trying every record on every contract would be quadratic. But the call condition is linear in the
-    price, so within any span of days the first record to meet it sets a new low or a new high. Only
-    those extremes are kept, for aligned spans of 1, 2, 4, ... days, and a contract consults just the
-    few spans that tile its life.
+    price, so within any span of days the first record to meet it sets a new low or a new high. Each
+    load is first reduced to its price range per commodity and day. Only the ranges that set an extreme
+    are kept, for aligned spans of 1, 2, 4, ... days, and a contract consults just the few spans that
+    tile its life.
     """
 
     def calls(price: str) -> Column:

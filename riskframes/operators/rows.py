@@ -42,7 +42,7 @@ def split_at(feed: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Cluster rows by a key over all shuffle partitions, ahead of work that is heavy for their size.
+    """Deal rows over all shuffle partitions, by a key if given, ahead of work that is heavy for their size.
 
     Adaptive execution would otherwise merge the partitions, since it judges them by bytes alone.
     """

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from riskframes.concurrency import run_together
 from riskframes.functions.dates import utc_day
 from riskframes.operators import changes
-from riskframes.operators.cleaning import clean_prices, split_complete, valid_quotes
+from riskframes.operators.cleaning import clean_prices, split_complete
 from riskframes.operators.physical_book import contract_risk
 from riskframes.operators.rows import split_at
 from riskframes.operators.series import SERIES, price_volatility, unit_var
 from riskframes.plans.desk import Desk
 from riskframes.settings import HISTORY_CUTOFF
 from riskframes.sources import tables
+from riskframes.sources.storage import cached
 from riskframes.sources.warehouse import Warehouse
 
 
@@ -44,24 +45,23 @@ def loads_per_day(warehouse: Warehouse) -> DataFrame:
 
 def merge_prices(warehouse: Warehouse, delivery: DataFrame, number: int) -> None:
     """Merge quotes into the silver prices. Deliveries may come in any order: the earliest quote still wins."""
-    stored = warehouse.read(tables.MERGED_PRICES, since=changes.first_quoted_day(delivery))
+    stored = warehouse.read(tables.MERGED_PRICES, since=changes.first_quoted_day(changes.quoted_series(delivery)))
     warehouse.upsert(tables.MERGED_PRICES, changes.price_changes(stored, delivery, number))
 
 
-def update_volatility(warehouse: Warehouse, delivery: DataFrame) -> None:
-    """Add the delivered days to the volatility table, and repair the rows that follow a late quote."""
-    table = tables.PRICE_VOLATILITY
-    if warehouse.exists(table):
-        warehouse.upsert(table, changes.volatility_changes(warehouse.read(table), delivery))
-    else:
-        warehouse.replace(table, price_volatility(clean_prices(delivery)))
-
+def update_volatility(warehouse: Warehouse, delivery: DataFrame, refresh_var: bool = True) -> None:
+    """Add the delivered days to the volatility table, and repair the rows that follow a late quote.
 
-def update_market_risk(warehouse: Warehouse, delivery: DataFrame) -> None:
-    """Update the volatility table, and then the value-at-risk of the series that the delivery quotes."""
-    update_volatility(warehouse, delivery)
-    touched = valid_quotes(delivery).select(SERIES).distinct()
-    warehouse.upsert(tables.UNIT_VAR, unit_var(warehouse.read(tables.PRICE_VOLATILITY)).join(touched, SERIES))
+    With `refresh_var`, the value-at-risk of the series that the delivery quotes is then updated too.
+    """
+    table = tables.PRICE_VOLATILITY
+    with cached(changes.quoted_series(delivery)) as quoted:
+        if warehouse.exists(table):
+            warehouse.upsert(table, changes.volatility_changes(warehouse.read(table), delivery, quoted))
+        else:
+            warehouse.replace(table, price_volatility(clean_prices(delivery)))
+        if refresh_var:
+            warehouse.upsert(tables.UNIT_VAR, unit_var(warehouse.read(table)).join(quoted, SERIES, "left_semi"))
 
 
 def admit_contracts(warehouse: Warehouse, delivery: DataFrame, write_id: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def admit_contracts(warehouse: Warehouse, delivery: DataFrame, write_id: str | N
 def update_contract_risk(warehouse: Warehouse, quotes: DataFrame, contracts: DataFrame) -> None:
     """Apply deliveries of both feeds, rating new contracts and re-rating those whose value-at-risk moved."""
     run_together(
-        warehouse.spark, [lambda: update_market_risk(warehouse, quotes), lambda: admit_contracts(warehouse, contracts)]
+        warehouse.spark, [lambda: update_volatility(warehouse, quotes), lambda: admit_contracts(warehouse, contracts)]
     )
     rated = contract_risk(warehouse.read(tables.SILVER_CONTRACTS), warehouse.read(tables.UNIT_VAR))
     warehouse.upsert(tables.CONTRACT_RISK, changes.rating_changes(warehouse.read(tables.CONTRACT_RISK), rated))
@@ -87,7 +87,7 @@ def gold_volatility_upsert(
     shown = [*table.key, "price", "prev_price", "daily_return", "volatility_pct"]
     versions = []
     for delivery in split_at(Desk(spark, data_dir).table("commodity_prices"), cutoff):
-        update_volatility(warehouse, delivery)
+        update_volatility(warehouse, delivery, refresh_var=False)
         versions.append(warehouse.read(table).select(shown))
     return changes.compare_versions(*versions, list(table.key), ["prev_price", "volatility_pct"]).drop("previous")
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskframes.functions.dates import utc_day
 from riskframes.operators.cleaning import QUOTE_KEY, clean_prices, is_valid_quote, quote_delay_days, split_complete
 from riskframes.operators.physical_book import contract_risk
-from riskframes.plans.incremental import admit_contracts, update_market_risk
+from riskframes.plans.incremental import admit_contracts, update_volatility
 from riskframes.settings import LATENESS_DAYS
 from riskframes.sources import tables
 from riskframes.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ def clean_quotes(quotes: DataFrame, warehouse: Warehouse, lateness_days: int = L
 
 def track_volatility(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep volatility and value-at-risk per tonne current. A late quote repairs the history after it."""
-    return for_each_batch(quotes, warehouse, "track_volatility", lambda batch, _: update_market_risk(warehouse, batch))
+    return for_each_batch(quotes, warehouse, "track_volatility", lambda batch, _: update_volatility(warehouse, batch))
 
 
 def rate_contracts(contracts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
