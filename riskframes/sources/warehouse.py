@@ -118,10 +118,14 @@ class Warehouse:
         self.read(table).createOrReplaceTempView(view)
         return view
 
+    def folders(self, table: Table) -> list[str]:
+        """The data folders that make up the table now."""
+        return sorted(chain(*self._current(table).values()))
+
     def superseded(self, table: Table) -> list[str]:
         """The data folders that later writes have displaced."""
         written = {data for write, _ in self._completed(table) for data in self._periods(table, write).values()}
-        return sorted(written.difference(*self._current(table).values()))
+        return sorted(written.difference(self.folders(table)))
 
     def _write(self, table: Table, rows: DataFrame, label: str, period: date | None = None) -> str:
         with self._numbering:

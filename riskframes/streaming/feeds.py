@@ -55,6 +55,8 @@ def rate_contracts(contracts: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     An amendment can come at any time, so the ids seen are looked up in the silver table and not held
     as stream state that could never expire.
     """
+    if not warehouse.exists(tables.UNIT_VAR):
+        raise LookupError(f"{tables.UNIT_VAR.name} must be stored first, or every contract would pass as unquoted.")
 
     def handle(batch: DataFrame, write_id: str) -> None:
         admitted = admit_contracts(warehouse, batch, write_id)

@@ -36,7 +36,10 @@ def replay(desk: Desk, warehouse: Warehouse, source: str, job: StreamJob, batche
     first, last = pending.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
 
     def catch_up() -> None:
-        stream = read_arrivals(desk.spark, f"{warehouse.path(landing)}/*", source)
+        # A landing that was stopped halfway is made again, so the files it left must not count.
+        completed = [folder.rpartition("/")[2] for folder in warehouse.folders(landing)]
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        stream = read_arrivals(desk.spark, f"{warehouse.path(landing)}/*", source).where(folder.isin(completed))
         job(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
 
     if first is None:

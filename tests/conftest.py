@@ -20,7 +20,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # Results must not depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # On tables this small, planning is most of the work.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("riskframes-tests", settings)

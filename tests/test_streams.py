@@ -12,6 +12,7 @@ from riskframes.operators.margin import with_margin_rates
 from riskframes.plans.desk import Desk
 from riskframes.sources import tables
 from riskframes.sources.inputs import INPUTS, standard_schedule
+from riskframes.sources.warehouse import Table
 from riskframes.streaming import feeds, margins, monitor
 from riskframes.streaming.replay import replay
 from riskframes.streaming.runner import read_arrivals
@@ -91,6 +92,11 @@ def test_a_contract_is_rated_once_by_its_first_version(spark, warehouse, deliver
     assert tuples(warehouse.read(tables.CONTRACT_RISK), "contract_id", "worst_case_usd") == [("A", 30), ("C", 90)]
 
 
+def test_contracts_are_not_rated_without_a_value_at_risk_table(deliver):
+    with pytest.raises(LookupError):
+        deliver(feeds.rate_contracts, "physical_contracts")
+
+
 def test_an_interval_split_over_batches_keeps_one_exact_row(warehouse, deliver, stop_before_completing):
     send = partial(deliver, monitor.monitor_quotes, "commodity_prices")
     send(quote(9, 1.0, "2024-01-10 10:00"), quote(9, -1.0, "2024-01-10 10:01", "Lead"))
@@ -130,3 +136,14 @@ def test_a_second_replay_delivers_only_what_is_new(spark, warehouse, tmp_path):
         desk = Desk(spark, write_inputs(tmp_path / f"inputs-{count}", {"commodity_prices": quotes[:count]}))
         replay(desk, warehouse, "commodity_prices", job, batches=2)
         assert warehouse.read(tables.PRICE_FEED.bronze).count() == count
+
+
+def test_a_replay_killed_while_landing_files_doubles_nothing(spark, warehouse, tmp_path, stop_before_completing):
+    quotes = [quote(number, 1.0, f"2024-01-0{number + 1}") for number in range(4)]
+    desk = Desk(spark, write_inputs(tmp_path / "inputs", {"commodity_prices": quotes}))
+    run = partial(replay, desk, warehouse, "commodity_prices", partial(feeds.ingest_bronze, feed=tables.PRICE_FEED), 2)
+    stop_before_completing(Table("landing.commodity_prices", {}), skip=1)
+    with pytest.raises(InterruptedError):
+        run()
+    run()
+    assert warehouse.read(tables.PRICE_FEED.bronze).count() == len(quotes)
