@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,12 @@ _MODULES = (
     modelling,
     replay,
 )
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+
+def instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names its own offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -67,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
             kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=_PARSERS.get(kind, kind),
+                type={date: date.fromisoformat, datetime: instant}.get(kind, kind),
                 nargs="+" if get_origin(parameter.annotation) is Sequence else None,
                 default=parameter.default,
                 help="default: %(default)s",

@@ -54,3 +54,9 @@ def array_sum(values: ColumnOrName) -> Column:
 def array_mean(values: ColumnOrName) -> Column:
     """The mean of an array of doubles; null if it is empty."""
     return F.try_divide(array_sum(values), F.size(values))
+
+
+def dot_product(left: str, right: str) -> Column:
+    """The inner product of two non-empty array columns of the same length."""
+    places = F.sequence(F.lit(0), F.size(left) - 1)
+    return F.aggregate(places, F.lit(0.0), lambda total, at: total + F.col(left)[at] * F.col(right)[at])

@@ -1,5 +1,7 @@
 """Margin calls over the life of each contract. A `rated_book` comes from `with_margin_rates`."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from riskframes.settings import CALL_THRESHOLD, COMMODITY_CODES
 _SPAN_DAYS = [2**level for level in range(10)]
 
 
-def call_lifetimes(rated_book: DataFrame, market: DataFrame, threshold: float = CALL_THRESHOLD) -> DataFrame:
-    """Revalue every contract on each day of `daily_market` in its life, and summarise its calls.
+def call_lifetimes(
+    rated_book: DataFrame, market: DataFrame, until: date, threshold: float = CALL_THRESHOLD
+) -> DataFrame:
+    """Revalue every contract on each day of `daily_market` in its life so far, and summarise its calls.
 
     The daily valuations are never stored, sorted or shuffled. They fold straight into one row for
     each day on which a call begins or ends, and one row for all other days.
@@ -23,7 +27,7 @@ def call_lifetimes(rated_book: DataFrame, market: DataFrame, threshold: float =
     today, yesterday = value_at("price", "fx", threshold), value_at("prev_price", "prev_fx", threshold)
     was_called = ((F.col("prev_price_date") >= F.col("contract_date")) & yesterday.called).eqNullSafe(True)
     turns = (
-        _days_of_life(rated_book, market)
+        _days_of_life(rated_book.withColumn("maturity_date", F.least("maturity_date", F.lit(until))), market)
         .groupBy("contract_id", F.when(today.called != was_called, F.col("day_number")).alias("turn"))
         .agg(
             F.count("day_number").alias("days"),
@@ -96,8 +100,11 @@ def first_calls(rated_book: DataFrame, price_records: DataFrame, threshold: floa
         .withColumn("span_days", F.explode(F.lit(_SPAN_DAYS)))
         .withColumn("span", F.floor(F.unix_date("price_date") / F.col("span_days")))
     )
+    # An open-ended contract may mature in 9999; there is no need to tile it beyond the last record.
+    last_day = records.agg(F.max("price_date")).scalar()
+    lives = rated_book.withColumn("maturity_date", F.least("maturity_date", F.coalesce(last_day, "contract_date")))
     first_of_span = (
-        lookup_join(_spans_of_life(rated_book), _new_extremes(in_spans, span), span)
+        lookup_join(_spans_of_life(lives), _new_extremes(in_spans, span), span)
         .where((calls("low") | calls("high")) & ~calls("earlier_low") & ~calls("earlier_high"))
         .select("contract_id", "counterparty", "fx_rate", *TERMS, *load, "low")
     )

@@ -53,14 +53,14 @@ def fit_forest(training: DataFrame, seed: int = SEED) -> PipelineModel | None:
         bootstrap=False,
         seed=seed,
     )
-    # MLlib refuses a feature with more categories than there are rows.
-    categories = min(_METAL_BUCKETS, rows)
-    edges = [_METAL_BUCKETS * edge / categories for edge in range(categories + 1)]
-    stages = [SQLTransformer(statement=_FOREST_INPUTS)]
-    if categories > 1:
-        stages.append(Bucketizer(splits=edges, inputCol="metal_hash", outputCol="metal"))
-    features = FOREST_FEATURES if categories > 1 else FOREST_FEATURES[1:]
-    stages += [VectorAssembler(inputCols=list(features), outputCol="features"), forest]
+    # MLlib refuses a feature with more categories than there are rows, so a tiny book uses the plain number.
+    metal = "metal" if rows >= _METAL_BUCKETS else "metal_hash"
+    stages = [
+        SQLTransformer(statement=_FOREST_INPUTS),
+        Bucketizer(splits=list(range(_METAL_BUCKETS + 1)), inputCol="metal_hash", outputCol="metal"),
+        VectorAssembler(inputCols=[metal, *FOREST_FEATURES[1:]], outputCol="features"),
+        forest,
+    ]
     # Split points come from a sample of each partition, so a fixed layout makes reruns agree.
     tasks = max(_MIN_TASKS, rows // _ROWS_PER_TASK)
     return Pipeline(stages=stages).fit(training.repartition(tasks, "contract_id").sortWithinPartitions("contract_id"))

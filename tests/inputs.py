@@ -226,7 +226,7 @@ def _trade_contracts(rng: random.Random, days: list[date]) -> list[tuple]:
             rng.choice([rng.uniform(70, 130)] * 8 + [None, 0.0, -5.0, NAN]),
             rng.choice([rng.uniform(70, 130)] * 8 + [None, 0.0, INF]),
             _mostly(rng, start, date(1950, 1, 1), days[0]),
-            _mostly(rng, start + timedelta(rng.choice([-3, 0, 1, 20, 100, 700])), date(2200, 1, 1)),
+            _mostly(rng, start + timedelta(rng.choice([-3, 0, 1, 20, 100, 700])), date(9999, 12, 31)),
             rng.choice(["Acme", "acme", "", 'Métaux "Est", SA', "金属"]),
             _mostly(rng, rng.choice(["USD", "EUR", "AUD", "JPY", "CHF", None]), "usd"),
             rng.choice([1.0, 1.0, 0.9, 1.1, 0.0, -1.0, None, NAN]),

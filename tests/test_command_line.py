@@ -1,6 +1,7 @@
 from datetime import date
 
 from riskframes.__main__ import build_parser, jobs, main
+from tests.inputs import at
 
 
 def test_every_job_is_offered_with_its_summary():
@@ -14,6 +15,11 @@ def test_options_follow_a_jobs_parameters():
     assert (options.output_dir, options.dates) == (None, [date(2025, 1, 31), date(2025, 2, 28)])
 
 
+def test_a_cutoff_is_read_as_utc():
+    options = build_parser().parse_args(["margin_model_scoring", "in", "--cutoff", "2024-07-01"])
+    assert options.cutoff == at("2024-07-01")
+
+
 def test_a_job_runs_and_saves_its_result(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("riskframes.__main__.build_session", lambda _: spark)
     main(["market_snapshot", awkward_dir, "--as-of", "2024-05-01", "--save", str(tmp_path / "result")])

@@ -122,7 +122,7 @@ def test_episodes_are_runs_of_valuation_days_within_the_life(spark):
         trade(name, strike_price_usd=50.0, contract_date=day(start), maturity_date=day(end))
         for name, (start, end) in lives.items()
     ]
-    result = keyed(call_lifetimes(rated(spark, book), market))
+    result = keyed(call_lifetimes(rated(spark, book), market, until=day(99)))
     assert result["whole"][1:] == (8, 6, 3, 3, day(0), -4_100, 1_683)
     assert result["inside"][1:6] == (2, 2, 1, 2, day(31))
     assert result["calm"][1:6] == (1, 0, 0, 0, None)
