@@ -20,7 +20,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, on: str, spread_by: str, rows_per_salt: int = 100) -> DataFrame:
-    """Inner-join facts to a lookup that has many rows per key, spreading hot keys over tasks.
+    """Inner-join facts to a lookup that has many or wide rows per key, spreading hot keys over tasks.
 
     Spark detects skew by input size, which misses a key whose few bytes fan out into many rows. Here
     the facts of a hot key are split by `spread_by`, and only that key's lookup rows are copied. The

@@ -34,7 +34,8 @@ def holdings(weights: DataFrame) -> DataFrame:
     )
     sizes = positions.groupBy(PORTFOLIO).agg(F.count("*").alias("holdings"), F.count("weight").alias("weighted"))
     weight = F.when(F.col("weighted") == 0, 1 / F.col("holdings")).otherwise(F.coalesce("weight", F.lit(0.0)))
-    return lookup_join(positions, sizes, PORTFOLIO).select(PORTFOLIO, SERIES, weight.alias("weight"), "holdings")
+    sized = lookup_join(positions, sizes, PORTFOLIO, "left")
+    return sized.select(PORTFOLIO, SERIES, weight.alias("weight"), "holdings")
 
 
 def portfolio_returns(returns: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def portfolio_returns(returns: DataFrame, holdings: DataFrame) -> DataFrame:
 
     The rows come clustered by portfolio, so windows and aggregates on them need no further shuffle.
     """
-    tiles = spread(_portfolio_tiles(_holding_tiles(returns, holdings)), PORTFOLIO)
+    tiles = spread(_portfolio_tiles(_holding_tiles(_series_tiles(returns), holdings)), PORTFOLIO)
     return _complete_dates(tiles).select(PORTFOLIO, "price_date", "portfolio_return")
 
 
@@ -76,14 +77,18 @@ def _tile(slot_sql: Callable[[int], str]) -> Column:
     return F.expr(f"array({', '.join(slot_sql(slot) for slot in range(31))})")
 
 
-def _holding_tiles(returns: DataFrame, holdings: DataFrame) -> DataFrame:
-    tiles = (
+def _series_tiles(returns: DataFrame) -> DataFrame:
+    entry = F.struct(F.dayofmonth("price_date") - 1, "daily_return")
+    return (
         returns.where(F.col("daily_return").isNotNull())
-        .withColumn("slot", F.dayofmonth("price_date") - 1)
-        .groupBy(SERIES, F.date_sub("price_date", F.col("slot")).alias("month"))
-        .agg(_tile(lambda slot: f"min(if(slot = {slot}, daily_return, double('nan')))").alias("tile"))
+        .groupBy(SERIES, F.trunc("price_date", "month").alias("month"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_slot"))
+        .select(SERIES, "month", _tile(lambda slot: f"coalesce(by_slot[{slot}], double('nan'))").alias("tile"))
     )
-    return salted_join(holdings, tiles, SERIES, spread_by=PORTFOLIO)
+
+
+def _holding_tiles(series_tiles: DataFrame, holdings: DataFrame) -> DataFrame:
+    return salted_join(holdings, series_tiles, SERIES, spread_by=PORTFOLIO)
 
 
 def _portfolio_tiles(holding_tiles: DataFrame) -> DataFrame:
@@ -93,7 +98,8 @@ def _portfolio_tiles(holding_tiles: DataFrame) -> DataFrame:
 
 
 def _aligned_tiles(returns: DataFrame, holdings: DataFrame) -> DataFrame:
-    holding_tiles = _holding_tiles(returns, holdings)
+    # Both sides of the join need the series tiles. Behind a shuffle of their own they are built only once.
+    holding_tiles = _holding_tiles(_series_tiles(returns).hint("rebalance", SERIES), holdings)
     return lookup_join(holding_tiles, _portfolio_tiles(holding_tiles), [PORTFOLIO, "month"])
 
 

@@ -8,8 +8,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframes.operators.joins import salted_join
 from riskframes.operators.portfolios import PORTFOLIO
-from riskframes.operators.series import SERIES
+from riskframes.operators.series import SERIES, pack_history
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,20 +21,26 @@ _MAX_STEPS = 10_000
 _RESULT = f"{PORTFOLIO} string, {SERIES} string, target_weight double, daily_volatility double"
 
 
-def risk_parity_weights(histories: DataFrame) -> DataFrame:
-    """The long-only equal-risk weights of each portfolio in `holding_histories`, and its volatility under them.
+def risk_parity_weights(returns: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The long-only equal-risk weights of each portfolio on its complete dates, and its volatility under them.
 
     Portfolios whose covariance matrix is singular, or nearly so, have no rows. That rules out any
-    with as many holdings as complete dates, so the matrix a task solves is bounded by the calendar.
+    with as many holdings as days of history before they are grouped, so the matrix a task solves is
+    bounded by the calendar in both directions.
     """
-    solvable = histories.where(F.size("returns") > F.col("holdings")).select(PORTFOLIO, SERIES, "returns")
+    held = salted_join(holdings, pack_history(returns, SERIES, "daily_return"), SERIES, spread_by=PORTFOLIO)
+    solvable = held.where(F.size("returns") > F.col("holdings")).drop("weight")
     return solvable.groupBy(PORTFOLIO).applyInArrow(_balance_portfolio, _RESULT)
 
 
 def _balance_portfolio(holdings: pa.Table) -> pa.Table:
-    returns = holdings["returns"].combine_chunks().flatten().to_numpy().reshape(len(holdings), -1)
+    size = holdings["holdings"][0].as_py()
+    dates, values = (holdings[name].combine_chunks().flatten() for name in ("dates", "returns"))
+    _, day, quotes = np.unique(dates.cast(pa.int32()).to_numpy(), return_inverse=True, return_counts=True)
+    returns = values.to_numpy()[quotes[day] == size].reshape(len(holdings), -1)
+
     weights, volatility = np.empty(0), 0.0
-    if np.ptp(returns, axis=1).all():
+    if returns.shape[1] > size and np.ptp(returns, axis=1).all():
         correlation = np.atleast_2d(np.corrcoef(returns))
         if np.linalg.eigvalsh(correlation)[0] > _SMALLEST_EIGENVALUE:
             weights = _equal_risk(correlation) / returns.std(axis=1)

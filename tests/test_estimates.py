@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframes.operators import sketches
 from riskframes.operators.factors import market_risk_factors
 from riskframes.operators.garch import garch_volatility
-from riskframes.operators.portfolios import holding_histories, holdings
+from riskframes.operators.portfolios import holdings
 from riskframes.operators.risk_parity import risk_parity_weights
 from riskframes.plans import book_risk, layers_sql, margins_sql, market_risk, physical_risk
 from tests.comparison import keyed, run_sql, tuples
@@ -153,15 +153,17 @@ def test_risk_parity_equalises_contributions_and_skips_singular_portfolios(spark
         "D": 2 * noise[0],
         "E": np.zeros(60),
         "F": noise[3][:2],
+        "G": [None] * 20 + list(noise[3][20:]),
     }
-    books = ["A", "AB", "ABC", "AD", "AE", "AF"]
+    books = ["A", "AB", "ABC", "AG", "AD", "AE", "AF", "AZ"]
     weights = frame(spark, "portfolio_weights", [(book, name, -3.0) for book in books for name in book])
-    rows = tuples(risk_parity_weights(holding_histories(returns_of(spark, series), holdings(weights))))
+    rows = tuples(risk_parity_weights(returns_of(spark, series), holdings(weights)))
 
-    assert {row[0] for row in rows} == {"A", "AB", "ABC"}
-    for book in books[:3]:
+    assert {row[0] for row in rows} == set(books[:4])
+    for book in books[:4]:
         weights, volatility = np.array([row[2:] for row in rows if row[0] == book]).T
-        contributions = weights * (np.atleast_2d(np.cov([series[name] for name in book])) @ weights)
+        held = np.array([series[name] for name in book], dtype=float)
+        contributions = weights * (np.atleast_2d(np.cov(held[:, np.isfinite(held).all(axis=0)])) @ weights)
         assert weights.min() > 0 and weights.sum() == pytest.approx(1)
         np.testing.assert_allclose(contributions / contributions.sum(), 1 / len(book), rtol=1e-6)
         np.testing.assert_allclose(volatility, np.sqrt(contributions.sum()), rtol=1e-6)
