@@ -46,6 +46,14 @@ def sum_money(amount: ColumnOrName) -> Column:
     return F.sum(F.rint(as_column(amount) * 100)) / 100
 
 
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: whether the values differ at all.
+
+    A variance cannot tell: merging partial results leaves rounding noise even for a constant.
+    """
+    return F.min(value) < F.max(value)
+
+
 def array_sum(values: ColumnOrName) -> Column:
     """The sum of an array of doubles."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -5,11 +5,13 @@ All of them explain `margin_pct` by `quantity_mt` and `contract_price`, with an
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframes.functions.numeric import varies
 from riskframes.operators.series import SERIES
 from riskframes.sources.storage import materialize
 
@@ -30,7 +32,7 @@ def pseudo_random(seed: int = SEED) -> Column:
 
 def error_metrics(prediction: str) -> list[Column]:
     """Aggregates: `rmse` and `r2` of a prediction. `r2` is null for a constant label."""
-    return _metrics(F.avg((F.col(LABEL) - F.col(prediction)) ** 2), F.var_pop(LABEL))
+    return _metrics(F.avg((F.col(LABEL) - F.col(prediction)) ** 2), _covariance(LABEL, LABEL))
 
 
 def least_squares(contracts: DataFrame, by: Sequence[str] = (), max_correlation: float = _COLLINEAR) -> DataFrame:
@@ -38,15 +40,21 @@ def least_squares(contracts: DataFrame, by: Sequence[str] = (), max_correlation:
 
     The fit is null where a feature is constant or the two correlate beyond `max_correlation`.
     """
-    quantity, price = FEATURES
-    qq, pp, qp = F.var_pop(quantity), F.var_pop(price), F.covar_pop(quantity, price)
-    qy, py, yy = F.covar_pop(quantity, LABEL), F.covar_pop(price, LABEL), F.var_pop(LABEL)
+    columns = dict(zip("qpy", (*FEATURES, LABEL)))
+    moments = contracts.groupBy(*by).agg(
+        F.count("*").alias("contracts"),
+        *(F.avg(name).alias(letter) for letter, name in columns.items()),
+        *(_covariance(columns[a], columns[b]).alias(a + b) for a, b in combinations_with_replacement(columns, 2)),
+    )
+    # The means of quantity, price and label, and their covariances.
+    q, p, y, qq, qp, qy, pp, py, yy = map(F.col, ("q", "p", "y", "qq", "qp", "qy", "pp", "py", "yy"))
     unique = (qq > 0) & (pp > 0) & (F.abs(qp) <= max_correlation * F.sqrt(qq * pp))
     determinant = F.when(unique, qq * pp - qp * qp)
     quantity_coef, price_coef = (pp * qy - qp * py) / determinant, (qq * py - qp * qy) / determinant
-    intercept = F.avg(LABEL) - quantity_coef * F.avg(quantity) - price_coef * F.avg(price)
-    return contracts.groupBy(*by).agg(
-        F.count("*").alias("contracts"),
+    intercept = y - quantity_coef * q - price_coef * p
+    return moments.select(
+        *by,
+        "contracts",
         *(value.alias(name) for name, value in zip(COEFFICIENTS, (intercept, quantity_coef, price_coef))),
         *_metrics(F.abs(yy - quantity_coef * qy - price_coef * py), yy),
     )
@@ -105,7 +113,8 @@ class _HuberPoint:
 
 def _huber_solution(rows: DataFrame, delta: float) -> list[float | None]:
     """Each step is one aggregate over the rows and one 3 x 3 solve, on standardised features."""
-    centre, *moments = rows.agg(F.avg(LABEL), *map(F.avg, FEATURES), *map(F.stddev_pop, FEATURES)).first()
+    deviations = (F.sqrt(_covariance(name, name)) for name in FEATURES)
+    centre, *moments = rows.agg(F.avg(LABEL), *map(F.avg, FEATURES), *deviations).first()
     if centre is None:
         return [None] * len(COEFFICIENTS)
     means, scales = moments[:2], [scale or 1.0 for scale in moments[2:]]
@@ -146,6 +155,11 @@ def _huber_loss(error: Column, delta: float) -> Column:
     return F.when(F.abs(error) <= delta, error * error / 2).otherwise(delta * (F.abs(error) - delta / 2))
 
 
+def _covariance(left: str, right: str) -> Column:
+    """Aggregate: the population covariance, exactly 0 if either column is constant."""
+    return F.when(varies(left) & varies(right), F.covar_pop(left, right)).otherwise(0.0)
+
+
 def _prediction() -> Column:
     intercept, *slopes = map(F.col, COEFFICIENTS)
     return sum((slope * F.col(feature) for slope, feature in zip(slopes, FEATURES)), intercept)

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskframes.functions.numeric import round_to
+from riskframes.functions.numeric import round_to, varies
 from riskframes.operators.rows import latest_per_key
 from riskframes.settings import MULTIPLIER_95, MULTIPLIER_99, TRADING_DAYS, VOLATILITY_PRECEDING_ROWS
 
@@ -144,7 +144,7 @@ def return_profile(value: str, level: str) -> list[Column]:
     Despite its name, `daily_volatility` is annualised and in percent. Skewness and excess kurtosis
     are population moments, and need three returns that are not all equal.
     """
-    has_shape = (F.count(value) >= 3) & (F.min(value) < F.max(value))
+    has_shape = (F.count(value) >= 3) & varies(value)
     return [
         F.count(value).alias("observations"),
         F.avg(value).alias("mean_return"),
@@ -167,6 +167,6 @@ def pack_history(rows: DataFrame, key: str, value: str, *aggregates: Column) ->
 
 def long_histories(returns: DataFrame, min_observations: int) -> DataFrame:
     """The packed returns of the series that have enough of them and that move, with their `deviation`."""
-    moments = F.count("*").alias("observations"), F.stddev_samp("daily_return").alias("deviation")
-    packed = pack_history(returns, SERIES, "daily_return", *moments)
+    deviation = F.when(varies("daily_return"), F.stddev_samp("daily_return")).alias("deviation")
+    packed = pack_history(returns, SERIES, "daily_return", F.count("*").alias("observations"), deviation)
     return packed.where((F.col("observations") >= min_observations) & (F.col("deviation") > 0))

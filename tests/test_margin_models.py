@@ -58,6 +58,25 @@ def test_no_linear_model_without_a_unique_fit(spark, rows):
     assert LINEAR.fit(frame(spark, LAYOUT, rows)) is None
 
 
+@pytest.fixture
+def constants(spark):
+    """Forty groups, each with its own constant, over partitions whose variances merge to slightly above 0."""
+    rows = spark.range(0, 3_080, numPartitions=7)
+    return rows.selectExpr("string(id % 40) as commodity", "0.1D + id % 40 * 7.3D as fixed", "sin(id) a", "cos(id) b")
+
+
+def test_a_constant_feature_is_recognised_across_partitions(constants):
+    contracts = constants.toDF("commodity", "contract_price", "quantity_mt", "margin_pct")
+    assert set(tuples(regression.models_by_commodity(contracts), "intercept", "rmse")) == {(None, None)}
+
+
+def test_a_constant_label_is_recognised_across_partitions(constants):
+    contracts = constants.toDF("commodity", "margin_pct", "quantity_mt", "contract_price")
+    assert set(tuples(regression.models_by_commodity(contracts), "rmse", "r2")) == {(0, None)}
+    errors = contracts.groupBy("commodity").agg(*regression.error_metrics("quantity_mt"))
+    assert set(tuples(errors, "r2")) == {(None,)}
+
+
 def test_cross_validation_never_trains_on_the_fold_it_predicts(spark, awkward_dir):
     rows = modelling.margin_model_cross_validation(spark, awkward_dir).toPandas()
     assert set(rows.fold) == set(range(5))

@@ -151,6 +151,15 @@ def test_components_of_two_equally_weighted_assets(spark):
     assert attribution.component_maps(components).collect() == [("P", 0, {"A": 159.94, "B": 196.29})]
 
 
+def test_a_portfolio_with_pure_drift_has_no_euler_split(spark):
+    names = [f"S{number}" for number in (13, 26, 53, 106, 107, 109)]
+    returns = daily(spark, "commodity_upper", "daily_return", {name: [0.013 * int(name[1:])] * 200 for name in names})
+    holdings = portfolios.holdings(frame(spark, "portfolio_weights", [(name, name, 0.7) for name in names]))
+    register = frame(spark, "portfolios", [(name, None, None, None) for name in names])
+    components = attribution.component_var(returns, holdings, register)
+    assert set(tuples(components, "component_var_usd", "euler_var_usd")) == {(0, None)}
+
+
 def test_a_huge_portfolio_continues_its_map_in_further_rows(spark):
     rows = [("P", f"S{number}", 40, float(number)) for number in range(40)]
     layout = "portfolio_id string, commodity_upper string, holdings bigint, component_var_usd double"
