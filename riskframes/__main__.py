@@ -88,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if destination:
         result.write.parquet(destination)
     else:
-        result.show(truncate=40)
+        (result.orderBy("row_rank") if "row_rank" in result.columns else result).show(truncate=40)
 
 
 if __name__ == "__main__":

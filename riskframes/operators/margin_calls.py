@@ -14,6 +14,7 @@ from riskframes.operators.rows import first_per_key
 from riskframes.settings import CALL_THRESHOLD, COMMODITY_CODES
 
 _SPAN_DAYS = [2**level for level in range(10)]
+_SHARES_PER_DAY = 1_000
 
 
 def call_lifetimes(
@@ -91,12 +92,15 @@ def first_calls(rated_book: DataFrame, price_records: DataFrame, threshold: floa
     def calls(price: str) -> Column:
         return value_at(price, "fx_rate", threshold).called.eqNullSafe(True)
 
-    load = ["commodity", "price_date", "ingested_at"]
+    day = ["commodity", "price_date"]
+    load = [*day, "ingested_at"]
     span = ["commodity", "span_days", "span"]
     records = usable_prices(price_records).where(is_one_of("commodity", COMMODITY_CODES))
     ranges = records.groupBy(*load).agg(F.min("price_usd").alias("low"), F.max("price_usd").alias("high"))
+    # What sets no extreme within a share of a day's loads sets none overall, so a flooded day is thinned in parts.
+    shares = ranges.withColumn("share", F.pmod(F.xxhash64("ingested_at"), F.lit(_SHARES_PER_DAY)))
     in_spans = (
-        _new_extremes(ranges, ["commodity", "price_date"])
+        _new_extremes(_new_extremes(shares, [*day, "share"]), day)
         .withColumn("span_days", F.explode(F.lit(_SPAN_DAYS)))
         .withColumn("span", F.floor(F.unix_date("price_date") / F.col("span_days")))
     )

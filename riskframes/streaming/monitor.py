@@ -21,14 +21,15 @@ def feed_health(quotes: DataFrame, disorder: str = "1 hour") -> DataFrame:
     A stream may run out of ingestion order by up to `disorder`; older intervals leave its state. Streams
     have no exact distinct count, so series are deduplicated per interval and counted beside the quotes.
     """
+    interval = F.window("ingestion_ts", REFRESH_INTERVAL)
 
     def per_interval(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        interval = F.window("ingestion_ts", REFRESH_INTERVAL).alias("interval")
-        return rows.withWatermark("ingestion_ts", disorder).select(interval, *columns)
+        return rows.withWatermark("ingestion_ts", disorder).select(interval.alias("interval"), *columns)
 
     delay = F.when(is_valid_quote(), quote_delay_days())
     every_quote = per_interval(quotes, F.lit(1).alias("quote"), delay.alias("delay"))
-    every_series = per_interval(_thinned(valid_quotes(quotes).select("ingestion_ts", SERIES)), SERIES).distinct()
+    sightings = valid_quotes(quotes).select(interval["start"].alias("ingestion_ts"), SERIES)
+    every_series = per_interval(_thinned(sightings), SERIES).distinct()
     health = (
         every_quote.unionByName(every_series, allowMissingColumns=True)
         .groupBy("interval")

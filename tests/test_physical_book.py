@@ -21,16 +21,16 @@ MARKET = {
 }
 # Each contract's commodity, tonnes, price and margin, and the worst case and level that they give.
 BOOK = {
-    "A": ("Nickel", 500, 15850, 8.5, 378_565, "Medium"),
-    "B": ("Cobalt", 100, 28500, 6.2, 12_023, "Low"),
-    "C": ("Lithium Carbonate", 200, 7500, 5.8, 2_136, "Low"),
-    "D": ("MHP", 1000, 420, 7.5, 17_640, "Low"),
-    "E": ("Copper", 1000, 9250, 4.2, 382_620, "Medium"),
-    "F": ("Iron Ore", 50000, 105.5, 3.8, 409_000, "Medium"),
-    "G": ("Nickel", 300, 15850, 7.8, 227_139, "Medium"),
-    "H": ("Cobalt", 50, 28500, 8.0, 6_011.5, "Low"),
-    "I": ("Copper", 2000, 9250, 5.5, 765_240, "Medium"),
-    "J": ("Nickel", 800, 15850, 6.0, 605_704, "Medium"),
+    "CTR001": ("Nickel", 500, 15850, 8.5, 378_565, "Medium"),
+    "CTR002": ("Cobalt", 100, 28500, 6.2, 12_023, "Low"),
+    "CTR003": ("Lithium Carbonate", 200, 7500, 5.8, 2_136, "Low"),
+    "CTR004": ("MHP", 1000, 420, 7.5, 17_640, "Low"),
+    "CTR005": ("Copper", 1000, 9250, 4.2, 382_620, "Medium"),
+    "CTR006": ("Iron Ore", 50000, 105.5, 3.8, 409_000, "Medium"),
+    "CTR007": ("Nickel", 300, 15850, 7.8, 227_139, "Medium"),
+    "CTR008": ("Cobalt", 50, 28500, 8.0, 6_011.5, "Low"),
+    "CTR009": ("Copper", 2000, 9250, 5.5, 765_240, "Medium"),
+    "CTR010": ("Nickel", 800, 15850, 6.0, 605_704, "Medium"),
 }
 LOADED = at("2024-02-01")
 
@@ -59,7 +59,7 @@ def test_value_at_risk_per_tonne(unit_var):
 def test_every_contract_is_rated_and_ranked_whatever_the_case_of_its_commodity(contracts, unit_var):
     ranking = keyed(reports.contract_risk_ranking(contract_risk(contracts, unit_var)))
     assert {name: row[-2:] for name, row in ranking.items()} == {name: terms[-2:] for name, terms in BOOK.items()}
-    assert "".join(sorted(ranking, key=lambda name: ranking[name].row_rank)) == "IJFEAGDBHC"
+    assert [ranking[name].row_rank for name in BOOK] == [5, 8, 10, 7, 4, 3, 6, 9, 1, 2]
 
 
 def test_risk_bounds_are_strict(spark):
@@ -69,7 +69,7 @@ def test_risk_bounds_are_strict(spark):
 
 
 def test_linear_margin_model_on_a_fixed_holdout(warehouse, contracts):
-    held_out = F.col("contract_id").isin("A", "D")
+    held_out = F.col("contract_id").isin("CTR001", "CTR004")
     run = modelling.train(warehouse, LINEAR, contracts.where(~held_out), contracts.where(held_out))
     assert (run.rmse, run.r2) == pytest.approx((2.54176, -24.8422), rel=1e-5)
 
