@@ -101,16 +101,24 @@ class Warehouse:
         return self._load_write(table, earlier or self._write(table, rows, f"append-{write_id}"))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, displacing stored rows with the same key. Only the periods they touch are rewritten."""
+        """Insert rows, displacing stored rows with the same key.
+
+        Only the periods they touch are rewritten, and none if all their keys are new.
+        """
         stored = self._current(table)
         if not stored:
             self._write(table, rows, "replace")
             return
+        key = list(table.key)
         with storage.cached(rows.select(*table.columns)) as changes:
-            touched = [stored.get(period, []) for (period,) in changes.select(table.period).distinct().collect()]
-            if touched:
-                kept = self._load(table, *touched).join(changes, list(table.key), "left_anti")
-                self._write(table, changes.unionByName(kept), "update")
+            periods = changes.select(table.period).distinct().collect()
+            if not periods:
+                return
+            touched = self._load(table, *(stored.get(period, []) for (period,) in periods))
+            if table.day and touched.join(changes, key, "left_semi").isEmpty():
+                self._write(table, changes, "append")
+            else:
+                self._write(table, changes.unionByName(touched.join(changes, key, "left_anti")), "update")
 
     def register(self, table: Table) -> str:
         """Expose a table to SQL as the temporary view `<layer>_<table>`, and return that name."""

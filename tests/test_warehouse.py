@@ -54,6 +54,13 @@ def test_upsert_rewrites_only_the_periods_it_touches(warehouse, rows):
     assert [Path(folder).name for folder in warehouse.superseded(MONTHLY)] == ["period=2025-06-01"]
 
 
+def test_upserting_only_new_keys_rewrites_nothing(warehouse, rows):
+    warehouse.replace(MONTHLY, rows(("a", MAY, 1)))
+    warehouse.upsert(MONTHLY, rows(("b", MAY, 2), ("b", JUNE, 2)))
+    assert warehouse.read(MONTHLY).count() == 3
+    assert not warehouse.superseded(MONTHLY)
+
+
 def test_reading_recent_rows_leaves_older_periods_unopened(warehouse, rows):
     recent = [("c", date(2025, 5, 20), 3), ("d", JUNE, 4)]
     warehouse.replace(MONTHLY, rows(("a", date(2025, 4, 30), 1), ("b", MAY, 2), *recent))
