@@ -12,9 +12,7 @@ from riskframes.functions.numeric import sum_money
 from riskframes.operators.margin import TOTALS, call_counts, margin_summary, totals
 from riskframes.operators.rows import latest_per_key, spread
 from riskframes.operators.series import SERIES, daily_returns
-from riskframes.settings import COMMODITY_CODES, CURRENCIES, HISTORICAL_WINDOW, HOME_CURRENCY, TRADING_DAYS
-
-ALL = "ALL"
+from riskframes.settings import ALL, COMMODITY_CODES, CURRENCIES, HISTORICAL_WINDOW, HOME_CURRENCY, TRADING_DAYS
 
 
 def counterparty_exposure(margins: DataFrame) -> DataFrame:

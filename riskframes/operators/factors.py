@@ -1,20 +1,18 @@
 """The principal components of the returns of all price series."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframes.operators.series import SERIES, long_histories
+from riskframes.session import ship_with_tasks
 from riskframes.settings import TRADING_DAYS
 from riskframes.sources.storage import materialize
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _NEGLIGIBLE_SHARE = 1e-12
 _SPARE_DIRECTIONS = 60

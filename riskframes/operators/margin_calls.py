@@ -92,6 +92,7 @@ def first_calls(rated_book: DataFrame, price_records: DataFrame, threshold: floa
     def calls(price: str) -> Column:
         return value_at(price, "fx_rate", threshold).called.eqNullSafe(True)
 
+    low_calls = calls("low")
     day = ["commodity", "price_date"]
     load = [*day, "ingested_at"]
     span = ["commodity", "span_days", "span"]
@@ -109,15 +110,15 @@ def first_calls(rated_book: DataFrame, price_records: DataFrame, threshold: floa
     lives = rated_book.withColumn("maturity_date", F.least("maturity_date", F.coalesce(last_day, "contract_date")))
     first_of_span = (
         lookup_join(_spans_of_life(lives), _new_extremes(in_spans, span), span)
-        .where((calls("low") | calls("high")) & ~calls("earlier_low") & ~calls("earlier_high"))
+        .where((low_calls | calls("high")) & ~calls("earlier_low") & ~calls("earlier_high"))
         .select("contract_id", "counterparty", "fx_rate", *TERMS, *load, "low")
     )
     first_load = first_per_key(first_of_span, ["contract_id"], ["ingested_at", "price_date"])
 
     # Only a contract with a negative rate is called by a rising price; it needs the load's own records.
     alert = ["contract_id", "commodity", "counterparty", F.col("ingested_at").alias("alert_ts"), "price_date"]
-    on_fall = first_load.where(calls("low")).select(*alert, F.col("low").alias("price_usd"))
-    on_rise = first_load.where(~calls("low")).join(records, load).where(calls("price_usd"))
+    on_fall = first_load.where(low_calls).select(*alert, F.col("low").alias("price_usd"))
+    on_rise = first_load.where(~low_calls).join(records, load).where(calls("price_usd"))
     return on_fall.unionByName(on_rise.groupBy(*alert).agg(F.min("price_usd").alias("price_usd")))
 
 

@@ -23,7 +23,7 @@ from riskframes.settings import TRADING_DAYS
 PORTFOLIO = "portfolio_id"
 
 
-def holdings(weights: DataFrame) -> DataFrame:
+def net_holdings(weights: DataFrame) -> DataFrame:
     """One row per portfolio and series, with its `weight` and the portfolio's number of `holdings`.
 
     Repeated rows add up, and weights are not normalised. A portfolio without any finite weight is
@@ -55,17 +55,17 @@ def holding_returns(returns: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def holding_histories(returns: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Each holding with the array of its `returns` on the complete dates, so that a portfolio's line up."""
+    """Each holding with the array of its `returns` on the complete dates, aligned within its portfolio."""
     on_complete_dates = F.filter("tile", lambda _, slot: ~F.isnan(F.col("portfolio_tile")[slot]))
     months = F.sort_array(F.collect_list(F.struct("month", on_complete_dates.alias("returns"))))
     per_holding = _aligned_tiles(returns, holdings).groupBy(*holdings.columns)
     return per_holding.agg(F.flatten(months["returns"]).alias("returns"))
 
 
-def portfolio_risk_metrics(portfolio_returns: DataFrame, as_of: date, window_days: int = TRADING_DAYS) -> DataFrame:
-    """The `return_profile` of each portfolio's latest returns, with the drawdown of one unit invested."""
+def portfolio_risk_metrics(returns: DataFrame, as_of: date, window_days: int = TRADING_DAYS) -> DataFrame:
+    """The `return_profile` of the latest `portfolio_returns`, with the drawdown of one unit invested."""
     return (
-        latest_per_key(portfolio_returns, PORTFOLIO, as_of, window_days)
+        latest_per_key(returns, PORTFOLIO, as_of, window_days)
         .withColumn("value", F.product(1 + F.col("portfolio_return")).over(so_far(PORTFOLIO)))
         .withColumn("peak", F.greatest(F.max("value").over(so_far(PORTFOLIO)), F.lit(1.0)))
         .groupBy(PORTFOLIO)

@@ -1,19 +1,16 @@
 """Weights at which every holding carries the same share of its portfolio's risk."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframes.operators.joins import salted_join
 from riskframes.operators.portfolios import PORTFOLIO
 from riskframes.operators.series import SERIES, pack_history
+from riskframes.session import ship_with_tasks
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _SMALLEST_EIGENVALUE = 1e-6
 _TOLERANCE = 1e-7

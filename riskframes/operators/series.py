@@ -64,7 +64,7 @@ def unit_var(volatility: DataFrame) -> DataFrame:
     )
 
 
-def volatility(returns: DataFrame, key: str, value: str, trading_days: int = TRADING_DAYS) -> DataFrame:
+def annualized_volatility(returns: DataFrame, key: str, value: str, trading_days: int = TRADING_DAYS) -> DataFrame:
     """The daily and annual volatility of each series that has a return, as fractions."""
     return (
         returns.where(F.col(value).isNotNull())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from riskframes.operators.exposure import ALL
+from riskframes.settings import ALL
 
 # A percentile is off by at most one rank in this many.
 _RANK_ACCURACY = 2_000

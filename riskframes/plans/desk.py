@@ -75,7 +75,7 @@ class Desk:
 
     def holdings(self) -> DataFrame:
         """One weight per portfolio and series."""
-        return portfolios.holdings(self.table("portfolio_weights"))
+        return portfolios.net_holdings(self.table("portfolio_weights"))
 
     def portfolio_returns(self) -> DataFrame:
         """Each portfolio's daily returns."""

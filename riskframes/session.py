@@ -1,7 +1,9 @@
-"""A Spark session set up for the jobs in this library."""
+"""Setting Spark up for the jobs in this library."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -16,3 +18,8 @@ SESSION_DEFAULTS = {
 def build_session(app_name: str = "riskframes", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are left to the deployment."""
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that run them, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])

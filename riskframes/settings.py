@@ -8,6 +8,9 @@ CONTRACT_TYPES = ("physical", "forward", "future", "swap", "option")
 CURRENCIES = ("USD", "AUD", "CAD", "CNY", "EUR", "JPY", "GBP", "ZAR", "CHF", "BRL")
 HOME_CURRENCY = "USD"
 
+# What a report shows in a column that a subtotal runs across.
+ALL = "ALL"
+
 # What an empty field of a record stands for.
 PRICE_RECORD_DEFAULTS = {"unit": "USD/t", "source": "LME"}
 TRADE_CONTRACT_DEFAULTS = {"currency": HOME_CURRENCY, "fx_rate": 1.0, "status": "active"}

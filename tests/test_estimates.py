@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframes.operators import sketches
 from riskframes.operators.factors import market_risk_factors
 from riskframes.operators.garch import garch_volatility
-from riskframes.operators.portfolios import holdings
+from riskframes.operators.portfolios import net_holdings
 from riskframes.operators.risk_parity import risk_parity_weights
 from riskframes.plans import book_risk, layers_sql, margins_sql, market_risk, physical_risk
 from tests.comparison import keyed, run_sql, tuples
@@ -157,7 +157,7 @@ def test_risk_parity_equalises_contributions_and_skips_singular_portfolios(spark
     }
     books = ["A", "AB", "ABC", "AG", "AD", "AE", "AF", "AZ"]
     weights = frame(spark, "portfolio_weights", [(book, name, -3.0) for book in books for name in book])
-    rows = tuples(risk_parity_weights(returns_of(spark, series), holdings(weights)))
+    rows = tuples(risk_parity_weights(returns_of(spark, series), net_holdings(weights)))
 
     assert {row[0] for row in rows} == set(books[:4])
     for book in books[:4]:

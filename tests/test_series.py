@@ -29,7 +29,7 @@ def test_flat_series_have_no_risk_and_short_ones_no_estimate(prices):
 
 def test_volatility_is_the_sample_deviation_scaled_by_the_root_of_time(spark):
     returns = daily(spark, "name", "r", {"A": [None, 0.01, -0.02, 0.015, -0.005, 0], "B": [0.01], "C": [None]})
-    result = keyed(series.volatility(returns, "name", "r"))
+    result = keyed(series.annualized_volatility(returns, "name", "r"))
     assert result["A"][1:] == pytest.approx((5, 0.01369306394, 0.2173706512))
     assert result["B"][1:] == (1, None, None)
     assert "C" not in result

@@ -138,14 +138,14 @@ def test_portfolio_returns_need_every_holding_on_the_day(spark):
         *(("partly", name, weight) for name, weight in [("A", -1.0), ("B", NAN)]),
         *(("unquoted", name, 1.0) for name in "AC"),
     ]
-    result = portfolios.portfolio_returns(returns, portfolios.holdings(frame(spark, "portfolio_weights", weights)))
+    result = portfolios.portfolio_returns(returns, portfolios.net_holdings(frame(spark, "portfolio_weights", weights)))
     expected = [("added", day(0), 1), ("added", day(1), 0.5), ("equal", day(1), 0.625), ("partly", day(1), -0.25)]
     assert tuples(result) == expected
 
 
 def test_components_of_two_equally_weighted_assets(spark):
     returns = daily(spark, "commodity_upper", "daily_return", {"A": FIRST, "B": SECOND})
-    holdings = portfolios.holdings(frame(spark, "portfolio_weights", [("P", "A", None), ("P", "B", None)]))
+    holdings = portfolios.net_holdings(frame(spark, "portfolio_weights", [("P", "A", None), ("P", "B", None)]))
     components = attribution.component_var(returns, holdings, frame(spark, "portfolios", [("P", None, None, None)]))
     assert tuples(components, "component_var_usd", "euler_var_usd") == [(159.94, 12_924.81), (196.29, 15_862.27)]
     assert attribution.component_maps(components).collect() == [("P", 0, {"A": 159.94, "B": 196.29})]
@@ -154,7 +154,7 @@ def test_components_of_two_equally_weighted_assets(spark):
 def test_a_portfolio_with_pure_drift_has_no_euler_split(spark):
     names = [f"S{number}" for number in (13, 26, 53, 106, 107, 109)]
     returns = daily(spark, "commodity_upper", "daily_return", {name: [0.013 * int(name[1:])] * 200 for name in names})
-    holdings = portfolios.holdings(frame(spark, "portfolio_weights", [(name, name, 0.7) for name in names]))
+    holdings = portfolios.net_holdings(frame(spark, "portfolio_weights", [(name, name, 0.7) for name in names]))
     register = frame(spark, "portfolios", [(name, None, None, None) for name in names])
     components = attribution.component_var(returns, holdings, register)
     assert set(tuples(components, "component_var_usd", "euler_var_usd")) == {(0, None)}
@@ -171,7 +171,7 @@ def test_a_huge_portfolio_continues_its_map_in_further_rows(spark):
 def test_a_covariance_matrix_cut_into_blocks_has_every_pair_once(spark):
     matrix, names = np.random.default_rng(5).normal(0, 0.02, (9, 40)), "ABCDEFGHI"
     returns = daily(spark, "commodity_upper", "daily_return", dict(zip(names, matrix)))
-    holdings = portfolios.holdings(frame(spark, "portfolio_weights", [("P", name, 1.0) for name in names]))
+    holdings = portfolios.net_holdings(frame(spark, "portfolio_weights", [("P", name, 1.0) for name in names]))
     result = return_covariance(portfolios.holding_histories(returns, holdings), holdings_per_block=2)
     *_, covariance, correlation = zip(*tuples(result, "commodity_a", "commodity_b", "covariance", "correlation"))
     np.testing.assert_allclose(covariance, np.cov(matrix)[np.triu_indices(9)])
