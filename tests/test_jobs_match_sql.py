@@ -1,5 +1,7 @@
 """Every job with an exact result, against its SQL on the awkward tables; the main ones on other data too."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskframes.plans import (
@@ -112,24 +114,15 @@ SQL = {
     replay.stream_first_margin_call: replay_sql.FIRST_MARGIN_CALLS,
     replay.stream_feed_monitor: replay_sql.FEED_MONITOR,
 }
-
-
-@pytest.mark.parametrize("job", SQL)
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, SQL[job])
-
-
-@pytest.mark.parametrize(
-    "job",
-    [layers.contract_risk_ranking, margins.book_margins, csv_drops.csv_margin_job, portfolio_var.var_breach_history],
-)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, SQL[job])
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
+JOBS_PER_FOLDER = {
+    "awkward_dir": list(SQL),
+    "sample_dir": [
+        layers.contract_risk_ranking,
+        margins.book_margins,
+        csv_drops.csv_margin_job,
+        portfolio_var.var_breach_history,
+    ],
+    "empty_dir": [
         refresh.risk_refresh_job,
         layers.bronze_ingest,
         records.validate_risk_results,
@@ -138,6 +131,22 @@ def test_on_sample_tables(spark, sample_dir, job):
         book_risk.exposure_breakdown,
         replay.stream_margin_refresh,
     ],
-)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, SQL[job])
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side because one alone leaves most cores idle."""
+
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark, data_dir), data_dir, SQL[job])
+
+    selected = (item.callspec.params.values() for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {(job, folder): pool.submit(compare, job, request.getfixturevalue(folder)) for job, folder in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job, folder", [(job, folder) for folder, jobs in JOBS_PER_FOLDER.items() for job in jobs])
+def test_job_matches_its_sql(comparisons, job, folder):
+    comparisons[job, folder].result()
