@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from riskframes.sources.inputs import INPUTS
-
 
 def keyed(result: DataFrame, *key: str) -> dict[object, Row]:
     """The rows by a key, which must be unique; by default the first column."""
@@ -29,9 +27,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL with every input table in a folder registered under its name."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUTS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
