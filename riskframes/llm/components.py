@@ -25,26 +25,34 @@ Comparer = Callable[[pa.RecordBatch], Similar]
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Label every node of the links (`id`, `other`) with `component`, the smallest id that it reaches.
+    """For the nodes of some links (`id`, `other`): `component`, the smallest id reached. That node itself has no row.
 
-    Each task shrinks its links to stars around their smallest nodes. The stars are dealt out again by
-    leaf, never by centre, so a huge component stays spread. This repeats until no node has two labels.
+    Each task shrinks its links to stars around their smallest nodes. The stars are dealt out again, to
+    as many tasks as their number needs, by leaf and never by centre, so a huge component stays spread.
+    This repeats until every node is the centre of stars or the leaf of one.
     """
-    contract = partial(_contract, links_per_task=links_per_task)
-    stars = stage(links.select("id", "other").mapInArrow(contract, _LINKS))
-    tasks = max(1, ceil(stars.count() / links_per_task))
+    stars = stage(links.select("id", "other"))
+    part = F.pmod(F.xxhash64("id"), F.lit(max(1, ceil(stars.count() / links_per_task))))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _contract(batches, links_per_task)
+
     while True:
-        stars = stage(stars.repartition(tasks, "id").sortWithinPartitions("id").mapInArrow(contract, _LINKS))
-        claims = stars.select(F.explode(F.array("id", "other")).alias("id"), "other")
-        labels = stage(claims.groupBy("id").agg(F.min("other").alias("component"), F.max("other").alias("rival")))
-        disputed = labels.where(F.col("component") != F.col("rival")).select(F.col("id").alias("other"), "component")
+        stars = stage(stars.withColumn("part", part).groupBy("part").applyInArrow(contract, _LINKS))
+        ends = stars.select(F.explode(F.array("id", "other")).alias("node"), "other")
+        disputed = stage(
+            ends.groupBy("node")
+            .agg(F.min("other").alias("lower"), F.count("*").alias("links"))
+            .where((F.col("lower") < F.col("node")) & (F.col("links") > 1))
+        )
         if disputed.isEmpty():
-            return labels.drop("rival")
-        stars = stars.join(disputed, "other", "left").select("id", F.coalesce("component", "other").alias("other"))
+            return stars.withColumnRenamed("other", "component")
+        stars = stars.join(disputed, F.col("other") == F.col("node"), "left")
+        stars = stars.select("id", F.coalesce("lower", "other").alias("other"))
 
 
-def components_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
-    """The components (`id`, `component`) formed by all similar pairs that share a group, without listing the pairs.
+def links_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
+    """Links (`id`, `other`) that connect all similar pairs which share a group, without listing those pairs.
 
     `members` has `group`, `id` and `weight`; `items` has `id` and whatever `comparer` reads. Given some
     items, `comparer` returns a function that tells which of them are similar to one of them.
@@ -64,13 +72,13 @@ def components_within_groups(members: DataFrame, items: DataFrame, comparer: Com
     homes = F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
     placed = members.join(large, "group", "left").select("group", "id", F.explode(homes).alias("tile"))
     labels = connected_components(_link_tiles(placed.withColumn("component", F.col("id")), items, comparer))
+    links = labels.withColumnRenamed("component", "other")
     if large.isEmpty():
-        return labels
+        return links
 
     labelled = members.join(large, "group", "left_semi").join(labels, "id", "left")
     tiles = _tiles_for_strays(stage(labelled.withColumn("component", F.coalesce("component", "id"))), block_weight)
-    further = stage(_link_tiles(tiles, items, comparer))
-    return labels if further.isEmpty() else connected_components(further.union(labels))
+    return links.union(_link_tiles(tiles, items, comparer))
 
 
 def _block_among(blocks: Column) -> Column:
@@ -128,7 +136,7 @@ def _spanning_links(labels: np.ndarray, similar: Similar) -> Iterator[tuple[int,
 def _contract(batches: Iterator, links_per_task: int) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
-        held.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+        held.append(np.column_stack([batch[end].to_numpy() for end in ("id", "other")]))
         if sum(map(len, held)) >= 2 * links_per_task:
             yield _as_batch(_stars(np.concatenate(held)))
             held = []

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from riskframes.llm import hyperminhash
 from riskframes.llm.arrays import offsets_of, ranges, sum_pieces
-from riskframes.llm.components import Similar, components_within_groups, connected_components
+from riskframes.llm.components import Similar, connected_components, links_within_groups
 from riskframes.llm.frames import over_texts, own_columns, spare_name, stage
 from riskframes.llm.words import LOWER_CASE, Words, fold_windows
-from riskframes.operators.joins import lookup_join
 
 
 def near_duplicate_groups(
@@ -55,12 +54,14 @@ def near_duplicate_groups(
     # A set of n shingles is at most n / (n + 1) similar to any other.
     comparable = originals.where(F.col("size") / (F.col("size") + 1) >= threshold).drop("fingerprint")
     by_estimate = partial(_compare_sketches, least=threshold - slack)
-    clusters = components_within_groups(_buckets(comparable, band_size), comparable, by_estimate, sketches_per_block)
+    plausible = links_within_groups(_buckets(comparable, band_size), comparable, by_estimate, sketches_per_block)
 
-    suspects = stage(clusters.join(comparable, "id").select("component", "id", "size").toDF("group", "id", "weight"))
-    suspect_texts = stage(texts.join(clusters.hint("shuffle_hash"), "id", "left_semi").distinct())
+    clusters = connected_components(plausible).select("component", F.explode(F.array("id", "component")))
+    sized = clusters.toDF("group", "id").distinct().join(comparable, "id")
+    suspects = stage(sized.select("group", "id", F.col("size").alias("weight")))
+    suspect_texts = stage(texts.join(suspects.hint("shuffle_hash"), "id", "left_semi").distinct())
     exactly = partial(_compare_texts, width=shingle_words, least=Fraction(str(threshold)))
-    confirmed = components_within_groups(suspects, suspect_texts, exactly, shingles_per_block)
+    confirmed = links_within_groups(suspects, suspect_texts, exactly, shingles_per_block)
 
     labels = connected_components(copies.where(F.col("id") != F.col("other")).select("id", "other").union(confirmed))
     component = F.coalesce("component", "id")
@@ -91,7 +92,7 @@ def _buckets(sketches: DataFrame, band_size: int) -> DataFrame:
     bander = over_texts(partial(_bands, band_size=band_size), "array<long>")
     entries = sketches.select("id", bander("registers").alias("bands")).select("id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.bit_xor(F.xxhash64("id")).alias("group"), F.count("*").alias("size"))
-    members = lookup_join(entries, stage(shared.where(F.col("size") > 1)), "band")
+    members = entries.join(stage(shared.where(F.col("size") > 1)), "band")
     return stage(members.select("group", "id").distinct()).withColumn("weight", F.lit(1))
 
 
