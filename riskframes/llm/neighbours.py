@@ -122,10 +122,10 @@ def _index_shard(shard: pa.Table, degree: int, beam: int, alpha: float) -> pa.Ta
 
 
 def _by_graph(vectors: np.ndarray, edges: np.ndarray, beam: int) -> Callable:
-    points = vamana.on_sphere(vectors)
+    points = vamana.in_single_precision(vectors)
 
     def candidates(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        nodes = vamana.beam_search(points, edges, vamana.as_targets(queries), beam)
+        nodes = vamana.beam_search(points, edges, vamana.in_single_precision(queries, axis=1), beam)
         return np.nonzero(nodes >= 0)[0], nodes[nodes >= 0]
 
     return candidates

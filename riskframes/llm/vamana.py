@@ -1,7 +1,8 @@
 """The search graph of one shard (Subramanya et al., "DiskANN"), built and searched for many points at once.
 
-Points have length 1, so `1 - inner product` is half their squared distance. Row `i` of `edges` lists
-the neighbours of node `i`, and is filled up with `i` itself.
+Searches climb towards the largest inner product. The graph is built on points of length 1, for which
+`1 - inner product` is half the squared distance. Row `i` of `edges` lists the neighbours of node `i`,
+and is filled up with `i` itself.
 """
 
 import numpy as np
@@ -9,21 +10,25 @@ import numpy as np
 POINTS_AT_ONCE = 256
 
 _ENTRY_NODES, _EXPANDED_AT_ONCE = 64, 4
-# A beam holds sortable keys: the bits of the distance, then the node, then 1 once the node has been expanded.
+# A beam holds sortable keys: the bits of the negated product, then the node, then 1 once the node has been expanded.
 _VACANT = np.iinfo(np.int64).max
 
 
 def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Add a coordinate that gives all vectors length 1, which turns largest inner product into nearest neighbour."""
+    """Project vectors stereographically onto the unit sphere, those of median length onto its equator.
+
+    The vectors whose product with a query exceeds some bound then form a cap of the sphere. Edges
+    between near points therefore lead a search by inner product uphill, however uneven the lengths are.
+    """
     vectors = vectors / np.abs(vectors).max()
     squares = np.square(vectors).sum(axis=1, keepdims=True)
-    return (np.hstack((vectors, np.sqrt(squares.max() - squares))) / np.sqrt(squares.max())).astype(np.float32)
+    typical = np.median(squares) or 1.0
+    return (np.hstack((2 * np.sqrt(typical) * vectors, squares - typical)) / (squares + typical)).astype(np.float32)
 
 
-def as_targets(queries: np.ndarray) -> np.ndarray:
-    """Queries on the same sphere, with 0 for the added coordinate."""
-    queries = queries / np.abs(queries).max(axis=1, keepdims=True)
-    return np.pad(queries / np.linalg.norm(queries, axis=1, keepdims=True), ((0, 0), (0, 1))).astype(np.float32)
+def in_single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Vectors scaled, all together or each along an axis, so that their products cannot overflow."""
+    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
@@ -58,7 +63,7 @@ def robust_prune(
     Room that is left goes to those whose squared distance from all chosen is above 1 / `alpha` of their own.
     """
     vectors, rows = points[candidates], np.arange(len(nodes))
-    own = np.where(candidates == nodes[:, None], np.inf, _distances(vectors, points[nodes]))
+    own = np.where(candidates == nodes[:, None], np.inf, 1 - _products(vectors, points[nodes]))
     products = vectors @ vectors.transpose(0, 2, 1).copy()
     from_chosen = np.full(own.shape, np.inf, np.float32)
     chosen = np.empty((len(nodes), degree), np.int32)
@@ -77,7 +82,7 @@ def _walk(points: np.ndarray, edges: np.ndarray, targets: np.ndarray, beam: int)
     seen = np.zeros((len(targets), len(points)), bool)
     seen[:, entries] = True
     beams, visited = np.full((len(targets), beam), _VACANT), []
-    arrivals = [_keys(1 - targets @ points[entries].T, entries)]
+    arrivals = [_keys(targets @ points[entries].T, entries)]
     while len(rows):
         merged = np.sort(np.hstack((beams[rows], *arrivals)), axis=1)[:, :beam]
         places = np.argsort((merged & 1).astype(bool), axis=1, kind="stable")[:, :_EXPANDED_AT_ONCE]
@@ -92,7 +97,7 @@ def _walk(points: np.ndarray, edges: np.ndarray, targets: np.ndarray, beam: int)
         for expanded in _nodes(picked, _nodes(picked[:, :1], 0)).T:
             near = edges[expanded]
             cells = rows[:, None] * len(points) + near
-            keys = _keys(_distances(points.take(near, axis=0), targets[rows]), near)
+            keys = _keys(_products(points.take(near, axis=0), targets[rows]), near)
             arrivals.append(np.where(seen.take(cells), _VACANT, keys))
             seen.put(cells, True)
     visited = np.sort(np.hstack(visited), axis=1)
@@ -117,12 +122,13 @@ def _in_batches(nodes: np.ndarray) -> list[np.ndarray]:
     return [nodes[first : first + POINTS_AT_ONCE] for first in range(0, len(nodes), POINTS_AT_ONCE)]
 
 
-def _distances(vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return 1 - (vectors @ targets[:, :, None])[:, :, 0]
+def _products(vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return (vectors @ targets[:, :, None])[:, :, 0]
 
 
-def _keys(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return np.abs(distances).view(np.int32).astype(np.int64) << 32 | nodes << 1
+def _keys(products: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    bits = (-products).view(np.int32)
+    return (bits ^ bits >> 31 & 0x7FFFFFFF).astype(np.int64) << 32 | nodes << 1
 
 
 def _nodes(keys: np.ndarray, filler: np.ndarray | int) -> np.ndarray:
