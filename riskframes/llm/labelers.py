@@ -165,7 +165,7 @@ def _by_format(kind: Kind, span: Column) -> Column:
 
 
 def _by_placeholder(_kind: Kind, span: Column) -> Column:
-    return _vote(F.translate(span["value"], " .-", "").rlike(r"(.)\1{6}|1234567"), None)
+    return _vote(F.translate(span["value"], " .-", "").rlike(r"^.{1,4}$|(.)\1{6}|1234567"), None)
 
 
 def _by_gazetteer(kind: Kind, span: Column) -> Column:
@@ -173,7 +173,11 @@ def _by_gazetteer(kind: Kind, span: Column) -> Column:
 
 
 def _by_cue(kind: Kind, span: Column) -> Column:
-    return _vote(_follows(span, IMPERSONAL_CUES), _follows(span, kind.cues.split()))
+    return _vote(None, _follows(span, kind.cues.split()))
+
+
+def _by_impersonal_cue(_kind: Kind, span: Column) -> Column:
+    return _vote(_follows(span, IMPERSONAL_CUES), None)
 
 
 def _by_boundary(_kind: Kind, span: Column) -> Column:
@@ -186,6 +190,7 @@ LABELERS = {
     "placeholder": (_by_placeholder, 0.9),
     "gazetteer": (_by_gazetteer, 0.75),
     "cue": (_by_cue, 0.85),
+    "impersonal_cue": (_by_impersonal_cue, 0.95),
     "boundary": (_by_boundary, 0.9),
 }
 # What the final classifier sees besides the kind and the votes.

@@ -3,7 +3,7 @@
 Patterns propose spans, and regex, gazetteer and context labelers vote on them. Expectation-maximisation
 estimates each labeler's reliability from their agreement over the whole corpus. The resulting soft labels
 train a logistic span classifier. All work on texts is done by Spark's own functions; only the counts
-of the distinct combinations of kind, votes and traits, of which there are at most 38,880, are collected.
+of the distinct combinations of kind, votes and traits, of which there are at most 116,640, are collected.
 """
 
 from dataclasses import dataclass
