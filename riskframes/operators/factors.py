@@ -14,22 +14,22 @@ from riskframes.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
-_NEGLIGIBLE_SHARE = 1e-12
+_NEGLIGIBLE_SHARE = 1e-9
+_ROUNDING_NOISE = 1e-12
 _SPARE_DIRECTIONS = 60
 _TOLERANCE = 1e-4
 _MAX_PASSES = 500
 
 
-def market_risk_factors(
-    returns: DataFrame, factors: int = 3, min_observations: int = TRADING_DAYS, max_days_in_one_pass: int = 2_000
-) -> DataFrame:
+def market_risk_factors(returns: DataFrame, factors: int = 3, min_observations: int = TRADING_DAYS) -> DataFrame:
     """Each long series' loading on the strongest common factors, and the share of variance they explain.
 
     With X the standardised returns, days by series, X'X grows with the square of the number of
-    series. XX' has the same eigenvalues, is only as large as the calendar, and is a sum over series
-    that Spark can add up. Every series is then projected onto its eigenvectors.
+    series. XX' has the same eigenvalues, and its product with a narrow basis of days is a sum over
+    series that Spark can add up. Every series is then projected onto its eigenvectors.
 
-    With fewer series than factors there are no rows. A factor that explains nothing has null loadings.
+    With fewer series than factors there are no rows. A factor that explains nothing is some unit
+    vector at right angles to the others.
     """
     histories = materialize(long_histories(returns, min_observations).drop("deviation"))
     series_count, total_variance = histories.agg(F.count("*"), F.sum(F.col("observations") - 1)).first()
@@ -38,31 +38,39 @@ def market_risk_factors(
         return returns.sparkSession.createDataFrame([], schema)
 
     calendar = np.sort(histories.select(F.explode("dates")).distinct().toArrow().column(0).to_numpy())
-    width = len(calendar) if len(calendar) <= max_days_in_one_pass else factors + _SPARE_DIRECTIONS
-    strengths, directions = _leading_directions(histories, calendar, factors, width)
-    shares = np.maximum(strengths, 0) / total_variance
-    projection = directions / np.sqrt(np.where(shares > _NEGLIGIBLE_SHARE, strengths, np.nan))
+    strengths, directions = _leading_directions(histories, calendar, factors, factors + _SPARE_DIRECTIONS)
+    real = strengths >= _NEGLIGIBLE_SHARE * total_variance
+    shares, projection = np.where(real, strengths, 0) / total_variance, directions[:, real] / np.sqrt(strengths[real])
+    (anchors,) = histories.orderBy(SERIES).limit(factors).toArrow().combine_chunks().to_batches()
+    idle = dict(zip(anchors[SERIES].to_pylist(), _at_right_angles(_standardised(anchors, calendar) @ projection)))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            loadings = _standardised(batch, calendar) @ projection
+            rest = [idle.get(name, np.zeros(factors - real.sum())) for name in batch[SERIES].to_pylist()]
+            loadings = np.hstack([_standardised(batch, calendar) @ projection, rest])
             yield pa.record_batch([batch[SERIES], pa.array(list(loadings))], [SERIES, "loadings"])
 
     loadings = histories.mapInArrow(project, f"{SERIES} string, loadings array<double>")
     return loadings.select(SERIES, F.posexplode("loadings").alias("index", "loading")).select(
         SERIES,
         (F.col("index") + 1).alias("factor"),
-        F.nanvl("loading", F.lit(None)).alias("loading"),
+        "loading",
         F.lit(shares.tolist())[F.col("index")].alias("explained_share"),
     )
 
 
+def _at_right_angles(loadings: np.ndarray) -> np.ndarray:
+    """Unit columns over a few series that complete their loadings on the real factors, each summing to 0 or more."""
+    spare = np.linalg.qr(loadings, mode="complete")[0][:, loadings.shape[1] :]
+    return spare * np.where(spare.sum(axis=0) < 0, -1, 1)
+
+
 def _leading_directions(
     histories: DataFrame, calendar: np.ndarray, factors: int, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest eigenvalues of XX' and their vectors, by subspace iteration on `width` directions.
 
-    A basis as wide as the calendar is exact after one pass. Vectors point so that loadings sum to 0 or more.
+    Vectors point so that loadings sum to 0 or more.
     """
     image = np.random.default_rng(0).standard_normal((len(calendar), width))
     for _ in range(_MAX_PASSES):
@@ -71,7 +79,7 @@ def _leading_directions(
         strengths, rotation = np.linalg.eigh(basis.T @ image)
         strengths, rotation = strengths[::-1][:factors], rotation[:, ::-1][:, :factors]
         residuals = np.linalg.norm(image @ rotation - basis @ rotation * strengths, axis=0)
-        if (residuals <= _TOLERANCE * strengths + _NEGLIGIBLE_SHARE * strengths[0]).all():
+        if (residuals <= _TOLERANCE * strengths + _ROUNDING_NOISE * strengths[0]).all():
             return strengths, basis @ rotation * np.where(totals @ rotation < 0, -1, 1)
     raise ArithmeticError("The risk factors did not converge.")
 

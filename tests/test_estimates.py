@@ -109,14 +109,13 @@ def test_garch_beats_every_grid_point_and_finds_planted_parameters(spark):
         assert fit.loss <= garch_loss(returns, *grid)[0].min() + 1e-12
 
 
-@pytest.mark.parametrize("days_in_one_pass", [300, 100])
-def test_factors_are_the_leading_eigenvectors_of_the_full_matrix(spark, days_in_one_pass):
+def test_factors_are_the_leading_eigenvectors_of_the_full_matrix(spark):
     rng = np.random.default_rng(7)
     matrix = rng.normal(size=(12, 3)) @ rng.normal(size=(3, 300)) + rng.normal(size=(12, 300))
     matrix[rng.random(matrix.shape) < 0.05] = np.nan
     series = {f"S{number:02}": np.where(np.isnan(row), None, row) for number, row in enumerate(matrix)}
     returns = returns_of(spark, {**series, "FLAT": [0.0] * 300, "SHORT": [0.1, 0.2]})
-    rows = tuples(market_risk_factors(returns, max_days_in_one_pass=days_in_one_pass))
+    rows = tuples(market_risk_factors(returns))
     loadings, shares = np.array([row[2:] for row in rows]).T.reshape(2, 12, 3)
 
     centred = matrix - np.nanmean(matrix, axis=1, keepdims=True)
@@ -130,7 +129,7 @@ def test_factors_are_the_leading_eigenvectors_of_the_full_matrix(spark, days_in_
 def test_factors_of_a_long_calendar_converge_even_on_pure_noise(spark):
     matrix = np.random.default_rng(11).normal(size=(90, 260))
     returns = returns_of(spark, {f"S{number:02}": row for number, row in enumerate(matrix)})
-    rows = tuples(market_risk_factors(returns, max_days_in_one_pass=100))
+    rows = tuples(market_risk_factors(returns))
     loadings, shares = np.array([row[2:] for row in rows]).T.reshape(2, 90, 3)
     correlation = np.corrcoef(matrix)
     np.testing.assert_allclose(90 * shares[0], np.linalg.eigvalsh(correlation)[:-4:-1], rtol=1e-6)
@@ -140,8 +139,12 @@ def test_factors_of_a_long_calendar_converge_even_on_pure_noise(spark):
 def test_factors_of_too_few_or_identical_series(spark):
     moves = np.random.default_rng(8).normal(size=260)
     assert market_risk_factors(returns_of(spark, dict.fromkeys("AB", moves))).isEmpty()
-    rows = tuples(market_risk_factors(returns_of(spark, dict.fromkeys("ABC", moves))))
-    assert [row[2] for row in rows] == pytest.approx([3**-0.5, None, None] * 3)
+    rows = tuples(market_risk_factors(returns_of(spark, dict.fromkeys("ABCD", moves))))
+    loadings, shares = np.array([row[2:] for row in rows]).T.reshape(2, 4, 3)
+    np.testing.assert_allclose(loadings[:, 0], 0.5)
+    np.testing.assert_allclose(loadings.T @ loadings, np.eye(3), atol=1e-9)
+    assert shares[0].tolist() == [pytest.approx(1), 0, 0]
+    assert (loadings.sum(axis=0) > -1e-12).all()
 
 
 def test_risk_parity_equalises_contributions_and_skips_singular_portfolios(spark):
