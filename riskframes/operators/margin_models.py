@@ -4,25 +4,28 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframes.operators.regression import FEATURES, LABEL, SEED, least_squares, pseudo_random
 
-_METAL_BUCKETS = 128
+_NAME_BUCKETS = 1 << 20
 _ROWS_PER_TASK = 1_000_000
 _MIN_TASKS = 8
 
-# A commodity's first word names its metal. Hashing it bounds the categories and admits unseen names.
+# A commodity's first word names its metal. Hashing bounds the size of the encoder, whatever the number of names.
 _FOREST_INPUTS = f"""
     SELECT *,
-        pmod(xxhash64(substring_index(upper(trim(commodity)), ' ', 1)), {_METAL_BUCKETS}) AS metal_hash,
+        pmod(xxhash64(substring_index(upper(trim(commodity)), ' ', 1)), {_NAME_BUCKETS}) AS metal_hash,
+        pmod(xxhash64(upper(trim(commodity))), {_NAME_BUCKETS}) AS commodity_hash,
         coalesce(unix_date(try_cast(start_date AS date)), 0) AS start_day
     FROM __THIS__
 """
-FOREST_FEATURES = ("metal", "quantity_mt", "contract_price", "notional_usd", "start_day")
+# The encoder marks its output as categories, which the forest must not take it for.
+_AS_NUMBERS = "SELECT *, metal_code + 0 AS metal_margin, commodity_code + 0 AS commodity_margin FROM __THIS__"
+FOREST_FEATURES = ("metal_margin", "commodity_margin", "quantity_mt", "contract_price", "notional_usd", "start_day")
 
 
 def with_holdout(contracts: DataFrame, share: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -39,7 +42,7 @@ def fit_linear(training: DataFrame) -> PipelineModel | None:
 
 
 def fit_forest(training: DataFrame, seed: int = SEED) -> PipelineModel | None:
-    """A random forest that also knows the metal and the start date; None without training rows."""
+    """A random forest that also knows the commodity, its metal and the start date; None without training rows."""
     rows = training.count()
     if not rows:
         return None
@@ -47,20 +50,23 @@ def fit_forest(training: DataFrame, seed: int = SEED) -> PipelineModel | None:
         labelCol=LABEL,
         numTrees=12,
         maxDepth=7,
-        maxBins=_METAL_BUCKETS,
+        maxBins=64,
         minInstancesPerNode=20,
-        featureSubsetStrategy="3",
+        featureSubsetStrategy="4",
         bootstrap=False,
         seed=seed,
     )
-    # MLlib refuses a feature with more categories than there are rows, so a tiny book uses the plain number.
-    metal = "metal" if rows >= _METAL_BUCKETS else "metal_hash"
-    stages = [
-        SQLTransformer(statement=_FOREST_INPUTS),
-        Bucketizer(splits=list(range(_METAL_BUCKETS + 1)), inputCol="metal_hash", outputCol="metal"),
-        VectorAssembler(inputCols=[metal, *FOREST_FEATURES[1:]], outputCol="features"),
-        forest,
-    ]
+    # Each name stands for the mean margin of its contracts, drawn towards that of all, which an unseen name gets.
+    names = TargetEncoder(
+        inputCols=["metal_hash", "commodity_hash"],
+        outputCols=["metal_code", "commodity_code"],
+        labelCol=LABEL,
+        targetType="continuous",
+        smoothing=100.0,
+        handleInvalid="keep",
+    )
+    features = VectorAssembler(inputCols=list(FOREST_FEATURES), outputCol="features")
+    stages = [SQLTransformer(statement=_FOREST_INPUTS), names, SQLTransformer(statement=_AS_NUMBERS), features, forest]
     # Split points come from a sample of each partition, so a fixed layout makes reruns agree.
     tasks = max(_MIN_TASKS, rows // _ROWS_PER_TASK)
     return Pipeline(stages=stages).fit(training.repartition(tasks, "contract_id").sortWithinPartitions("contract_id"))
