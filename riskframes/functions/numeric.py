@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskframes.functions.columns import ColumnOrName, as_column
 
 _FIRST_DOUBLE_WITHOUT_FRACTION = 2.0**52
+_MOST_CENTS = 2.0**62
 
 
 def is_finite(name: str) -> Column:
@@ -40,10 +41,12 @@ def round_to(value: ColumnOrName, places: int = 2) -> Column:
 def sum_money(amount: ColumnOrName) -> Column:
     """Aggregate: the total of amounts that are already in whole cents.
 
-    Adding cents rather than fractions of a dollar makes the total exact, and so independent of row
-    order, up to 90 trillion. Beyond that it loses digits like any double but cannot overflow.
+    Cents are added as decimals, so the total is exact and independent of row order. Should an amount
+    be too large for that, or not finite, the group falls back on adding doubles.
     """
-    return F.sum(F.rint(as_column(amount) * 100)) / 100
+    cents = F.rint(as_column(amount) * 100)
+    whole = F.when(F.abs(cents) < _MOST_CENTS, cents.cast("long")).cast("decimal(28, 0)")
+    return F.when(F.count(whole) == F.count(cents), F.sum(whole).cast("double")).otherwise(F.sum(cents)) / 100
 
 
 def varies(value: ColumnOrName) -> Column:
