@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from riskframes.plans import (
     book_risk,
+    closes,
     csv_drops,
     incremental,
     layers,
@@ -29,6 +30,7 @@ _MODULES = (
     refresh,
     layers,
     incremental,
+    closes,
     records,
     csv_drops,
     margins,

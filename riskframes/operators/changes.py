@@ -1,85 +1,85 @@
 """What a new delivery changes in a stored table. Applying the same delivery again finds nothing."""
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframes.operators.cleaning import QUOTE_KEY, QUOTE_PRECEDENCE, clean_contracts, clean_prices, valid_quotes
-from riskframes.operators.rows import first_per_key
+from riskframes.operators.cleaning import QUOTE_KEY, QUOTE_PRECEDENCE
 from riskframes.operators.series import SERIES, price_volatility
 from riskframes.settings import VOLATILITY_PRECEDING_ROWS
 from riskframes.sources.storage import materialize
 
+# How many rows back a row's volatility looks, and so how many rows after it a changed price affects.
+_REACH = VOLATILITY_PRECEDING_ROWS + 1
 
-def unseen_loads(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The delivered rows of the loads not stored yet. A load is all rows with one `ingestion_ts`."""
-    earliest = delivery.agg(F.min("ingestion_ts")).scalar()
-    seen = stored.where(F.col("ingestion_ts") >= earliest).select("ingestion_ts").distinct()
-    return delivery.join(materialize(seen), "ingestion_ts", "left_anti")
 
+def unseen_loads(stored: DataFrame, delivery: DataFrame, stamp: str = "ingestion_ts") -> DataFrame:
+    """The delivered rows of the loads not stored yet. A load is all rows with one `stamp`."""
+    seen = materialize(stored.select(F.col(stamp).alias("_seen")).distinct())
+    return delivery.join(seen, F.col(stamp).eqNullSafe(F.col("_seen")), "left_anti")
 
-def unseen_contracts(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The first versions of the delivered contracts that are not stored yet.
 
-    An anti join cannot broadcast its left side. Narrowing the stored ids to the delivered ones first
-    lets a small delivery be checked with a scan of the table instead of a shuffle.
-    """
-    known = stored.join(delivery.select("contract_id").distinct(), "contract_id", "left_semi")
-    return clean_contracts(delivery).join(known, "contract_id", "left_anti")
+def winning_rows(stored: DataFrame, delivered: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """The delivered rows whose key is new or that strictly precede the stored row, which is added as `held`."""
+    compared = delivered.join(stored.select(*key, F.struct(*stored.columns).alias("held")), list(key), "left")
+    precedes = F.struct(*precedence) < F.struct(*(f"held.{name}" for name in precedence))
+    return compared.where(F.col("held").isNull() | precedes)
+
+
+def differing_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
+    """The fresh rows that are not stored yet, or are stored with other values in the watched columns."""
+    compared = fresh.join(stored.select(*key, F.struct(*watched).alias("as_stored")), list(key), "left")
+    return compared.where(~F.struct(*watched).eqNullSafe(F.col("as_stored"))).drop("as_stored")
+
 
+def price_changes(stored: DataFrame, prices: DataFrame, number: int | None) -> DataFrame:
+    """The cleaned prices that are new or that precede a stored one, marked with their delivery's number."""
+    inserted_by = F.when(F.col("held").isNull(), number).otherwise(F.col("held.inserted_by"))
+    winners = winning_rows(stored, prices, QUOTE_KEY, QUOTE_PRECEDENCE)
+    return winners.withColumns({"inserted_by": inserted_by, "written_by": F.lit(number)}).drop("held")
 
-def quoted_series(delivery: DataFrame) -> DataFrame:
-    """Each series that a delivery has valid quotes for, with the `first_day` it quotes."""
-    return valid_quotes(delivery).groupBy(SERIES).agg(F.min("price_date").alias("first_day"))
 
+def quoted_spans(prices: DataFrame) -> DataFrame:
+    """Each series among some prices, with the `first_day` and `last_day` that they quote it for."""
+    return prices.groupBy(SERIES).agg(F.min("price_date").alias("first_day"), F.max("price_date").alias("last_day"))
 
-def first_quoted_day(quoted: DataFrame) -> date:
-    """The earliest day among `quoted_series`; the last possible day if there are none."""
-    return quoted.agg(F.min("first_day")).first()[0] or date.max
 
+def affected_months(monthly_totals: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each quoted series with the months (as `price_date`) whose rows its new prices can change or depend on.
 
-def price_changes(stored: DataFrame, delivery: DataFrame, number: int) -> DataFrame:
-    """The cleaned quotes that are new or that precede a stored one, marked with the delivery's number."""
-    precedence = F.struct(*QUOTE_PRECEDENCE)
-    is_new = F.col("held").isNull()
-    return (
-        clean_prices(delivery)
-        .join(stored.select(*QUOTE_KEY, precedence.alias("held"), "inserted_by"), list(QUOTE_KEY), "left")
-        .where(is_new | (precedence < F.col("held")))
-        .withColumn("inserted_by", F.when(is_new, number).otherwise(F.col("inserted_by")))
-        .withColumn("written_by", F.lit(number))
-        .drop("held")
+    Those are the months of its span, and on either side as many as hold the few rows that a rolling
+    frame reaches. The `monthly_totals` tell which these are, so no daily rows are read to find them.
+    """
+    month, first, last = F.col("month"), F.trunc("first_day", "month"), F.trunc("last_day", "month")
+    outwards = Window.partitionBy(SERIES, month < first).orderBy(F.abs(F.datediff(month, first)))
+    around = (
+        monthly_totals.join(spans, SERIES)
+        .where(~month.between(first, last))
+        .withColumn("days_between", F.sum("days").over(outwards) - F.col("days"))
+        .where(F.col("days_between") < _REACH)
     )
+    inside = spans.select(SERIES, F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("price_date"))
+    return inside.union(around.select(SERIES, "month"))
 
 
-def volatility_changes(stored: DataFrame, delivery: DataFrame, quoted: DataFrame) -> DataFrame:
-    """The volatility rows that a delivery of quotes adds, and the stored rows that its late quotes alter.
+def volatility_changes(stored: DataFrame, prices: DataFrame) -> DataFrame:
+    """The volatility rows that cleaned prices add, and the stored rows that late ones among them alter.
 
-    Only its `quoted_series` can change, and only from its first day on. From the history before that
-    day, just the few rows per series that the rolling frame reaches back to are taken.
+    `stored` must hold at least the `affected_months`. Each series changes only from its own first
+    quoted day on, and up to a few rows after its last.
     """
-    prices = clean_prices(delivery)
-    from_first_day = F.col("price_date") >= first_quoted_day(quoted).isoformat()
     content = F.struct(*QUOTE_PRECEDENCE, "prev_price", "volatility_3d")
-    known = stored.join(quoted, SERIES, "left_semi").select(*prices.columns, content.alias("as_stored"))
-    reach = VOLATILITY_PRECEDING_ROWS + 1
-    lead_in = first_per_key(known.where(~from_first_day), [SERIES], [F.desc("price_date")], reach)
-    candidates = lead_in.union(known.where(from_first_day)).unionByName(prices, allowMissingColumns=True)
+    known = stored.select(*prices.columns, content.alias("as_stored"))
+    candidates = known.unionByName(prices, allowMissingColumns=True).join(quoted_spans(prices), SERIES)
 
     # A day has at most a stored and a delivered quote, so the series' own sort can choose between them.
     in_order = Window.partitionBy(SERIES).orderBy("price_date", *QUOTE_PRECEDENCE, F.desc("as_stored"))
     displaced = F.col("price_date").eqNullSafe(F.lag("price_date").over(in_order))
-    winners = candidates.withColumn("displaced", displaced).where(~F.col("displaced"))
-    changed = from_first_day & ~content.eqNullSafe(F.col("as_stored"))
-    return price_volatility(winners).where(changed).drop("as_stored", "displaced")
-
-
-def rating_changes(stored: DataFrame, rated: DataFrame) -> DataFrame:
-    """The freshly rated contracts that are not stored yet, or are stored with another value-at-risk."""
-    known = stored.select("contract_id", F.struct("pv95").alias("as_stored"))
-    compared = rated.join(known, "contract_id", "left")
-    return compared.where(~F.struct("pv95").eqNullSafe(F.col("as_stored"))).drop("as_stored")
+    beyond = F.count_if(F.col("price_date") > F.col("last_day")).over(in_order) > _REACH
+    winners = candidates.withColumn("left_out", displaced | beyond).where(~F.col("left_out"))
+    changed = (F.col("price_date") >= F.col("first_day")) & ~content.eqNullSafe(F.col("as_stored"))
+    return price_volatility(winners).where(changed).drop("as_stored", "left_out", "first_day", "last_day")
 
 
 def compare_versions(before: DataFrame, after: DataFrame, key: list[str], watched: list[str]) -> DataFrame:

@@ -14,15 +14,9 @@ from riskframes.sources.inputs import CONTRACT_FEED, FX_FEED, PRICE_FEED, TRADE_
 # The day comes first because series names share long prefixes, which makes them slow to sort by.
 QUOTE_KEY = ("price_date", "commodity_upper")
 QUOTE_PRECEDENCE = ("ingestion_ts", "price", "commodity", "unit")
-CONTRACT_PRECEDENCE = (
-    "ingestion_ts",
-    "commodity",
-    "quantity_mt",
-    "contract_price",
-    "margin_pct",
-    "customer",
-    "start_date",
-)
+FX_PRECEDENCE = ("ingestion_ts", "rate_to_usd")
+CONTRACT_TERMS = ("commodity", "quantity_mt", "contract_price", "margin_pct", "customer", "start_date")
+CONTRACT_PRECEDENCE = ("ingestion_ts", *CONTRACT_TERMS)
 
 
 def split_complete(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,17 +68,22 @@ def valid_fx_quotes(feed: DataFrame) -> DataFrame:
 
 def clean_fx_rates(feed: DataFrame) -> DataFrame:
     """One rate per currency and day. Missing days stay missing."""
-    winners = first_per_key(valid_fx_quotes(feed), ["price_date", "currency"], ["ingestion_ts", "rate_to_usd"])
+    winners = first_per_key(valid_fx_quotes(feed), ["price_date", "currency"], FX_PRECEDENCE)
     return _stamped(winners, settings.FX_QUALITY)
 
 
+def valid_contracts(feed: DataFrame) -> DataFrame:
+    """The rows of the contract feed that are complete and whose numbers are finite."""
+    finite = is_finite("quantity_mt") & is_finite("contract_price") & is_finite("margin_pct")
+    return feed.where(all_present(CONTRACT_FEED) & finite)
+
+
 def clean_contracts(feed: DataFrame) -> DataFrame:
     """One version of each physical contract, with its notional and margin in USD.
 
     In this feed `margin_pct` is a percentage, and the notional is at the agreed price.
     """
-    finite = is_finite("quantity_mt") & is_finite("contract_price") & is_finite("margin_pct")
-    winners = first_per_key(feed.where(all_present(CONTRACT_FEED) & finite), ["contract_id"], CONTRACT_PRECEDENCE)
+    winners = first_per_key(valid_contracts(feed), ["contract_id"], CONTRACT_PRECEDENCE)
     priced = winners.withColumn("notional_usd", round_to(F.col("quantity_mt") * F.col("contract_price")))
     margined = priced.withColumn("margin_usd", round_to(F.col("notional_usd") * F.col("margin_pct") / 100))
     return _stamped(margined, settings.CONTRACT_QUALITY)

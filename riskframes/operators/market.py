@@ -45,14 +45,18 @@ def market_snapshot(price_records: DataFrame, fx_records: DataFrame, as_of: date
     )
 
 
+def daily_closes(price_records: DataFrame, until: date) -> DataFrame:
+    """The record that stands for each traded commodity on each day on which it was priced."""
+    traded = is_one_of("commodity", COMMODITY_CODES) & (F.col("price_date") <= until)
+    return first_per_key(usable_prices(price_records).where(traded), ["price_date", "commodity"], RECORD_PRECEDENCE)
+
+
 def daily_market(price_records: DataFrame, fx_records: DataFrame, until: date) -> DataFrame:
     """The snapshot of every priced day: `price` and `fx` for each traded commodity and currency.
 
     Both vocabularies are fixed, so there are at most 60 rows per calendar day. A missing rate is 1.
     """
-    traded = is_one_of("commodity", COMMODITY_CODES) & (F.col("price_date") <= until)
-    closes = first_per_key(usable_prices(price_records).where(traded), ["price_date", "commodity"], RECORD_PRECEDENCE)
-    per_currency = closes.withColumn("currency", F.explode(F.lit(list(CURRENCIES))))
+    per_currency = daily_closes(price_records, until).withColumn("currency", F.explode(F.lit(list(CURRENCIES))))
     return asof_join(per_currency, daily_rates(fx_records), "currency", "price_date", ["rate_to_usd"]).select(
         "commodity",
         "currency",

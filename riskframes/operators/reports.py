@@ -143,13 +143,17 @@ def fx_rate_summary(fx_feed: DataFrame, as_of: date, days: int = 30) -> DataFram
 
 
 def control_totals(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """For each `layer.table` and one of its columns: the row count, and the sum of that column's finite values."""
+    """For each `layer.table` and one of its columns: the row count, and the sum of that column's finite values.
+
+    Bronze tables also give their `latest_load`.
+    """
     totals = (
         rows.agg(
             F.lit(name.partition(".")[0]).alias("layer"),
             F.lit(name.partition(".")[2]).alias("table_name"),
             F.count("*").alias("row_count"),
             F.coalesce(F.sum(finite_or_null(column)), F.lit(0.0)).alias("control_total"),
+            F.max("ingestion_ts" if name.startswith("bronze.") else F.lit(None)).alias("latest_load"),
         )
         for name, (rows, column) in tables.items()
     )

@@ -64,3 +64,15 @@ def with_row_rank(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     offsets = sizes.select("_task", (F.sum("size").over(Window.orderBy("_task")) - F.col("last")).alias("_offset"))
     ranked = numbered.join(F.broadcast(offsets), "_task")
     return ranked.select(*rows.columns, (F.col("_number") + F.col("_offset")).alias("row_rank"))
+
+
+def exact_medians(rows: DataFrame, key: str, value: str, tie_break: str) -> DataFrame:
+    """Each key's `median` of its non-null values, found by rank, so that no key's values meet in one task.
+
+    `tie_break` names a column that varies among equal values, which lets the sort spread those too.
+    """
+    known = rows.where(F.col(value).isNotNull()).select(key, value, tie_break)
+    ranked = with_row_rank(known, known.columns)
+    middles = ranked.groupBy(key).agg(((F.min("row_rank") + F.max("row_rank")) / 2).alias("middle"))
+    ranks = middles.select(F.explode(F.array(F.floor("middle"), F.ceil("middle"))).alias("row_rank"))
+    return ranked.join(materialize(ranks), "row_rank").groupBy(key).agg(F.avg(value).alias("median"))

@@ -53,9 +53,27 @@ def unit_var(volatility: DataFrame) -> DataFrame:
 
     Despite their names, `var_95_pct` and `cvar_99_pct` are USD per tonne.
     """
-    means = volatility.groupBy(SERIES).agg(
-        F.avg("price").alias("avg_price"), F.avg("volatility_pct").alias("avg_vol_pct")
+    return _unit_var(volatility, F.avg("price"), F.avg("volatility_pct"))
+
+
+def monthly_totals(volatility: DataFrame) -> DataFrame:
+    """The counts and sums behind `unit_var` for each series and month, which can be kept up to date in parts."""
+    return volatility.groupBy(SERIES, F.trunc("price_date", "month").alias("month")).agg(
+        F.count("*").alias("days"),
+        F.sum("price").alias("price_sum"),
+        F.count("volatility_pct").alias("volatile_days"),
+        F.sum("volatility_pct").alias("volatility_sum"),
     )
+
+
+def unit_var_of_totals(totals: DataFrame) -> DataFrame:
+    """`unit_var` from all `monthly_totals` of some series."""
+    volatility = F.try_divide(F.sum("volatility_sum"), F.sum("volatile_days"))
+    return _unit_var(totals, F.sum("price_sum") / F.sum("days"), volatility)
+
+
+def _unit_var(rows: DataFrame, mean_price: Column, mean_volatility: Column) -> DataFrame:
+    means = rows.groupBy(SERIES).agg(mean_price.alias("avg_price"), mean_volatility.alias("avg_vol_pct"))
     return means.withColumns(
         {
             name: round_to(F.col("avg_price") * multiplier * F.col("avg_vol_pct") / 100)

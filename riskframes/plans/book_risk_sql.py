@@ -162,3 +162,26 @@ FROM margin_schedule JOIN (
 ) ON upper(commodity_name) = commodity_upper
 GROUP BY ALL
 """
+
+VARIATION_MARGIN_LEDGER = f"""
+WITH closes AS (
+    SELECT commodity, price_date AS day, first(price_usd ORDER BY ingested_at, price_usd) AS price
+    FROM price_records
+    WHERE commodity IS NOT NULL AND isfinite(price_usd) AND price_usd > 0 AND price_date <= '2025-06-30'
+    GROUP BY ALL
+), rates AS (
+    SELECT currency, price_date AS day, min(rate_to_usd) AS rate FROM fx_records
+    WHERE currency <> 'USD' AND isfinite(rate_to_usd) AND rate_to_usd > 0 AND price_date IS NOT NULL
+    GROUP BY ALL
+), valued AS (
+    SELECT contract_id, counterparty, day, coalesce(rate, 1) AS fx, {VALUATION}
+    FROM (FROM ({RATED_BOOK}) JOIN (SELECT DISTINCT day FROM closes) ON day BETWEEN contract_date AND maturity_date)
+    ASOF JOIN closes USING (commodity, day) ASOF LEFT JOIN rates USING (currency, day)
+)
+SELECT counterparty, day AS ledger_date, count(*) AS live_contracts,
+    count(*) FILTER (margin_call_triggered) AS margin_calls, round(fsum(margin), 2) AS margin_required_usd,
+    round(fsum(pnl - settled), 2) AS variation_margin_usd,
+    round(fsum(if(margin_call_triggered, -pnl, 0)), 2) AS called_loss_usd
+FROM (SELECT *, lag(pnl, 1, 0) OVER (PARTITION BY contract_id ORDER BY day) AS settled FROM valued)
+GROUP BY ALL
+"""

@@ -1,12 +1,12 @@
 """Loading and margining the CSV files that another desk drops.
 
-`load_csv` and `margin_csv_book` work on folders of files. The other jobs first restore such folders
-from the `csv_lines` archive.
+`csv_sweep` and `csv_margins` work on a folder with the subfolders `prices`, `fx` and `contracts`. The
+other jobs first restore such folders from the `csv_lines` archive.
 """
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,10 @@ from riskframes.operators.market import market_snapshot
 from riskframes.operators.validation import check_trade_contracts
 from riskframes.plans.desk import Desk
 from riskframes.plans.margins import store_summary
-from riskframes.settings import VALUATION_DATE
+from riskframes.settings import CALL_THRESHOLD, VALUATION_DATE
 from riskframes.sources import storage, tables
-from riskframes.sources.csv_files import read_csv, restore_csv_files
+from riskframes.sources.csv_files import list_files, parse_lines, read_lines, restore_csv_files
+from riskframes.sources.inputs import standard_schedule
 from riskframes.sources.warehouse import Warehouse
 
 LAYOUTS = (tables.PRICE_CSV, tables.FX_CSV, tables.CONTRACT_CSV)
@@ -28,54 +29,129 @@ LAYOUTS = (tables.PRICE_CSV, tables.FX_CSV, tables.CONTRACT_CSV)
 
 def load_csv(warehouse: Warehouse, layout: tables.CsvLayout, folder: str) -> DataFrame:
     """Replace a layout's bronze table with the well-formed lines in a folder, and quarantine the others."""
-    lines = read_csv(warehouse.spark, folder, layout.fields).withColumn("ingested_at", F.current_timestamp())
+    lines = _stamped(parse_lines(read_lines(warehouse.spark, folder), layout.fields))
+    # The ledger must not list files whose rows are about to go.
+    warehouse.invalidate(tables.CSV_LEDGER)
     writes = [
         lambda: warehouse.replace(layout.bronze, lines.where("well_formed")),
         lambda: warehouse.replace(layout.quarantine, lines.where("not well_formed")),
     ]
     loaded, _ = run_together(warehouse.spark, writes)
-    return loaded
-
-
-def margin_csv_book(warehouse: Warehouse, folders: Mapping[str, str], schedule: DataFrame, as_of: date) -> DataFrame:
+    return loaded.drop("file_name")
+
+
+def sweep(warehouse: Warehouse, folders: Mapping[str, str]) -> DataFrame:
+    """Load the files in some layouts' folders that the ledger does not list yet, and return the ledger.
+
+    Rows are upserted by their file's name, and the ledger is written last. A sweep that was stopped
+    therefore loads its files again without doubling them.
+    """
+    ledger = warehouse.read(tables.CSV_LEDGER)
+    number = (ledger.agg(F.max("loaded_by")).first()[0] or 0) + 1
+
+    def load_new_files(layout: tables.CsvLayout) -> DataFrame:
+        folder = folders[layout.name]
+        listed = ledger.where(F.col("layout") == layout.name)
+        new = list_files(warehouse.spark, folder).join(listed, "file_name", "left_anti")
+        paths = [path for (path,) in new.select("file_path").collect()]
+        parsed = _stamped(parse_lines(read_lines(warehouse.spark, folder, paths), layout.fields))
+        with storage.materialized(parsed) as lines:
+            warehouse.upsert(layout.bronze, lines.where("well_formed"), key=["file_name"])
+            warehouse.upsert(layout.quarantine, lines.where("not well_formed"), key=["file_name"])
+            return storage.materialize(_line_counts(lines).withColumn("layout", F.lit(layout.name)))
+
+    loads = [partial(load_new_files, layout) for layout in LAYOUTS if layout.name in folders]
+    if loads:
+        counts = reduce(DataFrame.union, run_together(warehouse.spark, loads))
+        warehouse.upsert(tables.CSV_LEDGER, counts.withColumn("loaded_by", F.lit(number)))
+    return warehouse.read(tables.CSV_LEDGER)
+
+
+def margin_csv_book(
+    warehouse: Warehouse,
+    folders: Mapping[str, str],
+    schedule: DataFrame,
+    as_of: date,
+    threshold: float = CALL_THRESHOLD,
+) -> DataFrame:
     """Value the book in the 'prices', 'fx' and 'contracts' folders, replacing that date's margins and summary."""
     loads = [partial(load_csv, warehouse, layout, folders[layout.name]) for layout in LAYOUTS]
     prices, rates, contracts = run_together(warehouse.spark, loads)
     warehouse.replace(tables.REJECTED_CSV_CONTRACTS, check_trade_contracts(contracts).where("not accepted"))
     book = with_margin_rates(clean_trade_book(contracts), schedule)
-    margins = book_margins(book, market_snapshot(prices, rates, as_of), as_of)
-    stored = warehouse.replace_period(tables.MARGIN_IMPACTS, as_of, margins)
+    margins = book_margins(book, market_snapshot(prices, rates, as_of), as_of, threshold)
+    stored = warehouse.replace_partition(tables.MARGIN_IMPACTS, margins, calculation_date=as_of)
     store_summary(warehouse, stored, as_of)
     return stored.drop("computed_at")
 
 
+def csv_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the new CSV files in a folder's `prices`, `fx` and `contracts`, and account for every line of every file."""
+    folders = {name: folder for name, folder in _subfolders(data_dir).items() if storage.exists(spark, folder)}
+    return sweep(Warehouse(spark, output_dir), folders)
+
+
+def csv_margins(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = VALUATION_DATE,
+    threshold: float = CALL_THRESHOLD,
+) -> DataFrame:
+    """Margin the CSV files in a folder's `prices`, `fx` and `contracts` at the standard rates."""
+    warehouse = Warehouse(spark, output_dir)
+    return margin_csv_book(warehouse, _subfolders(data_dir), standard_schedule(spark), as_of, threshold)
+
+
 def csv_load_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived price files into a typed bronze table."""
-    return _load_archived(Desk(spark, data_dir), Warehouse(spark, output_dir), tables.PRICE_CSV)
+    return _load_archived(Desk(spark, data_dir, output_dir), tables.PRICE_CSV)
 
 
 def csv_load_fx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived exchange-rate files into a typed bronze table."""
-    return _load_archived(Desk(spark, data_dir), Warehouse(spark, output_dir), tables.FX_CSV)
+    return _load_archived(Desk(spark, data_dir, output_dir), tables.FX_CSV)
 
 
 def csv_load_contracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived contract files into a typed bronze table."""
-    return _load_archived(Desk(spark, data_dir), Warehouse(spark, output_dir), tables.CONTRACT_CSV)
+    return _load_archived(Desk(spark, data_dir, output_dir), tables.CONTRACT_CSV)
 
 
 def csv_margin_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = VALUATION_DATE,
+    threshold: float = CALL_THRESHOLD,
 ) -> DataFrame:
     """Margin the book in the archived CSV files."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, output_dir)
     restored = run_together(spark, [partial(_restore, desk, layout) for layout in LAYOUTS])
     folders = {layout.name: folder for layout, folder in zip(LAYOUTS, restored)}
-    return margin_csv_book(Warehouse(spark, output_dir), folders, desk.table("margin_schedule"), as_of)
+    return margin_csv_book(desk.warehouse, folders, desk.table("margin_schedule"), as_of, threshold)
+
+
+def _subfolders(folder: str) -> dict[str, str]:
+    return {layout.name: f"{folder}/{layout.name}" for layout in LAYOUTS}
+
+
+def _stamped(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("ingested_at", F.current_timestamp())
+
+
+def _line_counts(lines: DataFrame) -> DataFrame:
+    well_formed = F.col("well_formed")
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("lines_read"),
+        F.count_if(well_formed).alias("rows_loaded"),
+        F.count_if(~well_formed).alias("lines_quarantined"),
+        F.count_if(well_formed.isNull()).alias("lines_skipped"),
+    )
 
 
-def _load_archived(desk: Desk, warehouse: Warehouse, layout: tables.CsvLayout) -> DataFrame:
-    return load_csv(warehouse, layout, _restore(desk, layout)).drop("ingested_at")
+def _load_archived(desk: Desk, layout: tables.CsvLayout) -> DataFrame:
+    return load_csv(desk.warehouse, layout, _restore(desk, layout)).drop("ingested_at")
 
 
 def _restore(desk: Desk, layout: tables.CsvLayout) -> str:

@@ -1,41 +1,80 @@
-"""The desk's input tables, and the cleaned data that most jobs start from."""
+"""The desk's input tables and stored layers, and the cleaned data that most jobs start from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframes.operators import cleaning, margin, market, physical_book, portfolios, series
 from riskframes.settings import CALL_THRESHOLD
-from riskframes.sources.inputs import read_input
+from riskframes.sources import storage, tables
+from riskframes.sources.inputs import input_path, read_input
+from riskframes.sources.warehouse import Table, Warehouse
+
+# The series that an input table names are broadcast only if its files are no larger than this.
+_MAX_NAMING_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Desk:
-    """Lazy plans over the tables in `data_dir`. Nothing here is computed or stored until a job uses it."""
+    """Lazy plans over the tables in `data_dir`. Nothing here is computed or stored until a job uses it.
+
+    Prices, rates and physical contracts come from the silver layer under `output_dir` if it is stored,
+    else from bronze, and else from the raw feeds.
+    """
 
     spark: SparkSession
     data_dir: str
+    output_dir: str | None = None
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """The stored tables; without an `output_dir`, a new and empty set of them."""
+        return Warehouse(self.spark, self.output_dir)
 
     def table(self, name: str) -> DataFrame:
         """An input table as delivered."""
         return read_input(self.spark, self.data_dir, name)
 
-    def prices(self) -> DataFrame:
-        """One price per series and day."""
-        return cleaning.daily_prices(self.table("commodity_prices"))
+    def feed(self, feed: tables.Feed) -> DataFrame:
+        """The rows of one of the three feeds."""
+        return self._stored_or(feed.bronze, lambda: self.table(feed.source)).drop("write_id")
+
+    def silver_prices(self) -> DataFrame:
+        """One quote per series and day, with all silver columns."""
+        return self._stored_or(tables.SILVER_PRICES, lambda: cleaning.clean_prices(self.feed(tables.PRICE_FEED)))
+
+    def prices(self, named_by: tuple[str, str] | None = None) -> DataFrame:
+        """One price per series and day.
+
+        Given an input table and its column of series names, other series may be left out. If that table
+        is small, their quotes are dropped before any shuffle.
+        """
+
+        def wanted(rows: DataFrame, name: str) -> DataFrame:
+            if not named_by or storage.size(self.spark, input_path(self.data_dir, named_by[0])) > _MAX_NAMING_BYTES:
+                return rows
+            names = self.table(named_by[0]).select(F.upper(named_by[1]).alias("wanted")).distinct()
+            return rows.join(F.broadcast(names), F.upper(name) == F.col("wanted"), "left_semi")
+
+        if self._has(tables.SILVER_PRICES):
+            return wanted(self.silver_prices(), series.SERIES).select(*cleaning.QUOTE_KEY, "price")
+        return cleaning.daily_prices(wanted(self.feed(tables.PRICE_FEED), "commodity"))
 
     def returns(self) -> DataFrame:
         """The prices with their daily returns."""
         return series.daily_returns(self.prices())
 
     def metal_returns(self) -> DataFrame:
-        """The returns of the scheduled metals alone. Other quotes are dropped before any shuffle."""
-        is_metal = F.upper("commodity") == F.upper("commodity_name")
-        names = self.table("margin_schedule").select("commodity_name")
-        quotes = self.table("commodity_prices").join(names, is_metal, "left_semi")
-        return series.daily_returns(cleaning.daily_prices(quotes))
+        """The returns of at least the scheduled metals."""
+        return series.daily_returns(self.prices(("margin_schedule", "commodity_name")))
+
+    def held_returns(self) -> DataFrame:
+        """The returns of at least the series that some portfolio holds."""
+        return series.daily_returns(self.prices(("portfolio_weights", "commodity")))
 
     def volatility(self) -> DataFrame:
         """The prices with their daily returns and rolling volatility."""
@@ -47,11 +86,12 @@ class Desk:
 
     def fx_rates(self) -> DataFrame:
         """One rate per currency and day."""
-        return cleaning.clean_fx_rates(self.table("fx_rates"))
+        return self._stored_or(tables.SILVER_FX_RATES, lambda: cleaning.clean_fx_rates(self.feed(tables.FX_FEED)))
 
     def contracts(self) -> DataFrame:
         """One version of each physical contract."""
-        return cleaning.clean_contracts(self.table("physical_contracts"))
+        feed = tables.CONTRACT_FEED
+        return self._stored_or(tables.SILVER_CONTRACTS, lambda: cleaning.clean_contracts(self.feed(feed)))
 
     def contract_risk(self) -> DataFrame:
         """The physical contracts with their worst case and risk level."""
@@ -79,4 +119,10 @@ class Desk:
 
     def portfolio_returns(self) -> DataFrame:
         """Each portfolio's daily returns."""
-        return portfolios.portfolio_returns(self.returns(), self.holdings())
+        return portfolios.portfolio_returns(self.held_returns(), self.holdings())
+
+    def _has(self, table: Table) -> bool:
+        return bool(self.output_dir) and self.warehouse.exists(table)
+
+    def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
+        return self.warehouse.read(table) if self._has(table) else derive()

@@ -1,35 +1,43 @@
-"""Bringing stored tables up to date with a new delivery, without rereading earlier ones.
+"""Bringing stored tables up to date with a new delivery, at a cost that follows the delivery and not the tables.
 
-Every step works out its changes against what is stored, and stores them in one write. A step that is
-stopped, repeated or retried therefore ends in the same table.
+Every step reads only the partitions that the delivery can affect, works out its changes against
+them, and upserts those. A step that is stopped, repeated or retried therefore ends in the same table.
 """
 
-from datetime import datetime
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframes.concurrency import run_together
 from riskframes.functions.dates import utc_day
-from riskframes.operators import changes
-from riskframes.operators.cleaning import clean_prices, split_complete
+from riskframes.operators import changes, cleaning, series, versions
+from riskframes.operators.cleaning import CONTRACT_PRECEDENCE, CONTRACT_TERMS, FX_PRECEDENCE
 from riskframes.operators.physical_book import contract_risk
 from riskframes.operators.rows import split_at
-from riskframes.operators.series import SERIES, price_volatility, unit_var
+from riskframes.operators.series import SERIES
 from riskframes.plans.desk import Desk
+from riskframes.plans.layers import layer_totals, store_volatility
 from riskframes.settings import HISTORY_CUTOFF
 from riskframes.sources import tables
-from riskframes.sources.storage import cached
-from riskframes.sources.warehouse import Warehouse
+from riskframes.sources.storage import materialize, materialized
+from riskframes.sources.warehouse import Table, Warehouse
+
+LAYERS = ("bronze", "silver", "gold")
 
 
 def append_loads(warehouse: Warehouse, feed: tables.Feed, delivery: DataFrame) -> None:
-    """Append the complete rows of the delivered loads that the feed's bronze table does not have yet."""
-    complete, _ = split_complete(delivery)
-    if warehouse.exists(feed.bronze):
-        complete = changes.unseen_loads(warehouse.read(feed.bronze), complete)
-    warehouse.append(feed.bronze, complete)
+    """Store the delivered loads that are not stored yet: complete rows in bronze, the others in quarantine."""
+
+    def append(table: Table, rows: DataFrame) -> None:
+        if warehouse.exists(table):
+            rows = changes.unseen_loads(warehouse.read(table, near=rows), rows)
+        warehouse.upsert(table, rows, key=["ingestion_ts"])
+
+    parts = zip((feed.bronze, feed.quarantine), cleaning.split_complete(delivery))
+    run_together(warehouse.spark, [partial(append, table, rows) for table, rows in parts])
 
 
 def loads_per_day(warehouse: Warehouse) -> DataFrame:
@@ -43,65 +51,193 @@ def loads_per_day(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, days)
 
 
-def merge_prices(warehouse: Warehouse, delivery: DataFrame, number: int) -> None:
+def merge_winners(warehouse: Warehouse, table: Table, rows: DataFrame, precedence: Sequence[str]) -> None:
+    """Upsert those rows, one per key, that are new or come before the stored one. Order of delivery does not matter."""
+    if not warehouse.exists(table):
+        warehouse.replace(table, rows)
+        return
+    with materialized(rows) as delivered:
+        stored = warehouse.read(table, near=delivered)
+        warehouse.upsert(table, changes.winning_rows(stored, delivered, table.key, precedence))
+
+
+def merge_prices(warehouse: Warehouse, delivery: DataFrame, number: int | None = None) -> None:
     """Merge quotes into the silver prices. Deliveries may come in any order: the earliest quote still wins."""
-    stored = warehouse.read(tables.MERGED_PRICES, since=changes.first_quoted_day(changes.quoted_series(delivery)))
-    warehouse.upsert(tables.MERGED_PRICES, changes.price_changes(stored, delivery, number))
+    table = tables.SILVER_PRICES
+    with materialized(cleaning.clean_prices(delivery)) as prices:
+        warehouse.upsert(table, changes.price_changes(warehouse.read(table, near=prices), prices, number))
+
+
+def merge_fx_rates(warehouse: Warehouse, delivery: DataFrame) -> None:
+    """Merge quotes into the silver exchange rates, where the earliest wins too."""
+    merge_winners(warehouse, tables.SILVER_FX_RATES, cleaning.clean_fx_rates(delivery), FX_PRECEDENCE)
 
 
-def update_volatility(warehouse: Warehouse, delivery: DataFrame, refresh_var: bool = True) -> None:
-    """Add the delivered days to the volatility table, and repair the rows that follow a late quote.
+def merge_contracts(warehouse: Warehouse, delivery: DataFrame) -> None:
+    """Merge contracts into the silver table, which keeps the first version of each and ignores amendments."""
+    merge_winners(warehouse, tables.SILVER_CONTRACTS, cleaning.clean_contracts(delivery), CONTRACT_PRECEDENCE)
 
-    With `refresh_var`, the value-at-risk of the series that the delivery quotes is then updated too.
+
+def merge_contract_versions(warehouse: Warehouse, delivery: DataFrame) -> None:
+    """Merge contracts into the history of their amendments, renumbering those that a backfill changes.
+
+    Resends are stored too, as sightings: a backfill that lands between two makes a version of the later one.
     """
-    table = tables.PRICE_VOLATILITY
-    with cached(changes.quoted_series(delivery)) as quoted:
-        if warehouse.exists(table):
-            warehouse.upsert(table, changes.volatility_changes(warehouse.read(table), delivery, quoted))
-        else:
-            warehouse.replace(table, price_volatility(clean_prices(delivery)))
+    history = tables.CONTRACT_VERSIONS
+    merge_winners(warehouse, tables.CONTRACT_SIGHTINGS, versions.sightings(delivery), CONTRACT_TERMS)
+    with materialized(delivery.select("contract_id").distinct()) as ids:
+        seen = warehouse.read(tables.CONTRACT_SIGHTINGS, near=ids).join(ids, "contract_id", "left_semi")
+        stored, fresh = warehouse.read(history, near=ids), versions.contract_versions(seen)
+        # A rival row in a stored load can undo an amendment, and so shorten a history.
+        surplus = stored.join(ids, "contract_id", "left_semi").join(fresh, list(history.key), "left_anti")
+        with materialized(surplus) as undone:
+            warehouse.upsert(history, changes.differing_rows(stored, fresh, history.key, list(history.columns)))
+            warehouse.delete(history, undone)
+
+
+def update_volatility(warehouse: Warehouse, prices: DataFrame, refresh_var: bool = True) -> None:
+    """Add cleaned prices to the volatility table, and repair the rows that follow a late one.
+
+    With `refresh_var`, the value-at-risk of their series is then updated from its monthly totals.
+    """
+    table, totals = tables.PRICE_VOLATILITY, tables.MONTHLY_TOTALS
+    if not warehouse.exists(table):
+        store_volatility(warehouse, prices)
         if refresh_var:
-            warehouse.upsert(tables.UNIT_VAR, unit_var(warehouse.read(table)).join(quoted, SERIES, "left_semi"))
+            warehouse.upsert(tables.UNIT_VAR, series.unit_var(warehouse.read(table)))
+        return
+    monthly = warehouse.read_or_build(totals, lambda: series.monthly_totals(warehouse.read(table)))
+    with (
+        materialized(prices.drop("inserted_by", "written_by")) as delivered,
+        materialized(changes.affected_months(monthly, changes.quoted_spans(delivered))) as months,
+    ):
+        warehouse.upsert(table, changes.volatility_changes(warehouse.read(table, near=months), delivered))
+        quoted = months.select(SERIES).distinct()
+        recounted = series.monthly_totals(warehouse.read(table, near=months).join(quoted, SERIES, "left_semi"))
+        warehouse.upsert(totals, recounted)
+        if refresh_var:
+            monthly = warehouse.read(totals).join(quoted, SERIES, "left_semi")
+            warehouse.upsert(tables.UNIT_VAR, series.unit_var_of_totals(monthly))
+
 
+def update_ratings(warehouse: Warehouse, ids: DataFrame | None = None, follow_var: bool = True) -> None:
+    """Bring contract risk in line with the silver contracts, or with those of some `ids`.
 
-def admit_contracts(warehouse: Warehouse, delivery: DataFrame, write_id: str | None = None) -> DataFrame:
-    """Add the contracts not seen before to the silver table, and return them. Amendments are ignored."""
-    unseen = changes.unseen_contracts(warehouse.read(tables.SILVER_CONTRACTS), delivery)
-    return warehouse.append(tables.SILVER_CONTRACTS, unseen, write_id)
+    Without `follow_var`, a contract keeps the rating it got first, however its value-at-risk moves.
+    """
+    table = tables.CONTRACT_RISK
+    contracts, stored = (warehouse.read(source, near=ids) for source in (tables.SILVER_CONTRACTS, table))
+    if ids is not None:
+        contracts, stored = (rows.join(ids, "contract_id", "left_semi") for rows in (contracts, stored))
+    rated = contract_risk(contracts, warehouse.read(tables.UNIT_VAR))
+    watched = [*CONTRACT_PRECEDENCE, "pv95"] if follow_var else CONTRACT_PRECEDENCE
+    # A backfilled first version may name a commodity that is not quoted.
+    with materialized(stored.join(rated, "contract_id", "left_anti").select("contract_id")) as unrated:
+        warehouse.upsert(table, changes.differing_rows(stored, rated, table.key, watched))
+        warehouse.delete(table, unrated)
 
 
 def update_contract_risk(warehouse: Warehouse, quotes: DataFrame, contracts: DataFrame) -> None:
     """Apply deliveries of both feeds, rating new contracts and re-rating those whose value-at-risk moved."""
-    run_together(
-        warehouse.spark, [lambda: update_volatility(warehouse, quotes), lambda: admit_contracts(warehouse, contracts)]
-    )
-    rated = contract_risk(warehouse.read(tables.SILVER_CONTRACTS), warehouse.read(tables.UNIT_VAR))
-    warehouse.upsert(tables.CONTRACT_RISK, changes.rating_changes(warehouse.read(tables.CONTRACT_RISK), rated))
+    updates = [
+        lambda: update_volatility(warehouse, cleaning.clean_prices(quotes)),
+        lambda: merge_contracts(warehouse, contracts),
+    ]
+    run_together(warehouse.spark, updates)
+    update_ratings(warehouse)
+
+
+def ingest_delivery(warehouse: Warehouse, delivery: Mapping[str, DataFrame], loaded_at: datetime) -> None:
+    """Stamp the three feeds, given by their input names, with one load time, and store them unless that load is."""
+    stamped = {name: rows.withColumn("ingestion_ts", F.lit(loaded_at)) for name, rows in delivery.items()}
+    run_together(warehouse.spark, [partial(append_loads, warehouse, feed, stamped[feed.source]) for feed in tables.FEEDS])
+
+
+def update_silver(warehouse: Warehouse, since: datetime) -> None:
+    """Merge the bronze loads from a moment on into the three silver tables."""
+    merges = zip(tables.FEEDS, (merge_prices, merge_fx_rates, merge_contracts))
+    steps = [partial(merge, warehouse, _loaded_since(warehouse, feed, since)) for feed, merge in merges]
+    run_together(warehouse.spark, steps)
+
+
+def update_gold(warehouse: Warehouse, since: datetime) -> None:
+    """Carry the silver rows that were loaded from a moment on into the three gold tables."""
+    _, prices = split_at(warehouse.read(tables.SILVER_PRICES), since)
+    update_volatility(warehouse, prices)
+    update_ratings(warehouse)
+
+
+def refresh_delivery(
+    warehouse: Warehouse, delivery: Mapping[str, DataFrame], loaded_at: datetime, layers: Sequence[str] = LAYERS
+) -> DataFrame:
+    """Carry a delivery through some or all `layers`, and return the control totals of the nine tables."""
+    if unknown := set(layers) - set(LAYERS):
+        raise ValueError(f"Unknown layers: {', '.join(sorted(unknown))}")
+    if "bronze" in layers:
+        ingest_delivery(warehouse, delivery, loaded_at)
+    if "silver" in layers:
+        update_silver(warehouse, loaded_at)
+    if "gold" in layers:
+        update_gold(warehouse, loaded_at)
+    return layer_totals(warehouse)
+
+
+def delivery_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime | None = None,
+    layers: Sequence[str] = LAYERS,
+) -> DataFrame:
+    """Stamp the feeds in a folder with a load time, by default now, and carry them through bronze, silver and gold.
+
+    Each layer reads the stored one before it, and can be run alone. To restart a delivery, give the same load time.
+    """
+    desk = Desk(spark, data_dir, output_dir)
+    delivery = {feed.source: desk.table(feed.source) for feed in tables.FEEDS if "bronze" in layers}
+    return refresh_delivery(desk.warehouse, delivery, loaded_at or datetime.now(timezone.utc), layers)
+
+
+def contract_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the physical contracts in a folder into the stored history of amendments, and return that history."""
+    desk = Desk(spark, data_dir, output_dir)
+    merge_contract_versions(desk.warehouse, desk.table("physical_contracts"))
+    return desk.warehouse.read(tables.CONTRACT_VERSIONS)
 
 
 def gold_volatility_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = HISTORY_CUTOFF
 ) -> DataFrame:
-    """Store the volatility table as of a cut-off, apply the later loads, and show what they changed."""
-    warehouse, table = Warehouse(spark, output_dir), tables.PRICE_VOLATILITY
+    """Store the volatility table anew as of a cut-off, apply the later loads, and show what they changed."""
+    desk, table = Desk(spark, data_dir, output_dir), tables.PRICE_VOLATILITY
     shown = [*table.key, "price", "prev_price", "daily_return", "volatility_pct"]
-    versions = []
-    for delivery in split_at(Desk(spark, data_dir).table("commodity_prices"), cutoff):
-        update_volatility(warehouse, delivery, refresh_var=False)
-        versions.append(warehouse.read(table).select(shown))
-    return changes.compare_versions(*versions, list(table.key), ["prev_price", "volatility_pct"]).drop("previous")
+    earlier, later = map(cleaning.clean_prices, split_at(desk.table("commodity_prices"), cutoff))
+    first = materialize(store_volatility(desk.warehouse, earlier).select(shown))
+    update_volatility(desk.warehouse, later, refresh_var=False)
+    final = desk.warehouse.read(table).select(shown)
+    return changes.compare_versions(first, final, list(table.key), ["prev_price", "volatility_pct"]).drop("previous")
 
 
 def contract_risk_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = HISTORY_CUTOFF
 ) -> DataFrame:
-    """Store contract risk as of a cut-off, apply the later loads, and show which contracts changed level."""
-    desk, warehouse = Desk(spark, data_dir), Warehouse(spark, output_dir)
-    deliveries = (split_at(desk.table(feed), cutoff) for feed in ("commodity_prices", "physical_contracts"))
+    """Store contract risk anew as of a cut-off, apply the later loads, and show which contracts changed level."""
+    desk, table = Desk(spark, data_dir, output_dir), tables.CONTRACT_RISK
     shown = ["contract_id", "pv95", "worst_case_usd", "risk_level"]
-    versions = []
-    for quotes, contracts in zip(*deliveries):
-        update_contract_risk(warehouse, quotes, contracts)
-        versions.append(warehouse.read(tables.CONTRACT_RISK).select(shown))
-    compared = changes.compare_versions(*versions, ["contract_id"], ["pv95"])
+    quotes, later_quotes = split_at(desk.table("commodity_prices"), cutoff)
+    contracts, later_contracts = split_at(desk.table("physical_contracts"), cutoff)
+
+    def first_unit_var() -> DataFrame:
+        volatility = store_volatility(desk.warehouse, cleaning.clean_prices(quotes))
+        return desk.warehouse.replace(tables.UNIT_VAR, series.unit_var(volatility))
+
+    first_contracts = partial(desk.warehouse.replace, tables.SILVER_CONTRACTS, cleaning.clean_contracts(contracts))
+    rated = contract_risk(*run_together(spark, [first_contracts, first_unit_var]))
+    first = materialize(desk.warehouse.replace(table, rated).select(shown))
+    update_contract_risk(desk.warehouse, later_quotes, later_contracts)
+    compared = changes.compare_versions(first, desk.warehouse.read(table).select(shown), ["contract_id"], ["pv95"])
     return compared.select(*shown, F.col("previous.risk_level").alias("previous_risk_level"), "change_kind")
+
+
+def _loaded_since(warehouse: Warehouse, feed: tables.Feed, since: datetime) -> DataFrame:
+    return warehouse.read_since(feed.bronze, since).drop("write_id")

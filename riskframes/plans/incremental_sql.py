@@ -29,3 +29,20 @@ SELECT contract_id, later.pv95, later.worst_case_usd, later.risk_level, earlier.
 FROM ({CONTRACT_RISK}) AS later
 LEFT JOIN ({_BEFORE_CUTOFF} FROM ({CONTRACT_RISK})) AS earlier USING (contract_id)
 """
+
+_TERMS = "commodity, quantity_mt, contract_price, margin_pct, customer, start_date"
+
+CONTRACT_VERSIONS = f"""
+WITH sightings AS (
+    FROM physical_contracts
+    WHERE COLUMNS(*) IS NOT NULL AND isfinite(quantity_mt) AND isfinite(contract_price) AND isfinite(margin_pct)
+    QUALIFY row_number() OVER (PARTITION BY contract_id, ingestion_ts ORDER BY {_TERMS}) = 1
+), starts AS (
+    FROM sightings
+    QUALIFY ({_TERMS}) IS DISTINCT FROM lag(({_TERMS})) OVER (PARTITION BY contract_id ORDER BY ingestion_ts)
+)
+SELECT contract_id, row_number() OVER own::INT AS version_no, {_TERMS},
+    ingestion_ts AS valid_from, lead(ingestion_ts) OVER own AS valid_to,
+    quantity_mt * contract_price - lag(quantity_mt * contract_price) OVER own AS notional_change_usd
+FROM starts WINDOW own AS (PARTITION BY contract_id ORDER BY ingestion_ts)
+"""

@@ -1,4 +1,7 @@
-"""Building each bronze, silver and gold table of the three feeds on its own, and the reports on them."""
+"""Building each bronze, silver and gold table of the three feeds on its own, and the reports on them.
+
+A job reads the layer before it from `output_dir` if that is stored, and otherwise derives it from the feeds.
+"""
 
 from functools import partial, reduce
 
@@ -7,13 +10,13 @@ from pyspark.sql import functions as F
 
 from riskframes.concurrency import run_together
 from riskframes.operators import reports
-from riskframes.operators.cleaning import clean_prices, split_complete
+from riskframes.operators.cleaning import clean_contracts, clean_fx_rates, clean_prices, split_complete
 from riskframes.operators.series import price_volatility
 from riskframes.plans.desk import Desk
 from riskframes.sources import tables
 from riskframes.sources.warehouse import Warehouse
 
-AUDIT_COLUMNS = ("ingestion_ts", "silver_ts")
+AUDIT_COLUMNS = ("ingestion_ts", "silver_ts", "inserted_by", "written_by")
 VOLATILITY_COLUMNS = (
     "commodity_upper",
     "price_date",
@@ -34,6 +37,18 @@ CONTRACT_RISK_COLUMNS = (
     "worst_case_usd",
     "risk_level",
 )
+# The column whose sum serves as each table's control total.
+CONTROL_COLUMNS = (
+    (tables.PRICE_FEED.bronze, "price_usd"),
+    (tables.FX_FEED.bronze, "rate_to_usd"),
+    (tables.CONTRACT_FEED.bronze, "quantity_mt"),
+    (tables.SILVER_PRICES, "price"),
+    (tables.SILVER_FX_RATES, "rate_to_usd"),
+    (tables.SILVER_CONTRACTS, "notional_usd"),
+    (tables.PRICE_VOLATILITY, "volatility_pct"),
+    (tables.UNIT_VAR, "var_95_pct"),
+    (tables.CONTRACT_RISK, "worst_case_usd"),
+)
 
 
 def load_bronze(desk: Desk, warehouse: Warehouse) -> None:
@@ -46,6 +61,17 @@ def load_bronze(desk: Desk, warehouse: Warehouse) -> None:
     run_together(desk.spark, writes)
 
 
+def store_volatility(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
+    """Replace the volatility table from cleaned prices. Its monthly totals are rebuilt when an update needs them."""
+    warehouse.invalidate(tables.MONTHLY_TOTALS)
+    return warehouse.replace(tables.PRICE_VOLATILITY, price_volatility(prices))
+
+
+def layer_totals(warehouse: Warehouse) -> DataFrame:
+    """The control totals of the nine layer tables."""
+    return reports.control_totals({table.name: (warehouse.read(table), column) for table, column in CONTROL_COLUMNS})
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the three feeds into bronze, and reconcile the rows read with those stored and set aside."""
     desk, warehouse = Desk(spark, data_dir), Warehouse(spark, output_dir)
@@ -62,52 +88,56 @@ def bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def silver_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one valid quote per series and day: the earliest to arrive."""
-    prices = clean_prices(Desk(spark, data_dir).table("commodity_prices"))
-    return Warehouse(spark, output_dir).replace(tables.SILVER_PRICES, prices).drop(*AUDIT_COLUMNS)
+    desk = Desk(spark, data_dir, output_dir)
+    prices = clean_prices(desk.feed(tables.PRICE_FEED))
+    return desk.warehouse.replace(tables.SILVER_PRICES, prices).drop(*AUDIT_COLUMNS)
 
 
 def silver_fx_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one valid rate per currency and day: the earliest to arrive."""
-    stored = Warehouse(spark, output_dir).replace(tables.SILVER_FX_RATES, Desk(spark, data_dir).fx_rates())
-    return stored.drop(*AUDIT_COLUMNS)
+    desk = Desk(spark, data_dir, output_dir)
+    rates = clean_fx_rates(desk.feed(tables.FX_FEED))
+    return desk.warehouse.replace(tables.SILVER_FX_RATES, rates).drop(*AUDIT_COLUMNS)
 
 
 def silver_contracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the first valid version of each physical contract, with its notional and margin."""
-    stored = Warehouse(spark, output_dir).replace(tables.SILVER_CONTRACTS, Desk(spark, data_dir).contracts())
-    return stored.drop(*AUDIT_COLUMNS)
+    desk = Desk(spark, data_dir, output_dir)
+    contracts = clean_contracts(desk.feed(tables.CONTRACT_FEED))
+    return desk.warehouse.replace(tables.SILVER_CONTRACTS, contracts).drop(*AUDIT_COLUMNS)
 
 
 def gold_price_volatility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every series' daily returns and short rolling volatility."""
-    volatility = price_volatility(clean_prices(Desk(spark, data_dir).table("commodity_prices")))
-    return Warehouse(spark, output_dir).replace(tables.PRICE_VOLATILITY, volatility).select(*VOLATILITY_COLUMNS)
+    desk = Desk(spark, data_dir, output_dir)
+    return store_volatility(desk.warehouse, desk.silver_prices()).select(*VOLATILITY_COLUMNS)
 
 
 def gold_value_at_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every series' value-at-risk per tonne."""
-    return Warehouse(spark, output_dir).replace(tables.UNIT_VAR, Desk(spark, data_dir).unit_var())
+    desk = Desk(spark, data_dir, output_dir)
+    return desk.warehouse.replace(tables.UNIT_VAR, desk.unit_var())
 
 
 def gold_contract_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each physical contract's worst-case loss and risk level."""
-    stored = Warehouse(spark, output_dir).replace(tables.CONTRACT_RISK, Desk(spark, data_dir).contract_risk())
-    return stored.select(*CONTRACT_RISK_COLUMNS)
+    desk = Desk(spark, data_dir, output_dir)
+    return desk.warehouse.replace(tables.CONTRACT_RISK, desk.contract_risk()).select(*CONTRACT_RISK_COLUMNS)
 
 
 def contract_risk_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the stored physical contracts by worst-case loss."""
-    stored = Warehouse(spark, output_dir).read_or_build(tables.CONTRACT_RISK, Desk(spark, data_dir).contract_risk)
-    return reports.contract_risk_ranking(stored)
+    desk = Desk(spark, data_dir, output_dir)
+    return reports.contract_risk_ranking(desk.warehouse.read_or_build(tables.CONTRACT_RISK, desk.contract_risk))
 
 
 def commodity_var_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the stored price series by value-at-risk per tonne."""
-    stored = Warehouse(spark, output_dir).read_or_build(tables.UNIT_VAR, Desk(spark, data_dir).unit_var)
-    return reports.commodity_var_ranking(stored)
+    desk = Desk(spark, data_dir, output_dir)
+    return reports.commodity_var_ranking(desk.warehouse.read_or_build(tables.UNIT_VAR, desk.unit_var))
 
 
 def book_by_commodity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total the stored physical contracts per commodity."""
-    stored = Warehouse(spark, output_dir).read_or_build(tables.SILVER_CONTRACTS, Desk(spark, data_dir).contracts)
-    return reports.book_by_commodity(stored)
+    desk = Desk(spark, data_dir, output_dir)
+    return reports.book_by_commodity(desk.warehouse.read_or_build(tables.SILVER_CONTRACTS, desk.contracts))

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskframes.concurrency import run_together
 from riskframes.operators import margin, market, reports
 from riskframes.plans.desk import Desk
 from riskframes.settings import CALL_THRESHOLD, MONTH_ENDS, VALUATION_DATE
@@ -28,21 +26,25 @@ def book_margins(
     threshold: float = CALL_THRESHOLD,
 ) -> DataFrame:
     """Mark the trading book to market, and store that day's snapshot of margins and calls."""
-    margins = Desk(spark, data_dir).margins(as_of, threshold)
-    return Warehouse(spark, output_dir).replace_period(tables.MARGIN_IMPACTS, as_of, margins).drop("computed_at")
+    desk = Desk(spark, data_dir, output_dir)
+    margins = desk.margins(as_of, threshold)
+    return desk.warehouse.replace_partition(tables.MARGIN_IMPACTS, margins, calculation_date=as_of).drop("computed_at")
 
 
 def store_summary(warehouse: Warehouse, margins: DataFrame, as_of: date) -> DataFrame:
     """Total a day's margins, replacing only that day's row of the exposure summary."""
-    summary = margin.margin_summary(margins).withColumn("calculation_date", F.lit(as_of))
-    return warehouse.replace_period(tables.EXPOSURE_SUMMARY, as_of, summary)
+    return warehouse.replace_partition(tables.EXPOSURE_SUMMARY, margin.margin_summary(margins), calculation_date=as_of)
 
 
 def exposure_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = VALUATION_DATE,
+    threshold: float = CALL_THRESHOLD,
 ) -> DataFrame:
     """Store the totals of the whole margined book for a day."""
-    return store_summary(Warehouse(spark, output_dir), Desk(spark, data_dir).margins(as_of), as_of)
+    return store_summary(Warehouse(spark, output_dir), Desk(spark, data_dir).margins(as_of, threshold), as_of)
 
 
 def margins_at_own_marks(spark: SparkSession, data_dir: str, threshold: float = CALL_THRESHOLD) -> DataFrame:
@@ -56,18 +58,21 @@ def fx_normalize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.settlement_amounts(desk.book(), desk.fx_rates())
 
 
-def store_snapshots(desk: Desk, warehouse: Warehouse, book: DataFrame, dates: Sequence[date]) -> None:
-    """Value a cleaned book on several dates side by side. Each date replaces its own snapshot and no other."""
+def store_snapshots(
+    desk: Desk, warehouse: Warehouse, book: DataFrame, dates: Sequence[date], threshold: float = CALL_THRESHOLD
+) -> None:
+    """Value a cleaned book on several dates in one write. Each date replaces its own snapshot and no other."""
     rated = margin.with_margin_rates(book, desk.table("margin_schedule"))
-
-    def store(as_of: date) -> None:
-        warehouse.replace_period(tables.MARGIN_IMPACTS, as_of, margin.book_margins(rated, desk.snapshot(as_of), as_of))
-
-    run_together(desk.spark, [partial(store, as_of) for as_of in dates])
+    if snapshots := [margin.book_margins(rated, desk.snapshot(as_of), as_of, threshold) for as_of in set(dates)]:
+        warehouse.replace_partitions(tables.MARGIN_IMPACTS, reduce(DataFrame.union, snapshots))
 
 
 def margin_snapshot_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Sequence[date] = MONTH_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Sequence[date] = MONTH_ENDS,
+    threshold: float = CALL_THRESHOLD,
 ) -> DataFrame:
     """Backfill margin snapshots, and return the table: exactly one snapshot per calculation date.
 
@@ -75,8 +80,8 @@ def margin_snapshot_history(
     """
     desk, warehouse = Desk(spark, data_dir), Warehouse(spark, output_dir)
     book = warehouse.replace(tables.TRADE_BOOK, desk.book())
-    store_snapshots(desk, warehouse, book, dates)
-    store_snapshots(desk, warehouse, book, dates[-2:-1])
+    store_snapshots(desk, warehouse, book, dates, threshold)
+    store_snapshots(desk, warehouse, book, dates[-2:-1], threshold)
     stored = warehouse.read(tables.MARGIN_IMPACTS).select(tables.MARGIN_IMPACTS.key_first)
     return stored.drop("price_missing", "fx_missing", "computed_at")
 

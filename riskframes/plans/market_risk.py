@@ -4,22 +4,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframes.operators import comovement, factors, feed_quality, garch, reports, series, sketches
+from riskframes.operators import dealers, comovement, factors, feed_quality, garch, reports, series, sketches
 from riskframes.operators.cleaning import valid_quotes
 from riskframes.plans.desk import Desk
 from riskframes.settings import TRADING_DAYS, VALUATION_DATE
 
 
 def series_risk_metrics(
-    spark: SparkSession, data_dir: str, as_of: date = VALUATION_DATE, window_days: int = TRADING_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = VALUATION_DATE,
+    window_days: int = TRADING_DAYS,
 ) -> DataFrame:
     """Each series' volatility, mean return, skewness, kurtosis and drawdown over its last trading year."""
-    return series.series_risk_metrics(Desk(spark, data_dir).prices(), as_of, window_days)
+    return series.series_risk_metrics(Desk(spark, data_dir, output_dir).prices(), as_of, window_days)
 
 
-def price_volatility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_volatility_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each series' return statistics and total price change, most volatile first."""
-    return reports.price_volatility_summary(Desk(spark, data_dir).returns())
+    return reports.price_volatility_summary(Desk(spark, data_dir, output_dir).returns())
 
 
 def fx_rate_summary(spark: SparkSession, data_dir: str, as_of: date = VALUATION_DATE, days: int = 30) -> DataFrame:
@@ -27,35 +31,35 @@ def fx_rate_summary(spark: SparkSession, data_dir: str, as_of: date = VALUATION_
     return reports.fx_rate_summary(Desk(spark, data_dir).table("fx_rates"), as_of, days)
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each series' deepest fall from a peak, with the days it began, bottomed and recovered."""
-    return series.max_drawdown(Desk(spark, data_dir).prices())
+    return series.max_drawdown(Desk(spark, data_dir, output_dir).prices())
 
 
-def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def ewma_volatility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each series' exponentially weighted volatility by day, which is steadier than the rolling one."""
-    return series.ewma_volatility(Desk(spark, data_dir).returns())
+    return series.ewma_volatility(Desk(spark, data_dir, output_dir).returns())
 
 
-def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def garch_volatility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A GARCH(1,1) fit of every long series, with its forecast of the next day's volatility."""
-    return garch.garch_volatility(Desk(spark, data_dir).returns())
+    return garch.garch_volatility(Desk(spark, data_dir, output_dir).returns())
 
 
-def market_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_risk_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three common factors that drive returns across all series."""
-    return factors.market_risk_factors(Desk(spark, data_dir).returns())
+    return factors.market_risk_factors(Desk(spark, data_dir, output_dir).returns())
 
 
-def metal_proxy_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+def metal_proxy_betas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How every series moves with each main metal, and which metal hedges it best."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, output_dir)
     return comovement.metal_proxy_betas(desk.returns(), desk.table("margin_schedule"))
 
 
-def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_tails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each month's percentiles of daily returns across all series, as a view of market stress."""
-    return sketches.return_tails(Desk(spark, data_dir).returns())
+    return sketches.return_tails(Desk(spark, data_dir, output_dir).returns())
 
 
 def quote_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +67,21 @@ def quote_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.quote_conflicts(valid_quotes(Desk(spark, data_dir).table("commodity_prices")))
 
 
-def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_series_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each series' missing days and stale prices, which distort returns and shorten portfolio histories."""
-    return feed_quality.series_gaps(Desk(spark, data_dir).prices())
+    return feed_quality.series_gaps(Desk(spark, data_dir, output_dir).prices())
 
 
-def price_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+def price_spikes(spark: SparkSession, data_dir: str, output_dir: str | None = None, factor: float = 3.0) -> DataFrame:
     """The kept prices that jump for a single day. They pass cleaning, and inflate every volatility."""
-    return feed_quality.price_spikes(Desk(spark, data_dir).prices(), factor)
+    return feed_quality.price_spikes(Desk(spark, data_dir, output_dir).prices(), factor)
+
+
+def quote_source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every price source by validity, coverage, speed and distance from the consensus of sources."""
+    return dealers.source_scorecard(Desk(spark, data_dir).table("commodity_prices"))
+
+
+def dealer_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly open-high-low-close bars of the dealer records, with volume and mean price."""
+    return dealers.price_bars(Desk(spark, data_dir).table("price_records"))

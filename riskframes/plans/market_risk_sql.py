@@ -119,3 +119,44 @@ FROM ({SILVER_PRICES})
 WINDOW series AS (PARTITION BY commodity_upper ORDER BY price_date)
 QUALIFY prev_price + next_price IS NOT NULL AND (ratio >= 3 OR ratio <= 1 / 3)
 """
+
+SOURCE_SCORECARD = f"""
+WITH valid AS ({VALID_QUOTES}), contributed AS (
+    FROM valid
+    QUALIFY row_number() OVER (PARTITION BY source, commodity_upper, price_date ORDER BY ingestion_ts, price) = 1
+), judged AS (
+    SELECT source, count(*) OVER day AS rivals, ingestion_ts = min(ingestion_ts) OVER day AS is_first,
+        if(rivals >= 3, 100 * abs(price / median(price) OVER day - 1), NULL) AS deviation
+    FROM contributed WINDOW day AS (PARTITION BY commodity_upper, price_date)
+)
+SELECT source, quotes, quotes - coalesce(valid_quotes, 0) AS invalid_quotes, count(rivals) AS contributions,
+    count(*) FILTER (rivals = 1) AS sole_contributions, count(*) FILTER (is_first) AS first_contributions,
+    count(deviation) AS compared, median(deviation) AS median_deviation_pct, avg(deviation) AS mean_deviation_pct,
+    max(deviation) AS max_deviation_pct
+FROM (SELECT source, count(*) AS quotes FROM commodity_prices WHERE source IS NOT NULL GROUP BY ALL)
+LEFT JOIN (SELECT source, count(*) AS valid_quotes FROM valid GROUP BY ALL) USING (source)
+LEFT JOIN judged USING (source)
+GROUP BY source, quotes, valid_quotes
+"""
+
+PRICE_BARS = """
+WITH accepted AS (
+    SELECT DISTINCT * REPLACE (coalesce(unit, 'USD/t') AS unit, coalesce(source, 'LME') AS source)
+    FROM price_records
+    WHERE price_id IS NOT NULL AND price_date IS NOT NULL AND isfinite(price_usd) AND price_usd > 0
+        AND commodity IN ('Ni', 'Co', 'Li', 'MHP', 'Cu', 'Fe')
+), usable AS (
+    SELECT commodity, price_date, price_usd, ingested_at, unnest(['day', 'week', 'month']) AS period,
+        if(isfinite(volume) AND volume > 0, volume, NULL) AS v,
+        if(isfinite(open_usd) AND open_usd > 0, open_usd, NULL) AS o,
+        if(isfinite(high_usd) AND high_usd > 0, high_usd, NULL) AS h,
+        if(isfinite(low_usd) AND low_usd > 0, low_usd, NULL) AS l,
+        if(isfinite(close_usd) AND close_usd > 0, close_usd, NULL) AS c
+    FROM accepted
+)
+SELECT commodity, period, date_trunc(period, price_date)::DATE AS period_start, count(*) AS records,
+    coalesce(sum(v), 0) AS volume, sum(v * price_usd) / sum(v) AS vwap_usd,
+    any_value(o ORDER BY price_date, ingested_at, o) AS open_usd, max(h) AS high_usd, min(l) AS low_usd,
+    any_value(c ORDER BY price_date DESC, ingested_at, c) AS close_usd
+FROM usable GROUP BY ALL
+"""

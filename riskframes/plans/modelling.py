@@ -43,7 +43,7 @@ def score(warehouse: Warehouse, contracts: DataFrame, run_name: str = LINEAR.nam
 
 def margin_model_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the contracts 80/20, fit and save the linear model, and report its held-out error."""
-    contracts = materialize(Desk(spark, data_dir).contracts().select("contract_id", *FEATURES, LABEL))
+    contracts = materialize(Desk(spark, data_dir, output_dir).contracts().select("contract_id", *FEATURES, LABEL))
     return train_on_holdout(Warehouse(spark, output_dir), contracts)
 
 
@@ -52,7 +52,7 @@ def margin_model_scoring(
 ) -> DataFrame:
     """Train the linear model on the contracts from before a cut-off, and score the later ones from storage."""
     warehouse = Warehouse(spark, output_dir)
-    earlier, new = _earlier_and_new(Desk(spark, data_dir), cutoff)
+    earlier, new = _earlier_and_new(Desk(spark, data_dir, output_dir), cutoff)
     train(warehouse, LINEAR, earlier, new)
     return score(warehouse, new)
 
@@ -62,25 +62,25 @@ def margin_model_challenger(
 ) -> DataFrame:
     """Train the linear model and a random forest on the earlier contracts, and compare them on the later ones."""
     warehouse = Warehouse(spark, output_dir)
-    earlier, new = _earlier_and_new(Desk(spark, data_dir), cutoff)
+    earlier, new = _earlier_and_new(Desk(spark, data_dir, output_dir), cutoff)
     linear, challenger = (train(warehouse, recipe, earlier, new) for recipe in (LINEAR, CHALLENGER))
     compared = predict(challenger.model, predict(linear.model, new, "linear_margin_pct"), "challenger_margin_pct")
     return compared.select("contract_id", LABEL, "linear_margin_pct", "challenger_margin_pct")
 
 
-def margin_model_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_model_by_commodity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A separate linear model for every commodity with enough contracts."""
-    return regression.models_by_commodity(Desk(spark, data_dir).contracts())
+    return regression.models_by_commodity(Desk(spark, data_dir, output_dir).contracts())
 
 
-def margin_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_model_cross_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The linear model in five folds, so that its error does not rest on one split."""
-    return regression.cross_validate(Desk(spark, data_dir).contracts())
+    return regression.cross_validate(Desk(spark, data_dir, output_dir).contracts())
 
 
-def margin_model_robust(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_model_robust(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A linear model that a few mistyped margins cannot drag, and the number of those outliers."""
-    return regression.huber_fit(Desk(spark, data_dir).contracts())
+    return regression.huber_fit(Desk(spark, data_dir, output_dir).contracts())
 
 
 def _earlier_and_new(desk: Desk, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

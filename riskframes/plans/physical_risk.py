@@ -6,23 +6,23 @@ from riskframes.operators import physical_book, sketches
 from riskframes.plans.desk import Desk
 
 
-def customer_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_risk_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Contracts per risk level for each customer, with the worst case that margin does not cover."""
-    return physical_book.customer_risk_tiers(Desk(spark, data_dir).contract_risk())
+    return physical_book.customer_risk_tiers(Desk(spark, data_dir, output_dir).contract_risk())
 
 
-def contract_entry_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_entry_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each physical contract's premium and worst case, judged by the market on its start date."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, output_dir)
     return physical_book.entry_risk(desk.contracts(), desk.volatility())
 
 
-def physical_book_daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def physical_book_daily_pnl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The physical book's market value and profit on every day of the price history."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, output_dir)
     return physical_book.daily_pnl(desk.contracts(), desk.prices())
 
 
-def approx_worst_case_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_worst_case_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the distribution of worst-case losses, to calibrate the bounds between risk levels."""
-    return sketches.worst_case_quantiles(Desk(spark, data_dir).contract_risk())
+    return sketches.worst_case_quantiles(Desk(spark, data_dir, output_dir).contract_risk())

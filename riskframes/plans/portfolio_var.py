@@ -1,26 +1,24 @@
 """Portfolio value-at-risk by both methods, its stored history, and the reports on that history."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframes.concurrency import run_together
-from riskframes.functions.columns import is_one_of
-from riskframes.operators import controls, reports, rolling_var, value_at_risk
+from riskframes.operators import changes, controls, reports, rolling_var, value_at_risk
 from riskframes.operators.validation import check_portfolios
 from riskframes.operators.value_at_risk import RISK_SETTINGS
 from riskframes.plans.desk import Desk
-from riskframes.settings import HISTORICAL, PARAMETRIC
+from riskframes.settings import HISTORICAL, HISTORICAL_WINDOW, PARAMETRIC, PARAMETRIC_WINDOW, WHOLE_HISTORY
 from riskframes.sources import tables
-from riskframes.sources.warehouse import Warehouse
 
 _AMOUNTS = ("var_usd", "var_pct", "cvar_usd")
 _CURRENT = ("portfolio_id", "method", *RISK_SETTINGS, "observations", *_AMOUNTS)
 _DATED = ("portfolio_id", "calculation_date", "method", *RISK_SETTINGS, *_AMOUNTS)
-_WHOLE_HISTORY = {PARAMETRIC: value_at_risk.parametric_var, HISTORICAL: value_at_risk.historical_var}
+WHOLE_HISTORY_VAR = {PARAMETRIC: value_at_risk.parametric_var, HISTORICAL: value_at_risk.historical_var}
 _ROLLING = {PARAMETRIC: rolling_var.rolling_parametric_var, HISTORICAL: rolling_var.rolling_historical_var}
 
 
@@ -28,7 +26,7 @@ def parametric_var(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Store each portfolio's variance-covariance value-at-risk under the run's date, by default today."""
-    stored = _store_current(Desk(spark, data_dir), Warehouse(spark, output_dir), PARAMETRIC, run_date or date.today())
+    stored = _store_current(Desk(spark, data_dir, output_dir), PARAMETRIC, run_date or date.today())
     return stored.select(*_CURRENT, "expected_shortfall_usd", "expected_breaches")
 
 
@@ -36,80 +34,109 @@ def historical_var(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Store each portfolio's historical value-at-risk under the run's date, by default today."""
-    stored = _store_current(Desk(spark, data_dir), Warehouse(spark, output_dir), HISTORICAL, run_date or date.today())
+    stored = _store_current(Desk(spark, data_dir, output_dir), HISTORICAL, run_date or date.today())
     return stored.select(*_CURRENT, "breaches_last_year", "expected_breaches")
 
 
-def rolling_parametric_var(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each portfolio's daily parametric value-at-risk over its trailing 252 returns."""
-    stored = _store_history(Desk(spark, data_dir), Warehouse(spark, output_dir), [PARAMETRIC])
-    return stored.select(*_DATED, "expected_breaches")
-
-
-def rolling_historical_var(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each portfolio's daily historical value-at-risk over its trailing 500 returns."""
-    stored = _store_history(Desk(spark, data_dir), Warehouse(spark, output_dir), [HISTORICAL])
-    return stored.select(*_DATED, "breaches_last_year", "expected_breaches")
+def rolling_parametric_var(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, window_days: int = PARAMETRIC_WINDOW
+) -> DataFrame:
+    """Store each portfolio's daily parametric value-at-risk over its trailing returns."""
+    desk, windows = Desk(spark, data_dir, output_dir), {PARAMETRIC: window_days}
+    _store_history(desk, windows)
+    return _history(desk, windows).select(*_DATED, "expected_breaches")
 
 
-def var_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The latest stored value-at-risk of each portfolio, by method."""
-    warehouse = _with_results(Desk(spark, data_dir), Warehouse(spark, output_dir))
-    return reports.var_summary(warehouse.read_latest(tables.VAR_RESULTS))
+def rolling_historical_var(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, window_days: int = HISTORICAL_WINDOW
+) -> DataFrame:
+    """Store each portfolio's daily historical value-at-risk over its trailing returns."""
+    desk, windows = Desk(spark, data_dir, output_dir), {HISTORICAL: window_days}
+    _store_history(desk, windows)
+    return _history(desk, windows).select(*_DATED, "breaches_last_year", "expected_breaches")
+
+
+def var_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    parametric_window: int = PARAMETRIC_WINDOW,
+    historical_window: int = HISTORICAL_WINDOW,
+) -> DataFrame:
+    """The latest stored rolling value-at-risk of each portfolio, by method."""
+    windows = {PARAMETRIC: parametric_window, HISTORICAL: historical_window}
+    return reports.var_summary(_complete_history(Desk(spark, data_dir, output_dir), windows))
 
 
-def var_breach_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored value-at-risk over time, with its observed and expected breaches."""
-    warehouse = _with_results(Desk(spark, data_dir), Warehouse(spark, output_dir))
-    return reports.var_breach_history(warehouse.read(tables.VAR_RESULTS))
+def var_breach_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    parametric_window: int = PARAMETRIC_WINDOW,
+    historical_window: int = HISTORICAL_WINDOW,
+) -> DataFrame:
+    """The stored rolling value-at-risk over time, with its observed and expected breaches."""
+    windows = {PARAMETRIC: parametric_window, HISTORICAL: historical_window}
+    return reports.var_breach_history(_complete_history(Desk(spark, data_dir, output_dir), windows))
 
 
-def var_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def var_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both methods side by side for every portfolio, over several confidence levels and holding periods."""
-    return value_at_risk.var_grid(Desk(spark, data_dir).portfolio_returns())
+    return value_at_risk.var_grid(Desk(spark, data_dir, output_dir).portfolio_returns())
 
 
-def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def var_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How often each method's estimate from the day before was exceeded."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, output_dir)
     return rolling_var.var_backtest(desk.portfolio_returns(), desk.table("portfolios"))
 
 
-def var_calibration(spark: SparkSession, data_dir: str, significance: float = 0.05) -> DataFrame:
+def var_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, significance: float = 0.05
+) -> DataFrame:
     """Which portfolios' value-at-risk understates or overstates their risk by more than chance."""
-    return controls.var_calibration(var_backtest(spark, data_dir), significance)
-
-
-def _store_current(desk: Desk, warehouse: Warehouse, method: str, run_date: date) -> DataFrame:
-    portfolios = desk.table("portfolios")
-    rejected = check_portfolios(portfolios, method).where("not accepted")
-    results = _WHOLE_HISTORY[method](desk.portfolio_returns(), portfolios)
-    writes = [
-        lambda: _upsert(warehouse, [results.withColumn("calculation_date", F.lit(run_date))]),
-        lambda: warehouse.replace(tables.rejected_portfolios(method), rejected),
-    ]
-    stored, _ = run_together(desk.spark, writes)
-    return stored.where((F.col("method") == method) & (F.col("calculation_date") == run_date))
-
-
-def _store_history(desk: Desk, warehouse: Warehouse, methods: Sequence[str]) -> DataFrame:
-    returns, portfolios = desk.portfolio_returns(), desk.table("portfolios")
-    stored = _upsert(warehouse, [_ROLLING[method](returns, portfolios) for method in methods])
-    return stored.where(is_one_of("method", methods))
-
-
-def _with_results(desk: Desk, warehouse: Warehouse) -> Warehouse:
-    """The warehouse, given the daily history of both methods if it has no results yet."""
-    if not warehouse.exists(tables.VAR_RESULTS):
-        _store_history(desk, warehouse, [PARAMETRIC, HISTORICAL])
-    return warehouse
-
-
-def _upsert(warehouse: Warehouse, results: Sequence[DataFrame]) -> DataFrame:
-    """Store results of either method, leaving null the figures that only the other one has."""
-    table = tables.VAR_RESULTS
-    padded = (
-        rows.withColumns({name: F.lit(None) for name in table.columns if name not in rows.columns}) for rows in results
-    )
-    warehouse.upsert(table, reduce(DataFrame.unionByName, padded).withColumn("computed_at", F.current_timestamp()))
-    return warehouse.read(table)
+    return controls.var_calibration(var_backtest(spark, data_dir, output_dir), significance)
+
+
+def set_aside_portfolios(desk: Desk, method: str) -> None:
+    """Store the portfolios whose settings a method cannot work with, and why."""
+    rejected = check_portfolios(desk.table("portfolios"), method).where("not accepted")
+    desk.warehouse.replace(tables.rejected_portfolios(method), rejected)
+
+
+def _store_current(desk: Desk, method: str, run_date: date) -> DataFrame:
+    results = WHOLE_HISTORY_VAR[method](desk.portfolio_returns(), desk.table("portfolios"))
+    dated = _as_stored(results.withColumn("calculation_date", F.lit(run_date)), WHOLE_HISTORY)
+    writes = [partial(desk.warehouse.upsert, tables.VAR_RESULTS, dated), partial(set_aside_portfolios, desk, method)]
+    run_together(desk.spark, writes)
+    return _history(desk, {method: WHOLE_HISTORY}).where(F.col("calculation_date") == run_date)
+
+
+def _store_history(desk: Desk, windows: Mapping[str, int]) -> None:
+    """Upsert the rolling results of some methods, each with its window, where they are new or have changed."""
+    table, returns, portfolios = tables.VAR_RESULTS, desk.portfolio_returns(), desk.table("portfolios")
+    results = (_as_stored(_ROLLING[method](returns, portfolios, days), days) for method, days in windows.items())
+    figures = [name for name in table.columns if name not in (*table.key, "computed_at")]
+    changed = changes.differing_rows(_history(desk, windows), reduce(DataFrame.union, results), table.key, figures)
+    desk.warehouse.upsert(table, changed)
+
+
+def _history(desk: Desk, windows: Mapping[str, int]) -> DataFrame:
+    wanted = " or ".join(f"method = '{method}' and window_days = {days:d}" for method, days in windows.items())
+    return desk.warehouse.read(tables.VAR_RESULTS).where(wanted)
+
+
+def _complete_history(desk: Desk, windows: Mapping[str, int]) -> DataFrame:
+    """The stored rolling results. Those of a method that has none for its window are built first."""
+    stored = {(found["method"], int(found["window_days"])) for found in desk.warehouse.partitions(tables.VAR_RESULTS)}
+    if missing := dict(sorted(windows.items() - stored)):
+        _store_history(desk, missing)
+    return _history(desk, windows)
+
+
+def _as_stored(results: DataFrame, window_days: int) -> DataFrame:
+    """Results of either method in the table's columns, leaving null the figures that only the other one has."""
+    stamped = results.withColumns({"window_days": F.lit(window_days), "computed_at": F.current_timestamp()})
+    given = {name: F.col(name) for name in stamped.columns}
+    columns = tables.VAR_RESULTS.columns.items()
+    return stamped.select([given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in columns])

@@ -39,10 +39,10 @@ def validate_risk_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """Check volatilities, exposure shares and confidence levels before publishing, and quarantine failures."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, output_dir)
     figures = series_risk_metrics(desk.prices(), as_of), desk.margins(as_of), desk.table("portfolios")
     checked = materialize(validation.check_results(*figures))
-    Warehouse(spark, output_dir).replace(tables.FAILED_RESULTS, checked.where("failed"))
+    desk.warehouse.replace(tables.FAILED_RESULTS, checked.where("failed"))
     return validation.result_check_summary(checked)
 
 

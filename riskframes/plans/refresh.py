@@ -8,24 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframes.concurrency import run_together
 from riskframes.operators import cleaning, physical_book, reports, series
 from riskframes.plans.desk import Desk
-from riskframes.plans.layers import load_bronze
+from riskframes.plans.layers import layer_totals, load_bronze, store_volatility
 from riskframes.plans.modelling import train_on_holdout
 from riskframes.sources import storage, tables
 from riskframes.sources.warehouse import Table, Warehouse
 
-# The column whose sum serves as each table's control total.
-CONTROL_COLUMNS = (
-    (tables.PRICE_FEED.bronze, "price_usd"),
-    (tables.FX_FEED.bronze, "rate_to_usd"),
-    (tables.CONTRACT_FEED.bronze, "quantity_mt"),
-    (tables.SILVER_PRICES, "price"),
-    (tables.SILVER_FX_RATES, "rate_to_usd"),
-    (tables.SILVER_CONTRACTS, "notional_usd"),
-    (tables.PRICE_VOLATILITY, "volatility_pct"),
-    (tables.UNIT_VAR, "var_95_pct"),
-    (tables.CONTRACT_RISK, "worst_case_usd"),
-)
-
 
 def risk_refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild all nine layer tables, the margin model and the reports, and return the control totals.
@@ -48,7 +35,7 @@ def risk_refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None
         if name not in finished:
             task()
             storage.touch(spark, f"{run}/{name}")
-    return reports.control_totals({table.name: (warehouse.read(table), column) for table, column in CONTROL_COLUMNS})
+    return layer_totals(warehouse).drop("latest_load")
 
 
 def build_silver(warehouse: Warehouse) -> None:
@@ -64,7 +51,7 @@ def build_silver(warehouse: Warehouse) -> None:
 def build_gold(warehouse: Warehouse) -> None:
     """Derive volatility, value-at-risk per tonne and contract risk from the silver tables."""
     prices, contracts = warehouse.read(tables.SILVER_PRICES), warehouse.read(tables.SILVER_CONTRACTS)
-    volatility = warehouse.replace(tables.PRICE_VOLATILITY, series.price_volatility(prices))
+    volatility = store_volatility(warehouse, prices)
     unit_var = warehouse.replace(tables.UNIT_VAR, series.unit_var(volatility))
     warehouse.replace(tables.CONTRACT_RISK, physical_book.contract_risk(contracts, unit_var))
 

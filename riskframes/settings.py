@@ -40,6 +40,7 @@ HISTORICAL = "historical_simulation"
 TRADING_DAYS = 252
 PARAMETRIC_WINDOW = 252
 HISTORICAL_WINDOW = 500
+WHOLE_HISTORY = 0
 
 # The standard margin schedule: code, series name, base rate and volatility buffer.
 STANDARD_SCHEDULE = (

@@ -1,5 +1,7 @@
 """CSV files of prices, rates and contracts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,38 +11,59 @@ from riskframes.sources.inputs import Columns, ddl
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 _WRONG_SHAPE = "_wrong_shape"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _WRONG_SHAPE}
+# Spark names the files that it writes, so a restored file lies in a folder that spells its own name in hexadecimal.
+_RESTORED_NAME = "restored_name"
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` and `file_name` of every file in or under a folder. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select("_metadata.file_path", _file_name())
+
 
+def read_lines(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """Every `raw_line`, with its `file_name`, of all files under a folder or of some that `list_files` found."""
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    chosen = lines if paths is None else lines.where(F.col("_metadata.file_path").isin(paths))
+    return chosen.select(_file_name(), F.col("value").alias("raw_line"))
 
-def read_csv(spark: SparkSession, folder: str, fields: Columns) -> DataFrame:
-    """Read every data line in a folder: its typed fields, `file_name`, `raw_line` and `well_formed`.
 
-    Blank lines and headers are skipped wherever they stand. A line is well formed if it has exactly
-    the declared fields, and each is empty or reads as its type. Files are read as text and then
-    parsed, because the CSV source keeps no raw text for lines that only these stricter rules reject.
+def parse_lines(lines: DataFrame, fields: Columns) -> DataFrame:
+    """Add each line's typed fields, and `well_formed`, which is null for blank lines and headers wherever they stand.
+
+    A line is well formed if it has exactly the declared fields, and each is empty or reads as its type.
+    Files are read as text and then parsed, because the CSV source keeps no raw text for lines that only
+    these stricter rules reject.
     """
     raw_line = F.col("raw_line")
-    header = ",".join(fields)
-    lines = (
-        spark.read.text(folder)
-        .select(F.col("_metadata.file_name"), F.col("value").alias("raw_line"))
-        .where((F.trim(raw_line) != "") & (F.replace(raw_line, F.lit('"')) != header))
-    )
     as_text = F.from_csv(raw_line, ddl(dict.fromkeys([*fields, _WRONG_SHAPE], "string")), _CSV_OPTIONS)
     # Inlining parses a line once; a filter on struct fields would parse it again for each field.
-    split = lines.select("*", F.inline(F.array(as_text)))
+    split = lines.select("*", F.inline_outer(F.array(as_text)))
 
     typed = {name: _typed(F.col(name), kind) for name, kind in fields.items() if kind != "string"}
     well_formed = F.col(_WRONG_SHAPE).isNull()
     for name, value in typed.items():
         well_formed &= F.col(name).isNull() | value.isNotNull()
-    return split.withColumns({**typed, "well_formed": well_formed}).drop(_WRONG_SHAPE)
+    is_data = (F.trim(raw_line) != "") & (F.replace(raw_line, F.lit('"')) != ",".join(fields))
+    return split.withColumns({**typed, "well_formed": F.when(is_data, well_formed)}).drop(_WRONG_SHAPE)
 
 
 def restore_csv_files(archive: DataFrame, layout: str, folder: str) -> str:
-    """Write the archived lines of one layout back out as CSV files in a new folder, and return it."""
-    archive.where(F.col("layout") == layout).select("raw_line").write.text(folder)
+    """Add the archived files of one layout to a folder, each with its lines in order, and return the folder."""
+    name = F.hex(F.concat(F.lit("/"), "file_name")).alias(_RESTORED_NAME)
+    lines = archive.where(F.col("layout") == layout).select(name, "line_no", "raw_line")
+    ordered = lines.hint("rebalance", _RESTORED_NAME).sortWithinPartitions(_RESTORED_NAME, "line_no")
+    ordered.drop("line_no").write.mode("append").partitionBy(_RESTORED_NAME).text(folder)
     return folder
 
 
+def _file_name() -> Column:
+    restored = F.regexp_extract("_metadata.file_path", f"/{_RESTORED_NAME}=([0-9A-F]+)/[^/]+$", 1)
+    # Spark reports names as in a URI, where a plus sign stands for itself.
+    dropped = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    original = F.substr(F.unhex(restored).cast("string"), F.lit(2))
+    return F.when(restored != "", original).otherwise(dropped).alias("file_name")
+
+
 def _typed(text: Column, kind: str) -> Column:
     return parse_day(text) if kind == "date" else F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(kind))

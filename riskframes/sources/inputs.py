@@ -100,9 +100,14 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table under its declared schema."""
+    return spark.read.schema(ddl(INPUTS[name])).parquet(input_path(data_dir, name))
 
 
 def standard_schedule(spark: SparkSession) -> DataFrame:

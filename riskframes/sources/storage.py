@@ -1,22 +1,25 @@
 """The cluster's shared folder, and the few file operations that Spark's readers and writers lack."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Jobs write tables from several threads, none of which may see a small file half written.
+_SMALL_FILES = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. Only a local session, which has just one machine, may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="riskframes-"))
     return context.getCheckpointDir()
@@ -47,12 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a block uses them more than once. Lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[str]:
+    """Write rows to a new folder in the shared folder, which goes once the block has ended well.
+
+    After a failure it stays, so that a restarted job can finish from it.
+    """
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    yield folder
+    file_system, path = _locate(rows.sparkSession, folder)
+    file_system.delete(path, True)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block only. A stream would otherwise pile up copies."""
+    with staged(rows) as folder:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -81,6 +95,44 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location that does not depend on the working folder."""
+    file_system, path = _locate(spark, location)
+    return (path if path.isAbsolute() else file_system.makeQualified(path)).toString()
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def land(rows: DataFrame, folder: str) -> None:
+    """Add rows to a folder as a new subfolder of Parquet files, which appears only once it is complete."""
+    name = uuid.uuid4().hex
+    rows.write.parquet(f"{folder}_drafts/{name}")
+    file_system, draft = _locate(rows.sparkSession, f"{folder}_drafts/{name}")
+    if not file_system.rename(draft, _locate(rows.sparkSession, f"{folder}/{name}")[1]):
+        raise OSError(f"Could not move {draft} into {folder}.")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file; nothing if it does not exist."""
+    file_system, path = _locate(spark, location)
+    with _SMALL_FILES:
+        if not file_system.exists(path):
+            return ""
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Give a small file this content."""
+    file_system, path = _locate(spark, location)
+    with _SMALL_FILES, closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,6 @@
 """Every table that the jobs store."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from riskframes.sources import inputs
 from riskframes.sources.inputs import INPUTS, Columns
@@ -11,6 +11,16 @@ def _doubles(*names: str) -> Columns:
     return dict.fromkeys(names, "double")
 
 
+def _arrivals(name: str, columns: Columns, stamp: str = "ingestion_ts") -> Table:
+    """A table that grows by loads. Rows that a stream appended name their batch in `write_id`."""
+    return Table(name, {**columns, "write_id": "string"}, day=stamp)
+
+
+def _dated(name: str, columns: Columns, *key: str) -> Table:
+    """A table with one partition per `calculation_date`."""
+    return Table(name, columns | {"calculation_date": "date"}, (*key, "calculation_date"), ("calculation_date",))
+
+
 @dataclass(frozen=True)
 class Feed:
     """An input table, with the tables for its complete and its incomplete rows."""
@@ -20,11 +30,11 @@ class Feed:
 
     @property
     def bronze(self) -> Table:
-        return Table(f"bronze.{self.name}", INPUTS[self.source])
+        return _arrivals(f"bronze.{self.name}", INPUTS[self.source])
 
     @property
     def quarantine(self) -> Table:
-        return Table(f"quarantine.{self.name}", INPUTS[self.source])
+        return replace(_arrivals(f"quarantine.{self.name}", INPUTS[self.source]), grain="year")
 
 
 @dataclass(frozen=True)
@@ -36,7 +46,8 @@ class CsvLayout:
 
     @property
     def bronze(self) -> Table:
-        return Table(f"bronze.csv_{self.name}", {**self.fields, "ingested_at": "timestamp"})
+        columns = {**self.fields, "ingested_at": "timestamp", "file_name": "string"}
+        return Table(f"bronze.csv_{self.name}", columns, bucket_by="file_name")
 
     @property
     def quarantine(self) -> Table:
@@ -53,38 +64,70 @@ PRICE_CSV = CsvLayout("prices", inputs.PRICE_RECORD)
 FX_CSV = CsvLayout("fx", inputs.FX_RECORD)
 CONTRACT_CSV = CsvLayout("contracts", inputs.TRADE_CONTRACT)
 
-SILVER_PRICES = Table(
-    "silver.commodity_prices",
+CSV_LEDGER = Table(
+    "bronze.csv_ledger",
     {
-        "commodity_upper": "string",
-        "price_date": "date",
-        "commodity": "string",
-        "price": "double",
-        "unit": "string",
-        "quality_score": "double",
-        "ingestion_ts": "timestamp",
-        "silver_ts": "timestamp",
+        "layout": "string",
+        "file_name": "string",
+        "loaded_by": "int",
+        **dict.fromkeys(["lines_read", "rows_loaded", "lines_quarantined", "lines_skipped"], "bigint"),
     },
+    key=("layout", "file_name"),
+)
+
+_CLEAN_PRICE = {
+    "commodity_upper": "string",
+    "price_date": "date",
+    "commodity": "string",
+    "price": "double",
+    "unit": "string",
+    "quality_score": "double",
+    "ingestion_ts": "timestamp",
+    "silver_ts": "timestamp",
+}
+# Rows that a numbered delivery merged say which first and which last wrote them.
+SILVER_PRICES = Table(
+    "silver.commodity_prices",
+    {**_CLEAN_PRICE, "inserted_by": "int", "written_by": "int"},
     key=("commodity_upper", "price_date"),
     day="price_date",
+    bucket_by="commodity_upper",
 )
-# The silver prices again, with the numbers of the deliveries that first and last wrote each row.
-# Rows that another job stored have neither.
-MERGED_PRICES = Table(
-    SILVER_PRICES.name,
-    {**SILVER_PRICES.columns, "inserted_by": "int", "written_by": "int"},
-    SILVER_PRICES.key,
-    SILVER_PRICES.day,
-)
+MERGED_LOADS = Table("silver.merged_price_loads", {"ingestion_ts": "timestamp"})
 SILVER_FX_RATES = Table(
     "silver.fx_rates",
-    {"currency": "string", "price_date": "date", **_doubles("rate_to_usd", "quality_score"), "silver_ts": "timestamp"},
+    {
+        "currency": "string",
+        "price_date": "date",
+        **_doubles("rate_to_usd", "quality_score"),
+        "ingestion_ts": "timestamp",
+        "silver_ts": "timestamp",
+    },
     key=("currency", "price_date"),
+    day="price_date",
+    grain="year",
 )
 SILVER_CONTRACTS = Table(
     "silver.contracts",
     {**inputs.CONTRACT_FEED, **_doubles("notional_usd", "margin_usd", "quality_score"), "silver_ts": "timestamp"},
     key=("contract_id",),
+    bucket_by="contract_id",
+)
+CONTRACT_SIGHTINGS = Table(
+    "silver.contract_sightings", inputs.CONTRACT_FEED, key=("contract_id", "ingestion_ts"), bucket_by="contract_id"
+)
+CONTRACT_VERSIONS = Table(
+    "silver.contract_versions",
+    {
+        "contract_id": "string",
+        "version_no": "int",
+        **{name: kind for name, kind in inputs.CONTRACT_FEED.items() if name != "ingestion_ts"},
+        "valid_from": "timestamp",
+        "valid_to": "timestamp",
+        "notional_change_usd": "double",
+    },
+    key=("contract_id", "version_no"),
+    bucket_by="contract_id",
 )
 ACCEPTED_PRICE_RECORDS = Table("silver.price_records", INPUTS["price_records"])
 ACCEPTED_TRADE_CONTRACTS = Table("silver.trade_contracts", inputs.TRADE_CONTRACT)
@@ -93,24 +136,42 @@ TRADE_BOOK = Table(
     {name.replace("margin_pct", "margin_rate"): kind for name, kind in inputs.TRADE_CONTRACT.items()},
     key=("contract_id",),
 )
+PRICE_RETURNS = Table(
+    "silver.price_returns", {"commodity_upper": "string", "price_date": "date", **_doubles("price", "daily_return")}
+)
 
-PRICE_VOLATILITY = Table(
-    "gold.price_volatility",
-    {**SILVER_PRICES.columns, **_doubles("prev_price", "daily_return", "volatility_3d", "volatility_pct")},
-    SILVER_PRICES.key,
-    SILVER_PRICES.day,
+PRICE_VOLATILITY = replace(
+    SILVER_PRICES,
+    name="gold.price_volatility",
+    columns={**_CLEAN_PRICE, **_doubles("prev_price", "daily_return", "volatility_3d", "volatility_pct")},
+)
+MONTHLY_TOTALS = Table(
+    "gold.monthly_series_totals",
+    {
+        "commodity_upper": "string",
+        "month": "date",
+        "days": "bigint",
+        "price_sum": "double",
+        "volatile_days": "bigint",
+        "volatility_sum": "double",
+    },
+    key=("commodity_upper", "month"),
+    day="month",
+    grain="year",
+    bucket_by="commodity_upper",
 )
 UNIT_VAR = Table(
     "gold.value_at_risk",
     {"commodity_upper": "string", **_doubles("avg_price", "avg_vol_pct", "var_95_pct", "cvar_99_pct")},
     key=("commodity_upper",),
+    bucket_by="commodity_upper",
 )
-CONTRACT_RISK = Table(
-    "gold.contract_risk",
-    {**SILVER_CONTRACTS.columns, **_doubles("pv95", "worst_case_usd"), "risk_level": "string"},
-    key=("contract_id",),
+CONTRACT_RISK = replace(
+    SILVER_CONTRACTS,
+    name="gold.contract_risk",
+    columns={**SILVER_CONTRACTS.columns, **_doubles("pv95", "worst_case_usd"), "risk_level": "string"},
 )
-MARGIN_IMPACTS = Table(
+MARGIN_IMPACTS = _dated(
     "gold.margin_impacts",
     {
         "contract_id": "string",
@@ -124,11 +185,9 @@ MARGIN_IMPACTS = Table(
         "fx_missing": "boolean",
         "computed_at": "timestamp",
     },
-    key=("contract_id", "calculation_date"),
-    day="calculation_date",
-    grain="day",
+    "contract_id",
 )
-EXPOSURE_SUMMARY = Table(
+EXPOSURE_SUMMARY = _dated(
     "gold.exposure_summary",
     {
         "calculation_date": "date",
@@ -137,9 +196,6 @@ EXPOSURE_SUMMARY = Table(
         **_doubles("total_notional_usd", "total_mtm_usd", "total_unrealized_pnl_usd"),
         **_doubles("total_margin_required_usd", "total_margin_buffer_usd", "avg_margin_pct"),
     },
-    key=("calculation_date",),
-    day="calculation_date",
-    grain="day",
 )
 MARGIN_ALERTS = Table(
     "gold.margin_alerts",
@@ -152,13 +208,16 @@ MARGIN_ALERTS = Table(
         "price_usd": "double",
     },
     key=("contract_id",),
+    bucket_by="contract_id",
 )
+# Results over a portfolio's whole history have a `window_days` of 0.
 VAR_RESULTS = Table(
     "gold.var_results",
     {
         "portfolio_id": "string",
         "calculation_date": "date",
         "method": "string",
+        "window_days": "int",
         "confidence_level": "double",
         "time_horizon_days": "int",
         "portfolio_value_usd": "double",
@@ -168,13 +227,52 @@ VAR_RESULTS = Table(
         "expected_breaches": "double",
         "computed_at": "timestamp",
     },
-    key=("portfolio_id", "method", "calculation_date"),
+    key=("portfolio_id", "method", "window_days", "calculation_date"),
+    partition_by=("method", "window_days"),
     day="calculation_date",
 )
+VAR_CLOSES = Table(
+    "gold.var_closes",
+    {
+        "portfolio_id": "string",
+        "calculation_date": "date",
+        "method": "string",
+        "window_days": "int",
+        "observations": "bigint",
+        "last_return_date": "date",
+        **_doubles("var_usd", "var_pct", "cvar_usd"),
+    },
+    VAR_RESULTS.key,
+    partition_by=("calculation_date", "method", "window_days"),
+)
 VAR_COMPONENTS = Table(
     "gold.var_components",
-    {"portfolio_id": "string", "part": "int", "component_var": "map<string,double>"},
-    key=("portfolio_id", "part"),
+    {"portfolio_id": "string", "calculation_date": "date", "window_days": "int", "component_var": "map<string,double>"},
+    key=("portfolio_id", "window_days", "calculation_date"),
+    partition_by=("window_days", "calculation_date"),
+)
+VAR_CONTRIBUTIONS = Table(
+    "gold.var_contributions",
+    {
+        "portfolio_id": "string",
+        "calculation_date": "date",
+        "window_days": "int",
+        "commodity_upper": "string",
+        **_doubles("weight", "component_var_usd", "euler_var_usd"),
+    },
+    (*VAR_COMPONENTS.key, "commodity_upper"),
+    VAR_COMPONENTS.partition_by,
+)
+FEED_TALLIES = _arrivals(
+    "silver.feed_tallies",
+    {
+        "interval_start": "timestamp",
+        "commodity_upper": "string",
+        "quotes": "bigint",
+        "late_quotes": "bigint",
+        "max_delay_days": "int",
+    },
+    stamp="interval_start",
 )
 FEED_MONITOR = Table(
     "gold.feed_monitor",
@@ -187,6 +285,8 @@ FEED_MONITOR = Table(
         "series_quoted": "bigint",
     },
     key=("interval_start",),
+    day="interval_start",
+    grain="year",
 )
 
 MODEL_RUNS = Table(
@@ -224,8 +324,39 @@ BOOK_BY_COMMODITY = Table(
     "reports.book_by_commodity",
     {"commodity": "string", "row_rank": "bigint", "contracts": "bigint", **_doubles("total", "avg_margin")},
 )
+_RANKED_CONTRACT = {"contract_id": "string", "row_rank": "bigint", "commodity": "string", "notional_usd": "double"}
+TOP_CONTRACTS = _dated(
+    "reports.top_contracts_by_risk",
+    {
+        **_RANKED_CONTRACT,
+        **_doubles("mark_to_market_usd", "unrealized_pnl_usd", "margin_required_usd"),
+        "margin_call_triggered": "boolean",
+        "exposure_contribution_pct": "double",
+    },
+    "contract_id",
+)
+CALL_ALERTS = _dated(
+    "reports.margin_call_alerts",
+    {
+        **_RANKED_CONTRACT,
+        **_doubles("unrealized_pnl_usd", "margin_required_usd", "margin_buffer_usd", "exposure_contribution_pct"),
+        "counterparty": "string",
+        "maturity_date": "date",
+    },
+    "contract_id",
+)
+PNL_BY_COMMODITY = _dated(
+    "reports.pnl_by_commodity",
+    {
+        "commodity": "string",
+        "row_rank": "bigint",
+        "contract_count": "bigint",
+        **_doubles("total_notional", "total_mtm", "total_pnl", "pnl_pct"),
+    },
+    "commodity",
+)
 
-LATE_QUOTES = Table("quarantine.late_quotes", inputs.PRICE_FEED)
+LATE_QUOTES = replace(_arrivals("quarantine.late_quotes", inputs.PRICE_FEED), grain="year")
 REJECTED_PRICE_RECORDS = Table("quarantine.price_records", {**INPUTS["price_records"], "errors": "string"})
 REJECTED_TRADE_CONTRACTS = Table("quarantine.trade_contracts", {**inputs.TRADE_CONTRACT, "errors": "string"})
 REJECTED_CSV_CONTRACTS = Table("quarantine.csv_trade_contracts", REJECTED_TRADE_CONTRACTS.columns)

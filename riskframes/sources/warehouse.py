@@ -1,42 +1,47 @@
-"""Named Parquet tables under one root folder.
+"""Stored tables: ordinary Spark tables in the session's catalog, with their files under one root folder.
 
-Overwriting Parquet in place loses data if the job stops halfway, and breaks queries that are still
-reading it. So every write goes to a new numbered folder, which counts once its marker file exists:
+The table `silver.commodity_prices` lies in `<root>/silver/commodity_prices`, and any Spark code can
+read it as `<database>.silver_commodity_prices`. Only one job at a time may write to a table.
 
-    <root>/silver/commodity_prices/00000001-replace/period=2025-04-01/part-....parquet
-    <root>/silver/commodity_prices/00000002-update/period=2025-04-01/part-....parquet
-
-Nothing is deleted here. `superseded` lists the folders that a retention policy may expire. Only one
-job at a time may write to a table.
+File tables have no transactions. So that a stopped job can be restarted, changes are first staged in
+the shared folder, and a note says what is being written. The next job to open the table finishes it.
 """
 
+import json
 import re
-import threading
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
-from itertools import chain
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframes.functions.dates import utc_day
 from riskframes.sources import storage
 from riskframes.sources.inputs import Columns, ddl
 
-_MARKER = "_COMPLETE"
-_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>replace|update|append)(-(?P<write_id>.+))?")
-_WHOLE_TABLE = date.min
+DATABASE_SETTING = "spark.riskframes.database"
+FORMAT_SETTING = "spark.riskframes.format"
+BUCKETS_SETTING = "spark.riskframes.buckets"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, named `layer.table`. With a `day` column, it is partitioned into periods of one `grain`."""
+    """A stored table, named `layer.table`.
+
+    It is partitioned by its own columns `partition_by`, then by the `period` (a month, or another
+    `grain`) of its column `day`, then by a hash `bucket` of its column `bucket_by`.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
     day: str | None = None
-    grain: str = "quarter"
+    grain: str = "month"
+    bucket_by: str | None = None
 
     @property
     def key_first(self) -> list[str]:
@@ -44,144 +49,244 @@ class Table:
         return list(dict.fromkeys([*self.key, *self.columns]))
 
     @property
-    def period(self) -> Column:
-        """The first day of a row's period."""
-        if not self.day:
-            return F.lit(_WHOLE_TABLE.isoformat()).cast("date")
-        return F.col(self.day) if self.grain == "day" else F.trunc(self.day, self.grain)
+    def partitioning(self) -> Columns:
+        """The partition columns."""
+        derived = ({"period": "date"} if self.day else {}) | ({"bucket": "int"} if self.bucket_by else {})
+        return {name: self.columns[name] for name in self.partition_by} | derived
 
+    @property
+    def stored_columns(self) -> Columns:
+        """All columns as the catalog has them, partition columns last."""
+        return {name: kind for name, kind in self.columns.items() if name not in self.partition_by} | self.partitioning
 
-class Warehouse:
-    """Reads and writes tables under `root`; without one, under a new folder in the shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+class Warehouse:
+    """Reads and writes tables under `root`; without one, under a new folder in the shared folder.
+
+    The other arguments default to the session's `spark.riskframes.*` settings. A warehouse keeps the
+    `file_format` and the number of hash `buckets` that it was first written with.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        database: str | None = None,
+        file_format: str | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
-        self.root = root.rstrip("/") if root else storage.new_folder(spark, "warehouse")
-        self._numbering = threading.Lock()
+        self.root = storage.absolute(spark, root or storage.new_folder(spark, "warehouse"))
+        own_name = re.sub(r"\W", "_", self.root.rpartition("/")[2], flags=re.ASCII)[:60]
+        own_name = f"{own_name}_{zlib.crc32(self.root.encode()):08x}"
+        self.database = database or spark.conf.get(DATABASE_SETTING, own_name)
+        self._wanted_layout = {
+            "format": file_format or spark.conf.get(FORMAT_SETTING, "parquet"),
+            "buckets": buckets or int(spark.conf.get(BUCKETS_SETTING, "2")),
+        }
+
+    def name(self, table: Table) -> str:
+        """The table's name in the catalog."""
+        return f"{self.database}.{table.name.replace('.', '_')}"
 
     def path(self, table: Table) -> str:
-        """The folder that holds a table's writes."""
+        """The folder that holds the table's files."""
         return f"{self.root}/{table.name.replace('.', '/')}"
 
     def exists(self, table: Table) -> bool:
-        """Whether any write to the table has completed."""
-        return any(self._completed(table))
-
-    def read(self, table: Table, since: date | None = None) -> DataFrame:
-        """The table as it is now, unaffected by later writes. A table never written is empty.
-
-        With `since`, only rows from that day on are read, and the periods before it are not opened.
-        """
-        periods = self._current(table)
-        start = max((period for period in periods if since and period <= since), default=date.min)
-        rows = self._load(table, *(folders for period, folders in periods.items() if period >= start))
-        return rows.where(F.col(table.day) >= since.isoformat()) if since else rows
+        """Whether the table has been written completely. A change that a stopped job left staged is finished first."""
+        note = json.loads(storage.read_text(self.spark, self._note_path(table)) or "{}")
+        if not note.get("built"):
+            return False
+        self._register(table)
+        if "append" in note:
+            self._merge(table, note["append"], note["key"])
+        elif "overwrite" in note:
+            self._overwrite(table, note["overwrite"], note["partitions"])
+        return True
+
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table; one never written is empty. With `near`, only the partitions that those rows would fall in."""
+        if not self.exists(table):
+            return self.spark.range(0).select([F.lit(None).cast(kind).alias(n) for n, kind in table.columns.items()])
+        return self._scan(table, None if near is None else self._partitions_of(table, near))
+
+    def read_since(self, table: Table, moment: datetime) -> DataFrame:
+        """The rows whose timestamp `day` is not before a moment. Earlier periods are not opened."""
+        if not self.exists(table):
+            return self.read(table)
+        recent = (F.col("period") >= F.trunc(utc_day(F.lit(moment)), table.grain)) & (F.col(table.day) >= moment)
+        return self.spark.read.table(self.name(table)).where(recent).select(*table.columns)
 
     def read_latest(self, table: Table) -> DataFrame:
-        """Only the table's newest period."""
-        return self.read(table, since=max(self._current(table), default=None))
+        """Only the newest date of a table that is partitioned by `calculation_date`."""
+        return self.read(table).where(F.col("calculation_date") == max(self.dates(table), default=None))
 
     def read_or_build(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, which is built first if no job has stored it yet."""
-        return self.read(table) if self.exists(table) else self.replace(table, build())
+        return self._scan(table) if self.exists(table) else self.replace(table, build())
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Create or fully replace a table, and return it as stored."""
-        return self._load_write(table, self._write(table, rows, "replace"))
+    def partitions(self, table: Table, **values: object) -> list[dict[str, str]]:
+        """The table's partitions, or those with some values, as the catalog lists them."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect() if self.exists(table) else []
+        partitions = (dict(part.split("=") for part in path.split("/")) for (path,) in listed)
+        return [found for found in partitions if all(found[name] == str(value) for name, value in values.items())]
+
+    def dates(self, table: Table, **values: object) -> list[date]:
+        """The calculation dates of the table's partitions, or of those with some values, in order."""
+        return sorted({date.fromisoformat(found["calculation_date"]) for found in self.partitions(table, **values)})
 
-    def replace_period(self, table: Table, period: date, rows: DataFrame) -> DataFrame:
-        """Make `rows`, even none, the content of one period, and return that period as stored."""
-        return self._load_write(table, self._write(table, rows, "update", period))
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Create or fully replace a table, and return it as stored. Until that is done, it counts as missing."""
+        self.invalidate(table)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
+        writer = self._arranged(table, rows).write.format(self._layout["format"]).option("path", self.path(table))
+        writer.saveAsTable(self.name(table), mode="overwrite", partitionBy=list(table.partitioning))
+        self._note(table, built=True)
+        return self._scan(table)
+
+    def invalidate(self, table: Table) -> None:
+        """Have a table count as missing, so that the next job that needs it builds it anew."""
+        if not storage.exists(self.spark, self._note_path(table)) and storage.list_names(self.spark, self.path(table)):
+            raise FileExistsError(f"{self.path(table)} holds files that this warehouse did not write.")
+        self._note(table, built=False)
+
+    def replace_partition(self, table: Table, rows: DataFrame, **values: object) -> DataFrame:
+        """Make `rows`, even none, all that the table has for some `partition_by` values; return them as stored."""
+        rows = rows.withColumns({name: F.lit(value) for name, value in values.items()})
+        if not self.exists(table):
+            return self.replace(table, rows)
+        self._replace_partitions(table, rows, [list(found.values()) for found in self.partitions(table, **values)])
+        return self._scan(table).where(" AND ".join(f"{name} = {_quoted(value)}" for name, value in values.items()))
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the whole content of every partition that one of them falls in."""
+        if self.exists(table):
+            self._replace_partitions(table, rows, [])
+        else:
+            self.replace(table, rows)
 
-    def append(self, table: Table, rows: DataFrame, write_id: str | None = None) -> DataFrame:
-        """Add rows, and return them as stored. A `write_id` that the table has seen adds nothing."""
-        if not write_id:
-            return self._load_write(table, self._write(table, rows, "append"))
-        earlier, _ = next(self._completed(table, write_id), (None, None))
-        return self._load_write(table, earlier or self._write(table, rows, f"append-{write_id}"))
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. Use `upsert` where a retry must not add them again."""
+        if self.exists(table):
+            self._insert(table, self._arranged(table, rows))
+        else:
+            self.replace(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, displacing stored rows with the same key.
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> None:
+        """Insert rows, displacing all stored rows that share a `key`, by default the table's, and a partition with one.
 
-        Only the periods they touch are rewritten, and none if all their keys are new.
+        Only partitions that lose a row are rewritten; the others are appended to.
         """
-        stored = self._current(table)
-        if not stored:
-            self._write(table, rows, "replace")
+        if not self.exists(table):
+            self.replace(table, rows)
             return
-        key = list(table.key)
-        with storage.cached(rows.select(*table.columns)) as changes:
-            periods = changes.select(table.period).distinct().collect()
-            if not periods:
-                return
-            touched = self._load(table, *(stored.get(period, []) for (period,) in periods))
-            if table.day and touched.join(changes, key, "left_semi").isEmpty():
-                self._write(table, changes, "append")
-            else:
-                self._write(table, changes.unionByName(touched.join(changes, key, "left_anti")), "update")
-
-    def register(self, table: Table) -> str:
-        """Expose a table to SQL as the temporary view `<layer>_<table>`, and return that name."""
-        view = table.name.replace(".", "_")
-        self.read(table).createOrReplaceTempView(view)
-        return view
-
-    def folders(self, table: Table) -> list[str]:
-        """The data folders that make up the table now."""
-        return sorted(chain(*self._current(table).values()))
-
-    def superseded(self, table: Table) -> list[str]:
-        """The data folders that later writes have displaced."""
-        written = {data for write, _ in self._completed(table) for data in self._periods(table, write).values()}
-        return sorted(written.difference(self.folders(table)))
-
-    def _write(self, table: Table, rows: DataFrame, label: str, period: date | None = None) -> str:
-        with self._numbering:
-            number = max((int(name["number"]) for name in self._names(table)), default=0) + 1
-            folder = f"{self.path(table)}/{number:08d}-{label}"
-            storage.make_folder(self.spark, folder)
-        rows = rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in table.columns.items()))
-        if table.day and not period:
-            # Rebalancing gathers light days into few files, and splits heavy ones over many tasks.
-            writer = rows.hint("rebalance", table.day).withColumn("period", table.period).write.partitionBy("period")
-        else:
-            writer = rows.write
-        writer.mode("append").parquet(f"{folder}/period={period}" if period else folder)
-        storage.touch(self.spark, f"{folder}/{_MARKER}")
-        return folder
-
-    def _load(self, table: Table, *folder_lists: list[str]) -> DataFrame:
-        return self.spark.read.schema(ddl(table.columns)).parquet(*chain(*folder_lists))
-
-    def _load_write(self, table: Table, write: str) -> DataFrame:
-        return self._load(table, list(self._periods(table, write).values()))
-
-    def _names(self, table: Table) -> list[re.Match]:
-        return list(filter(None, map(_WRITE_NAME.fullmatch, storage.list_names(self.spark, self.path(table)))))
-
-    def _completed(self, table: Table, write_id: str | None = None) -> Iterator[tuple[str, str]]:
-        """The folder and mode of each completed write, or of those with one id, newest first."""
-        for name in reversed(self._names(table)):
-            folder = f"{self.path(table)}/{name.string}"
-            if write_id in (None, name["write_id"]) and storage.exists(self.spark, f"{folder}/{_MARKER}"):
-                yield folder, name["mode"]
-
-    def _periods(self, table: Table, write: str) -> dict[date, str]:
-        """The data folder of each period in a write."""
-        if not table.day:
-            return {_WHOLE_TABLE: write}
-        names = (name for name in storage.list_names(self.spark, write) if name.startswith("period="))
-        return {date.fromisoformat(name.removeprefix("period=")): f"{write}/{name}" for name in names}
-
-    def _current(self, table: Table) -> dict[date, list[str]]:
-        """The data folders that make up each period now."""
-        current, displaced = {}, set()
-        for write, mode in self._completed(table):
-            periods = self._periods(table, write)
-            for period in sorted(periods.keys() - displaced):
-                current.setdefault(period, []).append(periods[period])
-            if mode == "replace":
-                break
-            if mode == "update":
-                displaced.update(periods)
-        return current
+        with storage.staged(self._arranged(table, rows)) as folder:
+            self._merge(table, folder, list(key or table.key))
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take the rows with some keys out of a table."""
+        if self.exists(table) and (partitions := self._partitions_of(table, keys)):
+            rest = self._scan(table, partitions).join(keys, list(table.key), "left_anti")
+            self._replace_partitions(table, rest, partitions)
+
+    def _merge(self, table: Table, folder: str, key: list[str]) -> None:
+        changes = self.spark.read.schema(ddl(table.stored_columns)).parquet(folder)
+        if not (touched := self._partitions_of(table, changes)):
+            return
+        rewritten = self._partitions_of(table, self._scan(table, touched).join(changes, key, "left_semi"))
+        self._note(table, built=True, append=folder, key=key)
+        if len(rewritten) < len(touched):
+            self._insert(table, changes.where(~_within(table, rewritten)))
+        if rewritten:
+            rest = self._scan(table, rewritten).join(changes, key, "left_anti")
+            merged = changes.where(_within(table, rewritten)).select(rest.columns).union(rest)
+            self._replace_partitions(table, merged, [])
+        self._note(table, built=True)
+
+    def _replace_partitions(self, table: Table, rows: DataFrame, partitions: list[list[str]]) -> None:
+        with storage.staged(self._arranged(table, rows)) as folder:
+            self._note(table, built=True, overwrite=folder, partitions=partitions)
+            self._overwrite(table, folder, partitions)
+
+    def _overwrite(self, table: Table, folder: str, partitions: list[list[str]]) -> None:
+        """Publish staged rows by dynamic partition overwrite. Listed partitions that get no rows are emptied."""
+        # The overwrite mode is a session setting, so the caller's session is left out of it.
+        session, name = self.spark.newSession(), self.name(table)
+        rows = session.read.schema(ddl(table.stored_columns)).parquet(folder)
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        rows.write.insertInto(name, overwrite=True)
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        filled = self._partitions_of(table, rows) if partitions and table.partitioning else partitions
+        for partition in (partition for partition in partitions if partition not in filled):
+            values = ", ".join(f"{column} = {_quoted(value)}" for column, value in zip(table.partitioning, partition))
+            nothing = rows.drop(*table.partitioning).limit(0)
+            session.sql(f"INSERT OVERWRITE {name} PARTITION ({values}) SELECT * FROM {{nothing}}", nothing=nothing)
+        self.spark.catalog.refreshTable(name)
+        self._note(table, built=True)
+
+    def _insert(self, table: Table, rows: DataFrame) -> None:
+        rows.write.insertInto(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _register(self, table: Table) -> None:
+        """Tell the catalog of a table that another application wrote, unless a metastore remembers it."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            return
+        partitioned = f"PARTITIONED BY ({', '.join(table.partitioning)})" if table.partitioning else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(table.stored_columns)}) "
+            f"USING {self._layout['format']} {partitioned} LOCATION {_quoted(self.path(table))}"
+        )
+        if table.partitioning:
+            self.spark.catalog.recoverPartitions(self.name(table))
+
+    def _scan(self, table: Table, partitions: list[list[str]] | None = None) -> DataFrame:
+        rows = self.spark.read.table(self.name(table))
+        return (rows if partitions is None else rows.where(_within(table, partitions))).select(*table.columns)
+
+    def _with_partitioning(self, table: Table, rows: DataFrame) -> DataFrame:
+        if table.day:
+            day = utc_day(table.day) if table.columns[table.day] == "timestamp" else F.col(table.day)
+            rows = rows.withColumn("period", F.trunc(F.coalesce(day, F.lit(date(1970, 1, 1))), table.grain))
+        if table.bucket_by:
+            rows = rows.withColumn("bucket", F.pmod(F.xxhash64(table.bucket_by), F.lit(self._layout["buckets"])))
+        return rows
+
+    def _partitions_of(self, table: Table, rows: DataFrame) -> list[list[str]]:
+        values = F.array(*(F.col(name).cast("string") for name in table.partitioning)).cast("array<string>")
+        return [partition for (partition,) in self._with_partitioning(table, rows).select(values).distinct().collect()]
+
+    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows in the stored layout, with null for the columns that they lack."""
+        rows = self._with_partitioning(table, rows)
+        given = {name: f"`{name}`" for name in rows.columns}
+        columns = table.stored_columns.items()
+        rows = rows.selectExpr(*(f"cast({given.get(name, 'null')} as {kind}) as `{name}`" for name, kind in columns))
+        # Rebalancing gives a light partition one file, and splits a heavy one over many tasks.
+        return rows.hint("rebalance", *table.partitioning) if table.day or table.bucket_by else rows
+
+    @cached_property
+    def _layout(self) -> Mapping:
+        location = f"{self.root}/_notes/layout.json"
+        if recorded := storage.read_text(self.spark, location):
+            return json.loads(recorded)
+        storage.write_text(self.spark, location, json.dumps(self._wanted_layout))
+        return self._wanted_layout
+
+    def _note_path(self, table: Table) -> str:
+        return f"{self.root}/_notes/{table.name}.json"
+
+    def _note(self, table: Table, **state: object) -> None:
+        storage.write_text(self.spark, self._note_path(table), json.dumps(state))
+
+
+def _within(table: Table, partitions: list[list[str]]) -> Column:
+    """A filter on partition columns alone, so that Spark opens no other partition."""
+    listed = ", ".join(_quoted("/".join(partition)) for partition in partitions)
+    return F.expr(f"concat_ws({', '.join([_quoted('/'), *table.partitioning])}) IN ({listed})" if listed else "false")
+
+
+def _quoted(value: object) -> str:
+    return "'{}'".format(str(value).replace("\\", "\\\\").replace("'", "\\'"))

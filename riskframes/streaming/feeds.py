@@ -4,62 +4,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskframes.functions.dates import utc_day
-from riskframes.operators.cleaning import QUOTE_KEY, clean_prices, is_valid_quote, quote_delay_days, split_complete
-from riskframes.operators.physical_book import contract_risk
-from riskframes.plans.incremental import admit_contracts, update_volatility
+from riskframes.operators.cleaning import clean_prices, is_valid_quote, quote_delay_days, split_complete
+from riskframes.plans.incremental import merge_contracts, merge_prices, update_ratings, update_volatility
 from riskframes.settings import LATENESS_DAYS
 from riskframes.sources import tables
-from riskframes.sources.warehouse import Warehouse
-from riskframes.streaming.runner import for_each_batch
+from riskframes.sources.storage import materialized
+from riskframes.sources.warehouse import Table, Warehouse
+from riskframes.streaming.runner import append_once, for_each_batch
 
 
 def ingest_bronze(rows: DataFrame, warehouse: Warehouse, feed: tables.Feed) -> DataStreamWriter:
-    """Append every row of a feed exactly once: to bronze if it is complete, else to quarantine."""
+    """Append every row of a feed exactly once: to bronze if it is complete, else to quarantine.
+
+    Loads that a batch job has stored already are skipped.
+    """
+
+    def append(table: Table, part: DataFrame, write_id: str) -> None:
+        stored_whole = warehouse.read(table, near=part).where(F.col("write_id").isNull())
+        with materialized(stored_whole.select("ingestion_ts").distinct()) as loads:
+            append_once(warehouse, table, part.join(loads, "ingestion_ts", "left_anti"), write_id)
 
     def handle(batch: DataFrame, write_id: str) -> None:
         for table, part in zip((feed.bronze, feed.quarantine), split_complete(batch)):
-            warehouse.append(table, part, write_id)
+            append(table, part, write_id)
 
     return for_each_batch(rows, warehouse, f"bronze_{feed.name}", handle)
 
 
 def clean_quotes(quotes: DataFrame, warehouse: Warehouse, lateness_days: int = LATENESS_DAYS) -> DataStreamWriter:
-    """Append the first timely quote of each series and day to silver, and set late quotes aside.
+    """Keep the earliest timely quote of each series and day in silver, and set late quotes aside.
 
-    Quotes must arrive in ingestion order. A batch is only compared with the stored days that can
-    still get a timely quote, so older keys cost nothing. Spark's own streaming deduplication would
-    keep an arbitrary rival within a batch, and one quote dated in the future would push its watermark
-    past timely ones.
+    A batch is only compared with the stored months that it has timely quotes for, so older keys cost
+    nothing. Spark's own streaming deduplication would keep an arbitrary rival within a batch, and one
+    quote dated in the future would push its watermark past timely ones.
     """
 
     def handle(batch: DataFrame, write_id: str) -> None:
         late = quote_delay_days() > lateness_days
-        warehouse.append(tables.LATE_QUOTES, batch.where(late & is_valid_quote()), write_id)
-        (oldest_open_day,) = batch.agg(F.date_sub(utc_day(F.min("ingestion_ts")), lateness_days)).first()
-        open_days = warehouse.read(tables.SILVER_PRICES, since=oldest_open_day)
-        winners = clean_prices(batch.where(~late)).join(open_days, list(QUOTE_KEY), "left_anti")
-        warehouse.append(tables.SILVER_PRICES, winners, write_id)
+        append_once(warehouse, tables.LATE_QUOTES, batch.where(late & is_valid_quote()), write_id)
+        merge_prices(warehouse, batch.where(~late))
 
     return for_each_batch(quotes, warehouse, "clean_quotes", handle)
 
 
 def track_volatility(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep volatility and value-at-risk per tonne current. A late quote repairs the history after it."""
-    return for_each_batch(quotes, warehouse, "track_volatility", lambda batch, _: update_volatility(warehouse, batch))
+
+    def handle(batch: DataFrame, _: str) -> None:
+        update_volatility(warehouse, clean_prices(batch))
+
+    return for_each_batch(quotes, warehouse, "track_volatility", handle)
 
 
 def rate_contracts(contracts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Rate each physical contract once, on first arrival, against the stored value-at-risk table.
+    """Rate each physical contract once, by its first version, against the stored value-at-risk table.
 
-    An amendment can come at any time, so the ids seen are looked up in the silver table and not held
-    as stream state that could never expire.
+    An amendment can come at any time, so a batch's ids are looked up in the silver and gold tables
+    and not held as stream state that could never expire.
     """
     if not warehouse.exists(tables.UNIT_VAR):
         raise LookupError(f"{tables.UNIT_VAR.name} must be stored first, or every contract would pass as unquoted.")
 
-    def handle(batch: DataFrame, write_id: str) -> None:
-        admitted = admit_contracts(warehouse, batch, write_id)
-        warehouse.append(tables.CONTRACT_RISK, contract_risk(admitted, warehouse.read(tables.UNIT_VAR)), write_id)
+    def handle(batch: DataFrame, _: str) -> None:
+        merge_contracts(warehouse, batch)
+        with materialized(batch.select("contract_id").distinct()) as ids:
+            update_ratings(warehouse, ids, follow_var=False)
 
     return for_each_batch(contracts, warehouse, "rate_contracts", handle)

@@ -8,14 +8,19 @@ from riskframes.functions.columns import is_one_of
 from riskframes.operators.margin import book_margins
 from riskframes.operators.margin_calls import first_calls
 from riskframes.operators.market import RECORD_PRECEDENCE, market_snapshot, usable_prices
-from riskframes.settings import COMMODITY_CODES
+from riskframes.plans.incremental import merge_winners
+from riskframes.settings import CALL_THRESHOLD, COMMODITY_CODES
 from riskframes.sources import storage, tables
 from riskframes.sources.warehouse import Warehouse
 from riskframes.streaming.runner import for_each_batch
 
 
 def refresh_margins(
-    records: DataFrame, warehouse: Warehouse, rated_book: DataFrame, fx_records: DataFrame
+    records: DataFrame,
+    warehouse: Warehouse,
+    rated_book: DataFrame,
+    fx_records: DataFrame,
+    threshold: float = CALL_THRESHOLD,
 ) -> DataStreamWriter:
     """After each batch, revalue the book on the latest priced day and replace that day's snapshot.
 
@@ -28,21 +33,28 @@ def refresh_margins(
     standing = usable_prices(records).groupBy(traded.alias("commodity")).agg(F.min(precedence).alias("record"))
 
     def handle(batch: DataFrame, _: str) -> None:
-        with storage.cached(batch.select("commodity", "record.*")) as latest:
+        with storage.materialized(batch.select("commodity", "record.*")) as latest:
             (as_of,) = latest.agg(F.max("price_date")).first()
             if as_of:
-                margins = book_margins(rated_book, market_snapshot(latest, fx_records, as_of), as_of)
-                warehouse.replace_period(tables.MARGIN_IMPACTS, as_of, margins)
+                margins = book_margins(rated_book, market_snapshot(latest, fx_records, as_of), as_of, threshold)
+                warehouse.replace_partition(tables.MARGIN_IMPACTS, margins, calculation_date=as_of)
 
     return for_each_batch(standing, warehouse, "refresh_margins", handle).outputMode("complete")
 
 
-def alert_first_calls(records: DataFrame, warehouse: Warehouse, rated_book: DataFrame) -> DataStreamWriter:
-    """Append one alert per contract, in the batch that first triggers a call on it."""
+def alert_first_calls(
+    records: DataFrame, warehouse: Warehouse, rated_book: DataFrame, threshold: float = CALL_THRESHOLD
+) -> DataStreamWriter:
+    """Store one alert per contract, in the batch that first triggers a call on it.
+
+    Contracts alerted before a batch's earliest load are not looked at again. A backfilled load can
+    bring an alert forward.
+    """
 
-    def handle(batch: DataFrame, write_id: str) -> None:
-        alerted = warehouse.read(tables.MARGIN_ALERTS)
-        watched = rated_book.join(alerted, "contract_id", "left_anti")
-        warehouse.append(tables.MARGIN_ALERTS, first_calls(watched, batch), write_id)
+    def handle(batch: DataFrame, _: str) -> None:
+        (earliest,) = batch.agg(F.unix_micros(F.min("ingested_at"))).first()
+        alerted = warehouse.read(tables.MARGIN_ALERTS).where(F.unix_micros("alert_ts") < earliest)
+        calls = first_calls(rated_book.join(alerted, "contract_id", "left_anti"), batch, threshold)
+        merge_winners(warehouse, tables.MARGIN_ALERTS, calls, ["alert_ts", "price_date", "price_usd"])
 
     return for_each_batch(records, warehouse, "alert_first_calls", handle)

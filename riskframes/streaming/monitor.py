@@ -1,66 +1,55 @@
 """The health of the price feed, per refresh interval."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskframes.operators.cleaning import is_valid_quote, quote_delay_days, valid_quotes
+from riskframes.operators.cleaning import is_valid_quote, quote_delay_days
 from riskframes.operators.series import SERIES
 from riskframes.settings import LATENESS_DAYS, REFRESH_INTERVAL
-from riskframes.sources.tables import FEED_MONITOR
+from riskframes.sources.storage import materialized
+from riskframes.sources.tables import FEED_MONITOR, FEED_TALLIES
 from riskframes.sources.warehouse import Warehouse
-from riskframes.streaming.runner import for_each_batch
-
-
-def feed_health(quotes: DataFrame, disorder: str = "1 hour") -> DataFrame:
-    """Each interval's volume, invalid and late quotes, and series covered, for a stream or a table.
-
-    A stream may run out of ingestion order by up to `disorder`; older intervals leave its state. Streams
-    have no exact distinct count, so series are deduplicated per interval and counted beside the quotes.
-    """
-    interval = F.window("ingestion_ts", REFRESH_INTERVAL)
+from riskframes.streaming.runner import append_once, for_each_batch
 
-    def per_interval(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        return rows.withWatermark("ingestion_ts", disorder).select(interval.alias("interval"), *columns)
 
+def tally(quotes: DataFrame) -> DataFrame:
+    """Count the quotes of each interval and series. Invalid quotes are counted under no series."""
     delay = F.when(is_valid_quote(), quote_delay_days())
-    every_quote = per_interval(quotes, F.lit(1).alias("quote"), delay.alias("delay"))
-    sightings = valid_quotes(quotes).select(interval["start"].alias("ingestion_ts"), SERIES)
-    every_series = per_interval(_thinned(sightings), SERIES).distinct()
-    health = (
-        every_quote.unionByName(every_series, allowMissingColumns=True)
-        .groupBy("interval")
+    interval = F.window("ingestion_ts", REFRESH_INTERVAL)["start"].alias("interval_start")
+    return (
+        quotes.select(interval, F.upper("commodity").alias(SERIES), delay.alias("delay"))
+        .groupBy("interval_start", F.when(F.col("delay").isNotNull(), F.col(SERIES)).alias(SERIES))
         .agg(
-            F.count("quote").alias("quotes"),
-            (F.count("quote") - F.count("delay")).alias("invalid_quotes"),
+            F.count("*").alias("quotes"),
             F.count_if(F.col("delay") > LATENESS_DAYS).alias("late_quotes"),
             F.max("delay").alias("max_delay_days"),
-            F.count(SERIES).alias("series_quoted"),
         )
     )
-    return health.select(F.col("interval.start").alias("interval_start"), "*").drop("interval")
 
 
-def monitor_quotes(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep one stored row of `feed_health` per interval up to date, the interval still open included."""
-
-    def handle(batch: DataFrame, _: str) -> None:
-        warehouse.upsert(FEED_MONITOR, batch)
-
-    return for_each_batch(feed_health(quotes), warehouse, "monitor_quotes", handle).outputMode("update")
+def feed_health(tallies: DataFrame) -> DataFrame:
+    """Roll tallies up to each interval's volume, invalid and late quotes, and series covered."""
+    return tallies.groupBy("interval_start").agg(
+        F.sum("quotes").alias("quotes"),
+        F.sum(F.when(F.col(SERIES).isNull(), F.col("quotes")).otherwise(0)).alias("invalid_quotes"),
+        F.sum("late_quotes").alias("late_quotes"),
+        F.max("max_delay_days").alias("max_delay_days"),
+        F.count_distinct(SERIES).alias("series_quoted"),
+    )
 
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch.
+def monitor_quotes(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep one stored row of `feed_health` per interval up to date, in whatever order the loads arrive.
 
-    Streaming deduplication has no map-side step, so a flood of one series would all go to one task.
+    Each batch is scanned once and its tally stored. The stream needs neither state nor a watermark.
     """
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    def handle(batch: DataFrame, write_id: str) -> None:
+        with materialized(tally(batch)) as counted:
+            append_once(warehouse, FEED_TALLIES, counted, write_id)
+            intervals = counted.select("interval_start").distinct()
+            known = warehouse.read(FEED_TALLIES, near=intervals).join(intervals, "interval_start", "left_semi")
+            warehouse.upsert(FEED_MONITOR, feed_health(known))
 
-    return rows.mapInArrow(distinct, rows.schema)
+    return for_each_batch(quotes, warehouse, "monitor_quotes", handle)

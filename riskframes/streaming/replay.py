@@ -9,14 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskframes.concurrency import run_together
 from riskframes.functions.dates import utc_day
+from riskframes.operators.changes import unseen_loads
 from riskframes.operators.market import daily_rates
 from riskframes.plans.desk import Desk
 from riskframes.plans.layers import AUDIT_COLUMNS, CONTRACT_RISK_COLUMNS, VOLATILITY_COLUMNS
-from riskframes.settings import LATENESS_DAYS
-from riskframes.sources import tables
-from riskframes.sources.inputs import INPUTS
+from riskframes.settings import CALL_THRESHOLD, LATENESS_DAYS
+from riskframes.sources import storage, tables
+from riskframes.sources.inputs import INPUTS, ddl
 from riskframes.sources.storage import materialize
-from riskframes.sources.warehouse import Table, Warehouse
+from riskframes.sources.warehouse import Warehouse
 from riskframes.streaming import feeds, margins, monitor
 from riskframes.streaming.runner import read_arrivals
 
@@ -24,30 +25,29 @@ StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
 def replay(desk: Desk, warehouse: Warehouse, source: str, job: StreamJob, batches: int = 3) -> None:
-    """Land the rows of an input table that are newer than those landed before, and run a job on them.
+    """Land the loads of an input table that have not landed before, however old they are, and run a job on them.
 
     The rows land as files in `batches` equal spans of arrival time, so a load is never split. The
     stream stops after each span and resumes from its saved progress, as it would on a schedule.
     """
-    landing = Table(f"landing.{source}", INPUTS[source])
-    arrival = F.col("ingested_at" if "ingested_at" in landing.columns else "ingestion_ts")
-    landed = warehouse.read(landing).agg(F.max(arrival)).scalar()
-    pending = desk.table(source).where(arrival > landed) if warehouse.exists(landing) else desk.table(source)
-    first, last = pending.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+    spark, landing = desk.spark, f"{warehouse.root}/landing/{source}"
+    stamp = "ingested_at" if "ingested_at" in INPUTS[source] else "ingestion_ts"
+    storage.make_folder(spark, landing)
+    pending = desk.table(source)
+    if storage.list_names(spark, landing):
+        pending = unseen_loads(spark.read.schema(ddl(INPUTS[source])).parquet(f"{landing}/*"), pending, stamp)
+    rows, first, last = pending.agg(F.count("*"), F.unix_micros(F.min(stamp)), F.unix_micros(F.max(stamp))).first()
 
     def catch_up() -> None:
-        # A landing that was stopped halfway is made again, so the files it left must not count.
-        completed = [folder.rpartition("/")[2] for folder in warehouse.folders(landing)]
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        stream = read_arrivals(desk.spark, f"{warehouse.path(landing)}/*", source).where(folder.isin(completed))
+        stream = read_arrivals(spark, f"{landing}/*", source)
         job(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
 
-    if first is None:
+    if not rows:
         catch_up()
         return
-    edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // batches)) for step in range(batches + 1)]
-    for start, end in zip(edges, edges[1:]):
-        warehouse.append(landing, desk.table(source).where((arrival >= start) & (arrival < end)))
+    span = F.floor((F.unix_micros(stamp) - first) / ((last - first) // batches + 1)) if last is not None else F.lit(0)
+    for number in range(batches):
+        storage.land(pending.where(F.coalesce(span, F.lit(0)) == number), landing)
         catch_up()
 
 
@@ -75,7 +75,9 @@ def stream_clean_prices(
     warehouse = Warehouse(spark, output_dir)
     job = partial(feeds.clean_quotes, lateness_days=lateness_days)
     replay(Desk(spark, data_dir), warehouse, "commodity_prices", job)
-    return warehouse.read(tables.SILVER_PRICES).drop(*AUDIT_COLUMNS)
+    # A batch job may have put late quotes into the same table.
+    timely = F.datediff(utc_day("ingestion_ts"), "price_date") <= lateness_days
+    return warehouse.read(tables.SILVER_PRICES).where(timely).drop(*AUDIT_COLUMNS)
 
 
 def stream_price_volatility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,17 +102,22 @@ def stream_contract_risk(spark: SparkSession, data_dir: str, output_dir: str | N
     return warehouse.read(tables.CONTRACT_RISK).select(*CONTRACT_RISK_COLUMNS).drop("quantity_mt")
 
 
-def stream_margin_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_margin_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = CALL_THRESHOLD
+) -> DataFrame:
     """Revalue the trading book as price records stream in, and return the last snapshot."""
     desk, warehouse, table = Desk(spark, data_dir), Warehouse(spark, output_dir), tables.MARGIN_IMPACTS
     book, rates = materialize(desk.rated_book()), materialize(daily_rates(desk.table("fx_records")))
-    replay(desk, warehouse, "price_records", partial(margins.refresh_margins, rated_book=book, fx_records=rates))
+    job = partial(margins.refresh_margins, rated_book=book, fx_records=rates, threshold=threshold)
+    replay(desk, warehouse, "price_records", job)
     return warehouse.read_latest(table).select(table.key_first).drop("computed_at")
 
 
-def stream_first_margin_call(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_first_margin_call(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = CALL_THRESHOLD
+) -> DataFrame:
     """Raise one alert per contract as price records stream in, at the first that triggers a call."""
     desk, warehouse = Desk(spark, data_dir), Warehouse(spark, output_dir)
-    job = partial(margins.alert_first_calls, rated_book=materialize(desk.rated_book()))
+    job = partial(margins.alert_first_calls, rated_book=materialize(desk.rated_book()), threshold=threshold)
     replay(desk, warehouse, "price_records", job)
     return warehouse.read(tables.MARGIN_ALERTS)

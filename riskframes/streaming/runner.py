@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframes.sources.inputs import INPUTS, ddl
-from riskframes.sources.warehouse import Warehouse
+from riskframes.sources.warehouse import Table, Warehouse
 
 
 def read_arrivals(spark: SparkSession, folder: str, source: str) -> DataFrame:
@@ -19,10 +20,17 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that hands each batch to `handle`, with its progress saved in the warehouse.
 
-    After a stop, Spark repeats the unfinished batch. It comes with the same write id, so appends that
-    had already completed are skipped. The caller picks the trigger and starts the writer.
+    After a stop, Spark repeats the unfinished batch, and `handle` gets the same write id for it. A stream
+    started from a new checkpoint has new ones. The caller picks the trigger and starts the writer.
     """
-    return (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-    )
+
+    def run(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{number}")
+
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+
+
+def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, write_id: str) -> None:
+    """Append a batch's rows, in place of any that an earlier attempt at the same batch left."""
+    warehouse.upsert(table, rows.withColumn("write_id", F.lit(write_id)), key=["write_id"])

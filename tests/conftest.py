@@ -1,4 +1,5 @@
 import itertools
+import json
 import os
 from pathlib import Path
 
@@ -21,6 +22,7 @@ def spark():
         # Results must not depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # On tables this small, planning is most of the work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
@@ -32,6 +34,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -67,16 +71,28 @@ def configure(spark):
 
 @pytest.fixture
 def stop_before_completing(monkeypatch):
-    """Make one write to a table fail after its files are out but before it counts, like a job being killed."""
+    """Make one write to a table fail just before it is noted as complete, like a job being killed."""
 
-    def arm(table, skip=0):
-        touch, writes = storage.touch, itertools.count()
+    def arm(table):
+        write_text, completions = storage.write_text, itertools.count()
 
-        def failing(spark, location):
-            if f"/{table.name.replace('.', '/')}/" in location and next(writes) == skip:
+        def failing(spark, location, text):
+            completes = location.endswith(f"/{table.name}.json") and json.loads(text) == {"built": True}
+            if completes and next(completions) == 0:
                 raise InterruptedError("stopped by the test")
-            touch(spark, location)
+            write_text(spark, location, text)
 
-        monkeypatch.setattr(storage, "touch", failing)
+        monkeypatch.setattr(storage, "write_text", failing)
 
     return arm
+
+
+@pytest.fixture
+def files_of(warehouse):
+    """The data files of a table, by their path within it."""
+
+    def list_files(table):
+        folder = Path(warehouse.path(table))
+        return {file.relative_to(folder) for file in folder.rglob("part-*")}
+
+    return list_files

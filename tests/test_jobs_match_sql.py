@@ -1,5 +1,6 @@
 """Every job with an exact result, against its SQL on the awkward tables; the main ones on other data too."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,6 +8,8 @@ import pytest
 from riskframes.plans import (
     book_risk,
     book_risk_sql,
+    closes,
+    closes_sql,
     csv_drops,
     csv_drops_sql,
     incremental,
@@ -106,6 +109,13 @@ SQL = {
     portfolio_var.var_calibration: portfolio_var_sql.VAR_CALIBRATION,
     modelling.margin_model_scoring: modelling_sql.NEW_CONTRACT_PREDICTIONS,
     modelling.margin_model_by_commodity: modelling_sql.MODELS_BY_COMMODITY,
+    closes.portfolio_risk_job: closes_sql.VAR_CLOSES,
+    closes.component_var_history: closes_sql.COMPONENT_HISTORY,
+    closes.margin_close_job: closes_sql.MARGIN_CLOSE_TOTALS,
+    book_risk.variation_margin_ledger: book_risk_sql.VARIATION_MARGIN_LEDGER,
+    market_risk.quote_source_scorecard: market_risk_sql.SOURCE_SCORECARD,
+    market_risk.dealer_price_bars: market_risk_sql.PRICE_BARS,
+    incremental.contract_versions: incremental_sql.CONTRACT_VERSIONS,
     replay.stream_bronze_ingest: replay_sql.DAILY_INGESTION,
     replay.stream_clean_prices: replay_sql.TIMELY_PRICES,
     replay.stream_price_volatility: layers_sql.PRICE_VOLATILITY,
@@ -128,6 +138,7 @@ JOBS_PER_FOLDER = {
         records.validate_risk_results,
         margins.market_snapshot,
         margins.exposure_summary,
+        closes.margin_close_job,
         book_risk.exposure_breakdown,
         replay.stream_margin_refresh,
     ],
@@ -142,11 +153,13 @@ def comparisons(request, spark):
         assert_matches_sql(job(spark, data_dir), data_dir, SQL[job])
 
     selected = (item.callspec.params.values() for item in request.session.items if item.module is request.module)
+    selected = [(job, folder) for job, folder in selected if folder != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     with ThreadPoolExecutor(4) as pool:
         yield {(job, folder): pool.submit(compare, job, request.getfixturevalue(folder)) for job, folder in selected}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job, folder", [(job, folder) for folder, jobs in JOBS_PER_FOLDER.items() for job in jobs])
-def test_job_matches_its_sql(comparisons, job, folder):
+def test_job_matches_its_sql(request, comparisons, job, folder):
+    request.getfixturevalue(folder)
     comparisons[job, folder].result()

@@ -1,25 +1,25 @@
 """Batch jobs that are stopped, repeated or given their deliveries out of order."""
 
-import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskframes.operators.cleaning import clean_prices
 from riskframes.operators.rows import split_at
-from riskframes.plans import incremental, layers_sql, refresh, refresh_sql
+from riskframes.operators.series import price_volatility, unit_var
+from riskframes.plans import csv_drops, incremental, layers_sql, refresh, refresh_sql
 from riskframes.plans.desk import Desk
 from riskframes.plans.layers import AUDIT_COLUMNS, CONTRACT_RISK_COLUMNS, VOLATILITY_COLUMNS
 from riskframes.settings import HISTORY_CUTOFF
 from riskframes.sources import tables
-from tests.comparison import assert_matches_sql, tuples
-from tests.inputs import at, frame
+from tests.comparison import assert_matches_sql, assert_same_rows, tuples
+from tests.inputs import at, day, frame
 
 
-def writes(warehouse, table):
-    return len(os.listdir(warehouse.path(table)))
-
-
-def test_the_refresh_resumes_at_its_first_unfinished_task(spark, awkward_dir, warehouse, stop_before_completing):
+def test_the_refresh_resumes_at_its_first_unfinished_task(
+    spark, awkward_dir, warehouse, stop_before_completing, files_of
+):
     def run():
         return refresh.risk_refresh_job(spark, awkward_dir, warehouse.root)
 
@@ -27,6 +27,7 @@ def test_the_refresh_resumes_at_its_first_unfinished_task(spark, awkward_dir, wa
     with pytest.raises(InterruptedError):
         run()
     assert not warehouse.exists(tables.MODEL_RUNS)
+    silver = files_of(tables.SILVER_PRICES)
 
     stop_before_completing(tables.CONTRACT_RISK_RANKING)
     with pytest.raises(InterruptedError):
@@ -35,10 +36,11 @@ def test_the_refresh_resumes_at_its_first_unfinished_task(spark, awkward_dir, wa
 
     assert_matches_sql(run(), awkward_dir, refresh_sql.CONTROL_TOTALS)
     assert_matches_sql(warehouse.read(tables.CONTRACT_RISK_RANKING), awkward_dir, layers_sql.CONTRACT_RISK_RANKING)
-    assert writes(warehouse, tables.SILVER_PRICES) == writes(warehouse, tables.MODEL_RUNS) == 1
+    assert files_of(tables.SILVER_PRICES) == silver
+    assert warehouse.read(tables.MODEL_RUNS).count() == 1
 
     assert_matches_sql(run(), awkward_dir, refresh_sql.CONTROL_TOTALS)
-    assert writes(warehouse, tables.SILVER_PRICES) == 2
+    assert files_of(tables.SILVER_PRICES).isdisjoint(silver)
 
 
 def test_overlapping_deliveries_store_each_load_once(spark, warehouse, stop_before_completing):
@@ -54,17 +56,20 @@ def test_overlapping_deliveries_store_each_load_once(spark, warehouse, stop_befo
     assert tuples(incremental.loads_per_day(warehouse), "table_name", "loads", "row_count") == [("fx_rates", 4, 8)]
 
 
-def test_a_backfill_displaces_later_quotes_and_a_repeat_writes_nothing(spark, awkward_dir, warehouse):
+def test_a_backfill_displaces_later_quotes_and_a_repeat_writes_nothing(spark, awkward_dir, warehouse, files_of):
     feed, missed = Desk(spark, awkward_dir).table("commodity_prices"), F.col("source") == "a"
+    files = []
     for number, delivery in ((1, feed.where(~missed)), (2, feed.where(missed)), (2, feed.where(missed))):
         incremental.merge_prices(warehouse, delivery, number)
-        incremental.update_volatility(warehouse, delivery)
+        incremental.update_volatility(warehouse, clean_prices(delivery))
+        files.append((files_of(tables.SILVER_PRICES), files_of(tables.PRICE_VOLATILITY)))
     prices, volatility = warehouse.read(tables.SILVER_PRICES), warehouse.read(tables.PRICE_VOLATILITY)
     assert_matches_sql(prices.drop(*AUDIT_COLUMNS), awkward_dir, layers_sql.SILVER_PRICES)
     assert_matches_sql(volatility.select(*VOLATILITY_COLUMNS), awkward_dir, layers_sql.PRICE_VOLATILITY)
-    provenance = warehouse.read(tables.MERGED_PRICES).select("inserted_by", "written_by").distinct()
+    assert_matches_sql(warehouse.read(tables.UNIT_VAR), awkward_dir, layers_sql.UNIT_VAR)
+    provenance = prices.select("inserted_by", "written_by").distinct()
     assert tuples(provenance) == [(1, 1), (1, 2), (2, 2)]
-    assert writes(warehouse, tables.SILVER_PRICES) == writes(warehouse, tables.PRICE_VOLATILITY) == 2
+    assert files[0] != files[1] == files[2]
 
 
 def test_a_contract_update_stopped_between_its_tables_still_converges(
@@ -79,3 +84,78 @@ def test_a_contract_update_stopped_between_its_tables_still_converges(
     incremental.update_contract_risk(warehouse, *later)
     stored = warehouse.read(tables.CONTRACT_RISK).select(*CONTRACT_RISK_COLUMNS)
     assert_matches_sql(stored, awkward_dir, layers_sql.CONTRACT_RISK)
+
+
+def test_one_late_quote_reads_and_rewrites_only_its_own_partitions(spark, warehouse, files_of):
+    def prices(*quotes):
+        rows = [(day(n).isoformat(), name, price, "USD/t", "dealer", at("2025-01-01")) for name, n, price in quotes]
+        return clean_prices(frame(spark, "commodity_prices", rows))
+
+    table = tables.PRICE_VOLATILITY
+    history = [(name, number, 100.0 + number % 7) for name in "ABCDEF" for number in range(0, 360, 2)]
+    incremental.update_volatility(warehouse, prices(*history[1:]))
+    incremental.update_volatility(warehouse, prices(history[0]))
+    before = files_of(table)
+    # Deliberately corrupted, so that reading any distant month would fail.
+    for file in (file for file in before if file.parts[0][-5:-3] not in ("05", "06", "07")):
+        Path(warehouse.path(table), file).write_bytes(b"unreadable")
+
+    incremental.update_volatility(warehouse, prices(("A", 161, 200.0)))
+    assert [file.parts[0] for file in before - files_of(table)] == ["period=2024-06-01"]
+    expected = unit_var(price_volatility(prices(*history, ("A", 161, 200.0))))
+    assert_same_rows(warehouse.read(tables.UNIT_VAR).toArrow(), expected.toArrow())
+
+
+def test_backfills_split_and_rivals_undo_contract_versions(spark, warehouse, stop_before_completing):
+    def merge(*sent):
+        rows = [("C", "Tin", tonnes, 10.0, 5.0, "Acme", "2024-01-01", at(f"2024-01-0{n}")) for n, tonnes in sent]
+        incremental.merge_contract_versions(warehouse, frame(spark, "physical_contracts", rows))
+        return tuples(warehouse.read(tables.CONTRACT_VERSIONS), "version_no", "quantity_mt", "notional_change_usd")
+
+    assert merge((1, 1.0), (3, 1.0)) == [(1, 1, None)]
+    stop_before_completing(tables.CONTRACT_SIGHTINGS)
+    with pytest.raises(InterruptedError):
+        merge((2, 4.0))
+    assert merge((2, 4.0)) == [(1, 1, None), (2, 4, 30), (3, 1, -30)]
+    assert merge((2, 1.0)) == [(1, 1, None)]
+
+
+def test_an_unstamped_delivery_goes_through_the_layers_one_by_one(spark, warehouse, tmp_path, stop_before_completing):
+    feeds = {
+        "commodity_prices": [(f"2024-01-0{n}", "Tin", 10.0 * n, "USD/t", "dealer", None) for n in (1, 2, 3)],
+        "fx_rates": [("2024-01-01", "EUR", 1.1, None), ("2024-01-01", None, 1.1, None)],
+        "physical_contracts": [("C", "Tin", 2.0, 10.0, 5.0, "Acme", "2024-01-01", None)],
+    }
+    folder = write_inputs(tmp_path / "delivery", feeds)
+
+    def run(*layers):
+        totals = incremental.delivery_refresh(spark, folder, warehouse.root, at("2024-02-01"), layers)
+        return dict(tuples(totals.groupBy("layer").sum("row_count")))
+
+    assert run("bronze") == {"bronze": 5, "silver": 0, "gold": 0}
+    stop_before_completing(tables.UNIT_VAR)
+    with pytest.raises(InterruptedError):
+        run("silver", "gold")
+    assert run(*incremental.LAYERS) == {"bronze": 5, "silver": 5, "gold": 5}
+    assert warehouse.read(tables.FX_FEED.quarantine).count() == 1
+
+
+def test_a_stopped_sweep_of_real_folders_loads_each_file_once(spark, warehouse, tmp_path, stop_before_completing):
+    def drop(name, *lines):
+        (tmp_path / "fx").mkdir(exist_ok=True)
+        (tmp_path / "fx" / name).write_text("\n".join(lines) + "\n")
+
+    good = "F1,EUR,2024-01-02,1.1,,,dealer"
+    drop("first 1+1%.csv", ",".join(tables.FX_CSV.fields), good, "", "cut,short", good)
+    stop_before_completing(tables.FX_CSV.quarantine)
+    with pytest.raises(InterruptedError):
+        csv_drops.csv_sweep(spark, str(tmp_path), warehouse.root)
+    csv_drops.csv_sweep(spark, str(tmp_path), warehouse.root)
+    drop("second.csv", "END")
+    assert tuples(csv_drops.csv_sweep(spark, str(tmp_path), warehouse.root)) == [
+        ("fx", "first 1+1%.csv", 1, 5, 2, 1, 2),
+        ("fx", "second.csv", 2, 1, 0, 1, 0),
+    ]
+    assert tuples(warehouse.read(tables.FX_CSV.bronze), "file_name") == [("first 1+1%.csv",)] * 2
+    quarantined = tuples(warehouse.read(tables.FX_CSV.quarantine), "file_name", "raw_line")
+    assert quarantined == [("first 1+1%.csv", "cut,short"), ("second.csv", "END")]

@@ -10,9 +10,8 @@ from pyspark.errors import StreamingQueryException
 from riskframes.operators.cleaning import clean_trade_book
 from riskframes.operators.margin import with_margin_rates
 from riskframes.plans.desk import Desk
-from riskframes.sources import tables
+from riskframes.sources import storage, tables
 from riskframes.sources.inputs import INPUTS, standard_schedule
-from riskframes.sources.warehouse import Table
 from riskframes.streaming import feeds, margins, monitor
 from riskframes.streaming.replay import replay
 from riskframes.streaming.runner import read_arrivals
@@ -90,6 +89,8 @@ def test_a_contract_is_rated_once_by_its_first_version(spark, warehouse, deliver
     send()
     send(*(version(name, "Nickel", 9.0, "2034-01-01") for name in "ABC"))
     assert tuples(warehouse.read(tables.CONTRACT_RISK), "contract_id", "worst_case_usd") == [("A", 30), ("C", 90)]
+    send(version("A", "Tin", 1.0, "2020-01-01"), version("C", "Nickel", 2.0, "2020-01-01"))
+    assert tuples(warehouse.read(tables.CONTRACT_RISK), "contract_id", "worst_case_usd") == [("C", 20)]
 
 
 def test_contracts_are_not_rated_without_a_value_at_risk_table(deliver):
@@ -108,6 +109,12 @@ def test_an_interval_split_over_batches_keeps_one_exact_row(warehouse, deliver,
     assert [row[1:] for row in tuples(warehouse.read(tables.FEED_MONITOR))] == [(4, 1, 1, 9, 2), (1, 1, 0, None, 0)]
 
 
+def test_the_monitor_counts_a_load_that_is_months_out_of_order(warehouse, deliver):
+    for arrival in ("2024-01-10 10:00", "2024-09-01 10:00", "2024-01-10 10:05"):
+        deliver(monitor.monitor_quotes, "commodity_prices", quote(9, 1.0, arrival))
+    assert [row[1:] for row in tuples(warehouse.read(tables.FEED_MONITOR))] == [(2, 0, 0, 0, 1), (1, 0, 1, 235, 1)]
+
+
 def test_margins_carry_prices_across_restarts_and_keep_earlier_snapshots(spark, warehouse, deliver, book):
     job = partial(margins.refresh_margins, rated_book=book, fx_records=frame(spark, "fx_records", []))
     send = partial(deliver, job, "price_records")
@@ -127,23 +134,34 @@ def test_an_alert_is_raised_once_in_the_batch_that_triggers_it(warehouse, delive
     assert tuples(warehouse.read(tables.MARGIN_ALERTS), "contract_id") == [("NI",)]
     send(*(price_record(code, day(1), 50.0, at("2024-01-07")) for code in ("Ni", "Co")))
     assert tuples(warehouse.read(tables.MARGIN_ALERTS), "contract_id", "price_usd") == [("CO", 50), ("NI", 100)]
+    send(price_record("Ni", day(1), 70.0, at("2024-01-02")))
+    assert tuples(warehouse.read(tables.MARGIN_ALERTS), "contract_id", "price_usd") == [("CO", 50), ("NI", 70)]
 
 
-def test_a_second_replay_delivers_only_what_is_new(spark, warehouse, tmp_path):
-    quotes = [quote(number, 1.0, f"2024-01-0{number + 1}") for number in range(5)]
+def test_a_second_replay_delivers_the_loads_it_lacks_however_old(spark, warehouse, tmp_path):
+    afternoons, mornings = ([quote(n, 1.0, f"2024-01-0{n + 1} {hour}:00") for n in range(3)] for hour in (15, 10))
     job = partial(feeds.ingest_bronze, feed=tables.PRICE_FEED)
-    for count in (3, 3, 5):
-        desk = Desk(spark, write_inputs(tmp_path / f"inputs-{count}", {"commodity_prices": quotes[:count]}))
+    for quotes in (afternoons, afternoons, afternoons + mornings):
+        desk = Desk(spark, write_inputs(tmp_path / f"inputs-{len(quotes)}", {"commodity_prices": quotes}))
         replay(desk, warehouse, "commodity_prices", job, batches=2)
-        assert warehouse.read(tables.PRICE_FEED.bronze).count() == count
+        stored = warehouse.read(tables.PRICE_FEED.bronze).drop("write_id")
+        assert tuples(stored) == tuples(desk.table("commodity_prices"))
 
 
-def test_a_replay_killed_while_landing_files_doubles_nothing(spark, warehouse, tmp_path, stop_before_completing):
+def test_a_replay_killed_while_landing_files_doubles_nothing(spark, warehouse, tmp_path):
     quotes = [quote(number, 1.0, f"2024-01-0{number + 1}") for number in range(4)]
     desk = Desk(spark, write_inputs(tmp_path / "inputs", {"commodity_prices": quotes}))
-    run = partial(replay, desk, warehouse, "commodity_prices", partial(feeds.ingest_bronze, feed=tables.PRICE_FEED), 2)
-    stop_before_completing(Table("landing.commodity_prices", {}), skip=1)
-    with pytest.raises(InterruptedError):
-        run()
-    run()
+    failing = desk.table("commodity_prices").repartition(4).where("assert_true(date < '2024-01-04') is null")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        storage.land(failing, f"{warehouse.root}/landing/commodity_prices")
+    replay(desk, warehouse, "commodity_prices", partial(feeds.ingest_bronze, feed=tables.PRICE_FEED), batches=1)
     assert warehouse.read(tables.PRICE_FEED.bronze).count() == len(quotes)
+
+
+def test_a_stream_with_a_new_checkpoint_skips_no_new_rows(spark, warehouse, tmp_path):
+    for price in (1.0, 2.0):
+        inputs = write_inputs(tmp_path / str(price), {"commodity_prices": [quote(0, price, "2024-01-01")]})
+        stream = read_arrivals(spark, f"{inputs}/commodity_prices.*", "commodity_prices")
+        writer = feeds.ingest_bronze(stream, warehouse, tables.PRICE_FEED).trigger(availableNow=True)
+        writer.start(checkpointLocation=f"{inputs}/progress").awaitTermination()
+    assert tuples(warehouse.read(tables.PRICE_FEED.bronze), "price_usd") == [(1,), (2,)]

@@ -148,7 +148,7 @@ def test_components_of_two_equally_weighted_assets(spark):
     holdings = portfolios.net_holdings(frame(spark, "portfolio_weights", [("P", "A", None), ("P", "B", None)]))
     components = attribution.component_var(returns, holdings, frame(spark, "portfolios", [("P", None, None, None)]))
     assert tuples(components, "component_var_usd", "euler_var_usd") == [(159.94, 12_924.81), (196.29, 15_862.27)]
-    assert attribution.component_maps(components).collect() == [("P", 0, {"A": 159.94, "B": 196.29})]
+    assert attribution.component_maps(components).collect() == [("P", {"A": 159.94, "B": 196.29})]
 
 
 def test_a_portfolio_with_pure_drift_has_no_euler_split(spark):
@@ -160,12 +160,9 @@ def test_a_portfolio_with_pure_drift_has_no_euler_split(spark):
     assert set(tuples(components, "component_var_usd", "euler_var_usd")) == {(0, None)}
 
 
-def test_a_huge_portfolio_continues_its_map_in_further_rows(spark):
-    rows = [("P", f"S{number}", 40, float(number)) for number in range(40)]
-    layout = "portfolio_id string, commodity_upper string, holdings bigint, component_var_usd double"
-    parts = attribution.component_maps(frame(spark, layout, rows), holdings_per_map=10).collect()
-    assert len(parts) == 4
-    assert sorted(amount for part in parts for amount in part.component_var.values()) == list(range(40))
+def test_a_huge_portfolio_still_has_one_map(spark):
+    rows = spark.range(120_000).selectExpr("'P' portfolio_id", "string(id) commodity_upper", "1d component_var_usd")
+    assert tuples(attribution.component_maps(rows).selectExpr("size(component_var) as size")) == [(120_000,)]
 
 
 def test_a_covariance_matrix_cut_into_blocks_has_every_pair_once(spark):

@@ -1,5 +1,4 @@
 from datetime import date
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +12,8 @@ from tests.inputs import frame
 
 COLUMNS = {"id": "string", "day": "date", "x": "int"}
 PLAIN = Table("test.plain", COLUMNS, key=("id", "day"))
-MONTHLY = Table("test.monthly", COLUMNS, key=("id", "day"), day="day", grain="month")
+MONTHLY = Table("test.monthly", COLUMNS, key=("id", "day"), day="day", bucket_by="id")
+DAILY = Table("test.daily", COLUMNS, key=("id", "day"), partition_by=("day",))
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 
 both_layouts = pytest.mark.parametrize("table", [PLAIN, MONTHLY], ids=lambda table: table.name)
@@ -32,11 +32,31 @@ def test_a_table_never_written_is_empty_and_typed(warehouse, table):
 
 
 @both_layouts
-def test_replace_displaces_everything_but_leaves_running_readers_alone(warehouse, rows, table):
-    first = warehouse.replace(table, rows(("a", MAY, 1)))
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_plain_spark_reads_a_replaced_table_by_name_or_path(spark, tmp_path, rows, table, file_format):
+    warehouse = Warehouse(spark, str(tmp_path / "desk's risk"), f"risk_{tmp_path.name}", file_format)
+    warehouse.replace(table, rows(("a", MAY, 1)))
     warehouse.replace(table, rows(("b", JUNE, None)))
-    assert tuples(Warehouse(warehouse.spark, warehouse.root).read(table)) == [("b", JUNE, None)]
-    assert tuples(first) == [("a", MAY, 1)]
+    by_name = spark.read.table(f"risk_{tmp_path.name}.{table.name.replace('.', '_')}")
+    by_path = spark.read.load(warehouse.path(table), file_format)
+    assert tuples(by_name, *COLUMNS) == tuples(by_path, *COLUMNS) == [("b", JUNE, None)]
+
+
+@both_layouts
+def test_another_catalog_finds_the_tables_and_their_layout(spark, tmp_path, rows, table):
+    Warehouse(spark, str(tmp_path), file_format="orc", buckets=7).replace(table, rows(("a", MAY, 1), ("b", JUNE, 1)))
+    later = Warehouse(spark, str(tmp_path), database=f"later_{tmp_path.name}")
+    later.upsert(table, rows(("a", MAY, 2), ("b", JUNE, 3)))
+    assert tuples(later.read(table)) == [("a", MAY, 2), ("b", JUNE, 3)]
+
+
+def test_files_that_the_warehouse_did_not_write_are_never_replaced(warehouse, rows):
+    foreign = Path(warehouse.path(PLAIN), "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep")
+    with pytest.raises(FileExistsError):
+        warehouse.replace(PLAIN, rows(("a", MAY, 1)))
+    assert foreign.read_text() == "keep"
 
 
 @both_layouts
@@ -48,57 +68,61 @@ def test_upsert_inserts_updates_and_keeps_the_rest(warehouse, rows, table):
     assert tuples(warehouse.read(table)) == [("a", MAY, 1), ("a", JUNE, 2), ("b", JUNE, 1), ("c", JUNE, 2)]
 
 
-def test_upsert_rewrites_only_the_periods_it_touches(warehouse, rows):
-    warehouse.replace(MONTHLY, rows(("a", MAY, 1), ("a", JUNE, 1)))
-    warehouse.upsert(MONTHLY, rows(("a", JUNE, 2)))
-    assert [Path(folder).name for folder in warehouse.superseded(MONTHLY)] == ["period=2025-06-01"]
-
-
-def test_upserting_only_new_keys_rewrites_nothing(warehouse, rows):
-    warehouse.replace(MONTHLY, rows(("a", MAY, 1)))
-    warehouse.upsert(MONTHLY, rows(("b", MAY, 2), ("b", JUNE, 2)))
-    assert warehouse.read(MONTHLY).count() == 3
-    assert not warehouse.superseded(MONTHLY)
-
+def test_upsert_rewrites_only_the_partitions_that_lose_a_row(warehouse, rows, files_of):
+    warehouse.replace(MONTHLY, rows(*((name, month, 1) for name in "abcdefgh" for month in (MAY, JUNE))))
+    before = files_of(MONTHLY)
+    warehouse.upsert(MONTHLY, rows(("a", JUNE, 2), ("new", MAY, 2)))
+    assert len(before) == 4
+    assert [file.parts[0] for file in before - files_of(MONTHLY)] == ["period=2025-06-01"]
+    assert tuples(warehouse.read(MONTHLY).groupBy("x").count()) == [(1, 15), (2, 2)]
 
-def test_reading_recent_rows_leaves_older_periods_unopened(warehouse, rows):
-    recent = [("c", date(2025, 5, 20), 3), ("d", JUNE, 4)]
-    warehouse.replace(MONTHLY, rows(("a", date(2025, 4, 30), 1), ("b", MAY, 2), *recent))
-    since_mid_may = warehouse.read(MONTHLY, since=date(2025, 5, 20))
-    assert tuples(since_mid_may) == recent
-    assert not any("2025-04" in file for file in since_mid_may.inputFiles())
-    assert tuples(warehouse.read_latest(MONTHLY)) == recent[1:]
 
+def test_reading_near_some_rows_leaves_other_partitions_unopened(warehouse, rows):
+    warehouse.replace(MONTHLY, rows(("a", date(2025, 4, 30), 1), ("a", MAY, 2), ("a", JUNE, 3)))
+    near = warehouse.read(MONTHLY, near=rows(("a", date(2025, 5, 20), 0)))
+    assert tuples(near) == [("a", MAY, 2)]
+    assert len(near.inputFiles()) == 1
 
-def test_different_periods_can_be_written_side_by_side(warehouse, rows):
-    months = [("a", date(2025, month, 1), month) for month in range(1, 7)]
-    run_together(warehouse.spark, [partial(warehouse.replace_period, MONTHLY, row[1], rows(row)) for row in months])
-    assert tuples(warehouse.read(MONTHLY)) == months
 
-
-def test_a_period_can_be_replaced_by_no_rows(warehouse, rows):
-    warehouse.replace(MONTHLY, rows(("a", MAY, 1), ("a", JUNE, 1)))
-    warehouse.replace_period(MONTHLY, JUNE, rows())
-    assert tuples(warehouse.read(MONTHLY)) == [("a", MAY, 1)]
+def test_a_partition_can_be_replaced_by_other_rows_or_none(warehouse, rows):
+    warehouse.replace(DAILY, rows(("a", MAY, 1), ("a", JUNE, 1)))
+    assert tuples(warehouse.replace_partition(DAILY, rows(("b", JUNE, 2)), day=JUNE)) == [("b", JUNE, 2)]
+    warehouse.replace_partition(DAILY, rows(), day=JUNE)
+    assert tuples(warehouse.read(DAILY)) == [("a", MAY, 1)]
 
 
 @both_layouts
-def test_a_repeated_write_id_adds_nothing(warehouse, rows, table):
-    warehouse.append(table, rows(("a", MAY, 1)), "batch-1")
-    warehouse.append(table, rows(("b", MAY, 1)), "batch-11")
-    assert tuples(warehouse.append(table, rows(("c", MAY, 1)), "batch-1")) == [("a", MAY, 1)]
-    assert warehouse.read(table).count() == 2
+def test_deleting_may_empty_a_partition_or_the_table(warehouse, rows, table):
+    warehouse.replace(table, rows(("a", MAY, 1), ("a", JUNE, 1)))
+    warehouse.delete(table, rows(("a", JUNE, 0)))
+    assert tuples(warehouse.read(table)) == [("a", MAY, 1)]
+    warehouse.delete(table, rows(("a", MAY, 0)))
+    assert warehouse.read(table).isEmpty()
 
 
 @both_layouts
-def test_a_stopped_write_is_invisible_and_can_be_retried(warehouse, rows, table, stop_before_completing):
-    warehouse.replace(table, rows(("a", MAY, 1), ("b", MAY, 1)))
+@pytest.mark.parametrize("change", [("a", MAY, 2), ("c", MAY, 2)], ids=["update", "insert"])
+def test_a_change_stopped_halfway_is_finished_by_the_next_job(
+    warehouse, rows, table, change, stop_before_completing, files_of
+):
+    stored = {"a": ("a", MAY, 1), "b": ("b", MAY, 1)}
+    warehouse.replace(table, rows(*stored.values()))
+    before = files_of(table)
     stop_before_completing(table)
     with pytest.raises(InterruptedError):
-        warehouse.upsert(table, rows(("a", MAY, 2)))
-    assert tuples(warehouse.read(table)) == [("a", MAY, 1), ("b", MAY, 1)]
-    warehouse.upsert(table, rows(("a", MAY, 2)))
-    assert tuples(warehouse.read(table)) == [("a", MAY, 2), ("b", MAY, 1)]
+        warehouse.upsert(table, rows(change))
+    # As if the job had died before its new files were in place.
+    for file in files_of(table) - before:
+        Path(warehouse.path(table), file).unlink()
+    restarted = Warehouse(warehouse.spark, warehouse.root, database=f"{warehouse.database}_restarted")
+    assert tuples(restarted.read(table)) == list((stored | {change[0]: change}).values())
+
+
+def test_a_table_whose_replacement_was_stopped_counts_as_missing(warehouse, rows, stop_before_completing):
+    stop_before_completing(PLAIN)
+    with pytest.raises(InterruptedError):
+        warehouse.replace(PLAIN, rows(("a", MAY, 1)))
+    assert not warehouse.exists(PLAIN)
 
 
 def test_a_stored_table_is_not_built_again(warehouse, rows):
@@ -106,11 +130,6 @@ def test_a_stored_table_is_not_built_again(warehouse, rows):
     assert tuples(warehouse.read_or_build(PLAIN, lambda: rows(("b", MAY, 2)))) == [("a", MAY, 1)]
 
 
-def test_a_registered_table_can_be_queried_by_name(spark, warehouse, rows):
-    warehouse.replace(MONTHLY, rows(("a", MAY, 1), ("a", JUNE, 2)))
-    assert spark.sql(f"SELECT sum(x) FROM {warehouse.register(MONTHLY)}").first()[0] == 3
-
-
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     files = storage.materialize(spark.range(3)).inputFiles()
     assert files and all(storage.shared_folder(spark).removeprefix("file:") in file for file in files)
