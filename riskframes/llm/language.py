@@ -62,9 +62,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the rows that have both `lang` and `text`; without any, the model knows no language.
 
-    About `docs_per_language` whole texts of each language are used, chosen by their hash. The words stay
-    on the cluster, and only one count per language and piece comes back. Single bytes are added to the
-    pieces, so that every text can be cut.
+    About `docs_per_language` whole texts of each language are used, chosen by their hash; copies count
+    once. The words stay on the cluster, and only one count per language and piece comes back. Single
+    bytes are added to the pieces, so that every text can be cut.
     """
     spark = docs.sparkSession
     pieces = sorted({*filter(None, pieces), *(bytes([code]) for code in range(256))})
@@ -77,7 +77,7 @@ def fit_languages(
         use_small_batches(spark)
         language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         sample = labelled.where(uniform("text") * F.lit(list(sizes.values()))[language] < docs_per_language)
-        tallies = sample.select(language.alias("language"), "text").mapInArrow(_tally, _TALLIES)
+        tallies = sample.select(language.alias("language"), "text").distinct().mapInArrow(_tally, _TALLIES)
         vocabulary = stage(spread(tallies, "language", "word").groupBy("language", "word").agg(F.sum("n").alias("n")))
         trie = spark.sparkContext.broadcast(_build_trie(pieces))
         for _ in range(iterations):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskframes.llm import hyperminhash
 from riskframes.llm.arrays import offsets_of, ranges, sum_pieces
 from riskframes.llm.components import Similar, connected_components, links_within_groups
-from riskframes.llm.frames import over_texts, own_columns, spare_name, stage
+from riskframes.llm.frames import over_texts, spare_name, stage
 from riskframes.llm.words import LOWER_CASE, Words, fold_windows
 
 
@@ -78,13 +78,16 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 
     Of the rows that share a kept id, that with the first text in code point order stays. Rows without an id all stay.
     """
-    name, position = spare_name(), spare_name()
-    losers = stage(near_duplicate_groups(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias(name)))
-    has_id = F.col("doc_id").isNotNull()
-    winners = docs.where(has_id).join(losers, F.col("doc_id") == F.col(name), "left_anti")
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    numbered = winners.withColumn(position, F.row_number().over(by_text))
-    return numbered.where(F.col(position) == 1).select(own_columns(docs)).union(docs.where(~has_id))
+    groups = near_duplicate_groups(docs, **options)
+    ids = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions, name = stage(ids.where(~F.col("kept") | (F.col("n") > 1))), spare_name()
+
+    def those(listed: DataFrame, how: str) -> DataFrame:
+        return docs.join(listed.select(F.col("doc_id").alias(name)), F.col("doc_id") == F.col(name), how)
+
+    position = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
+    repeated = those(stage(exceptions.where("kept")), "left_semi").withColumn(name, position)
+    return those(exceptions, "left_anti").union(repeated.where(F.col(name) == 1).drop(name))
 
 
 def _buckets(sketches: DataFrame, band_size: int) -> DataFrame:

@@ -193,7 +193,8 @@ def _calls_json(text: Column) -> Column:
     def serialise(call: Column) -> Column:
         parsed = call["call_id"].isNotNull() & call["name"].isNotNull() & call["arguments"].isNotNull()
         needs = F.when(F.size(call["depends_on"]) > 0, _json(F.sort_array(F.array_distinct(call["depends_on"]))))
-        whole = _object(arguments=call["arguments"], depends_on=needs, id=_json(call["call_id"]), name=_json(call["name"]))
+        call_id, name = _json(call["call_id"]), _json(call["name"])
+        whole = _object(arguments=call["arguments"], depends_on=needs, id=call_id, name=name)
         return F.when(parsed, whole).otherwise(_object(malformed=_json(call["block"])))
 
     return _array(F.transform(_ordered_calls(text), serialise))

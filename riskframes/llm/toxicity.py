@@ -66,7 +66,7 @@ def fit_toxicity(
     use_small_batches(docs.sparkSession)
     label = F.col("toxic").cast("int")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = stage(sample.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
     shares = max(1, ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_task))
