@@ -61,12 +61,13 @@ def source_scorecard(feed: DataFrame) -> DataFrame:
     quotes = valid_quotes(named).drop("commodity", "unit")
     same_day = Window.partitionBy(*QUOTE_KEY)
     sources, consensus = F.count("*").over(same_day), F.median("price").over(same_day)
+    deviation = 100 * F.abs(F.col("price") - consensus) / consensus
     contributions = materialize(
         first_per_key(quotes, [*QUOTE_KEY, "source"], ["ingestion_ts", "price"]).select(
             "source",
             (sources == 1).alias("sole"),
             (F.col("ingestion_ts") == F.min("ingestion_ts").over(same_day)).alias("first"),
-            F.when(sources >= CONSENSUS_SOURCES, 100 * F.abs(F.col("price") - consensus) / consensus).alias("deviation"),
+            F.when(sources >= CONSENSUS_SOURCES, deviation).alias("deviation"),
             F.xxhash64(*QUOTE_KEY).alias("tie_break"),
         )
     )

@@ -39,7 +39,7 @@ def margin_close(
     as_of: date = VALUATION_DATE,
     threshold: float = CALL_THRESHOLD,
 ) -> DataFrame:
-    """Close a trading day: validate, margin the book, store snapshot, summary and dashboards, and return their totals."""
+    """Close a trading day: validate, margin the book, store snapshot, summary and dashboards, and total them."""
     desk = Desk(spark, data_dir, output_dir)
     _store_valid_records(desk)
     return _close_margins(desk, as_of, threshold)
@@ -69,7 +69,7 @@ def portfolio_close(
     parametric_window: int = PARAMETRIC_WINDOW,
     historical_window: int = HISTORICAL_WINDOW,
 ) -> DataFrame:
-    """Store a date's value-at-risk under both methods, from the silver prices that were known by the end of that day."""
+    """Store a date's value-at-risk under both methods, from the silver prices known by the end of that day."""
     desk = Desk(spark, data_dir, output_dir)
     _close_portfolios(desk, _store_known_returns(desk, as_of), as_of, parametric_window, historical_window)
     return desk.warehouse.read(tables.VAR_CLOSES).where(F.col("calculation_date") == as_of)
@@ -168,7 +168,9 @@ def _store_known_returns(desk: Desk, as_of: date) -> DataFrame:
     return warehouse.replace(tables.PRICE_RETURNS, series.daily_returns(known))
 
 
-def _close_portfolios(desk: Desk, returns: DataFrame, as_of: date, parametric_window: int, historical_window: int) -> None:
+def _close_portfolios(
+    desk: Desk, returns: DataFrame, as_of: date, parametric_window: int, historical_window: int
+) -> None:
     windows = {PARAMETRIC: parametric_window, HISTORICAL: historical_window}
 
     def results(daily: DataFrame, method: str) -> DataFrame:
@@ -181,6 +183,7 @@ def _close_portfolios(desk: Desk, returns: DataFrame, as_of: date, parametric_wi
     def store_results() -> None:
         daily = latest_per_key(portfolio_returns(returns, desk.holdings()), PORTFOLIO, as_of, max(windows.values()))
         with materialized(daily) as stored:
-            desk.warehouse.replace_partitions(tables.VAR_CLOSES, results(stored, PARAMETRIC).union(results(stored, HISTORICAL)))
+            both = results(stored, PARAMETRIC).union(results(stored, HISTORICAL))
+            desk.warehouse.replace_partitions(tables.VAR_CLOSES, both)
 
     run_together(desk.spark, [store_results, *(partial(set_aside_portfolios, desk, method) for method in windows)])

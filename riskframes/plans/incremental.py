@@ -150,7 +150,8 @@ def update_contract_risk(warehouse: Warehouse, quotes: DataFrame, contracts: Dat
 def ingest_delivery(warehouse: Warehouse, delivery: Mapping[str, DataFrame], loaded_at: datetime) -> None:
     """Stamp the three feeds, given by their input names, with one load time, and store them unless that load is."""
     stamped = {name: rows.withColumn("ingestion_ts", F.lit(loaded_at)) for name, rows in delivery.items()}
-    run_together(warehouse.spark, [partial(append_loads, warehouse, feed, stamped[feed.source]) for feed in tables.FEEDS])
+    appends = [partial(append_loads, warehouse, feed, stamped[feed.source]) for feed in tables.FEEDS]
+    run_together(warehouse.spark, appends)
 
 
 def update_silver(warehouse: Warehouse, since: datetime) -> None:

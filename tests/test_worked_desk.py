@@ -54,6 +54,7 @@ def assert_rows(result, *expected, tolerance=1e-9):
 @pytest.fixture(scope="module")
 def desk(spark, tmp_path_factory):
     days = [june(number) for number in range(2, 6)]
+    feed = quotes("Nickel", [100, 110, 99, 99], days) + quotes("Copper", [10, 8, 10, 10], days)
     rival = ("2025-06-03", "NICKEL", 121.0, "USD/t", "b", at("2025-07-02"))
     euro = [("2025-05-30", 1.0), ("2025-05-31", 1.1), ("2025-06-30", 0.99), ("2025-09-02", 5.0)]
     files = {"contracts": TRADES, "prices": [row[:-1] for row in PRICE_RECORDS], "fx": FX_RECORDS}
@@ -62,7 +63,7 @@ def desk(spark, tmp_path_factory):
         "price_records": PRICE_RECORDS,
         "fx_records": FX_RECORDS,
         "margin_schedule": SCHEDULE,
-        "commodity_prices": [*quotes("Nickel", [100, 110, 99, 99], days), *quotes("Copper", [10, 8, 10, 10], days), rival],
+        "commodity_prices": [*feed, rival],
         "fx_rates": [(when, "EUR", rate, at("2025-09-03")) for when, rate in [*euro, euro[1]]],
         "physical_contracts": [
             ("C1", "Nickel", 10_000.0, 90.0, 10.0, "Acme", "2025-06-04", at("2025-06-04")),
@@ -216,7 +217,8 @@ def test_portfolio_profile(desk):
 def test_the_grid_has_no_historical_figure_for_too_long_a_horizon(desk):
     grid = var_grid(*desk).where("confidence_level = 0.95")
     expected = [(days, normal_var(PORTFOLIO, 0.95, days, 1e6), 50_000 if days == 1 else None) for days in (1, 5, 10)]
-    assert_rows(grid.select("time_horizon_days", "parametric_var_usd", "historical_var_usd"), *expected, tolerance=0.005)
+    figures = grid.select("time_horizon_days", "parametric_var_usd", "historical_var_usd")
+    assert_rows(figures, *expected, tolerance=0.005)
 
 
 def test_dashboards_show_the_rolling_history(desk, warehouse):
@@ -263,8 +265,8 @@ def test_bars_and_the_scorecard(spark, tmp_path):
 
     records = [record(1, 5.0, 0.0, 1.0, 9.0), record(2, 10.0, 1.0, 7.0, 12.0), *[record(8, 20.0, 3.0, 15.0, 25.0)] * 2]
     rivals = [quote("a", 90.0, 10), quote("b", 100.0, 11), quote("c", 125.0, 11), quote("c", 100.0, 12)]
-    inputs = {"price_records": records, "commodity_prices": [*rivals, quote("a", 1.0, 10, "2025-06-03"), quote("d", 0.0, 10)]}
-    data_dir = write_inputs(tmp_path, inputs)
+    feed = [*rivals, quote("a", 1.0, 10, "2025-06-03"), quote("d", 0.0, 10)]
+    data_dir = write_inputs(tmp_path, {"price_records": records, "commodity_prices": feed})
     assert_rows(
         market_risk.dealer_price_bars(spark, data_dir).where("period != 'day'"),
         ("Ni", "month", june(1), 3, 4, 17.5, 2, 25, 1, 24),
