@@ -60,7 +60,8 @@ def robust_prune(
 ) -> np.ndarray:
     """Choose each node's neighbours, nearest first, skipping candidates that a chosen neighbour is nearer to.
 
-    Room that is left goes to those whose squared distance from all chosen is above 1 / `alpha` of their own.
+    Room that is left goes to those whose squared distance from all chosen is above 1 / `alpha` of their own,
+    and then to the nearest of the rest. An original would otherwise hide all its noisy copies from each other.
     """
     vectors, rows = points[candidates], np.arange(len(nodes))
     own = np.where(candidates == nodes[:, None], np.inf, 1 - _products(vectors, points[nodes]))
@@ -68,7 +69,7 @@ def robust_prune(
     from_chosen = np.full(own.shape, np.inf, np.float32)
     chosen = np.empty((len(nodes), degree), np.int32)
     for slot in range(degree):
-        order = np.where(from_chosen > own, own, np.where(alpha * from_chosen > own, own + 2, np.inf))
+        order = np.where(from_chosen > own, own, np.where(alpha * from_chosen > own, own + 2, own + 4))
         best = order.argmin(axis=1)
         chosen[:, slot] = np.where(np.isfinite(order[rows, best]), candidates[rows, best], nodes)
         from_chosen = np.minimum(from_chosen, 1 - products[rows, best])

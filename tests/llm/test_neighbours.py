@@ -16,12 +16,12 @@ def cloud(shape, count=3_000, dimensions=32):
         vectors *= draw.lognormal(0, 0.5, (count, 1))
     if shape == "clusters":
         vectors = vectors[draw.integers(0, 40, count)] + 0.1 * vectors
-    if shape == "a third nearly equal":
+    if shape == "noisy copies of one":
         vectors[::3] = vectors[1] + 0.01 * vectors[::3]
-    return draw.permutation(vectors)
+    return vectors
 
 
-@pytest.mark.parametrize("shape", ["even", "uneven lengths", "clusters", "a third nearly equal"])
+@pytest.mark.parametrize("shape", ["even", "uneven lengths", "clusters", "noisy copies of one"])
 def test_the_graph_finds_nine_in_ten(shape):
     vectors = cloud(shape)
     edges, queries = vamana.build_graph(vamana.on_sphere(vectors), 32, 64, 1.2), vectors[-100:]
@@ -30,12 +30,12 @@ def test_the_graph_finds_nine_in_ten(shape):
     assert np.mean([np.isin(own, beam) for own, beam in zip(best, found)]) >= 0.9
 
 
-def test_pruning_skips_a_candidate_behind_a_chosen_neighbour_unless_relaxed():
+def test_pruning_puts_candidates_behind_a_chosen_neighbour_last():
     angles = np.radians([0, 10, 20, -30, 90])
     points = np.column_stack((np.cos(angles), np.sin(angles))).astype(np.float32)
     node, candidates = np.array([0]), np.array([[0, 1, 1, 2, 3, 4]])
-    assert vamana.robust_prune(points, node, candidates, 4, 1.0).tolist() == [[1, 3, 0, 0]]
-    assert vamana.robust_prune(points, node, candidates, 4, 1.3).tolist() == [[1, 3, 4, 0]]
+    assert vamana.robust_prune(points, node, candidates, 5, 1.0).tolist() == [[1, 3, 2, 4, 0]]
+    assert vamana.robust_prune(points, node, candidates, 5, 1.3).tolist() == [[1, 3, 4, 2, 0]]
 
 
 def test_shards_and_blocks_agree_with_brute_force(spark):
