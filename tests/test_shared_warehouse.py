@@ -1,5 +1,6 @@
 """Jobs that run one after another into the same output folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from riskframes.plans import (
     incremental,
     incremental_sql,
     layers,
+    layers_sql,
     margins,
     portfolio_risk,
     portfolio_var,
@@ -30,35 +32,44 @@ VAR_JOBS = [
     (portfolio_var.rolling_parametric_var, portfolio_var_sql.ROLLING_PARAMETRIC_VAR),
     (portfolio_var.historical_var, portfolio_var_sql.HISTORICAL_VAR),
 ]
+# Each job of a sequence must give the result that it gives in a new folder.
+SEQUENCES = {
+    "contract risk twice": [(incremental.contract_risk_upsert, incremental_sql.CONTRACT_RISK_CHANGES)] * 2,
+    "volatility twice": [(incremental.gold_volatility_upsert, incremental_sql.VOLATILITY_CHANGES)] * 2,
+    "value-at-risk forwards": VAR_JOBS,
+    "value-at-risk backwards": VAR_JOBS[::-1],
+    "on stored prices": [
+        (layers.silver_prices, layers_sql.SILVER_PRICES),
+        (replay.stream_clean_prices, replay_sql.TIMELY_PRICES),
+        (closes.portfolio_risk_job, closes_sql.VAR_CLOSES),
+    ],
+    "on stored loads and contracts": [
+        (layers.bronze_ingest, layers_sql.BRONZE_INGEST),
+        (replay.stream_bronze_ingest, replay_sql.DAILY_INGESTION),
+        (layers.silver_contracts, layers_sql.SILVER_CONTRACTS),
+        (replay.stream_contract_risk, replay_sql.RATED_CONTRACTS),
+    ],
+}
 
 
-@pytest.mark.parametrize("order", [1, -1], ids=["forwards", "backwards"])
-def test_value_at_risk_jobs_give_their_fresh_results_in_any_order(spark, awkward_dir, warehouse, files_of, order):
-    for job, sql in VAR_JOBS[::order]:
-        assert_matches_sql(job(spark, awkward_dir, warehouse.root), awkward_dir, sql)
-    before = files_of(tables.VAR_RESULTS)
-    portfolio_var.rolling_historical_var(spark, awkward_dir, warehouse.root)
-    assert files_of(tables.VAR_RESULTS) == before
+@pytest.fixture(scope="module")
+def sequences(spark, awkward_dir, tmp_path_factory):
+    """All sequences, running side by side because one alone leaves most cores idle."""
 
+    def run(steps, output_dir):
+        for job, sql in steps:
+            assert_matches_sql(job(spark, awkward_dir, str(output_dir)), awkward_dir, sql)
 
-@pytest.mark.parametrize(
-    "first, second, sql",
-    [
-        (layers.silver_contracts, replay.stream_contract_risk, replay_sql.RATED_CONTRACTS),
-        (layers.silver_prices, replay.stream_clean_prices, replay_sql.TIMELY_PRICES),
-        (layers.bronze_ingest, replay.stream_bronze_ingest, replay_sql.DAILY_INGESTION),
-        (layers.silver_prices, closes.portfolio_risk_job, closes_sql.VAR_CLOSES),
-        (incremental.gold_volatility_upsert, incremental.gold_volatility_upsert, incremental_sql.VOLATILITY_CHANGES),
-        (incremental.contract_risk_upsert, incremental.contract_risk_upsert, incremental_sql.CONTRACT_RISK_CHANGES),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
-)
-def test_an_earlier_job_does_not_change_the_result(spark, awkward_dir, warehouse, first, second, sql):
-    first(spark, awkward_dir, warehouse.root)
-    assert_matches_sql(second(spark, awkward_dir, warehouse.root), awkward_dir, sql)
+    with ThreadPoolExecutor(len(SEQUENCES)) as pool:
+        yield {name: pool.submit(run, steps, tmp_path_factory.mktemp("shared")) for name, steps in SEQUENCES.items()}
+
+
+@pytest.mark.parametrize("name", SEQUENCES)
+def test_earlier_jobs_do_not_change_a_result(sequences, name):
+    sequences[name].result()
 
 
-def test_a_quote_merged_into_silver_reaches_gold_and_the_portfolios(spark, warehouse, tmp_path):
+def test_a_quote_merged_into_silver_reaches_gold_and_the_portfolios(spark, warehouse, tmp_path, files_of):
     def quote(number, price):
         return (day(number).isoformat(), "Tin", price, "USD/t", "dealer", at("2024-02-01"))
 
@@ -74,6 +85,9 @@ def test_a_quote_merged_into_silver_reaches_gold_and_the_portfolios(spark, wareh
     assert tuples(layers.gold_price_volatility(*where), "price_date", "daily_return")[-1] == (day(3), -0.5)
     assert portfolio_var.parametric_var(*where).first().observations == 3
     assert tuples(portfolio_var.rolling_historical_var(*where, window_days=2), "var_usd") == [(100_000,), (500_000,)]
+    before = files_of(tables.VAR_RESULTS)
+    portfolio_var.rolling_historical_var(*where, window_days=2)
+    assert files_of(tables.VAR_RESULTS) == before
     assert not any("commodity_prices.parquet" in file for file in portfolio_risk.portfolio_returns(*where).inputFiles())
 
     for run_date in (date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 2)):
