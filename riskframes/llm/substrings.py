@@ -47,6 +47,8 @@ def repeated_spans(
     count = partial(_count, width=width, strings_per_sort=strings_per_sort, codebook=codebook)
     findings = stage(
         docs.select(*(value.alias(name) for name, value in identity().items()), "text")
+        # Salts depend on which texts share a chunk, so a task that is run again must see them in the same order.
+        .sortWithinPartitions(*_PLACE)
         .mapInArrow(cut, _SUPER_KMERS)
         .repartition("minimiser", "salt")
         .sortWithinPartitions("minimiser")
