@@ -16,8 +16,9 @@ from riskframes.operators.rows import spread
 
 LINKS_PER_TASK = 1_000_000
 
-# About this share of a block is taken by members that join every block of their group, and so tie the blocks together.
+# Two members, and about this share of a block more, join every block of their group and so tie the blocks together.
 _SHARED_PART = 1 / 16
+_FEWEST_PER_BLOCK = 4
 _LINKS = "id long, other long"
 
 Similar = Callable[[int, np.ndarray], np.ndarray]
@@ -61,14 +62,12 @@ def links_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer
     leaves a cut group in one component, as it does for any number of near copies, nothing more can be
     learned. Otherwise every block of the members outside its largest component meets every other block.
     """
-    large = stage(
-        members.groupBy("group")
-        .agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"), F.count("*").alias("size"))
-        .select("group", F.least("blocks", F.floor(F.col("size") / 2)).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
+    members = members.withColumn("weight", F.least("weight", F.lit(ceil(block_weight / _FEWEST_PER_BLOCK))))
+    hubs = F.array(F.min("id"), F.min_by("id", F.xxhash64("id", "group"))).alias("hubs")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"), hubs)
+    large = stage(sizes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
-    everywhere = uniform("id", "group") * blocks < _SHARED_PART
+    everywhere = F.array_contains("hubs", F.col("id")) | (uniform("id", "group") * blocks < _SHARED_PART)
     homes = F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
     placed = members.join(large, "group", "left").select("group", "id", F.explode(homes).alias("tile"))
     labels = connected_components(_link_tiles(placed.withColumn("component", F.col("id")), items, comparer))
