@@ -63,6 +63,13 @@ def test_rounding_goes_away_from_zero_and_survives_huge_values(spark):
 
 def test_money_totals_are_exact(spark):
     assert spark.range(100_000).agg(sum_money(F.lit(1_234_567.01))).first()[0] == 123_456_701_000
+    beyond_doubles = frame(spark, "x double", [(1e15,), (0.01,), (-1e15,), (None,)]).coalesce(1)
+    assert beyond_doubles.agg(sum_money("x")).first()[0] == 0.01
+
+
+@pytest.mark.parametrize("amount", [1e300, INF])
+def test_money_too_large_for_cents_is_still_added(spark, amount):
+    assert evaluate(spark, "double", [amount, 1.0], sum_money("x")) == [pytest.approx(amount)]
 
 
 def test_largest_label_skips_nulls_and_breaks_ties_by_label(spark):
