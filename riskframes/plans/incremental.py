@@ -4,7 +4,7 @@ Every step reads only the partitions that the delivery can affect, works out its
 them, and upserts those. A step that is stopped, repeated or retried therefore ends in the same table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial, reduce
 
@@ -116,25 +116,33 @@ def update_volatility(warehouse: Warehouse, prices: DataFrame, refresh_var: bool
         recounted = series.monthly_totals(warehouse.read(table, near=months).join(quoted, SERIES, "left_semi"))
         warehouse.upsert(totals, recounted)
         if refresh_var:
-            monthly = warehouse.read(totals).join(quoted, SERIES, "left_semi")
+            monthly = warehouse.read(totals)
+            if warehouse.exists(tables.UNIT_VAR):
+                monthly = monthly.join(quoted, SERIES, "left_semi")
             warehouse.upsert(tables.UNIT_VAR, series.unit_var_of_totals(monthly))
 
 
-def update_ratings(warehouse: Warehouse, ids: DataFrame | None = None, follow_var: bool = True) -> None:
-    """Bring contract risk in line with the silver contracts, or with those of some `ids`.
+def update_ratings(warehouse: Warehouse, contracts: DataFrame, prices: DataFrame | None = None) -> None:
+    """Bring contract risk in line with silver for the ids of some delivered contracts.
 
-    Without `follow_var`, a contract keeps the rating it got first, however its value-at-risk moves.
+    With delivered `prices`, the contracts in their series are also re-rated if their value-at-risk moved.
+    Without, a contract keeps the rating that it got first.
     """
-    table = tables.CONTRACT_RISK
-    contracts, stored = (warehouse.read(source, near=ids) for source in (tables.SILVER_CONTRACTS, table))
-    if ids is not None:
-        contracts, stored = (rows.join(ids, "contract_id", "left_semi") for rows in (contracts, stored))
-    rated = contract_risk(contracts, warehouse.read(tables.UNIT_VAR))
-    watched = [*CONTRACT_PRECEDENCE, "pv95"] if follow_var else CONTRACT_PRECEDENCE
-    # A backfilled first version may name a commodity that is not quoted.
-    with materialized(stored.join(rated, "contract_id", "left_anti").select("contract_id")) as unrated:
-        warehouse.upsert(table, changes.differing_rows(stored, rated, table.key, watched))
-        warehouse.delete(table, unrated)
+    table, affected, watched = tables.CONTRACT_RISK, contracts.select("contract_id"), list(CONTRACT_PRECEDENCE)
+    if prices is not None:
+        book = warehouse.read(tables.SILVER_CONTRACTS).select("contract_id", F.upper("commodity").alias(SERIES))
+        affected = affected.union(book.join(prices.select(SERIES).distinct(), SERIES).select("contract_id"))
+        watched.append("pv95")
+    with materialized(affected.distinct()) as ids:
+        silver, stored = (
+            warehouse.read(source, near=ids).join(ids, "contract_id", "left_semi")
+            for source in (tables.SILVER_CONTRACTS, table)
+        )
+        rated = contract_risk(silver, warehouse.read(tables.UNIT_VAR))
+        # A backfilled first version may name a commodity that is not quoted.
+        with materialized(stored.join(rated, "contract_id", "left_anti").select("contract_id")) as unrated:
+            warehouse.upsert(table, changes.differing_rows(stored, rated, table.key, watched))
+            warehouse.delete(table, unrated)
 
 
 def update_contract_risk(warehouse: Warehouse, quotes: DataFrame, contracts: DataFrame) -> None:
@@ -144,7 +152,7 @@ def update_contract_risk(warehouse: Warehouse, quotes: DataFrame, contracts: Dat
         lambda: merge_contracts(warehouse, contracts),
     ]
     run_together(warehouse.spark, updates)
-    update_ratings(warehouse)
+    update_ratings(warehouse, contracts, cleaning.valid_quotes(quotes))
 
 
 def ingest_delivery(warehouse: Warehouse, delivery: Mapping[str, DataFrame], loaded_at: datetime) -> None:
@@ -156,16 +164,24 @@ def ingest_delivery(warehouse: Warehouse, delivery: Mapping[str, DataFrame], loa
 
 def update_silver(warehouse: Warehouse, since: datetime) -> None:
     """Merge the bronze loads from a moment on into the three silver tables."""
-    merges = zip(tables.FEEDS, (merge_prices, merge_fx_rates, merge_contracts))
-    steps = [partial(merge, warehouse, _loaded_since(warehouse, feed, since)) for feed, merge in merges]
+
+    def update(feed: tables.Feed, table: Table, merge: Callable[[Warehouse, DataFrame], None]) -> None:
+        merge(warehouse, warehouse.read_since(feed.bronze, _start(warehouse, table, since)).drop("write_id"))
+
+    steps = [
+        partial(update, tables.PRICE_FEED, tables.SILVER_PRICES, merge_prices),
+        partial(update, tables.FX_FEED, tables.SILVER_FX_RATES, merge_fx_rates),
+        partial(update, tables.CONTRACT_FEED, tables.SILVER_CONTRACTS, merge_contracts),
+    ]
     run_together(warehouse.spark, steps)
 
 
 def update_gold(warehouse: Warehouse, since: datetime) -> None:
     """Carry the silver rows that were loaded from a moment on into the three gold tables."""
-    _, prices = split_at(warehouse.read(tables.SILVER_PRICES), since)
+    _, prices = split_at(warehouse.read(tables.SILVER_PRICES), _start(warehouse, tables.PRICE_VOLATILITY, since))
+    _, contracts = split_at(warehouse.read(tables.SILVER_CONTRACTS), _start(warehouse, tables.CONTRACT_RISK, since))
     update_volatility(warehouse, prices)
-    update_ratings(warehouse)
+    update_ratings(warehouse, contracts, prices)
 
 
 def refresh_delivery(
@@ -240,5 +256,6 @@ def contract_risk_upsert(
     return compared.select(*shown, F.col("previous.risk_level").alias("previous_risk_level"), "change_kind")
 
 
-def _loaded_since(warehouse: Warehouse, feed: tables.Feed, since: datetime) -> DataFrame:
-    return warehouse.read_since(feed.bronze, since).drop("write_id")
+def _start(warehouse: Warehouse, table: Table, since: datetime) -> datetime:
+    """From when a table needs loads: all of them if it is not stored yet."""
+    return since if warehouse.exists(table) else datetime.fromtimestamp(0, timezone.utc)

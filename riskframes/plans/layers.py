@@ -90,6 +90,7 @@ def silver_prices(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store one valid quote per series and day: the earliest to arrive."""
     desk = Desk(spark, data_dir, output_dir)
     prices = clean_prices(desk.feed(tables.PRICE_FEED))
+    desk.warehouse.invalidate(tables.MERGED_LOADS)
     return desk.warehouse.replace(tables.SILVER_PRICES, prices).drop(*AUDIT_COLUMNS)
 
 

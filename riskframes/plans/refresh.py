@@ -40,6 +40,7 @@ def risk_refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def build_silver(warehouse: Warehouse) -> None:
     """Clean the three bronze tables."""
+    warehouse.invalidate(tables.MERGED_LOADS)
     _derive_together(
         warehouse,
         (tables.PRICE_FEED.bronze, cleaning.clean_prices, tables.SILVER_PRICES),

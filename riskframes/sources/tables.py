@@ -93,6 +93,7 @@ SILVER_PRICES = Table(
     day="price_date",
     bucket_by="commodity_upper",
 )
+# The loads that the portfolio close has merged into the silver prices since those were last replaced.
 MERGED_LOADS = Table("silver.merged_price_loads", {"ingestion_ts": "timestamp"})
 SILVER_FX_RATES = Table(
     "silver.fx_rates",

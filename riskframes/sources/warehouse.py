@@ -108,7 +108,8 @@ class Warehouse:
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table; one never written is empty. With `near`, only the partitions that those rows would fall in."""
         if not self.exists(table):
-            return self.spark.range(0).select([F.lit(None).cast(kind).alias(n) for n, kind in table.columns.items()])
+            nulls = ", ".join(f"cast(null as {kind}) as `{name}`" for name, kind in table.columns.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         return self._scan(table, None if near is None else self._partitions_of(table, near))
 
     def read_since(self, table: Table, moment: datetime) -> DataFrame:

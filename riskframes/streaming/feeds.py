@@ -67,7 +67,6 @@ def rate_contracts(contracts: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
     def handle(batch: DataFrame, _: str) -> None:
         merge_contracts(warehouse, batch)
-        with materialized(batch.select("contract_id").distinct()) as ids:
-            update_ratings(warehouse, ids, follow_var=False)
+        update_ratings(warehouse, batch)
 
     return for_each_batch(contracts, warehouse, "rate_contracts", handle)
