@@ -11,6 +11,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares every newly stored table a second listing of all its partitions.
+    "spark.sql.hive.gatherFastStats": "false",
     "spark.ui.enabled": "false",
 }
 
