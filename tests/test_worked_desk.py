@@ -169,6 +169,13 @@ def test_invoices_convert_at_the_last_rate_before_maturity(desk):
     assert_rows(converted, ("T1", 11_000, None, 11_000), ("T2", 450, JUNE_30, 445.5), ("T3", None, None, None))
 
 
+def test_silver_rates_keep_the_earliest_quote_and_fill_no_gaps(spark, tmp_path):
+    rates = [("2025-06-02", 3.0, 10), ("2025-06-02", 2.0, 10), ("2025-06-02", 1.0, 11), ("2025-06-04", 0.0, 10)]
+    feed = [(when, "EUR", rate, at(f"2025-06-05 {hour}:00")) for when, rate, hour in [*rates, ("2025-06-04", 5.0, 12)]]
+    stored = layers.silver_fx_rates(spark, write_inputs(tmp_path, {"fx_rates": feed}))
+    assert_rows(stored, ("EUR", june(2), 2, 0.98), ("EUR", june(4), 5, 0.98))
+
+
 def test_the_rate_summary_starts_thirty_days_back_and_counts_repeats(desk):
     assert_rows(market_risk.fx_rate_summary(*desk), ("EUR", 2.0475, 0.99, 5, 3))
 
