@@ -52,8 +52,8 @@ def spare_name() -> str:
 
 
 def identity() -> dict[str, Column]:
-    """What tells documents apart even where ids are null or repeated: the id and a hash of the text."""
-    return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.hash("text")}
+    """What tells documents apart even where ids are null or repeated: the id and a 64-bit hash of the text."""
+    return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
 
 
 def attach(docs: DataFrame, findings: DataFrame, key: Mapping[str, Column]) -> tuple[DataFrame, Column]:

@@ -28,7 +28,7 @@ CROWDED = 8
 _CODEBOOK_BYTES, _CODEBOOK_SAMPLES, _SAMPLE_CHARS = 112_000, 8_000, 400
 _FORMAT = zstandard.FORMAT_ZSTD1_MAGICLESS
 _PLACE = ["doc_id", "text_hash"]
-_SPAN = "doc_id long, text_hash int, start int, length int"
+_SPAN = "doc_id long, text_hash long, start int, length int"
 _SUPER_KMERS = f"{_SPAN}, minimiser long, salt int, split boolean, packed binary"
 _FINDINGS = f"{_SPAN}, witness binary"
 

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from riskframes.llm import substrings
 from riskframes.llm.substrings import remove_repeats
@@ -73,3 +74,10 @@ def test_colliding_hashes_do_not_make_windows_equal(monkeypatch):
     words = Words([b"a b c a b"])
     repeated, first = substrings._count_windows(words, words.window_starts(2), 2)
     assert (repeated.tolist(), first.tolist()) == ([True, False, False, True], [True, True, True, False])
+
+
+def test_texts_without_an_id_are_told_apart_although_a_short_hash_confuses_them(spark):
+    copied, unique = "entry 117421 of 821947", "entry 5527 of 38689"
+    docs = documents(spark, [copied, unique, copied], ids=[None, None, 1])
+    assert docs.select(F.hash("text")).distinct().count() == 1
+    assert tuples(remove_repeats(docs, width=4), "text", "n_removed") == [(copied, 4), (copied, 4), (unique, 0)]
