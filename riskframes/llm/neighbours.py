@@ -140,6 +140,9 @@ def _by_scan(vectors: np.ndarray, _edges: np.ndarray, k: int) -> Callable:
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, searcher: Callable) -> pa.Table:
+    # Parts are counted before repeated rows are merged, so some may get no vector.
+    if not len(shard) or not len(block):
+        return pa.table({})
     shard = shard.sort_by("node")
     vectors, queries, query_ids = _matrix(shard), _matrix(block), block["vec_id"].to_numpy()
     holders = shard["vec_ids"].combine_chunks()

@@ -61,3 +61,9 @@ def test_odd_vectors_take_no_part(spark):
     found = search(build_index(vectors), vectors.where("vec_id not in (2, 3)"))
     assert tuples(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0)]
     assert search(build_index(vectors.limit(0)), vectors).collect() == []
+
+
+def test_repeated_rows_may_leave_shards_and_blocks_empty(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0])] * 30 + [(1, [2.0, 1.0])], SCHEMA)
+    found = search(build_index(vectors, rows_per_shard=4), vectors, queries_per_block=4)
+    assert tuples(found) == [(0, 1, 1, 2.0), (1, 1, 0, 2.0)]
