@@ -34,7 +34,9 @@ PAGE_URN = "urn:page:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LINE, _BLANK_LINE = "\r\n", "\r\n\r\n"
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
-_COPY_BYTES = _MAX_HEADER_BYTES = 1 << 20
+_COPY_BYTES = 1 << 20
+# Only stops a damaged archive from being read into memory whole. An address can hold a page, and so be very long.
+_MAX_HEADER_BYTES = 64 << 20
 # The digits that `conv` writes in base 32, and those of RFC 4648.
 _CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _RECORD = pa.schema(
@@ -213,18 +215,18 @@ def _rewrite(stream: BinaryIO, archive: BinaryIO, level: int) -> Iterator[dict]:
 
 def _read_header(stream: BinaryIO) -> bytes:
     """The next record's header with the blank line that ends it; nothing at the end of the stream."""
-    header = b""
+    header = bytearray()
     while line := stream.readline(_MAX_HEADER_BYTES):
         if not header and not line.strip():
             continue
         header += line
         if not header.startswith(b"WARC/") or len(header) > _MAX_HEADER_BYTES:
-            raise ValueError(f"Not the start of a WARC record: {header[:40]!r}")
+            raise ValueError(f"Not the start of a WARC record: {bytes(header[:40])!r}")
         if not line.strip(b"\r\n"):
-            return header
+            return bytes(header)
     if header:
         raise ValueError("The archive ends inside a record's header.")
-    return header
+    return b""
 
 
 def _header_fields(header: bytes) -> dict[str, str]:

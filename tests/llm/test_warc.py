@@ -87,3 +87,10 @@ def test_a_truncated_archive_fails_and_publishes_nothing(spark, tmp_path):
     with pytest.raises(PythonException, match="ends inside"):
         warc.normalise(spark, str(tmp_path), f"{tmp_path}/out")
     assert warc.read_index(spark, f"{tmp_path}/out").isEmpty()
+
+
+def test_a_very_long_address_survives_the_round_trip(spark, tmp_path):
+    url = "data:," + "x" * 3_000_000
+    warc.write_archives(spark.createDataFrame([(1, url, "a")], PAGE_SCHEMA), f"{tmp_path}/whole")
+    index = warc.normalise(spark, f"{tmp_path}/whole", f"{tmp_path}/split")
+    assert tuples(warc.describe_captures(warc.read_records(index)), "target_uri", "payload_bytes") == [(url, 1)]
