@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframes.llm.frames import attach, identity, over_texts, stage, uniform
+from riskframes.llm.frames import attach, identity, over_texts, own_columns, stage, uniform
 from riskframes.llm.words import Words
-from riskframes.operators.rows import with_row_rank
+from riskframes.operators.rows import spread, with_row_rank
+
+_REPEATS_PER_TASK = 65_536
 
 
 def source_targets(
@@ -62,8 +64,8 @@ def plan_mix(
     Sizes count words between ASCII white space; see `source_targets` for the targets. No document gets
     more than `max_epochs` copies. The draws depend on the seed and the rows, not on their order or layout.
 
-    Null is a source like any other, and ids may be null or repeated. Repeated rows count in full and
-    get the same number of copies each. A text without words adds nothing to a mix and gets no copy.
+    Null is a source like any other, and ids may be null or repeated. Repeated rows count in full, and
+    `copies` is what they get together. A text without words adds nothing to a mix and gets no copy.
     """
     count_words = over_texts(lambda texts: pa.array(Words(texts).counts), "long")
     sized = docs.select(*(value.alias(name) for name, value in _key().items()), count_words("text").alias("size"))
@@ -73,11 +75,10 @@ def plan_mix(
     targets = source_targets(sources, weights, share, max_epochs)
 
     joined, own = attach(units, targets, {"source": F.col("source")})
-    due = F.when(F.col("size") > 0, own["target"] / own["source_size"]).otherwise(0.0)
+    due = F.when(F.col("size") > 0, own["target"] / own["source_size"] * F.col("n_rows")).otherwise(0.0)
     undecided = joined.select(
         *units.columns,
         *(own[name].alias(name) for name in ("source_size", "target", "entrants")),
-        words.alias("words"),
         due.alias("copies"),
         F.xxhash64(*_key(), F.lit(seed)).alias("node"),
     )
@@ -87,14 +88,42 @@ def plan_mix(
         levels.append(played.where(F.col("copies") % 1 == 0))
         undecided = played.where(F.col("copies") % 1 != 0)
     planned = reduce(DataFrame.union, levels, undecided)
-    return planned.select(*units.columns, "source_size", "target", F.round("copies").cast("int").alias("copies"))
+    return planned.select(*units.columns, "source_size", "target", F.round("copies").cast("long").alias("copies"))
+
+
+def plan_by_row(plan: DataFrame) -> DataFrame:
+    """A result of `plan_mix` with one row per input row. Repeated rows divide their `copies` as evenly as can be."""
+    last, first = F.col("n_rows") - 1, F.col("first")
+    runs = plan.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_PER_TASK))))
+    numbers = F.sequence(first, F.least(first + _REPEATS_PER_TASK - 1, last))
+    long_runs = spread(runs.where(first > 0), "doc_id", "text_hash", "first")
+    rows = runs.where(first == 0).union(long_runs).withColumn("number", F.explode(numbers))
+    return rows.withColumn("copies", _own_copies(F.col("number"))).drop("n_rows", "first", "number")
 
 
 def mix(docs: DataFrame, weights: Sequence[float] | DataFrame, **options: float) -> DataFrame:
     """Every document as often as `plan_mix` decides, with `copy` counting from 1. An input `copy` is replaced."""
-    joined, plan = attach(docs, plan_mix(docs, weights, **options).select(*_key(), "copies"), _key())
-    numbers = F.when(plan["copies"] > 0, F.sequence(F.lit(1), plan["copies"]))
-    return joined.withColumn("copy", F.explode(numbers)).drop(plan)
+    plan = plan_mix(docs, weights, **options).select(*_key(), "n_rows", "copies")
+    joined, own = attach(docs, plan, _key())
+    rows = joined.select(F.struct(*own_columns(docs)).alias("row"), *(own[name].alias(name) for name in plan.columns))
+    is_repeated = F.col("n_rows") > 1
+    if not plan.where(is_repeated).isEmpty():
+        rows = rows.where(~is_repeated).unionByName(_divide_copies(rows.where(is_repeated)))
+    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies").cast("int")))
+    copied = rows.select("row", F.explode(numbers).alias("copy"))
+    return copied.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+
+
+def _divide_copies(repeated: DataFrame) -> DataFrame:
+    """Give each repeated row its part of their joint `copies`. A serial number lets the sort spread equal rows."""
+    serials = stage(repeated.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = with_row_rank(serials, [*_key(), F.xxhash64(F.col("row").cast("string")), "serial"])
+    return ranked.withColumn("copies", _own_copies(F.col("row_rank"))).select(repeated.columns)
+
+
+def _own_copies(number: Column) -> Column:
+    """One row's part of `copies`, where the `n_rows` that divide them have consecutive numbers."""
+    return F.call_function("div", F.col("copies") + number % F.col("n_rows"), F.col("n_rows"))
 
 
 def _key() -> dict[str, Column]:
@@ -106,7 +135,7 @@ def _play_level(undecided: DataFrame, fan_in: int, draw: Column) -> DataFrame:
     nodes = F.ceil(F.col("entrants") / fan_in)
     entered = undecided.withColumns({"entrants": nodes, "node": F.pmod("node", nodes), "draw": draw})
     # Long documents go first, so that the one left over tends to be short.
-    ordered = entered.repartition("source", "node").sortWithinPartitions("source", "node", F.desc("words"), "draw")
+    ordered = entered.repartition("source", "node").sortWithinPartitions("source", "node", F.desc("size"), "draw")
     return ordered.mapInArrow(_round_in_pairs, entered.schema.simpleString())
 
 
@@ -115,7 +144,7 @@ def _round_in_pairs(batches: Iterator) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         rows = pa.concat_batches([*carried, batch])
         nodes = list(zip(rows["source"].to_pylist(), rows["node"].to_pylist()))
-        words, copies, draws = (rows[name].to_numpy().tolist() for name in ("words", "copies", "draw"))
+        words, copies, draws = (rows[name].to_numpy().tolist() for name in ("size", "copies", "draw"))
         pivot = 0
         for rival in range(1, len(rows)):
             if nodes[pivot] != nodes[rival] or copies[pivot] % 1 == 0:

@@ -69,8 +69,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, repeats counted."""
-    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
-    rows = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    rows = mixing.plan_by_row(mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS))
     taken = F.col("size") * F.col("copies")
     return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 

@@ -5,6 +5,7 @@ import pytest
 
 from riskframes.llm import mixing
 from riskframes.llm.mixing import mix, plan_mix, source_targets
+from riskframes.llm.queries import source_mix
 from tests.comparison import tuples
 from tests.llm.corpus import with_clashing_columns
 
@@ -50,3 +51,15 @@ def test_the_mix_repeats_whole_rows_and_handles_odd_ones(spark):
     assert mixed.columns == [*docs.columns, "copy"]
     assert Counter(tuples(mixed, "doc_id", "copies")) == {(1, "mine"): 6, (None, "mine"): 3, (4, "mine"): 1}
     assert tuples(mixed.where("doc_id is null"), "copy") == [(1,), (2,), (3,)]
+
+
+def test_a_much_repeated_row_does_not_throw_its_source_off_target(spark, tmp_path):
+    rows = [(7, "a b c", "a", n % 3) for n in range(700)] + [(n, "d e f", "b", 0) for n in range(1_000, 1_770)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, row_rank int")
+    mixed = mix(docs, (5, 2, 1))
+    assert tuples(mixed.groupBy("source").count()) == [("a", 1_050), ("b", 420)]
+    assert tuples(mixed.where("doc_id = 7").groupBy("copy").count()) == [(1, 700), (2, 350)]
+    assert tuples(mix(docs.repartition(5), (5, 2, 1))) == tuples(mixed)
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert Counter(tuples(source_mix(spark, str(tmp_path)).where("doc_id = 7"), "taken")) == {(3,): 350, (6,): 350}
