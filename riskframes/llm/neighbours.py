@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, on a sharded, robust-pruned graph.
 
-Vectors are dealt to shards by the hash of their id, so a dense cluster is spread like everything
+Vectors are dealt to shards by the hash of their row, so a dense cluster is spread like everything
 else. Each shard gets its own graph. Blocks of queries search every shard, and the best of all are kept.
 """
 
@@ -16,7 +16,7 @@ from riskframes.llm import vamana
 from riskframes.llm.arrays import offsets_of, ranges
 from riskframes.llm.frames import stage
 from riskframes.operators.joins import lookup_join
-from riskframes.operators.rows import spread
+from riskframes.operators.rows import first_per_key, spread
 
 _INDEX = (
     "dimension int, shards long, shard long, node int, vec_ids array<long>, embedding array<double>, edges array<int>"
@@ -94,10 +94,10 @@ def _search_tiles(index: DataFrame, queries: DataFrame, k: int, block_size: int,
         return _search_shard(shard, block, k, searcher)
 
     tiles = to_every(index, blocks, "block").groupBy(*_TILE).cogroup(to_every(blocks, index, "shard").groupBy(*_TILE))
-    found = tiles.applyInArrow(search_tile, _FOUND).repartition("query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = tiles.applyInArrow(search_tile, _FOUND).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    nearest_first = [F.desc("score"), "vec_id"]
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*nearest_first)).alias("rank")
+    return first_per_key(found, ["query_id"], nearest_first, k).select("query_id", rank, "vec_id", "score")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -121,8 +121,9 @@ def _index_shard(shard: pa.Table, degree: int, beam: int, alpha: float) -> pa.Ta
     return pa.table({name: shard[name][: len(vectors)] for name in ("dimension", "shards", "shard")} | columns)
 
 
-def _by_graph(vectors: np.ndarray, edges: np.ndarray, beam: int) -> Callable:
+def _by_graph(shard: pa.Table, vectors: np.ndarray, beam: int) -> Callable:
     points = vamana.in_single_precision(vectors)
+    edges = shard["edges"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
 
     def candidates(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         nodes = vamana.beam_search(points, edges, vamana.in_single_precision(queries, axis=1), beam)
@@ -131,10 +132,13 @@ def _by_graph(vectors: np.ndarray, edges: np.ndarray, beam: int) -> Callable:
     return candidates
 
 
-def _by_scan(vectors: np.ndarray, _edges: np.ndarray, k: int) -> Callable:
+def _by_scan(shard: pa.Table, vectors: np.ndarray, k: int) -> Callable:
+    ids = shard["vec_ids"].combine_chunks().flatten()
+    wanted = min(2 * k + 1 + len(ids) - len(ids.unique()), len(vectors))
+
     def candidates(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         scores = queries @ vectors.T
-        return np.nonzero(scores >= np.sort(scores, axis=1)[:, -min(2 * k + 1, len(vectors)), None])
+        return np.nonzero(scores >= np.sort(scores, axis=1)[:, -wanted, None])
 
     return candidates
 
@@ -148,14 +152,16 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, searcher: Callable)
     holders = shard["vec_ids"].combine_chunks()
     ids, counts = holders.flatten().to_numpy(), holders.value_lengths().to_numpy()
     firsts, counts = offsets_of(counts), np.minimum(counts, k + 1)
-    candidates = searcher(vectors, shard["edges"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1))
+    candidates = searcher(shard, vectors)
     found = []
     for first in range(0, len(block), vamana.POINTS_AT_ONCE):
         asking, nodes = candidates(queries[first : first + vamana.POINTS_AT_ONCE])
         scores = np.repeat(np.cumsum(queries[first + asking] * vectors[nodes], axis=1)[:, -1], counts[nodes])
         asking, vec_ids = np.repeat(first + asking, counts[nodes]), ids[ranges(firsts[nodes], counts[nodes])]
-        order = np.lexsort((vec_ids, -scores, asking))
-        order = order[vec_ids[order] != query_ids[asking[order]]]
+        order = np.lexsort((-scores, vec_ids, asking))
+        best_of_id = (np.diff(asking[order], prepend=-1) != 0) | (np.diff(vec_ids[order], prepend=0) != 0)
+        order = order[best_of_id & (vec_ids[order] != query_ids[asking[order]])]
+        order = order[np.lexsort((-scores[order], asking[order]))]
         best = order[np.arange(len(order)) - np.searchsorted(asking[order], asking[order]) < k]
         found.append(pa.table({"query_id": query_ids[asking[best]], "vec_id": vec_ids[best], "score": scores[best]}))
     return pa.concat_tables(found)

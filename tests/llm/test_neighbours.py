@@ -67,3 +67,12 @@ def test_repeated_rows_may_leave_shards_and_blocks_empty(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0])] * 30 + [(1, [2.0, 1.0])], SCHEMA)
     found = search(build_index(vectors, rows_per_shard=4), vectors, queries_per_block=4)
     assert tuples(found) == [(0, 1, 1, 2.0), (1, 1, 0, 2.0)]
+
+
+def test_an_id_with_many_vectors_takes_only_one_of_the_places(spark):
+    rows = [(0, [1.0, 0.0]), *((1, [9.0, float(n)]) for n in range(10)), *((n, [1 / n, 1.0]) for n in range(2, 8))]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    index = build_index(vectors)
+    for find in (search, exact_search):
+        found = find(index, vectors.where("vec_id = 0"), k=3)
+        assert tuples(found, "rank", "vec_id", "score") == [(1, 1, 9.0), (2, 2, 1 / 2), (3, 3, 1 / 3)]
