@@ -99,7 +99,7 @@ def normalise(spark: SparkSession, source: str, target: str, level: int = 4) ->
 
     A task streams each file, so neither an archive nor a record has to fit in memory. Files that
     already have several members are accepted; a truncated or malformed one fails the job. An archive
-    and then its sidecar take their names only when complete, so a retried task leaves no trace.
+    and then its sidecar take their names only when complete, so a lost task leaves only drafts that readers skip.
     """
     if storage.list_names(spark, target):
         raise FileExistsError(f"{target} already holds files.")
