@@ -19,6 +19,7 @@ from riskframes.llm.labelers import KINDS, LABELERS, TRAITS, candidates, is_base
 # The belief in a labeler's accuracy weighs as much as this many votes. No labeler is taken for perfect or useless.
 _PRIOR_VOTES, _ACCURACY_RANGE = 50, (0.55, 0.99)
 _EM_STEPS, _NEWTON_STEPS = 50, 30
+_BLOCK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -128,25 +129,30 @@ def _accepted(spans: Column, classifier: SpanClassifier) -> Column:
 
 
 def _masked(spans: Column) -> Column:
-    """The text with some spans replaced. It is split once, since each `substring` would walk it from the start."""
+    """The text with some spans replaced. It is cut into blocks, since each `substring` walks from the start."""
 
     def splice(parts: Column) -> Column:
-        characters, starts, ends = parts["characters"], parts["starts"], parts["ends"]
+        blocks, starts, ends = parts["blocks"], parts["starts"], parts["ends"]
+
+        def between(begin: Column, end: Column) -> Column:
+            first, last = (F.floor(place / _BLOCK_CHARS).cast("int") for place in (begin, end))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(around, begin % _BLOCK_CHARS + 1, end - begin)
 
         # With starts and ends sorted apart, a stretch of overlapping spans begins where a start reaches the end before.
         def piece(opening: Column, place: Column) -> Column:
             since = F.coalesce(F.get(ends, place - 1), F.lit(0))
-            plain = F.array_join(F.slice(characters, since + 1, opening["start"] - since), "")
+            plain = between(since, opening["start"])
             return F.when(opening["start"] >= since, F.format_string("%s[%s]", plain, F.upper(opening["kind"])))
 
-        rest = F.slice(characters, F.array_max(ends) + 1, F.size(characters))
+        rest = F.array(between(F.array_max(ends), F.size(blocks) * _BLOCK_CHARS))
         return F.array_join(F.concat(F.transform(starts, piece), rest), "")
 
     def opening(span: Column) -> Column:
         return F.struct(span["start"].alias("start"), (-span["end"]).alias("longest"), span["kind"].alias("kind"))
 
     parts = F.struct(
-        F.split("text", "").alias("characters"),
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0).alias("blocks"),
         F.sort_array(F.transform(spans, opening)).alias("starts"),
         F.sort_array(spans["end"]).alias("ends"),
     )

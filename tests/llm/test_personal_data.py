@@ -89,6 +89,12 @@ def test_masking_merges_overlaps_without_python_or_shuffles(spark):
     assert not re.search("Python|Arrow|Exchange", masked._jdf.queryExecution().executedPlan().toString())
 
 
+def test_masking_keeps_all_other_characters_wherever_a_span_lies(spark):
+    texts = ["😀" * n + "\r\na@b.cc" + " é\n" * (n % 7 * 50) + " a@b.cc" * (n % 2) for n in range(520)]
+    masked = mask_personal_data(documents(spark, texts))
+    assert tuples(masked) == [(n, text.replace("a@b.cc", "[EMAIL]")) for n, text in enumerate(texts)]
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     draw, accuracies = np.random.default_rng(0), np.array([0.95, 0.6, 0.9, 0.7, 0.8, 0.85])
     truth = draw.choice([-1, 1], (20_000, 1))
