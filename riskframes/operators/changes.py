@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframes.operators.cleaning import QUOTE_KEY, QUOTE_PRECEDENCE
-from riskframes.operators.series import SERIES, price_volatility
+from riskframes.operators.cleaning import QUOTE_PRECEDENCE, in_monthly_runs, same_day
+from riskframes.operators.series import SERIES, by_day, price_volatility
 from riskframes.settings import VOLATILITY_PRECEDING_ROWS
 from riskframes.sources.storage import materialize
 
 # How many rows back a row's volatility looks, and so how many rows after it a changed price affects.
 _REACH = VOLATILITY_PRECEDING_ROWS + 1
+_DERIVED = ("prev_price", "daily_return", "volatility_3d", "volatility_pct")
 
 
 def unseen_loads(stored: DataFrame, delivery: DataFrame, stamp: str = "ingestion_ts") -> DataFrame:
@@ -33,11 +34,28 @@ def differing_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str], watc
     return compared.where(~F.struct(*watched).eqNullSafe(F.col("as_stored"))).drop("as_stored")
 
 
+def differing_keys(stored: DataFrame, fresh: DataFrame, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
+    """The keys that are new, `gone`, or stored with other watched values. Only a 64-bit hash of those is shuffled."""
+    content = F.xxhash64(*watched, *map(F.isnull, watched))
+    before, after = stored.select(*key, content.alias("before")), fresh.select(*key, content.alias("after"))
+    compared = before.join(after, list(key), "full").where(~F.col("before").eqNullSafe(F.col("after")))
+    return compared.select(*key, F.col("after").isNull().alias("gone"))
+
+
+def delivered_by(prices: DataFrame, number: int | None) -> DataFrame:
+    """Cleaned prices, marked as inserted and written by a delivery."""
+    return prices.withColumns(dict.fromkeys(["inserted_by", "written_by"], F.lit(number).cast("int")))
+
+
 def price_changes(stored: DataFrame, prices: DataFrame, number: int | None) -> DataFrame:
-    """The cleaned prices that are new or that precede a stored one, marked with their delivery's number."""
-    inserted_by = F.when(F.col("held").isNull(), number).otherwise(F.col("held.inserted_by"))
-    winners = winning_rows(stored, prices, QUOTE_KEY, QUOTE_PRECEDENCE)
-    return winners.withColumns({"inserted_by": inserted_by, "written_by": F.lit(number)}).drop("held")
+    """The stored prices with a delivery merged in. Its prices that are new or precede a stored one are `changed`."""
+    delivered = delivered_by(prices, number).withColumn("changed", F.lit(True))
+    rivals = in_monthly_runs(stored.withColumn("changed", F.lit(False)).unionByName(delivered))
+    in_order = same_day().orderBy(*QUOTE_PRECEDENCE, "changed")
+    displaces = ~F.lead("changed").over(in_order)
+    inserted_by = F.when(displaces, F.lead("inserted_by").over(in_order)).otherwise(F.col("inserted_by"))
+    ranked = rivals.withColumns({"position": F.row_number().over(in_order), "inserted_by": inserted_by})
+    return ranked.where(F.col("position") == 1).drop("position")
 
 
 def quoted_spans(prices: DataFrame) -> DataFrame:
@@ -64,22 +82,22 @@ def affected_months(monthly_totals: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def volatility_changes(stored: DataFrame, prices: DataFrame) -> DataFrame:
-    """The volatility rows that cleaned prices add, and the stored rows that late ones among them alter.
+    """The stored volatility rows with cleaned prices merged in. The rows that those add or alter are `changed`.
 
-    `stored` must hold at least the `affected_months`. Each series changes only from its own first
-    quoted day on, and up to a few rows after its last.
+    `stored` must hold at least the `affected_months`. Only a new quote and the few rows after it are
+    worked out anew, so other rows keep their values even where the month before them is not given.
     """
-    content = F.struct(*QUOTE_PRECEDENCE, "prev_price", "volatility_3d")
-    known = stored.select(*prices.columns, content.alias("as_stored"))
-    candidates = known.unionByName(prices, allowMissingColumns=True).join(quoted_spans(prices), SERIES)
+    known = stored.select(*prices.columns, F.struct(*_DERIVED).alias("as_stored"))
+    candidates = known.unionByName(prices, allowMissingColumns=True)
 
     # A day has at most a stored and a delivered quote, so the series' own sort can choose between them.
     in_order = Window.partitionBy(SERIES).orderBy("price_date", *QUOTE_PRECEDENCE, F.desc("as_stored"))
     displaced = F.col("price_date").eqNullSafe(F.lag("price_date").over(in_order))
-    beyond = F.count_if(F.col("price_date") > F.col("last_day")).over(in_order) > _REACH
-    winners = candidates.withColumn("left_out", displaced | beyond).where(~F.col("left_out"))
-    changed = (F.col("price_date") >= F.col("first_day")) & ~content.eqNullSafe(F.col("as_stored"))
-    return price_volatility(winners).where(changed).drop("as_stored", "left_out", "first_day", "last_day")
+    winners = candidates.withColumn("displaced", displaced).where(~F.col("displaced"))
+    reached = F.bool_or(F.col("as_stored").isNull()).over(by_day().rowsBetween(-_REACH, Window.currentRow))
+    changed = reached & ~F.struct(*_DERIVED).eqNullSafe(F.col("as_stored"))
+    values = {name: F.when(F.col("changed"), F.col(name)).otherwise(F.col("as_stored")[name]) for name in _DERIVED}
+    return price_volatility(winners).withColumn("changed", changed).withColumns(values).drop("as_stored", "displaced")
 
 
 def compare_versions(before: DataFrame, after: DataFrame, key: list[str], watched: list[str]) -> DataFrame:

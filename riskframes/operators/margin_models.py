@@ -4,11 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframes.operators.encoding import MeanEncoder
 from riskframes.operators.regression import FEATURES, LABEL, SEED, least_squares, pseudo_random
 
 _NAME_BUCKETS = 1 << 20
@@ -23,8 +24,7 @@ _FOREST_INPUTS = f"""
         coalesce(unix_date(try_cast(start_date AS date)), 0) AS start_day
     FROM __THIS__
 """
-# The encoder marks its output as categories, which the forest must not take it for.
-_AS_NUMBERS = "SELECT *, metal_code + 0 AS metal_margin, commodity_code + 0 AS commodity_margin FROM __THIS__"
+_NAME_MARGINS = {"metal_hash": "metal_margin", "commodity_hash": "commodity_margin"}
 FOREST_FEATURES = ("metal_margin", "commodity_margin", "quantity_mt", "contract_price", "notional_usd", "start_day")
 
 
@@ -56,20 +56,16 @@ def fit_forest(training: DataFrame, seed: int = SEED) -> PipelineModel | None:
         bootstrap=False,
         seed=seed,
     )
+    inputs = SQLTransformer(statement=_FOREST_INPUTS)
+    hashed = inputs.transform(training)
     # Each name stands for the mean margin of its contracts, drawn towards that of all, which an unseen name gets.
-    names = TargetEncoder(
-        inputCols=["metal_hash", "commodity_hash"],
-        outputCols=["metal_code", "commodity_code"],
-        labelCol=LABEL,
-        targetType="continuous",
-        smoothing=100.0,
-        handleInvalid="keep",
-    )
+    names = MeanEncoder.learn(hashed, LABEL, _NAME_MARGINS, smoothing=100.0)
     features = VectorAssembler(inputCols=list(FOREST_FEATURES), outputCol="features")
-    stages = [SQLTransformer(statement=_FOREST_INPUTS), names, SQLTransformer(statement=_AS_NUMBERS), features, forest]
+    encoded = names.transform(hashed).select("contract_id", LABEL, *FOREST_FEATURES)
     # Split points come from a sample of each partition, so a fixed layout makes reruns agree.
     tasks = max(_MIN_TASKS, rows // _ROWS_PER_TASK)
-    return Pipeline(stages=stages).fit(training.repartition(tasks, "contract_id").sortWithinPartitions("contract_id"))
+    laid_out = encoded.repartition(tasks, "contract_id").sortWithinPartitions("contract_id")
+    return PipelineModel([inputs, names, features, forest.fit(features.transform(laid_out))])
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframes.concurrency import run_together
 from riskframes.functions.numeric import sum_money
 from riskframes.operators import attribution, changes, cleaning, margin, market, reports, series
-from riskframes.operators.portfolios import PORTFOLIO, portfolio_returns
+from riskframes.operators.portfolios import PORTFOLIO, recent_portfolio_returns
 from riskframes.operators.rows import latest_per_key, split_at
 from riskframes.plans import records
 from riskframes.plans.desk import Desk
@@ -181,7 +181,7 @@ def _close_portfolios(
         return measured.withColumns(run).select(*tables.VAR_CLOSES.columns)
 
     def store_results() -> None:
-        daily = latest_per_key(portfolio_returns(returns, desk.holdings()), PORTFOLIO, as_of, max(windows.values()))
+        daily = recent_portfolio_returns(returns, materialize(desk.holdings()), as_of, max(windows.values()))
         with materialized(daily) as stored:
             both = results(stored, PARAMETRIC).union(results(stored, HISTORICAL))
             desk.warehouse.replace_partitions(tables.VAR_CLOSES, both)

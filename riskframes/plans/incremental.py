@@ -57,15 +57,18 @@ def merge_winners(warehouse: Warehouse, table: Table, rows: DataFrame, precedenc
         warehouse.replace(table, rows)
         return
     with materialized(rows) as delivered:
-        stored = warehouse.read(table, near=delivered)
+        stored = warehouse.read(table, near=delivered).join(delivered, list(table.key), "left_semi")
         warehouse.upsert(table, changes.winning_rows(stored, delivered, table.key, precedence))
 
 
 def merge_prices(warehouse: Warehouse, delivery: DataFrame, number: int | None = None) -> None:
     """Merge quotes into the silver prices. Deliveries may come in any order: the earliest quote still wins."""
-    table = tables.SILVER_PRICES
-    with materialized(cleaning.clean_prices(delivery)) as prices:
-        warehouse.upsert(table, changes.price_changes(warehouse.read(table, near=prices), prices, number))
+    table, cleaned = tables.SILVER_PRICES, cleaning.clean_prices(delivery)
+    if not warehouse.exists(table):
+        warehouse.replace(table, changes.delivered_by(cleaned, number))
+        return
+    with materialized(cleaned) as prices:
+        warehouse.revise(table, changes.price_changes(warehouse.read(table, near=prices), prices, number))
 
 
 def merge_fx_rates(warehouse: Warehouse, delivery: DataFrame) -> None:
@@ -111,7 +114,7 @@ def update_volatility(warehouse: Warehouse, prices: DataFrame, refresh_var: bool
         materialized(prices.drop("inserted_by", "written_by")) as delivered,
         materialized(changes.affected_months(monthly, changes.quoted_spans(delivered))) as months,
     ):
-        warehouse.upsert(table, changes.volatility_changes(warehouse.read(table, near=months), delivered))
+        warehouse.revise(table, changes.volatility_changes(warehouse.read(table, near=months), delivered))
         quoted = months.select(SERIES).distinct()
         recounted = series.monthly_totals(warehouse.read(table, near=months).join(quoted, SERIES, "left_semi"))
         warehouse.upsert(totals, recounted)
@@ -133,16 +136,22 @@ def update_ratings(warehouse: Warehouse, contracts: DataFrame, prices: DataFrame
         book = warehouse.read(tables.SILVER_CONTRACTS).select("contract_id", F.upper("commodity").alias(SERIES))
         affected = affected.union(book.join(prices.select(SERIES).distinct(), SERIES).select("contract_id"))
         watched.append("pv95")
-    with materialized(affected.distinct()) as ids:
-        silver, stored = (
-            warehouse.read(source, near=ids).join(ids, "contract_id", "left_semi")
-            for source in (tables.SILVER_CONTRACTS, table)
-        )
-        rated = contract_risk(silver, warehouse.read(tables.UNIT_VAR))
-        # A backfilled first version may name a commodity that is not quoted.
-        with materialized(stored.join(rated, "contract_id", "left_anti").select("contract_id")) as unrated:
-            warehouse.upsert(table, changes.differing_rows(stored, rated, table.key, watched))
-            warehouse.delete(table, unrated)
+    unit_var = warehouse.read(tables.UNIT_VAR)
+
+    def rated(near: DataFrame) -> DataFrame:
+        return contract_risk(warehouse.read(tables.SILVER_CONTRACTS, near=near), unit_var)
+
+    with materialized(affected.distinct().withColumn("affected", F.lit(True))) as ids:
+        differing = changes.differing_keys(warehouse.read(table, near=ids), rated(ids), table.key, watched)
+        with materialized(differing.join(ids, "contract_id", "left")) as stale:
+            due = stale.where("affected")
+            if prices is not None and stale.where("affected is null").isEmpty():
+                # No stored rating has to be kept, so whole partitions are replaced without matching up their rows.
+                warehouse.replace_partitions(table, rated(due))
+            else:
+                warehouse.upsert(table, rated(due).join(due, "contract_id", "left_semi"))
+            # A backfilled first version may name a commodity that is not quoted.
+            warehouse.delete(table, due.where("gone"))
 
 
 def update_contract_risk(warehouse: Warehouse, quotes: DataFrame, contracts: DataFrame) -> None:
@@ -229,10 +238,11 @@ def gold_volatility_upsert(
     desk, table = Desk(spark, data_dir, output_dir), tables.PRICE_VOLATILITY
     shown = [*table.key, "price", "prev_price", "daily_return", "volatility_pct"]
     earlier, later = map(cleaning.clean_prices, split_at(desk.table("commodity_prices"), cutoff))
-    first = materialize(store_volatility(desk.warehouse, earlier).select(shown))
+    watched = ["prev_price", "volatility_pct"]
+    first = materialize(store_volatility(desk.warehouse, earlier).select(*table.key, *watched))
     update_volatility(desk.warehouse, later, refresh_var=False)
     final = desk.warehouse.read(table).select(shown)
-    return changes.compare_versions(first, final, list(table.key), ["prev_price", "volatility_pct"]).drop("previous")
+    return changes.compare_versions(first, final, list(table.key), watched).drop("previous")
 
 
 def contract_risk_upsert(
