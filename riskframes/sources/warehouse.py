@@ -11,6 +11,7 @@ import json
 import re
 import zlib
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
@@ -211,14 +212,18 @@ class Warehouse:
         changes = self.spark.read.schema(ddl(table.stored_columns)).parquet(folder)
         if not (touched := self._partitions_of(table, changes)):
             return
-        rewritten = self._partitions_of(table, self._scan(table, touched).join(changes, key, "left_semi"))
-        self._note(table, built=True, append=folder, key=key)
-        if len(rewritten) < len(touched):
-            self._insert(table, changes.where(~_within(table, rewritten)))
-        if rewritten:
-            rest = self._scan(table, rewritten).join(changes, key, "left_anti")
-            merged = changes.where(_within(table, rewritten)).select(rest.columns).union(rest)
-            self._replace_partitions(table, merged, [])
+        # A whole batch or load may share one key, and would meet in one task of a shuffled join. Once the distinct
+        # keys are stored, the planner knows how few they are and broadcasts them.
+        unique = key == list(table.key)
+        with nullcontext(changes) if unique else storage.materialized(changes.select(key).distinct()) as keys:
+            rewritten = self._partitions_of(table, self._scan(table, touched).join(keys, key, "left_semi"))
+            self._note(table, built=True, append=folder, key=key)
+            if len(rewritten) < len(touched):
+                self._insert(table, changes.where(~_within(table, rewritten)))
+            if rewritten:
+                rest = self._scan(table, rewritten).join(keys, key, "left_anti")
+                merged = changes.where(_within(table, rewritten)).select(rest.columns).union(rest)
+                self._replace_partitions(table, merged, [])
         self._note(table, built=True)
 
     def _replace_partitions(self, table: Table, rows: DataFrame, partitions: list[list[str]]) -> None:
