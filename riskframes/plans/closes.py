@@ -161,9 +161,13 @@ def _store_known_returns(desk: Desk, as_of: date) -> DataFrame:
     """
     warehouse, end = desk.warehouse, datetime.combine(as_of + timedelta(1), time(), timezone.utc)
     arrived, _ = split_at(desk.feed(tables.PRICE_FEED), end)
-    new = changes.unseen_loads(warehouse.read(tables.MERGED_LOADS), arrived)
-    merge_prices(warehouse, new)
-    warehouse.append(tables.MERGED_LOADS, new.select("ingestion_ts").distinct())
+    merged = warehouse.read(tables.MERGED_LOADS)
+    with materialized(changes.unseen_loads(merged, arrived.select("ingestion_ts").distinct())) as loads:
+        # Quotes from before the first new load are dropped in the scan, so the feed's history is never joined.
+        (first,) = loads.agg(F.unix_micros(F.min("ingestion_ts"))).first()
+        since = F.col("ingestion_ts") >= F.timestamp_micros(F.lit(first).cast("bigint"))
+        merge_prices(warehouse, changes.unseen_loads(merged.where(since), arrived.where(since)))
+        warehouse.append(tables.MERGED_LOADS, loads)
     known, _ = split_at(warehouse.read(tables.SILVER_PRICES).where(F.col("price_date") <= as_of), end)
     return warehouse.replace(tables.PRICE_RETURNS, series.daily_returns(known))
 
