@@ -103,9 +103,12 @@ def volatility_changes(stored: DataFrame, prices: DataFrame) -> DataFrame:
 def compare_versions(before: DataFrame, after: DataFrame, key: list[str], watched: list[str]) -> DataFrame:
     """Add `change_kind` to a table's newer version, and the older row as the struct `previous`.
 
-    A row is 'inserted', 'updated' if a watched column differs, or 'unchanged'.
+    A row is 'inserted', 'updated' if a watched column differs, or 'unchanged'. Each version has one row per key.
+    Both are shuffled by the key's first column alone, so a series stays in a run that compresses well.
     """
     older = before.select(*key, F.struct(*(name for name in before.columns if name not in key)).alias("previous"))
     same = F.struct(*watched).eqNullSafe(F.struct(*(f"previous.{name}" for name in watched)))
     kind = F.when(F.col("previous").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
-    return after.join(older, key, "left").withColumn("change_kind", kind)
+    both = after.withColumn("_newer", F.lit(True)).unionByName(older, allowMissingColumns=True).repartition(key[0])
+    paired = both.withColumn("previous", F.lag("previous").over(Window.partitionBy(*key).orderBy("_newer")))
+    return paired.where("_newer").drop("_newer").withColumn("change_kind", kind)
