@@ -8,6 +8,7 @@ from riskframes.sources.sizing import TASK_BYTES_SETTING, size_tasks
 SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 JOBS = [
     portfolio_var.var_breach_history,
+    portfolio_risk.annualized_volatility,
 ]
 
 
