@@ -9,6 +9,7 @@ SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartit
 JOBS = [
     portfolio_var.var_breach_history,
     portfolio_risk.annualized_volatility,
+    portfolio_var.historical_var,
 ]
 
 
