@@ -10,6 +10,7 @@ JOBS = [
     portfolio_var.var_breach_history,
     portfolio_risk.annualized_volatility,
     portfolio_var.historical_var,
+    portfolio_risk.horizon_returns,
 ]
 
 
