@@ -11,6 +11,7 @@ JOBS = [
     portfolio_risk.annualized_volatility,
     portfolio_var.historical_var,
     portfolio_risk.horizon_returns,
+    portfolio_var.var_grid,
 ]
 
 
