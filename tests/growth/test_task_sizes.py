@@ -12,6 +12,7 @@ JOBS = [
     portfolio_var.historical_var,
     portfolio_risk.horizon_returns,
     portfolio_var.var_grid,
+    portfolio_var.parametric_var,
 ]
 
 
