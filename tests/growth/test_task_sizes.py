@@ -13,6 +13,7 @@ JOBS = [
     portfolio_risk.horizon_returns,
     portfolio_var.var_grid,
     portfolio_var.parametric_var,
+    portfolio_risk.portfolio_returns,
 ]
 
 
