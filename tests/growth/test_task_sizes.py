@@ -14,6 +14,7 @@ JOBS = [
     portfolio_var.var_grid,
     portfolio_var.parametric_var,
     portfolio_risk.portfolio_returns,
+    portfolio_risk.portfolio_risk_metrics,
 ]
 
 
