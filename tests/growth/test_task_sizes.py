@@ -15,6 +15,7 @@ JOBS = [
     portfolio_var.parametric_var,
     portfolio_risk.portfolio_returns,
     portfolio_risk.portfolio_risk_metrics,
+    portfolio_var.rolling_historical_var,
 ]
 
 
