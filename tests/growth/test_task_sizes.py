@@ -16,6 +16,7 @@ JOBS = [
     portfolio_risk.portfolio_returns,
     portfolio_risk.portfolio_risk_metrics,
     portfolio_var.rolling_historical_var,
+    portfolio_var.rolling_parametric_var,
 ]
 
 
