@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframes.operators.cleaning import QUOTE_PRECEDENCE, in_monthly_runs, same_day
@@ -58,6 +58,11 @@ def price_changes(stored: DataFrame, prices: DataFrame, number: int | None) -> D
     return ranked.where(F.col("position") == 1).drop("position")
 
 
+def series_month() -> Column:
+    """A hash of a row's series and month."""
+    return F.xxhash64(SERIES, F.trunc("price_date", "month"))
+
+
 def quoted_spans(prices: DataFrame) -> DataFrame:
     """Each series among some prices, with the `first_day` and `last_day` that they quote it for."""
     return prices.groupBy(SERIES).agg(F.min("price_date").alias("first_day"), F.max("price_date").alias("last_day"))

@@ -27,6 +27,9 @@ from riskframes.sources.warehouse import Table, Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
 
+# The most pairs of a series and a month whose 8-byte hashes are broadcast.
+_MAX_LISTED_MONTHS = 2_000_000
+
 
 def append_loads(warehouse: Warehouse, feed: tables.Feed, delivery: DataFrame) -> None:
     """Store the delivered loads that are not stored yet: complete rows in bronze, the others in quarantine."""
@@ -68,7 +71,7 @@ def merge_prices(warehouse: Warehouse, delivery: DataFrame, number: int | None =
         warehouse.replace(table, changes.delivered_by(cleaned, number))
         return
     with materialized(cleaned) as prices:
-        warehouse.revise(table, changes.price_changes(warehouse.read(table, near=prices), prices, number))
+        _revise_months(warehouse, table, prices, lambda stored: changes.price_changes(stored, prices, number))
 
 
 def merge_fx_rates(warehouse: Warehouse, delivery: DataFrame) -> None:
@@ -114,10 +117,11 @@ def update_volatility(warehouse: Warehouse, prices: DataFrame, refresh_var: bool
         materialized(prices.drop("inserted_by", "written_by")) as delivered,
         materialized(changes.affected_months(monthly, changes.quoted_spans(delivered))) as months,
     ):
-        warehouse.revise(table, changes.volatility_changes(warehouse.read(table, near=months), delivered))
+        _revise_months(warehouse, table, months, lambda stored: changes.volatility_changes(stored, delivered))
         quoted = months.select(SERIES).distinct()
-        recounted = series.monthly_totals(warehouse.read(table, near=months).join(quoted, SERIES, "left_semi"))
-        warehouse.upsert(totals, recounted)
+        # A semi-join would be moved below the aggregate, and could then shuffle every daily row.
+        recounted = series.monthly_totals(warehouse.read(table, near=months))
+        warehouse.upsert(totals, recounted.join(months.withColumnRenamed("price_date", "month"), list(totals.key)))
         if refresh_var:
             monthly = warehouse.read(totals)
             if warehouse.exists(tables.UNIT_VAR):
@@ -134,14 +138,19 @@ def update_ratings(warehouse: Warehouse, contracts: DataFrame, prices: DataFrame
     table, affected, watched = tables.CONTRACT_RISK, contracts.select("contract_id"), list(CONTRACT_PRECEDENCE)
     if prices is not None:
         book = warehouse.read(tables.SILVER_CONTRACTS).select("contract_id", F.upper("commodity").alias(SERIES))
-        affected = affected.union(book.join(prices.select(SERIES).distinct(), SERIES).select("contract_id"))
+        quoted = materialize(prices.select(SERIES).distinct())
+        affected = affected.union(book.join(quoted, SERIES).select("contract_id"))
         watched.append("pv95")
-    unit_var = warehouse.read(tables.UNIT_VAR)
 
-    def rated(near: DataFrame) -> DataFrame:
-        return contract_risk(warehouse.read(tables.SILVER_CONTRACTS, near=near), unit_var)
+    # The planner knows the size of a copy, unlike a table's, so contracts need no shuffle to meet a small one.
+    with (
+        materialized(warehouse.read(tables.UNIT_VAR).select(SERIES, "var_95_pct")) as unit_var,
+        materialized(affected.distinct().withColumn("affected", F.lit(True))) as ids,
+    ):
+
+        def rated(near: DataFrame) -> DataFrame:
+            return contract_risk(warehouse.read(tables.SILVER_CONTRACTS, near=near), unit_var)
 
-    with materialized(affected.distinct().withColumn("affected", F.lit(True))) as ids:
         differing = changes.differing_keys(warehouse.read(table, near=ids), rated(ids), table.key, watched)
         with materialized(differing.join(ids, "contract_id", "left")) as stale:
             due = stale.where("affected")
@@ -266,6 +275,26 @@ def contract_risk_upsert(
     return compared.select(*shown, F.col("previous.risk_level").alias("previous_risk_level"), "change_kind")
 
 
+def _revise_months(
+    warehouse: Warehouse, table: Table, months: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Revise a table of daily prices with `merge`, which needs at least the stored rows of some series and `months`.
+
+    A few late quotes touch many partitions. The other series in those are copied without a shuffle, and
+    only where a row has changed. A delivery too wide to list is merged with its whole partitions.
+    """
+    stored = warehouse.read(table, near=months)
+    listed = months.select(changes.series_month().alias("listed")).distinct()
+
+    def pick(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(listed), changes.series_month() == F.col("listed"), how)
+
+    if listed.count() > _MAX_LISTED_MONTHS or pick(stored, "left_anti").isEmpty():
+        warehouse.revise(table, merge(stored))
+    else:
+        warehouse.revise(table, merge(pick(stored, "left_semi")), kept=partial(pick, how="left_anti"))
+
+
 def _start(warehouse: Warehouse, table: Table, since: datetime) -> datetime:
     """From when a table needs loads: all of them if it is not stored yet."""
     return since if warehouse.exists(table) else datetime.fromtimestamp(0, timezone.utc)

@@ -190,8 +190,11 @@ class Warehouse:
         with storage.staged(self._arranged(table, rows)) as folder:
             self._merge(table, folder, list(key or table.key))
 
-    def revise(self, table: Table, rows: DataFrame) -> None:
-        """Like `replace_partitions`, but only for the partitions in which some row is marked as `changed`."""
+    def revise(self, table: Table, rows: DataFrame, kept: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Like `replace_partitions`, but only for the partitions in which some row is marked as `changed`.
+
+        `kept` picks the stored rows of those partitions that stay beside `rows`.
+        """
         if not self.exists(table):
             self.replace(table, rows)
             return
@@ -199,6 +202,9 @@ class Warehouse:
         with storage.staged(self._arranged(marked, rows)) as folder:
             changes = self.spark.read.schema(ddl(marked.stored_columns)).parquet(folder).where("changed")
             if touched := self._partitions_of(table, changes):
+                if kept:
+                    rest = self._arranged(marked, kept(self._scan(table, touched)))
+                    rest.write.parquet(folder, mode="append", compression=storage.COMPRESSION)
                 self._note(table, built=True, overwrite=folder, partitions=[], only=touched)
                 self._overwrite(table, folder, [], touched)
 
