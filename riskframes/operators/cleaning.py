@@ -67,7 +67,8 @@ def same_day() -> WindowSpec:
 
 def clean_prices(feed: DataFrame) -> DataFrame:
     """One quote per series and day, `in_monthly_runs`."""
-    quotes = in_monthly_runs(valid_quotes(feed).drop("source"))
+    # A feed interleaves its series. Side by side, their quotes take far fewer bytes in the shuffle.
+    quotes = in_monthly_runs(valid_quotes(feed).drop("source").sortWithinPartitions(F.hash("commodity", "unit")))
     ranked = quotes.withColumn("position", F.row_number().over(same_day().orderBy(*QUOTE_PRECEDENCE)))
     return _stamped(ranked.where(F.col("position") == 1).drop("position"), settings.PRICE_QUALITY)
 
