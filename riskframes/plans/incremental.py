@@ -5,7 +5,7 @@ them, and upserts those. A step that is stopped, repeated or retried therefore e
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -281,10 +281,13 @@ def _revise_months(
     """Revise a table of daily prices with `merge`, which needs at least the stored rows of some series and `months`.
 
     A few late quotes touch many partitions. The other series in those are copied without a shuffle, and
-    only where a row has changed. A delivery too wide to list is merged with its whole partitions.
+    only where a row has changed. A delivery that reopens too many months to list is merged with its whole
+    partitions; months that are not stored yet do not count.
     """
     stored = warehouse.read(table, near=months)
-    listed = months.select(changes.series_month().alias("listed")).distinct()
+    periods = sorted({date.fromisoformat(found["period"]) for found in warehouse.partitions(table)})
+    reopened = months.where(F.trunc("price_date", "month").isin(periods))
+    listed = reopened.select(changes.series_month().alias("listed")).distinct()
 
     def pick(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(listed), changes.series_month() == F.col("listed"), how)

@@ -40,3 +40,13 @@ def series_reworked_by(spark, tmp_path, monkeypatch):
 
 def test_a_late_quote_leaves_the_other_series_of_its_partition_out_of_the_merge(series_reworked_by):
     assert series_reworked_by([29]) == ["Tin"]
+
+
+def test_new_months_do_not_draw_other_series_into_the_merge(series_reworked_by, monkeypatch):
+    monkeypatch.setattr(incremental, "_MAX_LISTED_MONTHS", 2)
+    assert series_reworked_by([29, *range(60, 150, 10)]) == ["Tin"]
+
+
+def test_a_backfill_too_wide_to_list_is_merged_with_whole_partitions(series_reworked_by, monkeypatch):
+    monkeypatch.setattr(incremental, "_MAX_LISTED_MONTHS", 1)
+    assert series_reworked_by([29, 41]) == ["Tin", "Zinc"]
