@@ -54,7 +54,9 @@ def build_gold(warehouse: Warehouse) -> None:
     prices, contracts = warehouse.read(tables.SILVER_PRICES), warehouse.read(tables.SILVER_CONTRACTS)
     volatility = store_volatility(warehouse, prices)
     unit_var = warehouse.replace(tables.UNIT_VAR, series.unit_var(volatility))
-    warehouse.replace(tables.CONTRACT_RISK, physical_book.contract_risk(contracts, unit_var))
+    # The planner knows the size of a copy, unlike a table's, so contracts need no shuffle to meet a small one.
+    with storage.materialized(unit_var.select(series.SERIES, "var_95_pct")) as per_tonne:
+        warehouse.replace(tables.CONTRACT_RISK, physical_book.contract_risk(contracts, per_tonne))
 
 
 def deliver_reports(warehouse: Warehouse) -> None:
