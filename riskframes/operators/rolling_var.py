@@ -31,8 +31,8 @@ def rolling_historical_var(
         {"values": horizon_sums(), "observations": window + 1 - F.col("time_horizon_days")}
     )
     result = ObservedLoss(F.col("tail"), F.col("observations")).reported()
-    closing_date = F.col("dates")[F.col("start") + window - 1]
-    dated = _sliding_tails(samples).withColumns({"calculation_date": closing_date, **result})
+    closing_dates = F.slice("dates", F.col("start") + window, F.col("windows"))
+    dated = _sliding_tails(samples).withColumns(result).withColumn("calculation_date", F.explode(closing_dates))
     return dated.select(PORTFOLIO, "calculation_date", *RISK_SETTINGS, "observations", *result)
 
 
@@ -63,8 +63,9 @@ def var_backtest(
 
     samples = histories(portfolio_returns).join(settings, PORTFOLIO)
     tails = _sliding_tails(samples.withColumns({"values": F.col("returns"), "observations": F.lit(historical_window)}))
-    tested = F.col("start") + historical_window
-    historical = tails.withColumns(
+    tested, first_tested = F.col("tested"), F.col("start") + historical_window
+    each_tested = F.explode(F.sequence(first_tested, first_tested + F.col("windows") - 1))
+    historical = tails.withColumn("tested", each_tested).withColumns(
         {
             "method": F.lit(HISTORICAL),
             "tested_date": F.get("dates", tested),
@@ -125,11 +126,11 @@ def _trailing_moments(portfolio_returns: DataFrame, window: int) -> DataFrame:
 
 
 def _sliding_tails(samples: DataFrame) -> DataFrame:
-    """One row per window of `observations` consecutive `values`, with its `start` and its sorted `tail`.
+    """The sorted `tail` of each window of `observations` consecutive `values`: one row for `windows` from a `start` on.
 
     Sorting every window would repeat almost all of the work. Neighbouring windows share a core, and
     no window's tail can reach above the tail of that core. So each block of windows sorts once, and
-    each window picks from the few values under that ceiling.
+    picks a new tail only where one of the few values under that ceiling enters or leaves.
     """
     values, size, start = F.col("values"), F.col("observations"), F.col("start")
     first, last, ceiling = F.col("first"), F.col("last"), F.col("ceiling")
@@ -140,11 +141,15 @@ def _sliding_tails(samples: DataFrame) -> DataFrame:
     low_places = F.filter(F.sequence(first, last + size - 1), lambda at: ceiling.isNull() | (values[at] <= ceiling))
     candidates = F.transform(low_places, lambda at: F.struct(values[at].alias("value"), at.alias("at")))
     in_window = F.filter("candidates", lambda candidate: candidate["at"].between(start, start + size - 1))
+    turns = F.flatten(F.transform("candidates", lambda low: F.array(low["at"] - size + 1, low["at"] + 1)))
+    starts = F.array_union(F.array(first), F.filter(turns, lambda turn: turn.between(first, last)))
     return (
         samples.withColumn("first", F.explode(block_starts))
         .withColumn("last", F.least(first + _WINDOWS_PER_BLOCK - 1, final_start))
         .withColumn("ceiling", F.try_element_at(F.sort_array(core), count))
         .withColumn("candidates", F.sort_array(candidates))
-        .withColumn("start", F.explode(F.sequence(first, last)))
+        .withColumn("starts", F.sort_array(starts))
+        .select("*", F.posexplode_outer("starts").alias("turn", "start"))
+        .withColumn("windows", F.coalesce(F.get("starts", F.col("turn") + 1), last + 1) - start)
         .withColumn("tail", F.slice(in_window["value"], 1, count))
     )

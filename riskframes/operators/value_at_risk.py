@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskframes.functions.columns import filled
 from riskframes.functions.loss import NormalLoss, ObservedLoss, tail_size
 from riskframes.functions.normal import normal_quantile
-from riskframes.functions.numeric import array_sum
 from riskframes.operators.portfolios import PORTFOLIO
 from riskframes.operators.rows import spread
 from riskframes.operators.series import pack_history
@@ -33,11 +32,15 @@ def horizon_sums() -> Column:
     """On a row of `histories`: the sums of all runs of `time_horizon_days` consecutive returns.
 
     A window frame cannot do this, because its length would have to be the same for every portfolio.
+    Returns are picked by position, since a `slice` inside a lambda copies the whole history each time.
     """
-    days = F.col("time_horizon_days")
-    starts = F.slice("returns", 1, F.greatest(F.size("returns") - days + 1, F.lit(0)))
-    sums = F.transform(starts, lambda _, start: array_sum(F.slice("returns", start + 1, days)))
-    return F.when(days == 1, F.col("returns")).otherwise(sums)
+    days, returns = F.col("time_horizon_days"), F.col("returns")
+
+    def run_sum(_: Column, start: Column) -> Column:
+        return F.aggregate(F.sequence(start, start + days - 1), F.lit(0.0), lambda total, at: total + returns[at])
+
+    starts = F.slice(returns, 1, F.greatest(F.size(returns) - days + 1, F.lit(0)))
+    return F.when(days == 1, returns).otherwise(F.transform(starts, run_sum))
 
 
 def horizon_returns(portfolio_returns: DataFrame, portfolios: DataFrame) -> DataFrame:
