@@ -4,8 +4,8 @@ A portfolio only has a return on its complete dates: those on which every holdin
 
 Pairing each holding with each daily return would shuffle one row per holding and day. Returns
 travel as month tiles instead: arrays with one slot per day of the month. Tiles are summed slot by
-slot in an ordinary aggregate, so even a portfolio that holds every series is combined in parts. A day
-without a return holds NaN, which carries through the sum and so marks the date as incomplete.
+slot in an ordinary aggregate, so even a portfolio that holds every series takes one tile of memory a
+month. A day without a return holds NaN, which carries through the sum and so marks the date as incomplete.
 
 Where only the latest dates count, they are found first, from one bit per day. Each holding then
 travels once, with its returns on just those dates.
@@ -160,12 +160,13 @@ def _tile(slot_sql: Callable[[int], str]) -> Column:
 
 
 def _series_tiles(returns: DataFrame) -> DataFrame:
-    entry = F.struct(F.dayofmonth("price_date") - 1, "daily_return")
+    # Slots are filled in place. Collecting a month's returns into a list would sort all of a task's rows again.
+    tile = _tile(lambda slot: f"coalesce(max(if(slot = {slot}, daily_return, null)), double('nan'))")
     return (
         returns.where(F.col("daily_return").isNotNull())
+        .withColumn("slot", F.dayofmonth("price_date") - 1)
         .groupBy(SERIES, F.trunc("price_date", "month").alias("month"))
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_slot"))
-        .select(SERIES, "month", _tile(lambda slot: f"coalesce(by_slot[{slot}], double('nan'))").alias("tile"))
+        .agg(tile.alias("tile"))
     )
 
 
@@ -176,7 +177,9 @@ def _holding_tiles(series_tiles: DataFrame, holdings: DataFrame) -> DataFrame:
 def _portfolio_tiles(holding_tiles: DataFrame) -> DataFrame:
     total = _tile(lambda slot: f"sum(weight * tile[{slot}])").alias("portfolio_tile")
     all_quoted = (F.count("*") == F.max("holdings")).alias("all_quoted")
-    return holding_tiles.groupBy(PORTFOLIO, "month").agg(total, all_quoted).where("all_quoted").drop("all_quoted")
+    # Summing ahead of the shuffle would have a task keep a tile for every portfolio that holds one of its series.
+    months = holding_tiles.repartition(PORTFOLIO, "month").groupBy(PORTFOLIO, "month")
+    return months.agg(total, all_quoted).where("all_quoted").drop("all_quoted")
 
 
 def _aligned_tiles(returns: DataFrame, holdings: DataFrame) -> DataFrame:
