@@ -5,7 +5,7 @@ them, and upserts those. A step that is stopped, repeated or retried therefore e
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -285,8 +285,8 @@ def _revise_months(
     partitions; months that are not stored yet do not count.
     """
     stored = warehouse.read(table, near=months)
-    periods = sorted({date.fromisoformat(found["period"]) for found in warehouse.partitions(table)})
-    reopened = months.where(F.trunc("price_date", "month").isin(periods))
+    periods = sorted({found["period"] for found in warehouse.partitions(table)})
+    reopened = months.where(F.trunc("price_date", "month").cast("string").isin(periods))
     listed = reopened.select(changes.series_month().alias("listed")).distinct()
 
     def pick(rows: DataFrame, how: str) -> DataFrame:
