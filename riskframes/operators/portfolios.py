@@ -171,7 +171,9 @@ def _series_tiles(returns: DataFrame) -> DataFrame:
 
 
 def _holding_tiles(series_tiles: DataFrame, holdings: DataFrame) -> DataFrame:
-    return salted_join(holdings, series_tiles, SERIES, spread_by=PORTFOLIO)
+    held, copied = salted(holdings, series_tiles, SERIES, spread_by=PORTFOLIO)
+    # A broadcast or merged partitions would undo the salt: one task would buffer a series' tiles for all its holders.
+    return spread(held, SERIES, SALT).hint("shuffle_hash").join(copied, [SERIES, SALT]).drop(SALT)
 
 
 def _portfolio_tiles(holding_tiles: DataFrame) -> DataFrame:

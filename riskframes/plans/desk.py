@@ -12,15 +12,18 @@ from riskframes.operators import cleaning, margin, market, physical_book, portfo
 from riskframes.settings import CALL_THRESHOLD
 from riskframes.sources import storage, tables
 from riskframes.sources.inputs import input_path, read_input
+from riskframes.sources.sizing import size_shuffles, size_tasks
 from riskframes.sources.warehouse import Table, Warehouse
 
 # The series that an input table names are broadcast only if its files are no larger than this.
 _MAX_NAMING_BYTES = 16 << 20
+# A portfolio takes some 50 bytes in its table, and about this many once it has a few years of daily returns.
+_PORTFOLIO_BYTES = 8 << 10
 
 
 @dataclass(frozen=True)
 class Desk:
-    """Lazy plans over the tables in `data_dir`. Nothing here is computed or stored until a job uses it.
+    """Lazy plans over the tables in `data_dir`. Only their sizes are looked up until a job uses them.
 
     Prices, rates and physical contracts come from the silver layer under `output_dir` if it is stored,
     else from bronze, and else from the raw feeds.
@@ -61,6 +64,7 @@ class Desk:
             return rows.join(F.broadcast(names), F.upper(name) == F.col("wanted"), "left_semi")
 
         if self._has(tables.SILVER_PRICES):
+            size_tasks(self.spark, self.warehouse.path(tables.SILVER_PRICES))
             return wanted(self.silver_prices(), series.SERIES).select(*cleaning.QUOTE_KEY, "price")
         return cleaning.daily_prices(wanted(self.feed(tables.PRICE_FEED), "commodity"))
 
@@ -114,8 +118,11 @@ class Desk:
         return margin.book_margins(self.rated_book(), self.snapshot(as_of), as_of, threshold)
 
     def holdings(self) -> DataFrame:
-        """One weight per portfolio and series."""
-        return portfolios.net_holdings(self.table("portfolio_weights"))
+        """One weight per portfolio and series, with the session's tasks sized for the returns of these portfolios."""
+        weights = self.table("portfolio_weights")
+        (count,) = weights.agg(F.approx_count_distinct(portfolios.PORTFOLIO)).first()
+        size_shuffles(self.spark, count * _PORTFOLIO_BYTES)
+        return portfolios.net_holdings(weights)
 
     def portfolio_returns(self) -> DataFrame:
         """Each portfolio's daily returns."""

@@ -21,7 +21,7 @@ def size_tasks(spark: SparkSession, location: str) -> None:
 
     Plans are lazy, so the settings stay in the session. Finer ones are kept, and a size of 0 changes none.
     """
-    if not (task_bytes := _bytes(spark.conf.get(TASK_BYTES_SETTING, "16m"))):
+    if not (task_bytes := _task_bytes(spark)):
         return
     ceilings = {
         "spark.sql.files.maxPartitionBytes": task_bytes,
@@ -33,11 +33,21 @@ def size_tasks(spark: SparkSession, location: str) -> None:
             spark.conf.set(setting, str(ceiling))
     # Spark Connect cannot list files, and a pattern has no size.
     if not is_remote() and storage.exists(spark, location):
-        partitions = math.ceil(2 * storage.size(spark, location) / task_bytes)
+        size_shuffles(spark, storage.size(spark, location))
+
+
+def size_shuffles(spark: SparkSession, compressed_bytes: int) -> None:
+    """Give the session enough partitions for rows of that size, such as those that a small input fans out into."""
+    if task_bytes := _task_bytes(spark):
+        partitions = math.ceil(2 * compressed_bytes / task_bytes)
         if partitions > int(spark.conf.get(_PARTITIONS_SETTING)):
             spark.conf.set(_PARTITIONS_SETTING, str(partitions))
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    return _bytes(spark.conf.get(TASK_BYTES_SETTING, "16m"))
+
+
 def _bytes(size: str) -> int:
     if not (parts := re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower())):
         raise ValueError(f"Not a number of bytes: {size!r}")
