@@ -16,6 +16,7 @@ PARTITIONS = "spark.sql.shuffle.partitions"
 PORTFOLIOS = 5_000
 STEPS = {
     "portfolio_returns": lambda returns, _: returns,
+    "historical_var": value_at_risk.historical_var,
 }
 
 
