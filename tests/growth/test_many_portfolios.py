@@ -17,6 +17,7 @@ PORTFOLIOS = 5_000
 STEPS = {
     "portfolio_returns": lambda returns, _: returns,
     "historical_var": value_at_risk.historical_var,
+    "horizon_returns": value_at_risk.horizon_returns,
 }
 
 
