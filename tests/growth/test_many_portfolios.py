@@ -18,6 +18,7 @@ STEPS = {
     "portfolio_returns": lambda returns, _: returns,
     "historical_var": value_at_risk.historical_var,
     "horizon_returns": value_at_risk.horizon_returns,
+    "var_grid": lambda returns, _: value_at_risk.var_grid(returns),
 }
 
 
