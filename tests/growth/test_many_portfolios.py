@@ -19,6 +19,7 @@ STEPS = {
     "historical_var": value_at_risk.historical_var,
     "horizon_returns": value_at_risk.horizon_returns,
     "var_grid": lambda returns, _: value_at_risk.var_grid(returns),
+    "parametric_var": value_at_risk.parametric_var,
 }
 
 
