@@ -20,6 +20,7 @@ STEPS = {
     "horizon_returns": value_at_risk.horizon_returns,
     "var_grid": lambda returns, _: value_at_risk.var_grid(returns),
     "parametric_var": value_at_risk.parametric_var,
+    "portfolio_risk_metrics": lambda returns, _: portfolios.portfolio_risk_metrics(returns, day(3)),
 }
 
 
