@@ -21,6 +21,7 @@ STEPS = {
     "var_grid": lambda returns, _: value_at_risk.var_grid(returns),
     "parametric_var": value_at_risk.parametric_var,
     "portfolio_risk_metrics": lambda returns, _: portfolios.portfolio_risk_metrics(returns, day(3)),
+    "rolling_historical_var": lambda returns, register: rolling_var.rolling_historical_var(returns, register, 2),
 }
 
 
