@@ -22,6 +22,7 @@ STEPS = {
     "parametric_var": value_at_risk.parametric_var,
     "portfolio_risk_metrics": lambda returns, _: portfolios.portfolio_risk_metrics(returns, day(3)),
     "rolling_historical_var": lambda returns, register: rolling_var.rolling_historical_var(returns, register, 2),
+    "rolling_parametric_var": lambda returns, register: rolling_var.rolling_parametric_var(returns, register, 2),
 }
 
 
